@@ -1,0 +1,99 @@
+"""The whole flow under one root folder: database log, ingestor, topic, consumer and warehouse."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import astuple, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide.jobs.warehouse import Warehouse
+from rowtide.operators.bronze import Feed
+from rowtide.operators.frames import stack
+from rowtide.operators.log import row_changes
+from rowtide.runtime import side_by_side
+from rowtide.sources.folders import Folder
+from rowtide.sources.replay import deliveries, portions
+from rowtide.sources.tables import AppendTable
+from rowtide.sources.topic import FolderTopic
+from rowtide.streaming.ingest import EventLoader, Ingestor, TopicConsumer
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """How many row changes wait for the ingestor, and how many records for the consumers."""
+
+    log_changes: int
+    topic_records: int
+
+
+class Flow:
+    """Every stage saves its position under the root, so a run does only what earlier ones left."""
+
+    def __init__(self, spark: SparkSession, root: str | Folder, relations: str | Folder, max_broken: int | None = 0):
+        self.spark, self.root, self.max_broken = spark, Folder(spark, root), max_broken
+        self.topic = FolderTopic(spark, (self.root / "topic").make())
+        self.warehouse = Warehouse(spark, self.root / "warehouse")
+        self.ingestor = Ingestor(spark, relations, self.topic, self.root / "ingestor")
+        self.reports = AppendTable(self.root / "backlog", "moment string, log_changes bigint, topic_records bigint")
+
+    def run(self, log: DataFrame, upstream: DataFrame | None = None) -> Warehouse:
+        """Carry all that waits in the log stream, and in another producer's topic stream, into the histories."""
+
+        def consume(name: str, records: DataFrame) -> None:
+            TopicConsumer(self.warehouse, self.warehouse.position(name), self.max_broken).drain(records)
+
+        def relay() -> None:
+            self.ingestor.drain(log)
+            consume("topic", self.topic.stream())
+
+        side_by_side(self.spark, [relay] if upstream is None else [relay, lambda: consume("upstream", upstream)])
+        return self.warehouse
+
+    def backlog(self, log: DataFrame, upstream: DataFrame | None = None) -> Backlog:
+        """Each stage's input less all that it stored. Being counted from the rows, it would show a loss too."""
+        loaded = [*self.warehouse.histories().values(), self.warehouse.unrouted.read()]
+        accounts = [
+            (row_changes(log), 1, 0),
+            (self.ingestor.skipped.read(), -1, 0),
+            (self.topic.read(), -1, 1),
+            *([] if upstream is None else [(upstream, 0, 1)]),
+            (self.warehouse.quarantine.read(), 0, -1),
+            *[(rows.where(F.col("feed") >= int(Feed.TOPIC)), 0, -1) for rows in loaded],
+        ]
+        entries = stack(rows.selectExpr(f"{in_log} AS log", f"{in_topic} AS topic") for rows, in_log, in_topic in accounts)
+        return Backlog(*(balance or 0 for balance in entries.agg(F.sum("log"), F.sum("topic")).first()))
+
+    def report_backlog(self, moment: str, log: DataFrame, upstream: DataFrame | None = None) -> Backlog:
+        """Measure the backlog, log it and add it to the stored reports."""
+        backlog = self.backlog(log, upstream)
+        logger.info("backlog %s: %s", moment, backlog)
+        report = self.spark.sql("SELECT ? AS moment, ? AS log_changes, ? AS topic_records", [moment, *astuple(backlog)])
+        self.reports.append(report, len(self.reports.folder.names()))
+        return backlog
+
+
+def outage_drill(root: Folder, relations: Folder, stored: DataFrame, records: DataFrame, log: DataFrame) -> Flow:
+    """Rehearse an outage: stop with ``stored`` events loaded, then work off both backlogs, stopping halfway.
+
+    Every start builds its jobs anew, so that they know only what was saved. Fails unless the backlog
+    ends at zero.
+    """
+
+    def start() -> Flow:
+        return Flow(root.spark, root, relations, max_broken=None)
+
+    flow = start()
+    EventLoader(flow.warehouse).drain(stored)
+    flow.report_backlog("before", log, records)
+    log_halves = deliveries(portions(log, "received_ms", 2), root / "inbox" / "log")
+    topic_halves = deliveries(portions(records, "offset_no", 2), root / "inbox" / "topic")
+    for log_stream, topic_stream in zip(log_halves, topic_halves):
+        start().run(log_stream, topic_stream)
+    left = flow.report_backlog("after", log, records)
+    if left != Backlog(0, 0):
+        raise RuntimeError(f"the warehouse did not catch up: {left}")
+    return flow

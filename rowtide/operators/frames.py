@@ -1,0 +1,87 @@
+"""General building blocks that stay balanced when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 500_000
+RANGE_PIECE = 4096
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
+    """Each key's last row by ``order``, with any extra aggregates over all rows of the key.
+
+    All columns come from that one row. Being an aggregate, it shrinks a hot key to one row per task
+    before the shuffle. Every column is carried along, so select those in use first.
+    """
+    return _extreme_per_key(F.max, rows, keys, order, extras)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
+    """Each key's first row by ``order``; see :func:`last_per_key`."""
+    return _extreme_per_key(F.min, rows, keys, order, extras)
+
+
+def _extreme_per_key(extreme, rows, keys, order, extras) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"), *extras)
+    unpacked = [name if name in keys else f"_row.{name}" for name in rows.columns]
+    return picked.select(*unpacked, *picked.columns[len(keys) + 1 :])
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a grouped table on equally named and typed keys, letting Spark split hot keys.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
+    table that was just grouped by the join key is not shuffled again. Also matching on the key's
+    hash changes no result but gives that side its own shuffle. Spark still broadcasts a table that
+    it measures to be small, and still drops a left join whose columns go unused.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    theirs = [f"_{key}_match" for key in keys]
+    match = [F.col(key) == F.col(their) for key, their in zip(keys, theirs)] + [F.hash(*keys) == F.hash(*theirs)]
+    return rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), match, how).drop(*theirs)
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are counted to be few; else the join shuffles."""
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows
+
+
+def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every integer from ``first`` to ``last``, in the new column ``name``.
+
+    Ranges are dealt out in pieces first, so that a long one is neither one array nor one task.
+    """
+    bounded = rows.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    pieces = bounded.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(RANGE_PIECE))))
+    numbers = F.sequence("_first", F.least("_last", F.col("_first") + (RANGE_PIECE - 1)))
+    return pieces.repartition(shuffle_partitions(rows)).withColumn(name, F.explode(numbers)).drop("_first", "_last")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session wants a shuffle to feed."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ between two tables, as structs ``old`` and ``new``, null where absent."""
+    columns = old.columns
+    before = old.select(key, F.struct(*columns).alias("old"))
+    after = new.select(key, F.struct(*columns).alias("new"))
+    return net_operation(before.join(after, key, "full"))
+
+
+def net_operation(pairs: DataFrame) -> DataFrame:
+    """Keep rows whose ``old`` and ``new`` differ, with the ``operation`` from one to the other."""
+    operation = F.expr("CASE WHEN old IS NULL THEN 'INSERT' WHEN new IS NULL THEN 'DELETE' ELSE 'UPDATE' END")
+    return pairs.where("NOT old <=> new").withColumn("operation", operation)

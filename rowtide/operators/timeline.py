@@ -1,0 +1,168 @@
+"""Running values along each key's ordered rows, with hot keys spread over many tasks.
+
+A plain window sends all rows of a key to one task, and one product can hold a third of a feed.
+Here a long key is cut into consecutive slices and the window runs per slice. What a slice needs
+from the others, such as their count or their last row, is aggregated into one row per slice and
+joined back. A bounded sample decides only where to cut; the results are exact for any cuts.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from rowtide.operators.frames import shuffle_partitions, stack
+
+SLICE = "_slice"
+SLICES_PER_TASK = 4
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 24
+
+
+@dataclass(frozen=True)
+class Running:
+    """A running value: how it is computed within a slice and handed on between slices."""
+
+    value: Column
+    within: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str, Column], Column]
+    across: Callable[[str, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _cumulative(value: Column, aggregate, combine) -> Running:
+    return Running(
+        value,
+        within=lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda name, position: aggregate(name),
+        across=lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        combine=combine,
+    )
+
+
+def _nearest(value: Column, shift: str, outermost) -> Running:
+    def neighbour(name: str, window: WindowSpec) -> Column:
+        return F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(window)
+
+    def summary(name: str, position: Column) -> Column:
+        return outermost(name, F.when(F.col(name).isNotNull(), position))
+
+    return Running(value, within=neighbour, summary=summary, across=neighbour, combine=F.coalesce)
+
+
+def running_sum(value: Column) -> Running:
+    """The sum up to and including the row."""
+    return _cumulative(value, F.sum, lambda local, carried: F.coalesce(local + carried, local, carried))
+
+
+def running_count(condition: Column | None = None) -> Running:
+    """The row's number from 1, or how many rows up to and including it meet the condition."""
+    return running_sum(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
+
+
+def running_max(value: Column) -> Running:
+    """The greatest non-null value up to and including the row."""
+    return _cumulative(value, F.max, F.greatest)
+
+
+def running_min(value: Column) -> Running:
+    """The least non-null value up to and including the row."""
+    return _cumulative(value, F.min, F.least)
+
+
+def previous(value: Column) -> Running:
+    """The nearest non-null value before the row."""
+    return _nearest(value, "lag", F.max_by)
+
+
+def following(value: Column) -> Running:
+    """The nearest non-null value after the row."""
+    return _nearest(value, "lead", F.min_by)
+
+
+class Timeline:
+    """Rows in ``order`` per key, cut into slices of about equal size.
+
+    The order columns are non-null numbers that tell the rows of a key apart. Without keys, all rows
+    form one timeline. Cutting reads the key and order columns twice, to count and to sample, so
+    materialize expensive rows first or pass cheaper ones with the same spread as ``like``.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None):
+        self.keys, self.order = list(keys), list(order)
+        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+        place = [key_hash.alias("_key"), *order]
+        places = (rows if like is None else like).select(*place)
+        cuts = _cut_points(places)
+        self._is_cut = key_hash.isin(sorted({cut[0] for cut in cuts})) if cuts else None
+        self._rows = rows.withColumn(SLICE, self._slice_number(F.struct(*place), cuts, places))
+
+    def _slice_number(self, place: Column, cuts: list[tuple], places: DataFrame) -> Column:
+        """How many cuts lie at or before the place, by binary search; 0 for keys that are whole."""
+        text = json.dumps([dict(zip(places.columns, cut)) for cut in cuts], default=str)
+        points = F.from_json(F.lit(text), ArrayType(places.schema))
+        steps = F.lit([1 << bit for bit in reversed(range(max(len(cuts).bit_length(), 1)))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.try_element_at(points, passed + step) <= place, passed + step).otherwise(passed)
+
+        number = F.aggregate(steps, F.lit(0), advance)
+        if not self.keys:
+            return number
+        return F.when(self._is_cut, number).otherwise(0) if cuts else F.lit(0)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop(SLICE)
+
+    def add(self, **columns: Running) -> Timeline:
+        """Add running columns. A further call can build on them without another shuffle."""
+        values = self._rows.withColumns({name: running.value for name, running in columns.items()})
+        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        self._rows = values.withColumns({name: running.within(name, window) for name, running in columns.items()})
+        if self._is_cut is not None:
+            same_slice = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (*self.keys, SLICE)]
+            # One row per slice of a cut key, so fewer than twice MAX_SLICES.
+            joined = self._rows.join(F.broadcast(self._carried(values, columns)), same_slice, "left")
+            whole = {name: running.combine(F.col(name), F.col(f"_carry.{name}")) for name, running in columns.items()}
+            self._rows = joined.withColumns(whole).drop("_carry")
+        return self
+
+    def _carried(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each slice of a cut key, what the key's other slices hand to it."""
+        position = F.struct(*self.order)
+        summaries = [running.summary(name, position).alias(name) for name, running in columns.items()]
+        slices = values.where(self._is_cut).groupBy(*self.keys, SLICE).agg(*summaries)
+        window = Window.partitionBy(*self.keys).orderBy(SLICE)
+        handed = [running.across(name, window).alias(name) for name, running in columns.items()]
+        return slices.select(F.struct(*self.keys, SLICE, *handed).alias("_carry"))
+
+
+def _cut_points(places: DataFrame) -> list[tuple]:
+    """Sorted places (key hash, order...) at which a key longer than one slice starts its next."""
+    wanted = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * shuffle_partitions(places), MAX_SLICES)
+    fraction = min(1.0, wanted / max(places.count(), 1))
+    sample = sorted({tuple(place) for place in places.sample(fraction=fraction, seed=1).collect()})
+    per_key = (list(group) for _, group in groupby(sample, key=lambda place: place[0]))
+    return [cut for group in per_key for cut in group[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
+
+
+def as_of(probes: DataFrame, versions: DataFrame, key: str, at: str, name: str) -> DataFrame:
+    """Give each probe the greatest version of its key that was known at the probe's position.
+
+    ``versions`` has the columns ``key``, ``at`` and a struct ``name`` that sorts by age. A version
+    is known from its own ``at`` on, and a probe that knows none gets null. Probes and versions are
+    merged into one timeline, so the work is linear however many of both a key has.
+    """
+    known = versions.groupBy(key, at).agg(F.max(name).alias(name))
+    # Probes sort after the version at their position. The hash lets a cut fall between tied probes.
+    asking = probes.withColumn("_turn", F.shiftrightunsigned(F.xxhash64(*probes.columns), 1))
+    merged, spread = (stack([asking, side.withColumn("_turn", F.lit(-1))]) for side in (known, versions))
+    timeline = Timeline(merged, [key], [at, "_turn"], like=spread).add(**{name: running_max(F.col(name))})
+    return timeline.rows.where("_turn >= 0").drop("_turn")

@@ -1,0 +1,46 @@
+"""Session set-up and small helpers for running Spark actions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+
+
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the library's defaults. Jobs also run unchanged in any other session."""
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    builder = SparkSession.builder.appName("rowtide").config(map=defaults | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time, so that a small one leaves no cores idle.
+
+    All of them have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several actions read. Lineage stays, so lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

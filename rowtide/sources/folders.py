@@ -1,0 +1,142 @@
+"""Folders on shared storage, published atomically.
+
+Jobs never overwrite. They write a hidden draft and rename it into place, so a folder either is
+complete or does not exist, and a retry can tell what is left to do. This needs a file system that
+renames folders atomically, and one writer per table at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_made_in_this_run: set[str] = set()
+
+
+class Folder:
+    """A path on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str | Folder):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def parent(self) -> Folder:
+        files, path = self._locate()
+        return Folder(self.spark, files.makeQualified(path).getParent().toString())
+
+    def _locate(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        files, path = self._locate()
+        return files.exists(path)
+
+    def names(self) -> list[str]:
+        """The entries that readers see, sorted; drafts and other hidden entries are left out."""
+        files, path = self._locate()
+        if not files.exists(path):
+            return []
+        names = (entry.getPath().getName() for entry in files.listStatus(path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """Bytes in all files below."""
+        files, path = self._locate()
+        return files.getContentSummary(path).getLength()
+
+    def make(self) -> Folder:
+        """Create the folder unless it exists."""
+        files, path = self._locate()
+        if not files.exists(path):
+            files.mkdirs(path)
+            _made_in_this_run.add(self.path)
+        return self
+
+    def discard(self) -> bool:
+        """Remove the folder if this run made it, and say whether it is gone.
+
+        Anything older belongs to whoever runs the warehouse, and is left for them to remove.
+        """
+        if self.path in _made_in_this_run:
+            files, path = self._locate()
+            files.delete(path, True)
+            _made_in_this_run.discard(self.path)
+        return not self.exists()
+
+    @contextmanager
+    def staged(self) -> Iterator[Folder]:
+        """Yield a hidden draft that becomes this folder if the block ends without an error."""
+        draft = (self.parent / "_drafts" / uuid.uuid4().hex).make()
+        content = draft / "content"
+        try:
+            yield content
+            files, target = self._locate()
+            if files.exists(target) or not files.rename(content._locate()[1], target):
+                raise FileExistsError(f"could not publish {self.path}; is another job writing there?")
+            _made_in_this_run.add(self.path)
+        finally:
+            draft.discard()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Save a small note, such as end offsets, beside the data."""
+        files, path = (self / name)._locate()
+        stream = files.create(path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str | None:
+        files, path = (self / name)._locate()
+        if not files.exists(path):
+            return None
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def read(self, schema: StructType | str, names: list[str] | None = None) -> DataFrame:
+        """The Parquet files at any depth below the folder, or below the named entries."""
+        if names == []:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [self.path] if names is None else [(self / name).path for name in names]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+class Versions:
+    """Numbered subfolders, of which the highest is in force."""
+
+    def __init__(self, folder: Folder, label: str):
+        self.folder = folder
+        self.label = label
+
+    def name(self, number: int) -> str:
+        return f"{self.label}-{number:08d}"
+
+    def __getitem__(self, number: int) -> Folder:
+        return self.folder / self.name(number)
+
+    def numbers(self, up_to: int | None = None) -> list[int]:
+        entries = (name.rpartition("-") for name in self.folder.names())
+        numbers = sorted(int(number) for label, _, number in entries if label == self.label)
+        return [number for number in numbers if up_to is None or number <= up_to]
+
+    def newest(self, up_to: int | None = None) -> int | None:
+        return max(self.numbers(up_to), default=None)
+
+    def retire(self, below: int) -> list[str]:
+        """Discard older versions, and return the paths of those that an earlier run left behind."""
+        return [self[number].path for number in self.numbers(below - 1) if not self[number].discard()]

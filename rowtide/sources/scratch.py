@@ -1,0 +1,61 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.sources.folders import Folder
+
+_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
+    return context.getCheckpointDir()
+
+
+def scratch(spark: SparkSession, label: str) -> Folder:
+    """A new, empty folder that all executors can reach."""
+    folder = (Folder(spark, _shared_folder(spark)) / f"rowtide-{label}-{uuid.uuid4().hex}").make()
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end.
+
+    Outside a scope they stay, because the lazy result of a job may still read from them.
+    """
+    made: list[Folder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, in a way that survives the loss of executors.
+
+    A written table, unlike ``checkpoint()``, lets later steps prune columns and tells the planner
+    its true size, which is what decides on a broadcast.
+    """
+    folder = scratch(rows.sparkSession, "table") / "rows"
+    rows.write.parquet(folder.path)
+    return folder.read(rows.schema)
