@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtide.functions.values import row_text
 from rowtide.shop import DELETE, TABLES, Table
 
 BEFORE, AFTER = "before_image", "after_image"
@@ -41,12 +40,13 @@ def image_field(side: str, table: Table, name: str) -> Column:
     return F.col(f"{side}.{table.member}.{name}")
 
 
-def subject_field(table: Table, name: str) -> Column:
-    """A field of the row that the event is about: the old row for a DELETE, else the new one.
+def subject_sql(path: str) -> str:
+    """SQL for a part of the image that the event is about: the old one for a DELETE, else the new one."""
+    return f"if(operation = '{DELETE}', {BEFORE}.{path}, {AFTER}.{path})"
+
 
-    The choice is made per field, so that a scan reads only the nested columns in use.
-    """
-    return F.expr(f"if(operation = '{DELETE}', {BEFORE}.{table.member}.{name}, {AFTER}.{table.member}.{name})")
+def subject_field(table: Table, name: str) -> Column:
+    return F.expr(subject_sql(f"{table.member}.{name}"))
 
 
 def per_table(value: Callable[[Table], Column], tables: Sequence[Table] = TABLES) -> Column:
@@ -78,14 +78,19 @@ def routing_key() -> Column:
     return F.coalesce(key, F.lit(UNKNOWN_KEY))
 
 
-def image_text(side: str, null_as: str = "") -> Column:
-    """All fields of one image joined by ``|``; null if the event lacks that image."""
+def image_values(side: str) -> Column:
+    """The fields of one image as a list of text, in order; null if the event lacks that image."""
 
-    def text(table: Table) -> Column:
-        fields = [F.coalesce(image_field(side, table, name).cast("string"), F.lit(null_as)) for name in table.names]
-        return F.when(image(side, table).isNotNull(), row_text(fields))
+    def values(table: Table) -> Column:
+        row = f"{side}.{table.member}"
+        return F.expr(f"if({row} IS NULL, NULL, array({', '.join(f'string({row}.{name})' for name in table.names)}))")
 
-    return per_table(text)
+    return per_table(values)
+
+
+def image_text(side: str, null_as: str = "") -> Column:
+    """All fields of one image joined by ``|``; null if the event lacks that image."""
+    return F.array_join(image_values(side), "|", null_as)
 
 
 def image_texts(null_as: str = "") -> list[Column]:

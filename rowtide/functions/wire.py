@@ -1,18 +1,20 @@
 """The topic's Protocol Buffers format as two column functions.
 
-Spark's own ``to_protobuf`` and ``from_protobuf`` need an add-on JAR, so these hand Arrow batches
-to the ``protobuf`` package. What runs on executors is written as closures over plain values, which
-are shipped whole: workers need ``protobuf`` and ``pyarrow``, but not this library.
+Spark's own ``to_protobuf`` and ``from_protobuf`` need an add-on JAR, so these work on Arrow
+batches. What runs on executors is written as closures over plain values, which are shipped whole:
+workers need ``pyarrow`` and, to parse untrusted bytes, ``protobuf``, but not this library.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import AFTER, BEFORE, image_type
+from rowtide.functions.images import AFTER, BEFORE, image_type, image_values
 from rowtide.shop import TABLES, Table
 
 try:
@@ -28,6 +30,7 @@ EVENT_FIELDS = (
     (BEFORE, "Image"),
     (AFTER, "Image"),
 )
+ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 
 def event_type(tables: Sequence[Table] = TABLES) -> str:
@@ -58,30 +61,55 @@ def descriptor() -> bytes:
     return schema.SerializeToString()
 
 
-def _event_class_loader() -> Callable[[], type]:
-    """Message classes cannot be pickled, so each task builds its own from the schema."""
-    schema = descriptor()
-
-    def load() -> type:
-        from google.protobuf import descriptor_pool, message_factory
-
-        file = descriptor_pool.DescriptorPool().AddSerializedFile(schema)
-        return message_factory.GetMessageClass(file.message_types_by_name["Event"])
-
-    return load
+def to_wire() -> Column:
+    """Serialize each row's event. Fields ascend, and null, zero and empty scalars are left out.
 
-
-def to_wire(event: Column) -> Column:
-    """Serialize an event struct. Null, zero and empty scalars are left out, as proto3 has it."""
-    load = _event_class_loader()
+    It works on whole Arrow columns, which is many times faster than building a message per row.
+    """
+    layouts = [(table.name, [ARROW_TYPES[field.image_type] for field in table.fields]) for table in TABLES]
+
+    def varints(numbers: np.ndarray) -> pa.Array:
+        """Seven bits to a byte, lowest first, with the top bit set on all bytes but the last."""
+        unsigned = numbers.astype(np.int64).view(np.uint64)
+        bits = max(int(unsigned.max(initial=0)).bit_length(), 1)
+        rests = unsigned[:, None] >> np.arange(0, bits, 7, dtype=np.uint64)
+        digits = np.minimum(rests, rests & 127 | 128).astype(np.uint8)
+        used = rests > 0
+        used[:, 0] = True
+        offsets = np.append(0, used.sum(axis=1).cumsum()).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(digits[used])]
+        return pa.Array.from_buffers(pa.binary(), len(unsigned), buffers)
+
+    def field(number: int, column: pa.Array) -> pa.Array:
+        """Integers, text, or nested messages as bytes, which are written even if empty."""
+        if pa.types.is_integer(column.type):
+            values = column.fill_null(0).to_numpy()
+            written, wire_type, parts = values != 0, 0, [varints(values)]
+        else:
+            lengths = pc.binary_length(column).fill_null(0).to_numpy()
+            written = column.is_valid() if column.type == pa.binary() else lengths > 0
+            wire_type, parts = 2, [varints(lengths), column.cast(pa.binary())]
+        tag = varints(np.array([number << 3 | wire_type]))[0]
+        return pc.if_else(written, pc.binary_join_element_wise(tag, *parts, b""), b"")
+
+    def message(columns: Iterable[pa.Array]) -> pa.Array:
+        return pc.binary_join_element_wise(*[field(*numbered) for numbered in enumerate(columns, start=1)], b"")
+
+    def images(table_names: pa.Array, values: pa.Array) -> pa.Array:
+        encoded = pa.nulls(len(values), pa.binary())
+        for number, (name, types) in enumerate(layouts, start=1):
+            own = pc.and_(pc.equal(table_names, name), values.is_valid())
+            rows = values.filter(own)
+            columns = (pc.list_element(rows, place).cast(type) for place, type in enumerate(types))
+            encoded = pc.replace_with_mask(encoded, own, field(number, message(columns)))
+        return encoded
 
     @F.arrow_udf("binary")
-    def encode_event(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        message = load()
-        for events in batches:
-            yield pa.array([message(**fields).SerializeToString() for fields in events.to_pylist()], pa.binary())
+    def encode_event(table: pa.Array, operation: pa.Array, ms: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+        return message([table, operation, ms, images(table, before), images(table, after)])
 
-    return encode_event(event)
+    # Handing a row to Python costs time per column, null ones too, so each image goes as one list.
+    return encode_event("table_name", "operation", "event_ms", image_values(BEFORE), image_values(AFTER))
 
 
 def from_wire(value: Column, tables: Sequence[Table] = TABLES) -> Column:
@@ -91,15 +119,14 @@ def from_wire(value: Column, tables: Sequence[Table] = TABLES) -> Column:
     a Python function, so a caller that needs few fields passes narrowed ``tables``; the whole
     message is validated either way.
     """
-    load = _event_class_loader()
-    arrow_types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    rows = [(t.member, pa.struct([(field.name, arrow_types[field.image_type]) for field in t.fields])) for t in tables]
-    arrow_types["Image"] = pa.struct(rows)
-    result = pa.struct([(name, arrow_types[type]) for name, type in EVENT_FIELDS])
+    schema = descriptor()
+    rows = [(t.member, pa.struct([(field.name, ARROW_TYPES[field.image_type]) for field in t.fields])) for t in tables]
+    result = pa.struct([(name, ARROW_TYPES.get(type, pa.struct(rows))) for name, type in EVENT_FIELDS])
     layouts = {table.name: (place, table.member, table.names) for place, table in enumerate(tables)}
 
     @F.arrow_udf(event_type(tables))
     def decode_event(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from google.protobuf import descriptor_pool, message_factory
         from google.protobuf.message import DecodeError
 
         def image_reader(place, member, names):
@@ -107,7 +134,9 @@ def from_wire(value: Column, tables: Sequence[Table] = TABLES) -> Column:
             left, right = (None,) * place, (None,) * (len(layouts) - place - 1)
             return lambda image: (*left, fields(getattr(image, member)), *right) if image.HasField(member) else None
 
-        parse = load().FromString
+        # Message classes cannot be pickled, so each task builds its own from the schema.
+        messages = descriptor_pool.DescriptorPool().AddSerializedFile(schema).message_types_by_name
+        parse = message_factory.GetMessageClass(messages["Event"]).FromString
         readers = {name: image_reader(*layout) for name, layout in layouts.items()}
 
         def decode(data):

@@ -64,7 +64,7 @@ class Flow:
             (self.warehouse.quarantine.read(), 0, -1),
             *[(rows.where(F.col("feed") >= int(Feed.TOPIC)), 0, -1) for rows in loaded],
         ]
-        entries = stack(rows.selectExpr(f"{in_log} AS log", f"{in_topic} AS topic") for rows, in_log, in_topic in accounts)
+        entries = stack(rows.selectExpr(f"{signs[0]} AS log", f"{signs[1]} AS topic") for rows, *signs in accounts)
         return Backlog(*(balance or 0 for balance in entries.agg(F.sum("log"), F.sum("topic")).first()))
 
     def report_backlog(self, moment: str, log: DataFrame, upstream: DataFrame | None = None) -> Backlog:

@@ -55,7 +55,8 @@ class ShopTables:
 
     def _commit(self, outputs: dict[str, DataFrame]) -> None:
         with self._runs[max(self._runs.numbers(), default=-1) + 1].staged() as draft:
-            side_by_side(self.spark, [partial(rows.write.parquet, (draft / name).path) for name, rows in outputs.items()])
+            saves = [partial(rows.write.parquet, (draft / name).path) for name, rows in outputs.items()]
+            side_by_side(self.spark, saves)
 
     def place_orders(self, cart_lines: DataFrame) -> DataFrame:
         """Turn carts into orders and items and lower the stock. Returns every decided cart's outcome."""
@@ -80,7 +81,7 @@ class ShopTables:
 
     def _last_ids(self) -> tuple[int, int]:
         """The highest order and item ids in use. An orphaned item's order id counts, so no new order adopts it."""
-        used = stack([self.table(ORDERS).selectExpr("id AS order_id"), self.table(ORDER_ITEMS).select("id", "order_id")])
+        used = stack([self.table(ORDERS).selectExpr("id AS order_id"), self.table(ORDER_ITEMS)])
         order_id, item_id = used.agg(F.max("order_id"), F.max("id")).first()
         return max(order_id or 0, 0), max(item_id or 0, 0)
 
@@ -108,7 +109,8 @@ class ShopTables:
                 updates = materialize(writes.updated_rows(screened.where("refusal IS NULL"), table, rows))
                 final = last_per_key(updates.select("id", "write_id", "new"), ["id"], ["write_id"])
                 merged = rows.join(final, "id", "left").select(F.coalesce("new", F.struct(*table.names)).alias("row"))
-                self._commit({applied: updates, refused: _refused(waiting, screened), table.name: merged.select("row.*")})
+                whole = merged.select("row.*")
+                self._commit({applied: updates, refused: _refused(waiting, screened), table.name: whole})
         return self.output(applied)
 
 

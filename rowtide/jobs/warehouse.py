@@ -85,9 +85,9 @@ class Warehouse:
         self.set_up()
         return left
 
-    def flatten(self, events: DataFrame, *extras) -> DataFrame:
+    def flatten(self, events: DataFrame) -> DataFrame:
         """Events, in a batch or a stream, in the form that :meth:`append` takes."""
-        return bronze.flatten(bronze.from_feed(events), TABLES, *extras, apply_deletes=self.apply_deletes)
+        return bronze.flatten(bronze.from_feed(events), apply_deletes=self.apply_deletes)
 
     def append(self, flat: DataFrame, batch: str) -> None:
         """Add flattened events to those tables that do not hold the named batch yet."""

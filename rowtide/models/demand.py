@@ -14,6 +14,7 @@ from rowtide.sources.scratch import materialize
 WEEK = 7
 LEAST_HISTORY_DAYS = 2 * WEEK
 NEGLIGIBLE_UNITS = 1e-6
+FORECAST_SCHEMA = "product_category string, forecast_day date, forecast_units double"
 
 
 def forecast(sales: DataFrame, horizon_days: int = 14) -> DataFrame:
@@ -22,11 +23,11 @@ def forecast(sales: DataFrame, horizon_days: int = 14) -> DataFrame:
     All categories share one calendar, so the solution is a closed form over eight sums per category,
     to which days without lines add nothing. Under two weeks of history there is no forecast.
     """
-    daily = sales.groupBy("product_category", day_number("timestamp").alias("day")).agg(F.sum("quantity").alias("units"))
-    daily = materialize(daily)
+    dated = sales.withColumn("day", day_number("timestamp"))
+    daily = materialize(dated.groupBy("product_category", "day").agg(F.sum("quantity").alias("units")))
     first, last = daily.agg(F.min("day"), F.max("day")).first()
     if first is None or last - first + 1 < LEAST_HISTORY_DAYS:
-        return sales.sparkSession.createDataFrame([], "product_category string, forecast_day date, forecast_units double")
+        return sales.sparkSession.createDataFrame([], FORECAST_SCHEMA)
 
     length = last - first + 1
     weekdays = [range(start, length, WEEK) for start in range(WEEK)]

@@ -41,7 +41,8 @@ def segment(buyer_totals: DataFrame, centres: Folder, segments: int = 5) -> Data
         starts = [KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment") for seed in SEEDS]
         models = side_by_side(buyers.sparkSession, [lambda start=start: start.fit(buyers) for start in starts])
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(buyers)
-    means = assigned.groupBy("segment").agg(F.count("*").alias("buyers"), *[F.avg(name).alias(name) for name in FEATURES])
+    centre = [F.avg(name).alias(name) for name in FEATURES]
+    means = assigned.groupBy("segment").agg(F.count("*").alias("buyers"), *centre)
     with centres.staged() as draft:
         means.write.parquet(draft.path)
     return assigned.drop("features", *FEATURES)

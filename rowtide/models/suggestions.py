@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.frames import expand_range, look_up, stack
+from rowtide.operators.frames import broadcast_if_small, expand_range, look_up, stack
 from rowtide.operators.timeline import Timeline, running_count
 from rowtide.sources.scratch import materialize
 
@@ -26,18 +26,19 @@ def suggest(purchases: DataFrame, places: int = 10) -> DataFrame:
     everyone = max(owned.select("user_id").distinct().count(), 1)
     # A product that nearly everyone buys says little about taste.
     telling = (1 - F.count("*") / (everyone + 1)) ** 2
-    products = materialize(owned.groupBy("product_id", "shelf").agg(F.count("*").alias("buyers"), telling.alias("telling")))
+    products = owned.groupBy("product_id", "shelf").agg(F.count("*").alias("buyers"), telling.alias("telling"))
+    products = materialize(products)
 
     evidence = F.sum(F.col("buyers") * F.col("telling"))
     shelves = products.groupBy("shelf").agg((evidence / F.lit(products.agg(evidence).first()[0])).alias("usual_share"))
     weighed = look_up(owned, products.select("product_id", "telling"), "product_id")
     bought = weighed.groupBy("user_id", "shelf").agg(F.count("*").alias("owned"), F.sum("telling").alias("evidence"))
-    tastes = look_up(bought, shelves, "shelf").selectExpr("user_id", "shelf", "owned", "evidence / usual_share AS liking")
+    tastes = look_up(bought, shelves, "shelf").withColumn("liking", F.col("evidence") / F.col("usual_share"))
     tastes = materialize(tastes)
 
     # The chart of the whole shop is named '', that of a category by its name after a colon.
     own_chart = F.concat(F.lit(":"), "shelf")
-    entries = products.withColumn("chart", F.explode(F.array(F.lit(""), own_chart))).withColumn("fewer", -F.col("buyers"))
+    entries = products.withColumns({"chart": F.explode(F.array(F.lit(""), own_chart)), "fewer": -F.col("buyers")})
     charts = Timeline(entries, ["chart"], ["fewer", "product_id"]).add(rank=running_count()).rows
     wanted = stack(
         [
@@ -45,7 +46,8 @@ def suggest(purchases: DataFrame, places: int = 10) -> DataFrame:
             tastes.groupBy("user_id").agg(F.lit("").alias("chart"), F.sum("owned").alias("owned")),
         ]
     )
-    leaders = look_up(expand_range(wanted, F.lit(1).cast("bigint"), F.col("owned") + places, "rank"), charts, ["chart", "rank"], "inner")
+    ranks = expand_range(wanted, F.lit(1).cast("bigint"), F.col("owned") + places, "rank")
+    leaders = look_up(ranks, broadcast_if_small(charts, 2 * products.count()), ["chart", "rank"], "inner")
     candidates = leaders.select("user_id", "product_id", "shelf", "buyers").distinct()
     fresh = candidates.join(owned, ["user_id", "product_id"], "left_anti")
 

@@ -32,8 +32,8 @@ def orphans(histories: Tables) -> DataFrame:
     """Current rows whose foreign key points to a row that was deleted or never seen; 0 stands for null."""
 
     def check(child: Table, field) -> DataFrame:
-        children = silver.current(histories[child], [field.name]).selectExpr("id AS child_id", f"{field.name} AS parent_id")
-        parents = silver.last_versions(histories[table_named(field.parent)], []).selectExpr("id AS parent_id", "operation")
+        children = silver.current(histories[child], [field.name]).select("id", field.name).toDF("child_id", "parent_id")
+        parents = silver.last_versions(histories[table_named(field.parent)], []).withColumnRenamed("id", "parent_id")
         reason = F.when(F.col("operation").isNull(), "never_seen").when(is_delete(), "deleted")
         found = look_up(children.where("parent_id <> 0"), parents, "parent_id").select(
             F.lit(f"{child.name}.{field.name}").alias("foreign_key"), "child_id", "parent_id", reason.alias("reason")
@@ -53,7 +53,8 @@ def reconcile(source: DataFrame, current: DataFrame, table: Table) -> DataFrame:
 
 def _filled_image(side: str, table: Table) -> Column:
     """An image with null fields as 0 or '', all of them if it is missing."""
-    return F.struct(*[or_blank(image_field(side, table, field.name), field).alias(field.name) for field in table.fields])
+    fields = [or_blank(image_field(side, table, field.name), field).alias(field.name) for field in table.fields]
+    return F.struct(*fields)
 
 
 def chain_breaks(events: DataFrame) -> DataFrame:

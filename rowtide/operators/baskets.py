@@ -44,15 +44,19 @@ def _outside_largest(members: DataFrame, products: DataFrame) -> DataFrame:
 def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
     """Rows (``order_id``, ``product_a``, ``product_b``) for members of the two sides that share a basket.
 
-    A basket is cut into tiles of about ``SMALL_BASKET`` left members, which go to different tasks.
+    A large basket is cut into tiles of about ``SMALL_BASKET`` left members, which go to different
+    tasks. One without left members gets no tile and costs nothing.
     """
-    tiles = F.ceil(F.col("size") / SMALL_BASKET)
-    sides = (
-        left.select("order_id", F.pmod(F.xxhash64("product_id"), tiles).alias("tile"), F.expr("product_id AS product_a")),
-        right.select("order_id", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), F.expr("product_id AS product_b")),
-    )
-    a, b = (side.repartition(shuffle_partitions(side), "order_id", "tile") for side in sides)
-    return a.join(b, ["order_id", "tile"]).drop("tile")
+    a, b = left.withColumnRenamed("product_id", "product_a"), right.withColumnRenamed("product_id", "product_b")
+    is_large, tasks = F.col("size") > SMALL_BASKET, shuffle_partitions(left)
+    tiles = a.where(is_large).groupBy("order_id").agg(F.ceil(F.count("*") / SMALL_BASKET).alias("tiles"))
+    large_a, large_b = (look_up(side.where(is_large), tiles, "order_id", "inner") for side in (a, b))
+    in_one_tile = large_a.withColumn("tile", F.pmod(F.xxhash64("product_a"), "tiles"))
+    in_every_tile = large_b.repartition(tasks).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    # The join yields far more than it reads, so its tasks must be neither merged nor replaced by a broadcast.
+    tiled = in_one_tile.repartition(tasks, "order_id", "tile").join(in_every_tile.hint("merge"), ["order_id", "tile"])
+    whole = a.where(~is_large).join(b.where(~is_large), "order_id")
+    return stack(rows.select("order_id", "product_a", "product_b") for rows in (whole, tiled))
 
 
 def bought_together(items: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ def bought_together(items: DataFrame) -> DataFrame:
     trimmed = _outside_largest(members, products)
     pairs = _meetings(trimmed, trimmed).where("product_a < product_b").groupBy("product_a", "product_b").count()
     for side in "ab":
-        named = products.selectExpr(f"product_id AS product_{side}", f"baskets AS orders_{side}", f"largest AS top_{side}")
+        names = {"product_id": f"product_{side}", "baskets": f"orders_{side}", "largest": f"top_{side}"}
+        named = products.select(*names).withColumnsRenamed(names)
         pairs = look_up(pairs, named, f"product_{side}")
     probes = pairs.selectExpr(
         "*", "least(top_a, top_b).order_id AS order_id", "if(top_a <= top_b, product_b, product_a) AS product_id"

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from enum import IntEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import AFTER, BEFORE, image_field, per_table, subject_field
-from rowtide.functions.values import or_blank
+from rowtide.functions.images import AFTER, BEFORE, image_field, per_table, subject_sql
 from rowtide.shop import DELETE, TABLE_NAMES, TABLES, UPDATE, Table
 
 Tables = Mapping[Table, DataFrame]
@@ -45,7 +44,7 @@ def from_feed(events: DataFrame, feed: Feed = Feed.ARCHIVE) -> DataFrame:
 
 
 def events_of(events: DataFrame, table: Table) -> DataFrame:
-    return events.where(F.col("table_name") == table.name)
+    return events.where(f"table_name = '{table.name}'")
 
 
 def unrouted(events: DataFrame) -> DataFrame:
@@ -53,41 +52,58 @@ def unrouted(events: DataFrame) -> DataFrame:
     return events.where(~F.col("table_name").isin(TABLE_NAMES))
 
 
-def flatten(
-    events: DataFrame,
-    tables: Sequence[Table] = TABLES,
-    *extras: Column,
-    apply_deletes: bool = True,
-    zero_fill: bool = True,
-) -> DataFrame:
-    """Each event as one flat row with the history columns of all tables, null for those not its own.
+def _history_columns(tables: Sequence[Table], read: Callable[[str], str], zero_fill: bool = True) -> list[str]:
+    """SQL for the history columns of the tables; ``read`` gives the SQL for a path within an image."""
+    values: dict[str, dict[str, str]] = {}
+    for table in tables:
+        for name in ("id", *table.history):
+            value = read(f"{table.member}.{name}")
+            filled = f"coalesce({value}, {table.field(name).blank!r})" if zero_fill else value
+            values.setdefault(name, {})[table.name] = filled
+    if len(tables) == 1:
+        return [f"{by_table[tables[0].name]} AS {name}" for name, by_table in values.items()]
+    cases = {name: " ".join(f"WHEN '{t}' THEN {v}" for t, v in by_table.items()) for name, by_table in values.items()}
+    return [f"CASE table_name {branches} END AS {name}" for name, branches in cases.items()]
+
+
+def _reader(apply_deletes: bool) -> Callable[[str], str]:
+    return subject_sql if apply_deletes else lambda path: f"{AFTER}.{path}"
+
+
+def _version_columns(events: DataFrame) -> list[str]:
+    return ["operation", "event_ms AS timestamp", *version_order(events)]
+
+
+def history(events: DataFrame, table: Table, *, apply_deletes: bool = True, zero_fill: bool = True) -> DataFrame:
+    """One table's history: a version per event, repeats included.
 
     A DELETE is read from its before image. With ``apply_deletes=False`` it is read from the after
     image like any other event, and so lands as a blank row of id 0 while the deleted row lives on;
     that reproduces warehouses which ignore deletes. ``zero_fill=False`` keeps null fields null.
     """
+    columns = _history_columns([table], _reader(apply_deletes), zero_fill)
+    return events_of(events, table).selectExpr(*columns, *_version_columns(events))
 
-    def column(name: str):
-        def value(table: Table):
-            read = subject_field(table, name) if apply_deletes else image_field(AFTER, table, name)
-            return or_blank(read, table.field(name)) if zero_fill else read
 
-        return per_table(value, [table for table in tables if name in ("id", *table.history)]).alias(name)
+def flatten(
+    events: DataFrame, tables: Sequence[Table] = TABLES, *keep: str, apply_deletes: bool = True, prune: bool = True
+) -> DataFrame:
+    """All histories in one pass: each event as a flat row, null in the columns of other tables.
 
-    names = dict.fromkeys(name for table in tables for name in ("id", *table.history))
-    stamped = events.withColumnRenamed("event_ms", "timestamp")
-    return stamped.select("table_name", *map(column, names), "operation", *version_order(stamped), *extras)
+    Choosing the image field by field lets a file scan skip unused fields. For events that were just
+    decoded there is nothing to skip, and ``prune=False`` chooses once per row, which runs faster.
+    """
+    read = _reader(apply_deletes)
+    if not prune:
+        events = events.withColumns({table.member: F.expr(read(table.member)) for table in tables})
+    columns = _history_columns(tables, read if prune else str)
+    return events.selectExpr("table_name", *columns, *_version_columns(events), *keep)
 
 
 def route(flat: DataFrame, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
     """One table's versions out of flattened events."""
     kept = table.history if columns is None else columns
-    return events_of(flat, table).select("id", *kept, "operation", *version_order(flat))
-
-
-def history(events: DataFrame, table: Table, **options: bool) -> DataFrame:
-    """One table's history: a version per event, repeats included. Options as for :func:`flatten`."""
-    return route(flatten(events, [table], **options), table)
+    return events_of(flat, table).selectExpr("id", *kept, "operation", *version_order(flat))
 
 
 def histories(events: DataFrame, tables: Sequence[Table] = TABLES, **options: bool) -> dict[Table, DataFrame]:

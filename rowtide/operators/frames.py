@@ -54,7 +54,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if they are counted to be few; else the join shuffles."""
-    return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows.hint("merge")
 
 
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

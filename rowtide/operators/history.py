@@ -71,10 +71,11 @@ def net_changes(history: DataFrame, table: Table, start_ms: int, end_ms: int) ->
     The period includes its start and excludes its end. ``old`` and ``new`` are null for no row.
     """
     version = F.struct(*version_order(history), F.when(~is_delete(), F.struct(*table.history)).alias("row"))
+    before_start = F.when(F.col("timestamp") < start_ms, version)
     ends = (
         history.where(F.col("timestamp") < end_ms)
         .groupBy("id")
-        .agg(F.max(F.when(F.col("timestamp") < start_ms, version))["row"].alias("old"), F.max(version)["row"].alias("new"))
+        .agg(F.max(before_start)["row"].alias("old"), F.max(version)["row"].alias("new"))
     )
     return net_operation(ends)
 

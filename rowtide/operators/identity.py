@@ -60,7 +60,7 @@ def components(links: DataFrame) -> DataFrame:
     minimum and a join, so no neighbourhood is ever gathered in one place.
     """
 
-    def contract(links: DataFrame) -> DataFrame:
+    def shorten(links: DataFrame) -> DataFrame:
         least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
         large = look_up(links, least, "low").selectExpr("high", "coalesce(least, low) AS low")
         least = large.groupBy("high").agg(F.min("low").alias("least"))
@@ -72,7 +72,7 @@ def components(links: DataFrame) -> DataFrame:
         degrees = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("links"))
         return degrees.where("points_down = 1 AND links > 1")
 
-    return _iterate(links.select("high", "low").distinct(), contract, off_star)
+    return _iterate(links.select("high", "low").distinct(), shorten, off_star)
 
 
 def linked_accounts(events: DataFrame) -> DataFrame:

@@ -64,25 +64,29 @@ def bind(changes: DataFrame, relations: DataFrame) -> DataFrame:
         from_end = F.nullif(F.array_position(F.reverse(names), name), F.lit(0))
         return (F.size(names) + 1 - from_end).cast("int")
 
-    def row(table: Table, values: str) -> Column:
+    def row(table: Table, values: Column) -> Column:
         fields = []
         for number, field in enumerate(table.fields):
-            text = F.expr(f"try_element_at({values}, get(places, {number}))")
+            text = F.try_element_at(values, F.get("places", number))
             fields.append(or_blank(integer(text, field.type) if field.is_integer else text, field).alias(field.name))
         return F.when(F.col("table_name") == table.name, F.struct(*fields)).alias(table.member)
 
-    def image(values: str, never_for: str) -> Column:
-        present = (F.col("kind") != never_for) & F.col(values).isNotNull() & F.col("table_name").isin(TABLE_NAMES)
+    def image(values: Column) -> Column:
+        present = values.isNotNull() & F.col("table_name").isin(TABLE_NAMES)
         return F.when(present, F.struct(*[row(table, values) for table in TABLES]))
 
     placed = layouts(relations).withColumn("places", F.transform(_expected_columns(), last_place))
-    events = _with_layout(changes, placed.drop("column_names")).select(
+    kind = F.col("kind")
+    lists = F.array(F.when(kind != INSERT, F.col("old_values")), F.when(kind != DELETE, F.col("new_values")))
+    # Written out for both images, the generated code would be too long for the JVM to compile.
+    bound = _with_layout(changes, placed.drop("column_names")).withColumn("images", F.transform(lists, image))
+    events = bound.selectExpr(
         *[name for name in changes.columns if name not in ("kind", "old_values", "new_values")],
         "table_name",
-        F.col("kind").alias("operation"),
-        F.col("received_ms").alias("event_ms"),
-        image("old_values", never_for=INSERT).alias(BEFORE),
-        image("new_values", never_for=DELETE).alias(AFTER),
+        "kind AS operation",
+        "received_ms AS event_ms",
+        f"images[0] AS {BEFORE}",
+        f"images[1] AS {AFTER}",
     )
     return events.withColumn("msg_key", routing_key())
 
@@ -125,7 +129,8 @@ def in_transactions(messages: DataFrame, columns: Sequence[str] = ()) -> DataFra
     A message is inside if it is a BEGIN, or if the nearest marker before it is one.
     """
     marker = F.when(F.col("kind").isin(BEGIN, COMMIT), F.struct("kind", "lsn"))
-    log = Timeline(first_readings(messages, ["kind", *columns]), [], ["lsn"], like=messages).add(marker=previous(marker))
+    log = Timeline(first_readings(messages, ["kind", *columns]), [], ["lsn"], like=messages)
+    log = log.add(marker=previous(marker))
     begin = F.when(F.col("kind") == BEGIN, F.col("lsn")).when(F.col("marker.kind") == BEGIN, F.col("marker.lsn"))
     return log.rows.withColumn("begin_lsn", begin).where("begin_lsn IS NOT NULL").drop("marker")
 

@@ -53,7 +53,8 @@ def dashboard(sales: DataFrame) -> DataFrame:
     levels = sales.groupingSets([[], [category], [brand]], category, brand).agg(
         level.alias("level"), revenue(), orders(), units()
     )
-    figures = levels.select("level", F.coalesce(category, brand, F.lit("")).alias("member"), "revenue", "orders", "units")
+    member = F.coalesce(category, brand, F.lit("")).alias("member")
+    figures = levels.select("level", member, "revenue", "orders", "units")
     # Grouping sets give no total row for an empty table, so one of zeros is added in.
     zeros = sales.sparkSession.sql("SELECT 'total', '', 0, 0, 0")
     return (
@@ -66,19 +67,28 @@ def dashboard(sales: DataFrame) -> DataFrame:
 def sales_cube(sales: DataFrame) -> DataFrame:
     """The figures for every combination of category, brand and status filters.
 
-    Distinct counts cannot be rolled up from finer rows, so each combination counts anew.
+    Distinct counts cannot be rolled up from finer rows, and a plain cube would repeat every line 24
+    times for them. An order has one buyer and one status, so lines are summed per order, orders per
+    buyer and buyers per combination, and rows multiply only as each dimension comes into play.
     """
-    level = F.concat_ws(",", *[F.when(F.grouping(column) == 0, word) for word, column in CUBE_LEVELS.items()])
-    figures = [revenue(), orders(), F.count_distinct(_buyer()).alias("buyers"), units()]
-    cube = sales.cube(*CUBE_LEVELS.values()).agg(level.alias("level"), *figures)
-    return cube.select(
-        F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"),
-        *[F.coalesce(column, F.lit("")).alias(column) for column in CUBE_LEVELS.values()],
-        "revenue",
-        "orders",
-        "buyers",
-        "units",
+
+    def with_total(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn(column, F.explode(F.array(column, F.lit(None))))
+
+    group = list(CUBE_LEVELS.values())
+    lines = with_total(with_total(sales.withColumn("revenue", line_total()), "product_category"), "product_brand")
+    sums = [F.sum(name).alias(name) for name in ("revenue", "quantity")]
+    per_order = lines.groupBy(*group, "user_id", "order_id").agg(*sums)
+    by_status = with_total(per_order, "order_status")
+    per_buyer = by_status.groupBy(*group, "user_id").agg(F.count("*").alias("orders"), *sums)
+    cube = per_buyer.groupBy(*group).agg(
+        total_amount("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.count(_buyer()).alias("buyers"),
+        units(),
     )
+    level = F.concat_ws(",", *[F.when(F.col(column).isNotNull(), word) for word, column in CUBE_LEVELS.items()])
+    return cube.select(F.when(level == "", "total").otherwise(level).alias("level"), "*").fillna("", group)
 
 
 def daily_trend(sales: DataFrame) -> DataFrame:
@@ -124,7 +134,8 @@ def restatement(reported_items: DataFrame, present_items: DataFrame, report_ms:
     """Lines and revenue of each day before a report's day, as reported then and as they stand now."""
 
     def daily(items: DataFrame, side: str) -> DataFrame:
-        days = items.withColumn("sales_day", utc_date("timestamp")).where(F.col("sales_day") < utc_date(F.lit(report_ms)))
+        days = items.withColumn("sales_day", utc_date("timestamp"))
+        days = days.where(F.col("sales_day") < utc_date(F.lit(report_ms)))
         return days.groupBy("sales_day").agg(F.count("*").alias(f"{side}_lines"), revenue().alias(f"{side}_revenue"))
 
     return daily(reported_items, "reported").join(daily(present_items, "present"), "sales_day", "full").fillna(0)

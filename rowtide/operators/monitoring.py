@@ -73,7 +73,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             (F.max("stored_ms") - F.min(F.when(unread, F.col("stored_ms")))).alias("lag_ms"),
         )
     )
-    return positions.join(lags, ["group_name", "partition_no"], "left").fillna(0, ["lag_records", "lag_bytes", "lag_ms"])
+    return positions.join(lags, ["group_name", "partition_no"], "left").fillna(0, lags.columns[2:])
 
 
 def replayed_events(events: DataFrame) -> DataFrame:
@@ -87,9 +87,11 @@ def replayed_events(events: DataFrame) -> DataFrame:
 
     changes = materialize(stack(map(changes_of, TABLES)))
     originals = changes.groupBy("change").agg(
-        F.min("seq").alias("original_seq"), F.min_by("event_ms", "seq").alias("original_ms"), F.max("seq").alias("last_seq")
+        F.min("seq").alias("original_seq"),
+        F.min_by("event_ms", "seq").alias("original_ms"),
+        (F.max("seq") > F.min("seq")).alias("replayed"),
     )
-    replays = look_up(changes, originals.where("last_seq > original_seq"), "change", "inner").where("seq > original_seq")
+    replays = look_up(changes, originals.where("replayed"), "change", "inner").where("seq > original_seq")
     return replays.selectExpr(
         "seq", "table_name", "operation", "id", "original_seq", "event_ms - original_ms AS shift_ms"
     ).distinct()
@@ -143,7 +145,7 @@ def hot_keys(events: DataFrame, share: float = 0.001) -> DataFrame:
     number of groups, whose leaders are then added up; together the errors stay under a quarter of
     ``share``.
     """
-    leaders, tracked = round(8 / share), round(24 / share)
+    leaders, tracked = int(8 / share), int(24 / share)
     groups = (
         events.where("msg_key IS NOT NULL")
         .groupBy(F.spark_partition_id() % SKETCH_GROUPS)

@@ -15,14 +15,14 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from rowtide.operators.frames import shuffle_partitions, stack
 
 SLICE = "_slice"
-SLICES_PER_TASK = 4
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 24
+SLICES_PER_TASK = 16
+MAX_SLICES = 65_536
+SAMPLES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -101,21 +101,7 @@ class Timeline:
         places = (rows if like is None else like).select(*place)
         cuts = _cut_points(places)
         self._is_cut = key_hash.isin(sorted({cut[0] for cut in cuts})) if cuts else None
-        self._rows = rows.withColumn(SLICE, self._slice_number(F.struct(*place), cuts, places))
-
-    def _slice_number(self, place: Column, cuts: list[tuple], places: DataFrame) -> Column:
-        """How many cuts lie at or before the place, by binary search; 0 for keys that are whole."""
-        text = json.dumps([dict(zip(places.columns, cut)) for cut in cuts], default=str)
-        points = F.from_json(F.lit(text), ArrayType(places.schema))
-        steps = F.lit([1 << bit for bit in reversed(range(max(len(cuts).bit_length(), 1)))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(points, passed + step) <= place, passed + step).otherwise(passed)
-
-        number = F.aggregate(steps, F.lit(0), advance)
-        if not self.keys:
-            return number
-        return F.when(self._is_cut, number).otherwise(0) if cuts else F.lit(0)
+        self._rows = _with_slice(rows.withColumn("_place", F.struct(*place)), cuts, places.schema).drop("_place")
 
     @property
     def rows(self) -> DataFrame:
@@ -153,6 +139,19 @@ def _cut_points(places: DataFrame) -> list[tuple]:
     return [cut for group in per_key for cut in group[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
 
 
+def _with_slice(rows: DataFrame, cuts: list[tuple], place_type: StructType) -> DataFrame:
+    """Add how many cuts lie at or before each row's ``_place``.
+
+    This is a binary search with one projection per level, which keeps it in generated code.
+    """
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = [dict(zip(place_type.names, cut)) for cut in cuts[2**level - 1 :: 2 ** (level + 1)]]
+        pivot = F.get(F.from_json(F.lit(json.dumps(pivots, default=str)), ArrayType(place_type)), SLICE)
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(pivot <= F.col("_place"), 1).otherwise(0))
+    return rows
+
+
 def as_of(probes: DataFrame, versions: DataFrame, key: str, at: str, name: str) -> DataFrame:
     """Give each probe the greatest version of its key that was known at the probe's position.
 

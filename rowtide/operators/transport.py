@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import AFTER, BEFORE, UNKNOWN_KEY, image, per_table, routing_key
-from rowtide.functions.wire import event_type, from_wire, to_wire
+from rowtide.functions.images import UNKNOWN_KEY, routing_key
+from rowtide.functions.wire import EVENT_FIELDS, event_type, from_wire, to_wire
 from rowtide.operators.bronze import Feed
 from rowtide.operators.frames import look_up
 from rowtide.operators.timeline import Timeline, running_count
-from rowtide.shop import ID, TABLES, Table
+from rowtide.shop import TABLES, Table
 from rowtide.sources.scratch import materialize
 
 PROTOBUF, JSON = "protobuf", "json"
+EVENT_COLUMNS = [name for name, _ in EVENT_FIELDS]
 POSITION = ["partition_no", "offset_no"]
-_IDS_ONLY = [replace(table, fields=(ID,)) for table in TABLES]
+_IDS_ONLY = [table.only() for table in TABLES]
 
 
 def _from_json(value: Column, tables: Sequence[Table]) -> Column:
@@ -29,7 +29,7 @@ def _from_json(value: Column, tables: Sequence[Table]) -> Column:
     return F.when(sound & parsed["operation"].isNotNull(), parsed.dropFields("_corrupt"))
 
 
-ENCODERS = {PROTOBUF: to_wire, JSON: lambda event: F.to_json(event).cast("binary")}
+ENCODERS = {PROTOBUF: to_wire, JSON: lambda: F.to_json(F.struct(*EVENT_COLUMNS)).cast("binary")}
 DECODERS = {PROTOBUF: from_wire, JSON: _from_json}
 
 
@@ -38,17 +38,8 @@ def encode(events: DataFrame, format: str = PROTOBUF) -> DataFrame:
 
     Protocol Buffers cannot tell a null from 0 or ''; JSON can, at about twice the size.
     """
-
-    def own_member(side: str) -> Column:
-        members = [F.when(F.col("table_name") == t.name, image(side, t)).alias(t.member) for t in TABLES]
-        return F.when(per_table(lambda table: image(side, table).isNotNull()), F.struct(*members)).alias(side)
-
-    envelope = ["table_name", "operation", "event_ms"]
-    record = {
-        "msg_key": F.coalesce("msg_key", F.lit(UNKNOWN_KEY)).cast("binary"),
-        "msg_value": ENCODERS[format](F.struct(*envelope, own_member(BEFORE), own_member(AFTER))),
-    }
-    return events.withColumns(record).drop(*envelope, BEFORE, AFTER)
+    record = {"msg_key": F.coalesce("msg_key", F.lit(UNKNOWN_KEY)).cast("binary"), "msg_value": ENCODERS[format]()}
+    return events.withColumns(record).drop(*EVENT_COLUMNS)
 
 
 def decode(records: DataFrame, format: str = PROTOBUF, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -95,7 +86,9 @@ def misrouted_keys(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.count_if("wrong").alias("wrong_keys"))
     )
     per_key = per_partition.groupBy("proper_key").agg(
-        F.sum("records").alias("records"), F.sum("wrong_keys").alias("wrong_keys"), F.count("*").alias("partition_count")
+        F.sum("records").alias("records"),
+        F.sum("wrong_keys").alias("wrong_keys"),
+        F.count("*").alias("partition_count"),
     )
     return per_key.where("wrong_keys > 0 OR partition_count > 1")
 

@@ -43,7 +43,8 @@ def check(writes: DataFrame, table: Table) -> DataFrame:
         falls_to_null = (F.col("operation") == INSERT) & F.lit(field.default is None)
         rules[field.name] = broken_rule(field, text, is_set=assigned | falls_to_null)
         values.append(F.when(assigned, F.struct(text.try_cast(field.type).alias("value"))).alias(field.name))
-    findings = F.array(*[F.struct(F.lit(name).alias("column_name"), rule.alias("rule")) for name, rule in rules.items()])
+    named_rules = [F.struct(F.lit(name).alias("column_name"), rule.alias("rule")) for name, rule in rules.items()]
+    findings = F.array(*named_rules)
     violations = F.filter(findings, lambda finding: finding["rule"].isNotNull()).alias("violations")
     parsed = writes.withColumns(last_assignments)
     return parsed.select("write_id", "id", "operation", "submitted_at", *values, violations).distinct()
@@ -80,7 +81,7 @@ def screen_updates(writes: DataFrame, table: Table, rows: DataFrame) -> DataFram
 def inserted_rows(accepted: DataFrame, table: Table) -> DataFrame:
     """The rows that accepted INSERTs create, with their ``write_id``. Only omitted fields get defaults."""
     values = [
-        F.when(F.col(field.name).isNull(), F.lit(field.default)).otherwise(F.col(f"{field.name}.value")).alias(field.name)
+        F.when(F.isnull(field.name), F.lit(field.default)).otherwise(F.col(field.name)["value"]).alias(field.name)
         for field in table.writable
     ]
     times = [F.col("submitted_at").alias(field.name) for field in (CREATED_AT, UPDATED_AT) if field in table.fields]

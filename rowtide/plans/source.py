@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import BEFORE, image_text, image_texts, per_table, subject_field
+from rowtide.functions.images import BEFORE, image_text, image_texts
 from rowtide.jobs.shop_tables import ShopTables
 from rowtide.operators import capture, checkout
 from rowtide.operators.sampling import sample_rows
@@ -20,7 +20,7 @@ def _shop(spark: SparkSession, data_dir: str, work_dir: str | None) -> ShopTable
 
 
 def _envelope() -> list[Column | str]:
-    row_id = per_table(lambda table: subject_field(table, "id")).alias("id")
+    row_id = F.substring_index("msg_key", ":", -1).cast("bigint").alias("id")
     return ["table_name", row_id, "operation", "event_ms", "msg_key"]
 
 

@@ -50,7 +50,8 @@ def state_as_of(spark: SparkSession, data_dir: str, moment_ms: int = LOOK_BACK_M
 def history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every row, numbered and with the period in which it was valid."""
     histories = bronze.histories(events_in(spark, data_dir))
-    versions = history.versions(all_tables(lambda table: as_text(histories[table], table.history)), ["table_name", "id"])
+    rows = all_tables(lambda table: as_text(histories[table], table.history))
+    versions = history.versions(rows, ["table_name", "id"])
     return versions.select(
         "table_name", "id", "version", "seq", "operation", "valid_from", "valid_to", "is_current", "row_text"
     )
@@ -70,7 +71,8 @@ def net_changes(
 
     def changes(table: Table) -> DataFrame:
         texts = [struct_text(side, table.history).alias(f"{side}_text") for side in ("old", "new")]
-        return history.net_changes(bronze.history(events, table), table, start_ms, end_ms).select("id", "operation", *texts)
+        net = history.net_changes(bronze.history(events, table), table, start_ms, end_ms)
+        return net.select("id", "operation", *texts)
 
     return all_tables(changes)
 

@@ -63,7 +63,7 @@ NET_CHANGES = f"""
 WITH earlier AS ({layers("event_ms < 1738368000000")} {_STATE}),
      later AS ({layers("event_ms < 1740787200000")} {_STATE})
 SELECT table_name, id,
-       CASE WHEN earlier.text IS NULL THEN 'INSERT' WHEN later.text IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS operation,
+       if(earlier.text IS NULL, 'INSERT', if(later.text IS NULL, 'DELETE', 'UPDATE')) AS operation,
        earlier.text AS old_text, later.text AS new_text
 FROM earlier FULL JOIN later USING (table_name, id) WHERE earlier.fields IS DISTINCT FROM later.fields
 """

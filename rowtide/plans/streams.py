@@ -28,14 +28,21 @@ def stream_late_events(spark: SparkSession, data_dir: str, work_dir: str | None
         EventLoader(warehouse).drain(stream)
     counts = F.count("*").alias("history_rows"), F.count_distinct("seq").alias("events")
     return all_tables(lambda table: silver.last_versions(warehouse.table(table).read(), [], *counts)).selectExpr(
-        "table_name", "id", "history_rows", "events", "seq AS last_seq", "timestamp AS last_ms", "operation AS last_operation"
+        "table_name",
+        "id",
+        "history_rows",
+        "events",
+        "seq AS last_seq",
+        "timestamp AS last_ms",
+        "operation AS last_operation",
     )
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep four stored current tables up to date from the stream, and return their rows."""
     job = SilverUpserter(spark, workspace(spark, work_dir)).drain(_event_stream(spark, data_dir))
-    return all_tables(lambda table: as_text(job.tables.read(table), table.current).select("id", "timestamp", "row_text"))
+    rows = all_tables(lambda table: as_text(job.tables.read(table), table.current))
+    return rows.select("table_name", "id", "timestamp", "row_text")
 
 
 def stream_category_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

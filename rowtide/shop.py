@@ -6,7 +6,7 @@ generated from these descriptions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 ROW_OPERATIONS = (INSERT, UPDATE, DELETE)
@@ -69,6 +69,10 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.names.index(name)]
 
+    def only(self, *names: str) -> Table:
+        """The table narrowed to its key and the named fields, for readers that need no more."""
+        return replace(self, fields=tuple(map(self.field, ("id", *names))))
+
 
 ID = Field("id", "bigint", required=True, unique=True)
 CREATED_AT = Field("created_at", ROW_TIME)

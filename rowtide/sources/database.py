@@ -42,7 +42,7 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """One table in its declared schema, read over several connections by ranges of the id."""
         least, greatest = self._load(query=f"SELECT MIN(id) AS low, MAX(id) AS high FROM {table.name}").first()
-        ranges = {"partitionColumn": "id", "lowerBound": least, "upperBound": greatest, "numPartitions": self.connections}
+        ranges = dict(partitionColumn="id", lowerBound=least, upperBound=greatest, numPartitions=self.connections)
         rows = self._load(dbtable=table.name, **({} if least is None else ranges))
         return rows.select(*[F.col(field.name).cast(field.type).alias(field.name) for field in table.fields])
 

@@ -81,7 +81,7 @@ def to_kafka(records: DataFrame, order: Sequence[str], partitions: int = PARTITI
 
     The broker assigns offsets as records come, so here one task has to send all of a key, in order.
     """
-    header = F.struct(F.lit("source_seq").alias("key"), F.col("source_seq").cast("string").cast("binary").alias("value"))
+    header = F.expr("struct('source_seq' AS key, binary(string(source_seq)) AS value)")
     return (
         records.repartition("msg_key")
         .sortWithinPartitions(*order)

@@ -15,7 +15,7 @@ from rowtide.operators import bronze, gold, silver
 from rowtide.operators.bronze import Tables
 from rowtide.operators.frames import broadcast_if_small, stack
 from rowtide.operators.orders import inserts
-from rowtide.runtime import cached, side_by_side
+from rowtide.runtime import side_by_side
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS, TABLE_NAMES, USERS, Table
 from rowtide.sources.folders import Folder
 from rowtide.sources.scratch import materialize
@@ -141,20 +141,17 @@ class OrderItemJoiner(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         item_names = {"seq": "item_seq", "id": "order_item_id", "timestamp": "item_ms"}
         order_names = {"seq": "order_seq", "id": "order_id", "timestamp": "order_ms", "status": "order_status"}
-        with cached(rows):
-            first_ms, last_ms = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-            arrived = [
-                (self._items, bronze.route(rows, ORDER_ITEMS).withColumnsRenamed(item_names), "item_seq"),
-                (self._orders, bronze.route(rows, ORDERS).withColumnsRenamed(order_names), "order_seq"),
-            ]
-            side_by_side(self.spark, [partial(side.append, side.unseen(new, key), batch) for side, new, key in arrived])
-
-        def within_reach(stored: DataFrame, moment: str) -> DataFrame:
-            return stored.where(F.col(moment).between(F.lit(first_ms) - self.tolerance_ms, F.lit(last_ms) + self.tolerance_ms))
+        rows = materialize(rows)
+        arrived = [
+            (self._items, bronze.route(rows, ORDER_ITEMS).withColumnsRenamed(item_names), "item_seq"),
+            (self._orders, bronze.route(rows, ORDERS).withColumnsRenamed(order_names), "order_seq"),
+        ]
+        side_by_side(self.spark, [partial(side.append, side.unseen(new, key), batch) for side, new, key in arrived])
+        reach = rows.agg(F.min("timestamp") - self.tolerance_ms, F.max("timestamp") + self.tolerance_ms).first()
 
         items, orders = self._items.batch(batch), self._orders.batch(batch)
-        for_new_items = self._match(items, within_reach(self._orders.read(), "order_ms"))
-        for_old_items = self._match(within_reach(self._items.read_without(batch), "item_ms"), orders)
+        for_new_items = self._match(items, self._orders.read().where(F.col("order_ms").between(*reach)))
+        for_old_items = self._match(self._items.read_without(batch).where(F.col("item_ms").between(*reach)), orders)
         self._pairs.append(for_new_items.unionByName(for_old_items), batch)
         waiting = stack([self._waiting.read(batch - 1), items])
         self._waiting.write(waiting.join(self._pairs.batch(batch).select("item_seq"), "item_seq", "left_anti"), batch)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.jobs.warehouse import Warehouse
-from rowtide.operators import log, transport
-from rowtide.runtime import cached, side_by_side
+from rowtide.operators import bronze, log, transport
+from rowtide.runtime import side_by_side
+from rowtide.shop import TABLES
 from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import LOG_SCHEMA, RELATION_SCHEMA
+from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import AppendTable
 from rowtide.sources.topic import FolderTopic, KafkaTopic
 from rowtide.streaming.job import StreamJob
@@ -74,8 +76,7 @@ class EventLoader(StreamJob):
         return self.warehouse.flatten(stream)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.warehouse.append(rows, self.batch_name(batch))
+        self.warehouse.append(materialize(rows), self.batch_name(batch))
 
 
 class TopicConsumer(StreamJob):
@@ -96,14 +97,15 @@ class TopicConsumer(StreamJob):
         self.warehouse, self.max_broken, self.format = warehouse, max_broken, format
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rejected = F.when(F.col("broken"), F.struct(*self.warehouse.quarantine.schema.names)).alias("rejected")
-        return self.warehouse.flatten(transport.positioned(transport.decode(stream, self.format)), rejected)
+        decoded = transport.decode(stream, self.format, [table.only(*table.history) for table in TABLES])
+        rejected = F.when(F.col("broken"), F.struct(*self.warehouse.quarantine.schema.names))
+        events = transport.positioned(decoded).withColumn("rejected", rejected)
+        return bronze.flatten(events, TABLES, "rejected", apply_deletes=self.warehouse.apply_deletes, prune=False)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        name, quarantine = self.batch_name(batch), self.warehouse.quarantine
-        with cached(rows):
-            quarantine.append(rows.where("rejected IS NOT NULL").select("rejected.*"), name)
-            if self.max_broken is not None and not quarantine.batch(name).isEmpty():
-                if (broken := quarantine.read().count()) > self.max_broken:
-                    raise TooManyBrokenRecords(f"{broken} broken records in {quarantine.folder}, limit {self.max_broken}")
-            self.warehouse.append(rows.where("rejected IS NULL"), name)
+        rows, name, quarantine = materialize(rows), self.batch_name(batch), self.warehouse.quarantine
+        quarantine.append(rows.where("rejected IS NOT NULL").select("rejected.*"), name)
+        if self.max_broken is not None and not quarantine.batch(name).isEmpty():
+            if (broken := quarantine.read().count()) > self.max_broken:
+                raise TooManyBrokenRecords(f"{broken} broken records in {quarantine.folder}, limit {self.max_broken}")
+        self.warehouse.append(rows.where("table_name IS NOT NULL"), name)

@@ -9,9 +9,9 @@ from rowtide.functions.values import AMOUNT
 from rowtide.jobs.current_tables import CurrentTables
 from rowtide.operators import gold, metrics
 from rowtide.operators.frames import stack
-from rowtide.runtime import cached
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from rowtide.sources.folders import Folder
+from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import KeySet, SnapshotTable
 from rowtide.streaming.job import StreamJob
 
@@ -27,8 +27,7 @@ class SilverUpserter(StreamJob):
         return self.tables.flatten(stream)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.tables.merge(rows, batch)
+        self.tables.merge(materialize(rows), batch)
 
 
 class CategorySales(StreamJob):
@@ -47,15 +46,15 @@ class CategorySales(StreamJob):
         self._tables = CurrentTables(spark, self.folder / "current", columns)
         self._figures = SnapshotTable(
             self.folder / "figures",
-            f"product_category string, order_status string, lines bigint, orders bigint, units bigint, revenue {AMOUNT}",
+            "product_category string, order_status string, "
+            f"lines bigint, orders bigint, units bigint, revenue {AMOUNT}",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._tables.flatten(stream)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self._tables.merge(rows, batch)
+        self._tables.merge(materialize(rows), batch)
         if batch == 0:
             self._figures.write(self._contribution(batch), batch)
             return

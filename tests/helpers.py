@@ -41,7 +41,7 @@ def assert_rows(actual, expected) -> None:
     alike = len(surplus) == len(missing) and all(
         len(left) == len(right) and all(map(close, left, right)) for left, right in zip(surplus, missing)
     )
-    assert alike, f"{len(surplus)} unexpected rows, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+    assert alike, f"{len(surplus)} unexpected rows, like {surplus[:3]}; {len(missing)} missing, like {missing[:3]}"
 
 
 def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:

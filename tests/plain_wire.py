@@ -65,7 +65,9 @@ def _rows(image: bytes) -> dict[str, list]:
         if (number, 2) in members:
             values = _fields(members[number, 2])
             names = enumerate(IMAGE_FIELDS[table][1], start=1)
-            rows[table] = [values.get((n, 0), 0) if name in INTEGERS else values.get((n, 2), b"").decode() for n, name in names]
+            rows[table] = [
+                values.get((n, 0), 0) if name in INTEGERS else values.get((n, 2), b"").decode() for n, name in names
+            ]
     return rows
 
 

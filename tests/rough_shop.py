@@ -30,7 +30,7 @@ EMAILS = [f"user{n}@example.test" for n in range(150)] + [" USER1@example.test "
 STATUSES = ["PENDING"] * 5 + ["PROCESSING"] * 2 + ["SHIPPED", "CANCELLED", "cancelled", "DELETED", "", None]
 COUNTS = [1, 1, 2, 3, 7, 0, -2, None, 2**31 - 1, -(2**31)]
 INTEGER_TEXTS = ["n/a", "2.0", " 3", "+4", "", "007", "-0", "5\n", "2147483648", "9223372036854775808", "٣"]
-PRICE_TEXTS = ["0.005", "-0.005", "+7", "99999999.994", "99999999.995", "1" + "0" * 45, "0." + "0" * 50 + "1", ".5", "5."]
+PRICE_TEXTS = ["0.005", "-0.005", "+7", "99999999.994", "99999999.995", str(10**45), f"0.{1:051}", ".5", "5."]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -62,9 +62,9 @@ class RoughShop(random.Random):
         choices = {"email": EMAILS, "status": STATUSES, "quantity": COUNTS, "stock_quantity": COUNTS}
         choices |= dict.fromkeys(["price", "total_amount", "unit_price"], MONEY)
         keys = {"id": span, "user_id": 15, "order_id": 50, "product_id": 14}
-        usual = table == "products" and self.random() < 0.5
+        variety = 1 if table == "products" and self.random() < 0.5 else None
         return {
-            name: self.key(keys[name]) if name in keys else self.choice(choices.get(name, TEXTS)[: 1 if usual else None])
+            name: self.key(keys[name]) if name in keys else self.choice(choices.get(name, TEXTS)[:variety])
             for name in IMAGE_FIELDS[table][1]
         }
 
@@ -156,7 +156,8 @@ class RoughShop(random.Random):
                 changed = self.sample(IMAGE_FIELDS[table][1] + extras, len(IMAGE_FIELDS[table][1]))
                 layouts[relation] = self.choice([names, changed])
                 name = table if self.random() < 0.9 else "notes"
-                relations.append({"lsn": lsn, "relation_id": relation, "table_name": name, "column_names": layouts[relation]})
+                description = {"table_name": name, "column_names": layouts[relation]}
+                relations.append({"lsn": lsn, "relation_id": relation, **description})
         return self.with_repeats(messages), self.with_repeats(relations)
 
     def source_rows(self, table: str, count: int) -> list[dict]:
@@ -191,7 +192,8 @@ class RoughShop(random.Random):
 
     def writes(self, count: int) -> list[dict]:
         words = TEXTS + ["x" * 100, "𝒳" * 100, "x" * 100 + " ", "𝒳" * 255, "x" * 256]
-        choices = {"price": MONEY[:5] * 5 + MONEY + PRICE_TEXTS, "stock_quantity": ["5", "-1", None] * 8 + INTEGER_TEXTS}
+        stock = ["5", "-1", None] * 8 + INTEGER_TEXTS
+        choices = {"price": MONEY[:5] * 5 + MONEY + PRICE_TEXTS, "stock_quantity": stock}
         names = ["name", "name", "price", "price", "category", "brand", "stock_quantity", "Name", "id", None]
 
         def assignments() -> list | None:

@@ -13,7 +13,8 @@ def test_ingest_consume_maintain_and_query(spark, sample_dir, tmp_path, capsys):
     main(["ingest", *log, "--topic", topic, "--position", str(tmp_path / "ingestor"), "--format", "json"])
     main(["consume", warehouse, "--topic", topic, "--format", "json"])
     main(["compact", warehouse])
-    main(["sql", warehouse, "SELECT count(DISTINCT order_id), sum(quantity) FROM analytics_sales_obt", "--output", answer])
+    question = "SELECT count(DISTINCT order_id), sum(quantity) FROM analytics_sales_obt"
+    main(["sql", warehouse, question, "--output", answer])
     totals = f"SELECT orders, units FROM ({ingest_sql.LOG_TO_DASHBOARD}) WHERE level = 'total'"
     assert_rows(spark.read.parquet(answer), duck(sample_dir).sql(totals).fetchall())
 

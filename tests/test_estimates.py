@@ -85,7 +85,7 @@ def test_suggestions_beat_plain_popularity_on_later_purchases(spark, large_dir):
     early, later, _ = purchases(large_dir)
     buyers = Counter(product for owned in early.values() for product in owned)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
-    popular = {(user, product) for user, owned in early.items() for product in [p for p in chart if p not in owned][:10]}
+    popular = {(user, best) for user, owned in early.items() for best in [p for p in chart if p not in owned][:10]}
     suggested = {(row.user_id, row.product_id) for row in insights.recommend_products(spark, large_dir).collect()}
     assert len(suggested) == len(popular) and len(suggested & later) > len(popular & later)
 

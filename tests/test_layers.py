@@ -46,7 +46,8 @@ def test_ignoring_deletes_keeps_the_deleted_line_and_adds_a_blank_one(spark):
 def test_without_zero_fill_nulls_stay_and_never_fall_back(spark):
     events = feed(spark, [*SMALL_SHOP, event(9000, "users", "UPDATE", 1, "a@example.test", None)])
     sales = gold.sales(bronze.histories(events, zero_fill=False), zero_fill=False)
-    assert_rows(sales.select("order_item_id", "user_id", "user_full_name"), [(1, 1, None), (2, 1, None), (3, None, None)])
+    buyers = sales.select("order_item_id", "user_id", "user_full_name")
+    assert_rows(buyers, [(1, 1, None), (2, 1, None), (3, None, None)])
 
 
 def test_other_tables_are_unrouted(spark):
@@ -59,7 +60,8 @@ def test_a_changed_id_retires_the_old_one_only_on_request(spark):
     assert_rows(current_emails(bronze.history_with_key_changes(events, USERS)), [(7, "a")])
 
 
-changes = st.tuples(st.integers(0, 3), st.sampled_from(["INSERT", "UPDATE", "DELETE"]), st.integers(1, 3), st.text("ab"))
+operations = st.sampled_from(["INSERT", "UPDATE", "DELETE"])
+changes = st.tuples(st.integers(0, 3), operations, st.integers(1, 3), st.text("ab"))
 
 
 @settings(max_examples=12, deadline=None, database=None)
@@ -73,7 +75,8 @@ def test_current_state_is_that_of_applying_the_changes_in_time_order(spark, log)
     assert_rows(current_emails(bronze.history(jumbled, USERS)), [row for row in table.items() if row[1] is not None])
 
 
-snapshots = st.dictionaries(st.integers(1, 6), st.tuples(st.text("ab", max_size=1), st.none() | st.text("xy", max_size=1)))
+short_texts = st.text("ab", max_size=1)
+snapshots = st.dictionaries(st.integers(1, 6), st.tuples(short_texts, st.none() | short_texts))
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -8,7 +8,8 @@ from rowtide.cli import plans
 from tests.helpers import assert_same_rows, duck
 
 PLANS = plans()
-STATEMENTS = {name: getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None) for name, plan in PLANS.items()}
+SQL_MODULES = {name: import_module(f"{plan.__module__}_sql") for name, plan in PLANS.items()}
+STATEMENTS = {name: getattr(module, name.upper(), None) for name, module in SQL_MODULES.items()}
 
 
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])

@@ -19,7 +19,8 @@ from tests.helpers import assert_rows, final_plan
 def skewed(spark):
     """Half of the rows have one key and a fifth have none; values are mostly null."""
     key = "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 5 < 2 THEN NULL ELSE id % 997 END AS key"
-    return spark.range(20_000).selectExpr(key, "id div 50 AS ms", "id AS seq", "if(id % 401 = 0, hash(id), NULL) AS value")
+    value = "if(id % 401 = 0, hash(id), NULL) AS value"
+    return spark.range(20_000).selectExpr(key, "id div 50 AS ms", "id AS seq", value)
 
 
 @pytest.fixture

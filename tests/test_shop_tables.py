@@ -50,7 +50,8 @@ def test_checkout_writes_orders_items_and_stock_once(inputs, shop, folder):
     for item in items.values():
         sold[item.product_id] += item.quantity
     before = by_id(inputs.read("src_products"))
-    expected = [(key, None if row.stock_quantity is None else row.stock_quantity - sold[key]) for key, row in before.items()]
+    stock = {key: row.stock_quantity for key, row in before.items()}
+    expected = [(key, None if units is None else units - sold[key]) for key, units in stock.items()]
     assert_rows(shop.table(PRODUCTS).select("id", "stock_quantity"), expected)
 
 

@@ -111,7 +111,8 @@ def test_published_events_have_gapless_offsets_in_seq_order(spark, data_dir):
 def test_encoding_at_the_borders_of_lengths_and_integers(spark):
     numbers = [0, 1, -1, 2**63 - 1, -(2**63), *(2 ** (7 * n) - less for n in range(1, 9) for less in (0, 1))]
     events = [event(number, "order_items", "INSERT", number, 1, None, -(2**31)) for number in numbers]
-    events += [event(1, "users", "DELETE", None, "é" * (n // 2) + "x" * (n % 2)) for n in (0, 123, 125, 127, 128, 16384)]
+    lengths = [0, 123, 125, 127, 128, 16384]
+    events += [event(1, "users", "DELETE", None, "é" * (length // 2) + "x" * (length % 2)) for length in lengths]
     events += [event(1, "users", "INSERT", 1, "x" * 2**21), event(0, "", "")]
     rows = feed(spark, events)
     expected = [(row.seq, plain_wire.encode(*archived(row.asDict(recursive=True)))) for row in rows.collect()]
@@ -159,7 +160,7 @@ def test_routing_audit_finds_wrong_keys_and_split_rows(spark, data_dir):
         if decoded:
             keys[proper_key(decoded)].append(row)
     counts = [
-        (key, len(rows), sum(row["msg_key"] != key.encode() for row in rows), len({row["partition_no"] for row in rows}))
+        (key, len(rows), sum(r["msg_key"] != key.encode() for r in rows), len({r["partition_no"] for r in rows}))
         for key, rows in keys.items()
     ]
     assert_rows(topic.audit_topic_routing(spark, data_dir), [row for row in counts if row[2] or row[3] > 1])
@@ -195,7 +196,7 @@ def test_json_records_keep_nulls_and_reject_anything_but_an_event(spark, rough_d
 
 def test_topic_continues_its_offsets_and_takes_a_batch_once(spark, folder):
     target = FolderTopic(spark, folder)
-    copies = spark.range(900).selectExpr("binary('k') AS msg_key", "X'00' AS msg_value", "0L AS stored_ms", "7L AS source_seq")
+    copies = spark.range(900).selectExpr("X'6b' AS msg_key", "X'' AS msg_value", "0L AS stored_ms", "7L AS source_seq")
     for batch in ("a", "b", "a"):
         target.publish(copies, batch, ["source_seq"])
     assert sorted(row.offset_no for row in target.read().collect()) == list(range(1800))
@@ -219,7 +220,8 @@ def test_archive_is_filed_by_table_and_day_and_doubles_nothing(spark, rough_dir,
 
 
 def test_records_survive_the_columns_of_the_kafka_connector(spark):
-    records = spark.createDataFrame([(b"users:1", b"\x01", 2**40)], "msg_key binary, msg_value binary, source_seq bigint")
+    schema = "msg_key binary, msg_value binary, source_seq bigint"
+    records = spark.createDataFrame([(b"users:1", b"\x01", 2**40)], schema)
     added_by_broker = {"offset": F.lit(5), "timestamp": F.lit(datetime.fromtimestamp(2, UTC))}
     received = from_kafka(to_kafka(records, ["source_seq"]).withColumns(added_by_broker))
     assert_rows(received.drop("partition_no"), [(5, 2000, b"users:1", b"\x01", 2**40)])
