@@ -54,7 +54,7 @@ class ShopTables:
         return None if waiting.isEmpty() else waiting
 
     def _commit(self, outputs: dict[str, DataFrame]) -> None:
-        with self._runs[max(self._runs.numbers(), default=-1) + 1].staged() as draft:
+        with self._runs.next().staged() as draft:
             saves = [partial(rows.write.parquet, (draft / name).path) for name, rows in outputs.items()]
             side_by_side(self.spark, saves)
 
@@ -66,7 +66,7 @@ class ShopTables:
                 products = self.table(PRODUCTS)
                 lines = materialize(checkout.price_lines(waiting, products))
                 carts = materialize(checkout.decide_carts(lines, self.table(USERS)))
-                sold = materialize(checkout.number_lines(lines, carts, *self._last_ids()))
+                sold = materialize(checkout.number_lines(lines, carts, *self._id_bases(lines.count())))
                 outcomes, is_placed = carts.drop("first_line"), F.col("outcome") == checkout.PLACED
                 self._commit(
                     {
@@ -79,11 +79,11 @@ class ShopTables:
                 )
         return self.output("placed_carts").unionByName(self.output("rejected_carts"))
 
-    def _last_ids(self) -> tuple[int, int]:
-        """The highest order and item ids in use. An orphaned item's order id counts, so no new order adopts it."""
-        used = stack([self.table(ORDERS).selectExpr("id AS order_id"), self.table(ORDER_ITEMS)])
-        order_id, item_id = used.agg(F.max("order_id"), F.max("id")).first()
-        return max(order_id or 0, 0), max(item_id or 0, 0)
+    def _id_bases(self, count: int) -> list[int]:
+        """Where new order and item ids start. An orphaned item's order id is taken too, so no order adopts it."""
+        items = self.table(ORDER_ITEMS)
+        taken = [self.table(ORDERS).select("id").union(items.select("order_id")), items.select("id")]
+        return side_by_side(self.spark, [partial(checkout.free_ids_after, ids, count) for ids in taken])
 
     def insert(self, table: Table, requests: DataFrame) -> DataFrame:
         """Apply the INSERT writes and quarantine those refused. Returns all rows ever inserted."""
@@ -116,4 +116,4 @@ class ShopTables:
 
 def _refused(requests: DataFrame, screened: DataFrame) -> DataFrame:
     """Refused writes as they were sent, so that they can be mended and sent again, with the reason."""
-    return requests.join(screened.where("refusal IS NOT NULL").select("write_id", "refusal"), "write_id").distinct()
+    return requests.distinct().join(screened.where("refusal IS NOT NULL").select("write_id", "refusal"), "write_id")

@@ -76,7 +76,7 @@ class Warehouse:
         views.drop(self.spark)
         self._serving = False
         if self.home.names():
-            self._installs[self._installs.newest() + 1].make()
+            self._installs.next().make()
         return _report(self._installs.retire(self._installs.newest()))
 
     def reset(self) -> list[str]:

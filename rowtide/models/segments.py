@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import DAY_MS
 from rowtide.runtime import side_by_side
-from rowtide.sources.folders import Folder
+from rowtide.sources.folders import Folder, Versions
 from rowtide.sources.scratch import materialize
 
 FEATURES = ("recency", "frequency", "value")
@@ -33,7 +33,7 @@ def _scaled(buyers: DataFrame) -> DataFrame:
 
 
 def segment(buyer_totals: DataFrame, centres: Folder, segments: int = 5) -> DataFrame:
-    """Add ``idle_ms`` and a k-means ``segment`` to each buyer, and store the segments' centres and sizes."""
+    """Add ``idle_ms`` and a k-means ``segment`` to each buyer, and store this fit's centres and sizes."""
     buyers = _scaled(materialize(buyer_totals)).withColumn("features", array_to_vector(F.array(*FEATURES)))
     if buyers.isEmpty():
         assigned = buyers.withColumn("segment", F.lit(0))
@@ -43,6 +43,6 @@ def segment(buyer_totals: DataFrame, centres: Folder, segments: int = 5) -> Data
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(buyers)
     centre = [F.avg(name).alias(name) for name in FEATURES]
     means = assigned.groupBy("segment").agg(F.count("*").alias("buyers"), *centre)
-    with centres.staged() as draft:
+    with Versions(centres, "fit").next().staged() as draft:
         means.write.parquet(draft.path)
     return assigned.drop("features", *FEATURES)

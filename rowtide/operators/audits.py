@@ -7,17 +7,30 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.images import AFTER, BEFORE, image, image_field, is_delete, subject_field
 from rowtide.functions.values import AMOUNT, fingerprint, image_value, money, or_blank, total
-from rowtide.operators import bronze, silver
+from rowtide.operators import bronze, capture, silver
 from rowtide.operators.bronze import Tables
 from rowtide.operators.frames import differences, look_up, stack
 from rowtide.operators.history import timeline_of
-from rowtide.operators.metrics import line_total
+from rowtide.operators.metrics import order_totals
 from rowtide.operators.orders import first_inserts
 from rowtide.operators.timeline import previous
-from rowtide.shop import DELETE, ID, INSERT, ORDER_ITEMS, PRODUCTS, TABLES, UPDATE, Table, table_named
+from rowtide.operators.writes import broken_rule
+from rowtide.shop import DELETE, ID, INSERT, ORDER_ITEMS, PRODUCTS, TABLES, UPDATE, Field, Table, table_named
 from rowtide.sources.scratch import materialize
 
 
+def broken_rules(rows: DataFrame, table: Table) -> DataFrame:
+    """One row per id and column whose value the database would refuse as null, too long or no fitting number."""
+
+    def finding(field: Field) -> Column:
+        text = F.col(field.name).cast("string")
+        rule = broken_rule(field, text, is_set=F.lit(True))
+        return F.struct(F.lit(field.name).alias("column_name"), rule.alias("rule"), text.alias("value"))
+
+    findings = [finding(field) for field in table.writable if field.name in rows.columns]
+    return rows.select("id", F.inline(F.array(*findings))).where("rule IS NOT NULL")
+
+
 def duplicates(rows: DataFrame, table: Table, column: str) -> DataFrame:
     """Values of a unique column that several rows hold. Nulls are no duplicates."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
@@ -31,7 +44,7 @@ def duplicates(rows: DataFrame, table: Table, column: str) -> DataFrame:
 def orphans(histories: Tables) -> DataFrame:
     """Current rows whose foreign key points to a row that was deleted or never seen; 0 stands for null."""
 
-    def check(child: Table, field) -> DataFrame:
+    def check(child: Table, field: Field) -> DataFrame:
         children = silver.current(histories[child], [field.name]).select("id", field.name).toDF("child_id", "parent_id")
         parents = silver.last_versions(histories[table_named(field.parent)], []).withColumnRenamed("id", "parent_id")
         reason = F.when(F.col("operation").isNull(), "never_seen").when(is_delete(), "deleted")
@@ -51,6 +64,15 @@ def reconcile(source: DataFrame, current: DataFrame, table: Table) -> DataFrame:
     return changes.select("id", finding.alias("finding"), F.col("new").alias("source"), F.col("old").alias("warehouse"))
 
 
+def repair_events(source: DataFrame, current: DataFrame, table: Table, event_ms: int) -> DataFrame:
+    """The events that make Silver agree with a snapshot. Before images hold only the columns that Silver keeps."""
+    findings = reconcile(source, current, table).join(source.selectExpr("id", "struct(*) AS new"), "id", "left")
+    known = dict.fromkeys(table.names, F.lit(None)) | {n: F.col(f"warehouse.{n}") for n in ("id", *table.current)}
+    old = F.when(F.col("warehouse").isNotNull(), F.struct(*[value.alias(name) for name, value in known.items()]))
+    operation = F.when(F.isnull("warehouse"), INSERT).when(F.isnull("new"), DELETE).otherwise(UPDATE)
+    return capture.capture(findings.select(operation.alias("operation"), old.alias("old"), "new"), table, event_ms)
+
+
 def _filled_image(side: str, table: Table) -> Column:
     """An image with null fields as 0 or '', all of them if it is missing."""
     fields = [or_blank(image_field(side, table, field.name), field).alias(field.name) for field in table.fields]
@@ -89,16 +111,15 @@ def chain_breaks(events: DataFrame) -> DataFrame:
 
 def wrong_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Current orders that have no lines, or whose stored total is not the sum of their lines."""
-    lines = items.groupBy("order_id").agg(F.sum(line_total()).alias("lines_total"), F.count("*").alias("items_count"))
     stated = orders.select(F.col("id").alias("order_id"), money("total_amount").alias("stated_total"))
     difference = F.col("stated_total") - F.col("lines_total")
     finding = F.when(F.col("items_count") == 0, "no_lines").when(difference != 0, "mismatch")
-    compared = stated.join(lines, "order_id", "left").fillna(0, ["lines_total", "items_count"])
+    compared = stated.join(order_totals(items), "order_id", "left").fillna(0, ["lines_total", "items_count"])
     return compared.where(finding.isNotNull()).select(
         "order_id",
         finding.alias("finding"),
         F.col("stated_total").cast(AMOUNT),
-        F.col("lines_total").cast(AMOUNT),
+        "lines_total",
         "items_count",
         difference.cast(AMOUNT).alias("difference"),
     )

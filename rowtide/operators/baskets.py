@@ -7,11 +7,13 @@ or summed instead. No basket is skipped or shortened.
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.frames import broadcast_if_small, look_up, shuffle_partitions, stack
-from rowtide.sources.scratch import materialize
+from rowtide.sources.scratch import iterations, materialize
 
 SMALL_BASKET = 64
 DAMPING = 0.85
@@ -98,7 +100,7 @@ def _neighbours(members: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def centrality(items: DataFrame, iterations: int = 20) -> DataFrame:
+def centrality(items: DataFrame, passes: int = 20) -> DataFrame:
     """PageRank over products, two of which are linked as strongly as they share baskets.
 
     Small baskets are summed into weighted links once. A large basket acts as a hub instead: its
@@ -106,7 +108,7 @@ def centrality(items: DataFrame, iterations: int = 20) -> DataFrame:
     """
     members = _members(items)
     products = _products(members).where("strength > 0")
-    count = products.count()
+    count = max(products.count(), 1)
     small, large = members.where(F.col("size").between(2, SMALL_BASKET)), members.where(F.col("size") > SMALL_BASKET)
     strengths = products.select("product_id", "strength")
 
@@ -115,14 +117,15 @@ def centrality(items: DataFrame, iterations: int = 20) -> DataFrame:
     links = materialize(links.selectExpr("product_id", "product_b", "count / strength AS part"))
     spokes = None if large.isEmpty() else materialize(look_up(large, strengths, "product_id"))
 
-    scores = products.select("product_id", F.lit(1 / max(count, 1)).alias("score"))
-    for _ in range(iterations):
+    def pass_on(scores: DataFrame) -> DataFrame:
         scores = broadcast_if_small(scores, count)
         payments = [links.join(scores, "product_id").selectExpr("product_b AS product_id", "score * part AS paid")]
         if spokes is not None:
             shares = spokes.join(scores, "product_id").withColumn("share", F.col("score") / F.col("strength"))
             pots = shares.groupBy("order_id").agg(F.sum("share").alias("pot"))
             payments.append(look_up(shares, pots, "order_id").selectExpr("product_id", "pot - share AS paid"))
-        score = (1 - DAMPING) / max(count, 1) + DAMPING * F.sum("paid")
-        scores = materialize(stack(payments).groupBy("product_id").agg(score.alias("score")))
-    return _neighbours(members, products).join(scores, "product_id")
+        score = (1 - DAMPING) / count + DAMPING * F.sum("paid")
+        return stack(payments).groupBy("product_id").agg(score.alias("score"))
+
+    even = products.select("product_id", F.lit(1 / count).alias("score"))
+    return _neighbours(members, products).join(next(islice(iterations(even, pass_on), passes, None)), "product_id")

@@ -23,12 +23,14 @@ def capture(changes: DataFrame, table: Table, event_ms: int | Column | None = No
     """Events from rows with an ``operation`` and the structs ``old``, ``new`` or both.
 
     Events of all tables share one schema, so :func:`~rowtide.operators.frames.stack` merges them into
-    one feed. They are stamped with the clock unless ``event_ms`` is given.
+    one feed. They are stamped with the clock unless ``event_ms`` is given, and keep a ``seq`` if
+    the rows have one.
     """
     sides = [name for name in ("new", "old") if name in changes.columns]
     before, after = (_image_row(table, name) if name in sides else None for name in ("old", "new"))
     row_id = F.coalesce(*[f"{name}.id" for name in sides], F.lit(0))
     return changes.select(
+        *(["seq"] if "seq" in changes.columns else []),
         F.concat(F.lit(f"{table.name}:"), row_id.cast("string")).alias("msg_key"),
         F.lit(table.name).alias("table_name"),
         "operation",
@@ -40,7 +42,7 @@ def capture(changes: DataFrame, table: Table, event_ms: int | Column | None = No
 
 def capture_inserts(rows: DataFrame, table: Table, event_ms: int | Column | None = None) -> DataFrame:
     """One INSERT event per row, with an after image only."""
-    return capture(rows.select(F.lit(INSERT).alias("operation"), F.struct("*").alias("new")), table, event_ms)
+    return capture(rows.withColumns({"operation": F.lit(INSERT), "new": F.struct(*table.names)}), table, event_ms)
 
 
 def capture_updates(pairs: DataFrame, table: Table, event_ms: int | Column | None = None) -> DataFrame:
@@ -50,7 +52,7 @@ def capture_updates(pairs: DataFrame, table: Table, event_ms: int | Column | Non
 
 def capture_deletes(rows: DataFrame, table: Table, event_ms: int | Column | None = None) -> DataFrame:
     """One DELETE event per row, with a before image only."""
-    return capture(rows.select(F.lit(DELETE).alias("operation"), F.struct("*").alias("old")), table, event_ms)
+    return capture(rows.withColumns({"operation": F.lit(DELETE), "old": F.struct(*table.names)}), table, event_ms)
 
 
 def snapshot_events(snapshot: Tables, event_ms: int | None = None) -> DataFrame:

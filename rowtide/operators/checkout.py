@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.values import AMOUNT
-from rowtide.operators.frames import look_up
-from rowtide.operators.timeline import Timeline, running_count
-from rowtide.shop import MONEY, ORDERS
+from rowtide.operators import capture
+from rowtide.operators.frames import look_up, stack
+from rowtide.operators.timeline import Timeline, following, previous, running_count, running_sum
+from rowtide.shop import MONEY, ORDER_ITEMS, ORDERS, PRODUCTS
 
 PLACED = "placed"
+MAX_ID = 2**63 - 1
 
 
 def price_lines(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,6 +51,16 @@ def decide_carts(priced_lines: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def free_ids_after(taken: DataFrame, count: int) -> int:
+    """An id that ``count`` free ones follow: the highest, or the start of a gap once ids have run out."""
+    highest = max(taken.agg(F.max("id")).first()[0] or 0, 0)
+    if highest + count <= MAX_ID:
+        return highest
+    ids = taken.where("id > 0").union(taken.sparkSession.range(1)).distinct()
+    gaps = Timeline(ids, [], ["id"]).add(next_id=following(F.col("id"))).rows
+    return gaps.where(F.col("next_id") - F.col("id") > count).agg(F.min("id")).first()[0]
+
+
 def number_lines(priced_lines: DataFrame, carts: DataFrame, last_order_id: int, last_item_id: int) -> DataFrame:
     """The lines of placed carts with their ``cart``, and with consecutive new order and item ids."""
     placed = carts.where(F.col("outcome") == PLACED).select("cart_id", F.struct("*").alias("cart"))
@@ -104,3 +116,40 @@ def lower_stock(products: DataFrame, sold_lines: DataFrame) -> DataFrame:
         "updated_at": F.coalesce("sold_at", "updated_at"),
     }
     return _with_units_sold(products, sold_lines).withColumns(changes).select(*products.columns)
+
+
+def checkout_events(orders: DataFrame, items: DataFrame, products: DataFrame, event_ms: int | None = None) -> DataFrame:
+    """The events of new orders, as if each had been its own transaction, numbered by ``seq`` in item order.
+
+    An order gives its INSERT, then per line a stock UPDATE and the item's INSERT. ``products`` is the
+    table before the sales, and each line's images follow from a running sum of its product's units.
+    Stock that no longer fits the event's 32 bits reads as missing.
+    """
+    lines = Timeline(items, ["product_id"], ["id"]).add(
+        sold=running_sum(F.col("quantity")), last_sale=previous(F.col("created_at"))
+    )
+    stocked = look_up(lines.rows, products.selectExpr("id AS product_id", "struct(*) AS product"), "product_id")
+
+    def product_after(sold: Column, moment: Column) -> Column:
+        stock = (F.col("product.stock_quantity") - sold).try_cast("int")
+        return F.col("product").withField("stock_quantity", stock).withField("updated_at", moment)
+
+    def position(step: int) -> Column:
+        return ((F.col("item_id") - first_item) * 3 + step).alias("seq")
+
+    first_item = items.agg(F.min("id")).first()[0] or 0
+    opening_items = items.groupBy(F.col("order_id").alias("id")).agg(F.min("id").alias("item_id"))
+    stock_moves = stocked.withColumnRenamed("id", "item_id").select(
+        position(1),
+        product_after(F.col("sold") - F.col("quantity"), F.coalesce("last_sale", "product.updated_at")).alias("old"),
+        product_after(F.col("sold"), F.col("created_at")).alias("new"),
+    )
+    opened = orders.join(opening_items, "id").select(position(0), *ORDERS.names)
+    sold = items.withColumn("item_id", F.col("id")).select(position(2), *ORDER_ITEMS.names)
+    return stack(
+        [
+            capture.capture_inserts(opened, ORDERS, event_ms),
+            capture.capture_updates(stock_moves, PRODUCTS, event_ms),
+            capture.capture_inserts(sold, ORDER_ITEMS, event_ms),
+        ]
+    )

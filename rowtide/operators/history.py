@@ -14,7 +14,7 @@ from rowtide.operators import silver
 from rowtide.operators.bronze import events_of, version_order
 from rowtide.operators.frames import last_per_key, look_up, net_operation
 from rowtide.operators.timeline import Timeline, following, previous, running_count
-from rowtide.shop import DELETE, ID, UPDATE, UPDATED_AT, Table
+from rowtide.shop import DELETE, ID, UPDATE, UPDATED_AT, Field, Table
 
 PERSONAL_COLUMNS = ("email", "full_name")
 
@@ -83,7 +83,7 @@ def net_changes(history: DataFrame, table: Table, start_ms: int, end_ms: int) ->
 def column_changes(events: DataFrame, table: Table) -> DataFrame:
     """One row per field that an UPDATE changed, ``updated_at`` aside, with both values as text."""
 
-    def change(field) -> Column:
+    def change(field: Field) -> Column:
         old, new = (or_blank(image_field(side, table, field.name), field).cast("string") for side in (BEFORE, AFTER))
         named = F.lit(field.name).alias("column_name"), old.alias("old_value"), new.alias("new_value")
         return F.when(old != new, F.struct(*named))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +10,11 @@ from rowtide.operators.bronze import events_of, key_changes
 from rowtide.operators.frames import look_up
 from rowtide.operators.timeline import Timeline, following
 from rowtide.shop import USERS
-from rowtide.sources.scratch import materialize
+from rowtide.sources.scratch import iterations, materialize
 
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Callable[[DataFrame], DataFrame]):
-    """Apply ``step`` until ``unsettled`` finds nothing, storing each result so that lineage stays short."""
-    rows = materialize(rows)
-    while not unsettled(rows).isEmpty():
-        rows = materialize(step(rows))
-    return rows
-
-
 def key_lineage(events: DataFrame) -> DataFrame:
     """For every change of a primary key, the id that the row ended with and how many changes it took.
 
@@ -49,7 +39,8 @@ def key_lineage(events: DataFrame) -> DataFrame:
         }
         return look_up(chains, ahead, "successor").withColumns(onward).drop("ahead")
 
-    return _iterate(chains, jump, lambda chains: chains.where("successor IS NOT NULL")).drop("successor")
+    ended = next(rows for rows in iterations(chains, jump) if rows.where("successor IS NOT NULL").isEmpty())
+    return ended.drop("successor")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -67,12 +58,12 @@ def components(links: DataFrame) -> DataFrame:
         small = look_up(large, least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
         return small.distinct()
 
-    def off_star(links: DataFrame) -> DataFrame:
+    def only_stars(links: DataFrame) -> bool:
         ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, points_down)")
         degrees = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("links"))
-        return degrees.where("points_down = 1 AND links > 1")
+        return degrees.where("points_down = 1 AND links > 1").isEmpty()
 
-    return _iterate(links.select("high", "low").distinct(), shorten, off_star)
+    return next(filter(only_stars, iterations(links.select("high", "low").distinct(), shorten)))
 
 
 def linked_accounts(events: DataFrame) -> DataFrame:

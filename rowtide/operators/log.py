@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import AFTER, BEFORE, per_table, routing_key
+from rowtide.functions.images import AFTER, BEFORE, per_table, routing_key, subject_field
 from rowtide.functions.values import integer, or_blank
-from rowtide.operators.frames import broadcast_if_small, first_per_key
+from rowtide.operators.frames import broadcast_if_small, first_per_key, last_per_key, look_up
 from rowtide.operators.timeline import Timeline, previous
 from rowtide.shop import DELETE, INSERT, ROW_OPERATIONS, TABLE_NAMES, TABLES, UPDATE, Table
+from rowtide.sources.scratch import materialize
 
-BEGIN, COMMIT = "BEGIN", "COMMIT"
+BEGIN, COMMIT, TRUNCATE = "BEGIN", "COMMIT", "TRUNCATE"
 
 
 def row_changes(messages: DataFrame) -> DataFrame:
@@ -153,3 +154,21 @@ def transactions(messages: DataFrame) -> DataFrame:
             (F.max("received_ms") - F.min("received_ms")).alias("read_span_ms"),
         )
     )
+
+
+def commit_positions(messages: DataFrame) -> DataFrame:
+    """The ``lsn`` of every message whose transaction committed, with that transaction's ``commit_lsn``."""
+    members = materialize(in_transactions(messages).select("lsn", "kind", "begin_lsn"))
+    commits = members.where(F.col("kind") == COMMIT).selectExpr("begin_lsn", "lsn AS commit_lsn")
+    return look_up(members, commits, "begin_lsn", "inner").select("lsn", "commit_lsn")
+
+
+def truncated_rows(messages: DataFrame, relations: DataFrame) -> DataFrame:
+    """Rows that the events leave standing although a later TRUNCATE, which gives no event, removed them."""
+    truncates = _with_layout(messages.where(F.col("kind") == TRUNCATE), layouts(relations).drop("column_names"))
+    last_truncates = truncates.groupBy("table_name").agg(F.max("lsn").alias("truncate_lsn"))
+    row_id = per_table(lambda table: subject_field(table, "id")).alias("id")
+    changes = change_events(messages, relations).select("table_name", row_id, F.expr("seq AS last_lsn"), "operation")
+    last_changes = last_per_key(materialize(changes).where("id IS NOT NULL"), ["table_name", "id"], ["last_lsn"])
+    standing = last_changes.where(F.col("operation") != DELETE).drop("operation")
+    return look_up(standing, broadcast_if_small(last_truncates), "table_name").where("last_lsn < truncate_lsn")

@@ -46,6 +46,11 @@ def sales_by(sales: DataFrame, *dimensions: str) -> DataFrame:
     return sales.groupBy(*dimensions).agg(revenue(), orders(), units())
 
 
+def order_totals(items: DataFrame) -> DataFrame:
+    """Per order, the exact sum of its lines and how many lines, not units, it has."""
+    return items.groupBy("order_id").agg(revenue().alias("lines_total"), F.count("*").alias("items_count"))
+
+
 def dashboard(sales: DataFrame) -> DataFrame:
     """The totals and the figures per category and per brand, in one pass over the lines."""
     category, brand = F.col("product_category"), F.col("product_brand")

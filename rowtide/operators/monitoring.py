@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rowtide.functions.images import AFTER, BEFORE, image, subject_field
 from rowtide.functions.times import SECOND_MS, period_number, utc_date
 from rowtide.functions.values import fingerprint, or_blank, total
-from rowtide.operators.bronze import events_of
+from rowtide.operators.bronze import events_of, unrouted
 from rowtide.operators.frames import broadcast_if_small, expand_range, look_up, stack
 from rowtide.operators.log import first_readings
 from rowtide.operators.timeline import Timeline, following, running_max, running_min, running_sum
-from rowtide.shop import ID, TABLES
+from rowtide.shop import ID, TABLES, Table
 from rowtide.sources.scratch import materialize
 
 SKETCH_GROUPS = 256
@@ -79,13 +79,13 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 def replayed_events(events: DataFrame) -> DataFrame:
     """Events that repeat an earlier change under a new position, as after a restart of the ingestor."""
 
-    def changes_of(table) -> DataFrame:
+    def changes_of(table: Table) -> DataFrame:
         images = [image(side, table).alias(side) for side in (BEFORE, AFTER)]
         change = fingerprint(F.struct("table_name", "operation", *images)).alias("change")
         row_id = or_blank(subject_field(table, "id"), ID).alias("id")
         return events_of(events, table).select("seq", "table_name", "operation", row_id, "event_ms", change)
 
-    changes = materialize(stack(map(changes_of, TABLES)))
+    changes = materialize(stack(map(changes_of, TABLES)).distinct())
     originals = changes.groupBy("change").agg(
         F.min("seq").alias("original_seq"),
         F.min_by("event_ms", "seq").alias("original_ms"),
@@ -111,6 +111,20 @@ def delivery_quality(events: DataFrame) -> DataFrame:
     )
 
 
+def unrouted_traffic(events: DataFrame) -> DataFrame:
+    """Per table that is published but has no history, and operation: what arrives only to be set aside."""
+    return (
+        unrouted(events)
+        .groupBy("table_name", "operation")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_distinct("seq").alias("events"),
+            F.min("event_ms").alias("first_ms"),
+            F.max("event_ms").alias("last_ms"),
+        )
+    )
+
+
 def freshness(events: DataFrame, messages: DataFrame) -> DataFrame:
     """Daily percentiles of the delay from commit to capture and from capture to storing.
 

@@ -11,9 +11,8 @@ from rowtide.functions.images import is_delete
 from rowtide.functions.times import period_number, utc_monday
 from rowtide.functions.values import AMOUNT, money, total_amount
 from rowtide.operators.bronze import version_order
-from rowtide.operators.frames import first_per_key, look_up
+from rowtide.operators.frames import first_per_key, last_per_key, look_up
 from rowtide.operators.history import daily_levels, runs
-from rowtide.operators.silver import current
 from rowtide.operators.timeline import Timeline, running_count
 from rowtide.shop import INSERT
 from rowtide.sources.scratch import materialize
@@ -69,16 +68,27 @@ def daily_backlog(order_history: DataFrame) -> DataFrame:
 def standing_since(order_history: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """Orders now in one of the statuses, with ``since_ms``, when they last entered it.
 
-    Aggregates and joins only, so an order with very many versions stays spread out.
+    The final stretch in a status begins after the last version in any other. Both are found among
+    each status's last versions, so an order with very many versions stays spread out.
     """
-    position = F.struct(*version_order(order_history))
-    standing = current(order_history, ["user_id", "status"]).where(F.col("status").isin(*statuses))
-    standing = standing.selectExpr("id", "user_id AS last_user_id", "status AS last_status")
-    versions = look_up(order_history, standing, "id", "inner")
-    elsewhere = versions.where(is_delete() | (F.col("status") != F.col("last_status")))
-    last_break = elsewhere.groupBy("id").agg(F.max(position).alias("broken_at"))
-    final_run = look_up(versions, last_break, "id").where(F.col("broken_at").isNull() | (position > F.col("broken_at")))
-    entered = final_run.groupBy("id", "last_user_id", "last_status").agg(F.min("timestamp"))
+    order = version_order(order_history)
+    versions = order_history.select("id", "user_id", F.when(~is_delete(), F.col("status")).alias("status"), *order)
+    position = F.struct(*order)
+    recency = F.row_number().over(Window.partitionBy("id").orderBy(position.desc()))
+    standing = (
+        last_per_key(versions, ["id", "status"], order)
+        .withColumn("recency", recency)
+        .where("recency <= 2")
+        .groupBy("id")
+        .agg(
+            F.min_by(F.struct("user_id", "status"), "recency").alias("last"),
+            F.max(F.when(F.col("recency") == 2, position)).alias("broken_at"),
+        )
+        .where(F.col("last.status").isin(*statuses))
+    )
+    unbroken = F.isnull("broken_at") | (position > F.col("broken_at"))
+    final_run = look_up(versions, standing, "id", "inner").where(unbroken)
+    entered = final_run.groupBy("id", "last.user_id", "last.status").agg(F.min("timestamp"))
     return entered.toDF("order_id", "user_id", "status", "since_ms")
 
 

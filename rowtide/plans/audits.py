@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowtide.functions.images import image_texts
 from rowtide.operators import audits, bronze, orders, silver, writes
-from rowtide.plans.common import SNAPSHOT_MS, all_tables, current_in, events_in, product_writes_in, struct_text
+from rowtide.operators.frames import stack
+from rowtide.plans.common import (
+    SNAPSHOT_MS,
+    all_tables,
+    current_in,
+    events_in,
+    product_writes_in,
+    struct_text,
+    workspace,
+)
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Table
 from rowtide.sources.inputs import Inputs
+from rowtide.sources.tables import write_once
+
+
+def _current_before(spark: SparkSession, data_dir: str, moment_ms: int) -> dict[Table, DataFrame]:
+    return silver.current_tables(bronze.histories(events_in(spark, data_dir).where(F.col("event_ms") < moment_ms)))
 
 
 def reconcile_source_with_silver(spark: SparkSession, data_dir: str, snapshot_ms: int = SNAPSHOT_MS) -> DataFrame:
     """Rows that are missing, extra or different in the warehouse as of the database snapshot."""
     snapshot = Inputs(spark, data_dir).snapshot()
-    current = silver.current_tables(bronze.histories(events_in(spark, data_dir).where(f"event_ms < {snapshot_ms}")))
+    current = _current_before(spark, data_dir, snapshot_ms)
 
     def findings(table: Table) -> DataFrame:
         texts = [struct_text(side, table.current).alias(f"{side}_text") for side in ("source", "warehouse")]
@@ -22,6 +38,23 @@ def reconcile_source_with_silver(spark: SparkSession, data_dir: str, snapshot_ms
     return all_tables(findings)
 
 
+def repair_warehouse_drift(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, snapshot_ms: int = SNAPSHOT_MS
+) -> DataFrame:
+    """Write the events that, once loaded, bring the warehouse into step with the snapshot, and return them."""
+    snapshot = Inputs(spark, data_dir).snapshot()
+    current = _current_before(spark, data_dir, snapshot_ms)
+    events = stack(audits.repair_events(snapshot[table], current[table], table, snapshot_ms) for table in snapshot)
+    stored = write_once(events, workspace(spark, work_dir) / "events")
+    return stored.select("msg_key", "operation", "event_ms", *image_texts())
+
+
+def audit_warehouse_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values in current rows that the database's own column rules would have refused."""
+    current = silver.current_tables(bronze.histories(events_in(spark, data_dir), zero_fill=False))
+    return all_tables(lambda table: audits.broken_rules(current[table].where("id IS NOT NULL"), table))
+
+
 def audit_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every not-null, length and number rule that a waiting product write breaks."""
     return writes.violations(product_writes_in(spark, data_dir), PRODUCTS)

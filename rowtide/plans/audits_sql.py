@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of :mod:`rowtide.plans.audits`."""
 
 from rowtide.plans.common_sql import LAYERS, REVENUE, WRITES, image_values, layers, money, own_image
+from rowtide.plans.source_sql import SNAPSHOT_TO_INSERT_EVENTS
 
 RECONCILE_SOURCE_WITH_SILVER = f"""{layers("event_ms < 1741996800000")}, warehouse AS (
     SELECT table_name, id, CASE table_name
@@ -26,6 +27,39 @@ SELECT table_name, id,
 FROM source s FULL JOIN warehouse w USING (table_name, id) WHERE s.fields IS DISTINCT FROM w.fields
 """
 
+REPAIR_WAREHOUSE_DRIFT = f"""
+SELECT table_name || ':' || id AS msg_key,
+       CASE finding WHEN 'missing' THEN 'INSERT' WHEN 'extra' THEN 'DELETE' ELSE 'UPDATE' END AS operation,
+       1741996800000 AS event_ms,
+       id || '|' || warehouse_text || CASE table_name WHEN 'products' THEN '|0||' WHEN 'order_items' THEN '|'
+                                      ELSE '||' END AS before_text,
+       after_text
+FROM ({RECONCILE_SOURCE_WITH_SILVER}) LEFT JOIN ({SNAPSHOT_TO_INSERT_EVENTS}) USING (table_name, id)
+"""
+
+AUDIT_WAREHOUSE_VALUES = f"""
+WITH present AS (
+    SELECT table_name, operation, {own_image("image", ".id")} AS id, {own_image("image", "::JSON")} AS fields
+    FROM (SELECT *, if(operation = 'DELETE', before_image, after_image) AS image FROM cdc_events)
+    WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY event_ms DESC, seq DESC) = 1
+        AND operation <> 'DELETE'
+), rules (table_name, column_name, required, longest, is_money) AS (
+    VALUES ('users', 'email', true, 255, false), ('users', 'full_name', false, 255, false),
+           ('products', 'name', true, 255, false), ('products', 'category', false, 100, false),
+           ('products', 'brand', false, 100, false), ('products', 'price', true, NULL, true),
+           ('orders', 'total_amount', true, NULL, true), ('orders', 'status', false, 50, false),
+           ('order_items', 'quantity', true, NULL, false), ('order_items', 'unit_price', true, NULL, true)
+)
+SELECT table_name, id, column_name, CASE
+           WHEN value IS NULL THEN if(required, 'not_null', NULL)
+           WHEN length(value) > longest THEN 'too_long'
+           WHEN is_money AND NOT regexp_full_match(value, '[+-]?[0-9]+([.][0-9]+)?') THEN 'not_a_number'
+           WHEN is_money AND try_cast(value AS DECIMAL(10, 2)) IS NULL THEN 'out_of_range'
+       END AS rule, value
+FROM (SELECT *, fields ->> column_name AS value FROM present JOIN rules USING (table_name)) WHERE rule IS NOT NULL
+"""
+
 AUDIT_COLUMN_RULES = f"{WRITES} FROM violations"
 
 AUDIT_UNIQUE_KEYS = f"""{LAYERS}

@@ -62,12 +62,23 @@ def outage_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return all_tables(lambda table: as_text(current[table], table.current).select("id", "timestamp", "row_text"))
 
 
+def _shown(events: DataFrame) -> DataFrame:
+    return events.select(F.col("seq").alias("lsn"), "table_name", "operation", "event_ms", "msg_key", *image_texts())
+
+
 def log_to_change_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write an archived log as typed events, each change once, and return them with their images as text."""
     inputs = Inputs(spark, data_dir)
     events = log.change_events(inputs.read("wal_messages"), inputs.read("wal_relations"))
-    stored = write_once(events, workspace(spark, work_dir) / "events")
-    return stored.select(F.col("seq").alias("lsn"), "table_name", "operation", "event_ms", "msg_key", *image_texts())
+    return _shown(write_once(events, workspace(spark, work_dir) / "events"))
+
+
+def committed_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the events of committed transactions, with the commit's position, so that no reader sees half of one."""
+    inputs = Inputs(spark, data_dir)
+    messages = inputs.read("wal_messages")
+    events = _shown(log.change_events(messages, inputs.read("wal_relations")))
+    return log.commit_positions(messages).join(events, "lsn")
 
 
 def assemble_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +90,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every layout that a source table had, with the columns that the fixed event schema drops or misses."""
     inputs = Inputs(spark, data_dir)
     return log.schema_drift(inputs.read("wal_messages"), inputs.read("wal_relations"))
+
+
+def audit_truncated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows from the log that the warehouse would keep although their table was truncated afterwards."""
+    inputs = Inputs(spark, data_dir)
+    return log.truncated_rows(inputs.read("wal_messages"), inputs.read("wal_relations"))

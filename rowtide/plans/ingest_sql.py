@@ -88,3 +88,18 @@ SELECT relation_id, lsn AS from_lsn, to_lsn, table_name,
           AND m.lsn > l.lsn AND (l.to_lsn IS NULL OR m.lsn <= l.to_lsn)) AS changes
 FROM layouts l
 """
+
+COMMITTED_CHANGE_EVENTS = f"""
+SELECT lsn, commit_lsn, e.* EXCLUDE (lsn)
+FROM ({LOG_TO_CHANGE_EVENTS}) e JOIN ({ASSEMBLE_TRANSACTIONS}) ON lsn BETWEEN begin_lsn AND commit_lsn
+"""
+
+AUDIT_TRUNCATED_ROWS = f"""{_events(FIRST_READINGS)}, truncates AS (
+    SELECT table_name, max(m.lsn) AS truncate_lsn
+    FROM wal_messages m ASOF JOIN wal_relations r ON m.relation_id = r.relation_id AND m.lsn > r.lsn
+    WHERE kind = 'TRUNCATE' GROUP BY table_name
+)
+SELECT table_name, subject[1]::BIGINT AS id, max(lsn) AS last_lsn, truncate_lsn
+FROM events JOIN truncates USING (table_name) WHERE subject IS NOT NULL
+GROUP BY ALL HAVING arg_max(operation, lsn) <> 'DELETE' AND max(lsn) < max(truncate_lsn)
+"""

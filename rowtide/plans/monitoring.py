@@ -30,6 +30,11 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.delivery_quality(events_in(spark, data_dir))
 
 
+def unrouted_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that the database publishes but the warehouse does not model, with their traffic."""
+    return monitoring.unrouted_traffic(events_in(spark, data_dir))
+
+
 def approx_freshness_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of capture and delivery delay."""
     return monitoring.freshness(events_in(spark, data_dir), Inputs(spark, data_dir).read("wal_messages"))

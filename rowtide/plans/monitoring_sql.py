@@ -52,6 +52,12 @@ SELECT table_name, {day("stored_ms")} AS stored_day, count(*) AS deliveries, cou
 FROM marked GROUP BY ALL
 """
 
+UNROUTED_EVENTS_REPORT = """
+SELECT table_name, operation, count(*) AS deliveries, count(DISTINCT seq) AS events,
+       min(event_ms) AS first_ms, max(event_ms) AS last_ms
+FROM cdc_events WHERE table_name NOT IN ('users', 'products', 'orders', 'order_items') GROUP BY ALL
+"""
+
 # The sorted delays from which the freshness percentiles are estimated.
 DAILY_DELAYS = f"""
 SELECT 'capture' AS stage, {day("written_ms")} AS report_day, list_sort(list(received_ms - written_ms)) AS delays

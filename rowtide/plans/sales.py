@@ -46,6 +46,11 @@ def sales_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sales_by(sales_in(spark, data_dir, "product_brand"), "product_brand")
 
 
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's total and number of lines, summed from its current items."""
+    return metrics.order_totals(current_in(spark, data_dir, ORDER_ITEMS))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures for every combination of category, brand and status filters."""
     return metrics.sales_cube(sales_in(spark, data_dir, "user_id", *metrics.CUBE_LEVELS.values()))

@@ -36,6 +36,10 @@ SALES_BY_CATEGORY = f"{LAYERS} SELECT product_category, {FIGURES} FROM sales GRO
 
 SALES_BY_BRAND = f"{LAYERS} SELECT product_brand, {FIGURES} FROM sales GROUP BY product_brand"
 
+ORDER_TOTALS = f"""{LAYERS}
+SELECT order_id, {REVENUE} AS lines_total, count(*) AS items_count FROM sales GROUP BY order_id
+"""
+
 SALES_CUBE = f"""{LAYERS}, cube_rows AS (
     SELECT concat_ws(',', if(grouping(product_category) = 0, 'category', NULL),
                      if(grouping(product_brand) = 0, 'brand', NULL),

@@ -34,6 +34,18 @@ def place_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return _shop(spark, data_dir, work_dir).place_orders(Inputs(spark, data_dir).read("cart_lines"))
 
 
+def capture_checkout_events(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, snapshot_ms: int = SNAPSHOT_MS
+) -> DataFrame:
+    """Place the waiting carts, write the order, item and stock events that this gives, and return those."""
+    inputs, folder = Inputs(spark, data_dir), workspace(spark, work_dir)
+    shop = ShopTables(spark, folder, inputs.snapshot())
+    shop.place_orders(inputs.read("cart_lines"))
+    orders, items = shop.output("new_orders"), shop.output("new_order_items")
+    events = checkout.checkout_events(orders, items, inputs.read("src_products"), snapshot_ms)
+    return write_once(events, folder / "events").select("seq", "msg_key", "operation", *image_texts())
+
+
 def stock_after_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's stock if all waiting cart lines were sold."""
     inputs = Inputs(spark, data_dir)

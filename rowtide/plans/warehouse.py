@@ -17,7 +17,7 @@ from rowtide.runtime import side_by_side
 from rowtide.shop import MONEY, ORDERS, TABLES, USERS
 from rowtide.sources.inputs import Inputs
 from rowtide.sources.replay import portions
-from rowtide.sources.scratch import materialize
+from rowtide.sources.scratch import materialize, scratch_scope
 from rowtide.streaming.ingest import EventLoader
 
 LAST_REFRESH_MS = midnight_ms("2025-03-25")
@@ -66,10 +66,11 @@ def serve_sql_views(
 def compact_history(spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 8) -> DataFrame:
     """Load the events in many batches, compact the histories, and return what they hold afterwards."""
     warehouse = Warehouse(spark, workspace(spark, work_dir))
-    # Sorted, so that each of the many small writes reads only its own pages.
-    flat = materialize(warehouse.flatten(events_in(spark, data_dir)).sortWithinPartitions("table_name", "seq"))
-    parts = portions(flat, "seq", batches)
-    side_by_side(spark, [partial(warehouse.append, part, f"backfill-{number}") for number, part in enumerate(parts)])
+    with scratch_scope():
+        # Sorted, so that each of the many small writes reads only its own pages.
+        flat = materialize(warehouse.flatten(events_in(spark, data_dir)).sortWithinPartitions("table_name", "seq"))
+        parts = enumerate(portions(flat, "seq", batches))
+        side_by_side(spark, [partial(warehouse.append, part, f"backfill-{number}") for number, part in parts])
     warehouse.compact()
     rows = all_tables(lambda table: as_text(warehouse.table(table).read(), table.history))
     return rows.select("table_name", "id", "timestamp", "seq", "operation", "row_text")

@@ -137,6 +137,10 @@ class Versions:
     def newest(self, up_to: int | None = None) -> int | None:
         return max(self.numbers(up_to), default=None)
 
+    def next(self) -> Folder:
+        """Where the version after the newest goes."""
+        return self[max(self.numbers(), default=-1) + 1]
+
     def retire(self, below: int) -> list[str]:
         """Discard older versions, and return the paths of those that an earlier run left behind."""
         return [self[number].path for number in self.numbers(below - 1) if not self[number].discard()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,6 +56,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike ``checkpoint()``, lets later steps prune columns and tells the planner
     its true size, which is what decides on a broadcast.
     """
-    folder = scratch(rows.sparkSession, "table") / "rows"
-    rows.write.parquet(folder.path)
+    return _store(rows, scratch(rows.sparkSession, "table"))
+
+
+def iterations(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """The rows, then ``step`` of them, and so on, each materialized; one is removed once the next is stored."""
+    folder = scratch(rows.sparkSession, "step")
+    rows = _store(rows, folder)
+    while True:
+        yield rows
+        superseded, folder = folder, scratch(rows.sparkSession, "step")
+        rows = _store(step(rows), folder)
+        superseded.discard()
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet((folder / "rows").path)
     return folder.read(rows.schema)

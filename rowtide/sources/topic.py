@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from rowtide.operators.timeline import Timeline, running_count
 from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import RECORD_SCHEMA, read_stream
-from rowtide.sources.scratch import materialize
+from rowtide.sources.scratch import materialize, scratch_scope
 
 PARTITIONS = 3
 # ``source_seq`` travels beside the message, like a header: its position in the producer's input.
@@ -56,10 +56,10 @@ class FolderTopic:
         ends = self.end_offsets()
         # Copies of a record agree in ``order``, so a serial number tells them apart.
         serials = {"partition_no": partition_of_key(self.partitions), "_serial": F.monotonically_increasing_id()}
-        routed = materialize(records.withColumns(serials))
-        counted = Timeline(routed, ["partition_no"], [*order, "_serial"]).add(_count=running_count()).rows
         offset = F.get(F.lit(ends).cast("array<bigint>"), F.col("partition_no")) + F.col("_count") - 1
-        with (self.folder / f"{number:010d}-{batch}").staged() as draft:
+        with scratch_scope(), (self.folder / f"{number:010d}-{batch}").staged() as draft:
+            routed = materialize(records.withColumns(serials))
+            counted = Timeline(routed, ["partition_no"], [*order, "_serial"]).add(_count=running_count()).rows
             _write_partitions(counted.withColumn("offset_no", offset).to(StructType.fromDDL(TOPIC_SCHEMA)), draft)
             added = dict(routed.groupBy("partition_no").count().collect())
             draft.write_text("_end_offsets", json.dumps([end + added.get(index, 0) for index, end in enumerate(ends)]))

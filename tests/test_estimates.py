@@ -67,7 +67,7 @@ def test_segments_are_settled_and_tight(spark, request, tmp_path, size):
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == buyers.segment).mean() >= 0.95
     assert distances[buyers.index, buyers.segment].sum() <= 0.35 * (points**2).sum()
-    stored = sorted(spark.read.parquet(str(tmp_path / "centres")).collect())
+    stored = sorted(spark.read.parquet(str(tmp_path / "centres" / "fit-*")).collect())
     assert np.allclose([row[2:] for row in stored], centres)
 
 

@@ -3,13 +3,17 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.jobs.shop_tables import ShopTables
+from rowtide.operators import audits, bronze, capture, checkout, silver
+from rowtide.operators.frames import stack
 from rowtide.operators.sampling import sample_rows
 from rowtide.plans import source
 from rowtide.plans.common import product_writes_in
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS
-from rowtide.sources.inputs import Inputs
+from rowtide.sources.inputs import EVENT_SCHEMA, Inputs
+from rowtide.sources.scratch import materialize
 from tests.helpers import assert_rows
 
 
@@ -55,6 +59,26 @@ def test_checkout_writes_orders_items_and_stock_once(inputs, shop, folder):
     assert_rows(shop.table(PRODUCTS).select("id", "stock_quantity"), expected)
 
 
+def test_new_ids_come_from_a_gap_once_the_highest_is_taken(spark):
+    taken = spark.createDataFrame([(key,) for key in (None, -4, 2, 5, 9, 9, 2**63 - 2)], "id bigint")
+    assert [checkout.free_ids_after(taken, count) for count in (1, 2, 3, 4)] == [2**63 - 2, 2, 5, 9]
+
+
+def test_checkout_events_carry_the_snapshot_to_the_new_tables(spark, data_dir, folder):
+    snapshot = Inputs(spark, data_dir).snapshot()
+    shown = source.capture_checkout_events(spark, data_dir, folder.path)
+    assert shown.count() == shown.select("seq").distinct().count()
+    bootstrap = capture.snapshot_events(snapshot, 0).withColumn("seq", F.lit(-1))
+    events = materialize(stack([bootstrap, (folder / "events").read(EVENT_SCHEMA)]))
+    assert audits.chain_breaks(events).isEmpty()
+    shop = ShopTables(spark, folder, snapshot)
+    for table in (ORDERS, ORDER_ITEMS):
+        current = silver.current(bronze.history(events, table), table.current)
+        assert audits.reconcile(shop.table(table), current, table).isEmpty()
+    stock = silver.current(bronze.history(events, PRODUCTS), ["stock_quantity"]).select("id", "stock_quantity")
+    assert_rows(stock, shop.table(PRODUCTS).selectExpr("id", "coalesce(try_cast(stock_quantity AS int), 0)"))
+
+
 def test_every_insert_is_loaded_or_quarantined_once(spark, rough_dir, inputs, shop):
     requests = product_writes_in(spark, rough_dir)
     loaded = shop.insert(PRODUCTS, requests).collect()

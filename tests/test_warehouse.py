@@ -9,8 +9,9 @@ from rowtide.jobs import views
 from rowtide.jobs.current_tables import BootstrappedTable
 from rowtide.jobs.sales_table import SalesTable
 from rowtide.jobs.warehouse import Warehouse
-from rowtide.operators import bronze, gold
+from rowtide.operators import audits, bronze, gold, silver
 from rowtide.plans import sales_sql, warehouse_sql
+from rowtide.plans.audits import repair_warehouse_drift
 from rowtide.plans.common import SNAPSHOT_MS, events_in
 from rowtide.shop import ORDERS, PRODUCTS, USERS
 from rowtide.sources import folders
@@ -93,6 +94,15 @@ def test_erasure_leaves_no_personal_data_in_any_file(spark, warehouse):
     assert files_of(table) == files
 
 
+def test_loading_the_repair_events_ends_all_drift(spark, rough_dir, warehouse, folder):
+    assert not repair_warehouse_drift(spark, rough_dir, (folder / "repair").path).isEmpty()
+    warehouse.load(events_in(spark, rough_dir).where(f"event_ms < {SNAPSHOT_MS}"), "feed")
+    warehouse.load((folder / "repair").read(EVENT_SCHEMA), "repair")
+    current = silver.current_tables(warehouse.histories())
+    for table, rows in Inputs(spark, rough_dir).snapshot().items():
+        assert audits.reconcile(rows, current[table], table).isEmpty()
+
+
 def test_bootstrapped_table_takes_batches_in_any_order_and_again(spark, rough_dir, folder):
     orders = BootstrappedTable(spark, folder, ORDERS, SNAPSHOT_MS)
     orders.start(Inputs(spark, rough_dir).read("src_orders"))
