@@ -7,7 +7,9 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,17 @@ def plans() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _configured(name: str, settings: dict[str, str]) -> Callable[[SparkSession, str], DataFrame]:
+    """The named plan with its parameters set from text."""
+    plan = plans().get(name)
+    if plan is None:
+        raise ValueError(f"there is no plan named {name}")
+    types = {key: type for key, type in get_type_hints(plan).items() if key not in ("spark", "data_dir", "return")}
+    if settings.keys() - types.keys():
+        raise ValueError(f"{name} takes {', '.join(types) or 'no parameters'}")
+    return partial(plan, **{key: int(text) if types[key] is int else text for key, text in settings.items()})
+
+
 def _topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:
     if location.startswith(KAFKA_PREFIX):
         return KafkaTopic(spark, *location.removeprefix(KAFKA_PREFIX).split("/", 1))
@@ -117,9 +130,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made plan over a data folder."""
-    plan = plans()[args.plan]
-    numbers = [name for name, parameter in inspect.signature(plan).parameters.items() if parameter.annotation == "int"]
-    return plan(spark, args.data_dir, **{name: int(value) if name in numbers else value for name, value in args.set})
+    return args.plan(spark, args.data_dir)
 
 
 # Every argument of any command, described once.
@@ -183,8 +194,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, plan in plans().items():
             print(f"{name}: {plan.__doc__}")
         return
-    if args.command is run and args.plan not in plans():
-        parser.error(f"there is no plan named {args.plan}")
+    if args.command is run:
+        try:
+            args.plan = _configured(args.plan, dict(args.set))
+        except ValueError as mistake:
+            parser.error(str(mistake))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
     with scratch_scope():

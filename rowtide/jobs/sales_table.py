@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from rowtide.jobs.current_tables import CurrentTables
 from rowtide.operators import gold
 from rowtide.operators.frames import differences, stack
 from rowtide.runtime import side_by_side
-from rowtide.shop import DELETE, ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Table
+from rowtide.shop import DELETE, ORDER_ITEMS, Table
 from rowtide.sources.folders import Folder
 from rowtide.sources.scratch import materialize, scratch_scope
 from rowtide.sources.tables import KeyedTable, KeySet
@@ -51,7 +53,7 @@ class SalesTable:
             changed = KeySet(self._inputs.changes(table, batch).select("id"))
             return self._lines.keys_near(changed, gold.LOOKUPS[table][0])
 
-        past = side_by_side(self.spark, [lambda table=table: showing(table) for table in gold.LOOKUPS])
+        past = side_by_side(self.spark, [partial(showing, table) for table in gold.LOOKUPS])
         return KeySet(stack([*past, self._inputs.stored[ORDER_ITEMS].batch(batch).selectExpr("id AS order_item_id")]))
 
     def _join(self, items: KeySet | None) -> DataFrame:
@@ -59,6 +61,6 @@ class SalesTable:
         if items is None:
             return gold.join_current({table: self._inputs.read(table) for table in gold.SALES_INPUTS})
         current = {ORDER_ITEMS: materialize(self._inputs.read(ORDER_ITEMS, among=items))}
-        for table, child in ((ORDERS, ORDER_ITEMS), (PRODUCTS, ORDER_ITEMS), (USERS, ORDERS)):
-            current[table] = self._inputs.read(table, among=KeySet(current[child].select(gold.LOOKUPS[table][0])))
+        for table, child in gold.POINTED_TO_BY.items():
+            current[table] = self._inputs.read(table, among=KeySet(gold.looked_up_ids(current[child], table)))
         return gold.join_current(current)

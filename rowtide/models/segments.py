@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -39,7 +41,7 @@ def segment(buyer_totals: DataFrame, centres: Folder, segments: int = 5) -> Data
         assigned = buyers.withColumn("segment", F.lit(0))
     else:
         starts = [KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment") for seed in SEEDS]
-        models = side_by_side(buyers.sparkSession, [lambda start=start: start.fit(buyers) for start in starts])
+        models = side_by_side(buyers.sparkSession, [partial(start.fit, buyers) for start in starts])
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(buyers)
     centre = [F.avg(name).alias(name) for name in FEATURES]
     means = assigned.groupBy("segment").agg(F.count("*").alias("buyers"), *centre)

@@ -22,6 +22,7 @@ LOOKUPS: dict[Table, tuple[str, dict[str, str]]] = {
     USERS: ("user_id", {"full_name": "user_full_name"}),
     PRODUCTS: ("product_id", {"name": "product_name", "category": "product_category", "brand": "product_brand"}),
 }
+POINTED_TO_BY = {ORDERS: ORDER_ITEMS, USERS: ORDERS, PRODUCTS: ORDER_ITEMS}
 SALES_TYPES = {
     "order_item_id": "bigint",
     "order_id": "bigint",
@@ -61,6 +62,11 @@ def enrich(lines: DataFrame, table: Table, rows: DataFrame, *, zero_fill: bool =
     return joined.withColumns({name: or_blank(name, table.field(field)) for field, name in names.items()})
 
 
+def looked_up_ids(rows: DataFrame, table: Table) -> DataFrame:
+    """The ids of a table that the rows point to, and 0, which a line looks up when its order is missing."""
+    return rows.select(LOOKUPS[table][0]).union(rows.sparkSession.sql("SELECT 0L"))
+
+
 def join_current(current: Tables, *, zero_fill: bool = True) -> DataFrame:
     """The sales table from current tables; a table or field that is left out gives no column.
 
@@ -88,9 +94,7 @@ def sales(histories: Tables, *wanted: str, apply_deletes: bool = True, zero_fill
     return join_current(current, zero_fill=zero_fill)
 
 
-def _look_back(
-    lines: DataFrame, table: Table, versions: DataFrame, at: str, names: Mapping[str, str]
-) -> DataFrame:
+def _look_back(lines: DataFrame, table: Table, versions: DataFrame, at: str, names: Mapping[str, str]) -> DataFrame:
     """Add the fields of the last version known at each line's position ``at``, and ``matched``."""
     key = LOOKUPS[table][0]
     version = F.struct(*version_order(versions), (F.col("operation") != DELETE).alias("live"), *names)

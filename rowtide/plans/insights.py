@@ -9,6 +9,7 @@ from rowtide.models import cancellation, categories, demand, segments, suggestio
 from rowtide.operators import baskets, metrics
 from rowtide.plans.common import current_in, events_in, midnight_ms, sales_in, workspace
 from rowtide.shop import ORDER_ITEMS, PRODUCTS
+from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import write_once
 
 # Models learn from what happened before this moment, so that what followed can test them.
@@ -29,7 +30,8 @@ def predict_cancellation(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, training_end_ms: int = TRAINING_END_MS
 ) -> DataFrame:
     """Train and store a cancellation model unless one is stored, and score the orders placed since with it."""
-    orders, model = cancellation.placed_orders(events_in(spark, data_dir)), workspace(spark, work_dir) / "model"
+    orders = materialize(cancellation.placed_orders(events_in(spark, data_dir)))
+    model = workspace(spark, work_dir) / "model"
     if not model.exists():
         cancellation.train(orders, training_end_ms, model)
     scored = cancellation.score(orders.where(F.col("placed_ms") >= training_end_ms), model)

@@ -13,7 +13,7 @@ from rowtide.sources.replay import deliveries, portions
 from rowtide.streaming.enrich import CachedEnricher, OrderItemJoiner, SalesEnricher
 from rowtide.streaming.ingest import EventLoader
 from rowtide.streaming.monitors import BuyerSessions, ChangeRates, OrderBursts, StuckOrders
-from rowtide.streaming.state import CategorySales, SilverUpserter
+from rowtide.streaming.state import CategorySales, LowStock, SilverUpserter
 
 
 def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, work_dir: str | Non
     return rows.select("table_name", "id", "timestamp", "row_text")
 
 
+def stream_low_stock(spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: int = 5) -> DataFrame:
+    """Keep a live list of the products that are nearly or wholly sold out."""
+    return LowStock(spark, workspace(spark, work_dir), threshold).drain(_event_stream(spark, data_dir)).read()
+
+
 def stream_category_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep sales per category and status right through edits and deletes, and return the latest figures."""
     return CategorySales(spark, workspace(spark, work_dir)).drain(_event_stream(spark, data_dir)).read()

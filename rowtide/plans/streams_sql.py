@@ -12,6 +12,11 @@ STREAM_SILVER_UPSERT = f"""{LAYERS}
 SELECT table_name, id, event_ms AS "timestamp", {SILVER_TEXT} AS row_text FROM present
 """
 
+STREAM_LOW_STOCK = f"""{LAYERS}
+SELECT id AS product_id, name, stock_quantity, event_ms AS "timestamp"
+FROM present WHERE table_name = 'products' AND stock_quantity <= 5
+"""
+
 STREAM_CATEGORY_SALES = f"""{LAYERS}
 SELECT product_category, order_status, count(*) AS lines, count(DISTINCT order_id) AS orders,
        sum(quantity)::BIGINT AS units, {REVENUE} AS revenue

@@ -7,6 +7,7 @@ that failed between two tables can simply be run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from rowtide.sources.folders import Folder, Versions
 from rowtide.sources.scratch import materialize
 
 
+def _batch_folder(batch: str | int) -> str:
+    return f"batch-{quote(str(batch), safe='')}"
+
+
 def _publish(rows: DataFrame, folder: Folder) -> None:
     with folder.staged() as draft:
         rows.write.parquet(draft.path)
@@ -58,11 +63,11 @@ class AppendTable:
         return self.root
 
     def has(self, batch: str | int) -> bool:
-        return (self.folder / f"batch-{batch}").exists()
+        return (self.folder / _batch_folder(batch)).exists()
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         if not self.has(batch):
-            _publish(rows.to(self.schema), self.folder.make() / f"batch-{batch}")
+            _publish(rows.to(self.schema), self.folder.make() / _batch_folder(batch))
 
     def unseen(self, rows: DataFrame, key: str = "seq") -> DataFrame:
         """Once each, the rows whose key is not stored yet. Only their range of keys is read back."""
@@ -73,14 +78,14 @@ class AppendTable:
         return rows.distinct().join(stored, key, "left_anti")
 
     def batch(self, batch: str | int) -> DataFrame:
-        return self.folder.read(self.schema, [f"batch-{batch}"])
+        return self.folder.read(self.schema, [_batch_folder(batch)])
 
     def read(self) -> DataFrame:
         return self.folder.read(self.schema, None if self.folder.exists() else [])
 
     def read_without(self, batch: str | int) -> DataFrame:
         """What the table held before the batch, also while that batch is being retried."""
-        return self.folder.read(self.schema, [name for name in self.folder.names() if name != f"batch-{batch}"])
+        return self.folder.read(self.schema, [name for name in self.folder.names() if name != _batch_folder(batch)])
 
 
 class RewritableTable(AppendTable):
@@ -103,7 +108,7 @@ class RewritableTable(AppendTable):
         return (self.folder.read_text("_absorbed") or "").splitlines()
 
     def has(self, batch: str | int) -> bool:
-        return super().has(batch) or f"batch-{batch}" in self._absorbed()
+        return super().has(batch) or _batch_folder(batch) in self._absorbed()
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Write ``change`` of all rows, and switch readers over only if no row was lost or gained."""

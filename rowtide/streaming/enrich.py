@@ -16,10 +16,10 @@ from rowtide.operators.bronze import Tables
 from rowtide.operators.frames import broadcast_if_small, stack
 from rowtide.operators.orders import inserts
 from rowtide.runtime import side_by_side
-from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS, TABLE_NAMES, USERS, Table
+from rowtide.shop import ORDER_ITEMS, ORDERS, TABLE_NAMES, Table
 from rowtide.sources.folders import Folder
 from rowtide.sources.scratch import materialize
-from rowtide.sources.tables import AppendTable, KeySet, SnapshotTable
+from rowtide.sources.tables import AppendTable, KeySet
 from rowtide.streaming.job import StreamJob
 
 ARRIVAL_SCHEMA = ", ".join(f"{name} {type}" for name, type in gold.ARRIVAL_TYPES.items())
@@ -51,16 +51,12 @@ class SalesEnricher(StreamJob):
         if self._sales.has(batch):
             return
         items = silver.live(bronze.route(rows, ORDER_ITEMS))
-        versions = {table: self._lookups.versions(rows, table) for table in LOOKUP_COLUMNS}
-
-        def add_stored(table: Table, ids: DataFrame) -> None:
-            stored = KeySet(ids).filter(self._lookups.stored[table].candidates(batch - 1), "id")
-            versions[table] = versions[table].unionByName(stored)
-
+        versions = {ORDER_ITEMS: items} | {table: self._lookups.versions(rows, table) for table in LOOKUP_COLUMNS}
         if batch:
-            add_stored(PRODUCTS, items.select("product_id"))
-            add_stored(ORDERS, items.select("order_id"))
-            add_stored(USERS, versions[ORDERS].select("user_id").union(self.spark.range(1)))
+            for table, child in gold.POINTED_TO_BY.items():
+                wanted = KeySet(gold.looked_up_ids(versions[child], table))
+                stored = wanted.filter(self._lookups.stored[table].candidates(batch - 1), "id")
+                versions[table] = versions[table].unionByName(stored)
         self._sales.append(gold.sales_on_arrival(self._sales.unseen(items), versions), batch)
 
     def read(self) -> DataFrame:
@@ -131,8 +127,8 @@ class OrderItemJoiner(StreamJob):
         self.tolerance_ms = tolerance_ms
         self._items = AppendTable(self.folder / "items", f"{self.ITEM}, item_ms bigint")
         self._orders = AppendTable(self.folder / "orders", f"{self.ORDER}, order_id bigint, order_ms bigint")
-        self._pairs = AppendTable(self.folder / "pairs", f"{self.ITEM}, {self.ORDER}")
-        self._waiting = SnapshotTable(self.folder / "waiting", self.ITEM)
+        self._pairs = AppendTable(self.folder / "pairs", f"{self.ITEM}, {self.ORDER}, order_was_late boolean")
+        self._came_alone = AppendTable(self.folder / "came_alone", self.ITEM)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         tables = [ORDERS, ORDER_ITEMS]
@@ -152,9 +148,9 @@ class OrderItemJoiner(StreamJob):
         items, orders = self._items.batch(batch), self._orders.batch(batch)
         for_new_items = self._match(items, self._orders.read().where(F.col("order_ms").between(*reach)))
         for_old_items = self._match(self._items.read_without(batch).where(F.col("item_ms").between(*reach)), orders)
-        self._pairs.append(for_new_items.unionByName(for_old_items), batch)
-        waiting = stack([self._waiting.read(batch - 1), items])
-        self._waiting.write(waiting.join(self._pairs.batch(batch).select("item_seq"), "item_seq", "left_anti"), batch)
+        pairs = stack([for_new_items, for_old_items.withColumn("order_was_late", F.lit(True))])
+        self._pairs.append(pairs.fillna({"order_was_late": False}), batch)
+        self._came_alone.append(items.join(self._pairs.batch(batch), "item_seq", "left_anti"), batch)
 
     def _match(self, items: DataFrame, orders: DataFrame) -> DataFrame:
         """Join on a time slot as well, so that the events of one order id meet only those near in time."""
@@ -165,7 +161,7 @@ class OrderItemJoiner(StreamJob):
         return near.where(F.abs(F.col("item_ms") - F.col("order_ms")) <= self.tolerance_ms)
 
     def read(self) -> DataFrame:
-        """All pairs, and the waiting items with nulls for their order."""
-        item_columns = self._waiting.schema.names[1:]
-        rows = stack([self._pairs.read(), self._waiting.read()])
+        """All pairs, and the items that still wait, with nulls for their order."""
+        pairs, item_columns = self._pairs.read(), self._came_alone.schema.names[1:]
+        rows = stack([pairs, self._came_alone.read().join(pairs.where("order_was_late"), "item_seq", "left_anti")])
         return rows.select("item_seq", "order_seq", *item_columns, "user_id", "order_status")

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
 Changes may arrive any time late and must still count, which rules out watermarks. Without them
-Spark's own operator state could never shrink, so jobs keep what they must remember in stored tables
-and read back only the keys that a micro-batch touches.
+Spark's own operator state never shrinks. That suits state per product; what grows with the orders
+or the events is kept in stored tables, of which a micro-batch reads back only the keys it touches.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ class StreamJob(ABC):
     to that number and skipped if it is done, so nothing is lost or doubled.
     """
 
+    OUTPUT_MODE = "append"
+
     def __init__(self, spark: SparkSession, folder: str | Folder):
         self.spark = spark
         self.folder = Folder(spark, folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Stateless steps. Only filters and projections made here reach the source's scan."""
+        """The streaming plan. Only filters and projections made here reach the source's scan."""
         return stream
 
     @abstractmethod
@@ -45,7 +47,7 @@ class StreamJob(ABC):
                 self.process(rows, batch)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", (self.folder / "position").path).start()
 
     def drain(self, stream: DataFrame) -> Self:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.values import AMOUNT
 from rowtide.jobs.current_tables import CurrentTables
-from rowtide.operators import gold, metrics
+from rowtide.operators import bronze, gold, metrics, silver
 from rowtide.operators.frames import stack
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from rowtide.sources.folders import Folder
@@ -30,6 +30,34 @@ class SilverUpserter(StreamJob):
         self.tables.merge(materialize(rows), batch)
 
 
+class LowStock(StreamJob):
+    """Keeps the list of products whose stock is at or below a threshold.
+
+    Spark's own state holds each product's last version, so a batch yields at most one row per
+    product, which is final unless a newer event comes.
+    """
+
+    OUTPUT_MODE = "update"
+
+    def __init__(self, spark: SparkSession, folder: str | Folder, threshold: int = 5):
+        super().__init__(spark, folder)
+        self.threshold = threshold
+        schema = "product_id bigint, name string, stock_quantity int, timestamp bigint"
+        self._levels = SnapshotTable(self.folder / "levels", schema)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return silver.last_versions(bronze.history(stream, PRODUCTS), ["name", "stock_quantity"])
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        # Spark saves its state as the batch is read, so it is read once even if the write is already done.
+        touched = materialize(rows.withColumnRenamed("id", "product_id"))
+        low = silver.live(touched).where(F.col("stock_quantity") <= self.threshold)
+        self._levels.write(stack([self._levels.read(batch - 1).join(touched, "product_id", "left_anti"), low]), batch)
+
+    def read(self) -> DataFrame:
+        return self._levels.read()
+
+
 class CategorySales(StreamJob):
     """Keeps lines, orders, units and revenue per product category and order status.
 

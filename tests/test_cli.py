@@ -28,5 +28,12 @@ def test_plans_are_listed_and_take_parameters(spark, sample_dir, tmp_path, capsy
     assert "sales_by_category: Revenue, orders and units" in capsys.readouterr().out
     main(["run", "sample_users", sample_dir, "--set", "size=3", "--output", str(tmp_path / "sample")])
     assert spark.read.parquet(str(tmp_path / "sample")).count() == 3
+
+
+@pytest.mark.parametrize(
+    "words, hint", [(["no_such_plan"], "no plan named"), (["sample_users", "--set", "k=3"], "takes size, seed")]
+)
+def test_mistaken_plans_and_parameters_are_explained(capsys, words, hint):
     with pytest.raises(SystemExit):
-        main(["run", "no_such_plan", sample_dir])
+        main(["run", *words, "somewhere"])
+    assert hint in capsys.readouterr().err

@@ -24,11 +24,12 @@ JOBS = {
     "stream_silver_upsert": "/orders/",
     "stream_category_sales": "/figures/",
     "stream_enrich_sales": "/sales/",
-    "stream_order_item_join": "/waiting/",
+    "stream_order_item_join": "/came_alone/",
     "stream_change_rates": "/rates/",
     "stream_order_bursts": "/counts/",
     "stream_stuck_orders": "/stuck/",
     "stream_buyer_sessions": "/sessions/",
+    "stream_low_stock": "/levels/",
 }
 
 

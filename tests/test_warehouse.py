@@ -64,14 +64,14 @@ def test_cleaning_leaves_the_files_of_an_earlier_run_to_the_operator(spark, ware
 def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, rough_dir, warehouse):
     parts = portions(events_in(spark, rough_dir), "seq", 4)
     for number, part in enumerate(parts):
-        warehouse.load(part.repartition(3), str(number))
+        warehouse.load(part.repartition(3), f"2025/03 [{number}]")
     table = warehouse.table(PRODUCTS)
     rows, scattered = table.read().collect(), len(files_of(table))
     warehouse.compact()
     assert 1 < len(files_of(table)) < scattered
     order = [(row["id"], row["timestamp"]) for file in files_of(table) for row in pq.read_table(file).to_pylist()]
     assert order == sorted(order)
-    warehouse.load(parts[0], "0")
+    warehouse.load(parts[0], "2025/03 [0]")
     assert_rows(spark.table("products_history"), rows)
 
 
@@ -131,3 +131,10 @@ def test_a_rename_reaches_past_lines_but_a_price_change_does_not(spark, folder):
     ]
     changes = sales.refresh(feed(spark, later, 100), 1).select("change_type", "order_item_id", "product_name")
     assert_rows(changes, [("UPDATE", 1, "Notebook"), ("UPDATE", 3, "Notebook")])
+
+
+def test_a_refreshed_line_without_an_order_looks_up_user_zero_like_a_rebuilt_one(spark, folder):
+    sales = SalesTable(spark, folder)
+    sales.refresh(feed(spark, [event(1, "users", "INSERT", None, "", "No Id")]), 0)
+    changes = sales.refresh(feed(spark, [event(2, "order_items", "INSERT", 1, 9)], 100), 1)
+    assert_rows(changes.select("user_id", "user_full_name"), [(0, "No Id")])
