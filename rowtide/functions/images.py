@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtide.shop import DELETE, TABLES, Table
+from rowtide.shop import DELETE, TABLES, UPDATE, Field, Table
 
 BEFORE, AFTER = "before_image", "after_image"
 UNKNOWN_KEY = "unknown:0"
@@ -40,6 +40,16 @@ def image_field(side: str, table: Table, name: str) -> Column:
     return F.col(f"{side}.{table.member}.{name}")
 
 
+def filled_field(side: str, table: Table, field: Field) -> Column:
+    """A field of one image, 0 or '' if it or the image is missing."""
+    return F.expr(f"coalesce({side}.{table.member}.{field.name}, {field.blank!r})")
+
+
+def is_complete_update(table: Table) -> Column:
+    """Whether the event is an UPDATE that has both images."""
+    return (F.col("operation") == UPDATE) & image(BEFORE, table).isNotNull() & image(AFTER, table).isNotNull()
+
+
 def subject_sql(path: str) -> str:
     """SQL for a part of the image that the event is about: the old one for a DELETE, else the new one."""
     return f"if(operation = '{DELETE}', {BEFORE}.{path}, {AFTER}.{path})"

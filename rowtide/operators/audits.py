@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import AFTER, BEFORE, image, image_field, is_delete, subject_field
-from rowtide.functions.values import AMOUNT, fingerprint, image_value, money, or_blank, total
+from rowtide.functions.images import AFTER, BEFORE, filled_field, image, is_complete_update, is_delete, subject_field
+from rowtide.functions.values import AMOUNT, image_value, money, or_blank, total
 from rowtide.operators import bronze, capture, silver
 from rowtide.operators.bronze import Tables
 from rowtide.operators.frames import differences, look_up, stack
@@ -16,7 +16,6 @@ from rowtide.operators.orders import first_inserts
 from rowtide.operators.timeline import previous
 from rowtide.operators.writes import broken_rule
 from rowtide.shop import DELETE, ID, INSERT, ORDER_ITEMS, PRODUCTS, TABLES, UPDATE, Field, Table, table_named
-from rowtide.sources.scratch import materialize
 
 
 def broken_rules(rows: DataFrame, table: Table) -> DataFrame:
@@ -73,15 +72,12 @@ def repair_events(source: DataFrame, current: DataFrame, table: Table, event_ms:
     return capture.capture(findings.select(operation.alias("operation"), old.alias("old"), "new"), table, event_ms)
 
 
-def _filled_image(side: str, table: Table) -> Column:
-    """An image with null fields as 0 or '', all of them if it is missing."""
-    fields = [or_blank(image_field(side, table, field.name), field).alias(field.name) for field in table.fields]
-    return F.struct(*fields)
-
-
 def chain_breaks(events: DataFrame) -> DataFrame:
     """Per row, the events that do not continue from the one before: signs of lost or doubled changes."""
 
+    def filled(side: str, table: Table) -> Column:
+        return F.array(*[filled_field(side, table, field).cast("string") for field in table.fields])
+
     def links(table: Table) -> DataFrame:
         return bronze.events_of(events, table).select(
             "table_name",
@@ -89,11 +85,11 @@ def chain_breaks(events: DataFrame) -> DataFrame:
             "operation",
             F.col("event_ms").alias("timestamp"),
             "seq",
-            F.when(image(BEFORE, table).isNotNull(), fingerprint(_filled_image(BEFORE, table))).alias("before"),
-            fingerprint(_filled_image(AFTER, table)).alias("after"),
+            F.when(image(BEFORE, table).isNotNull(), filled(BEFORE, table)).alias("before"),
+            filled(AFTER, table).alias("after"),
         )
 
-    chain = timeline_of(materialize(stack(map(links, TABLES))), ["table_name", "id"])
+    chain = timeline_of(stack(map(links, TABLES)), ["table_name", "id"])
     inserts = F.col("operation") == INSERT
     finding = (
         F.when(F.col("last").isNull(), F.when(~inserts, "no_insert"))
@@ -128,11 +124,13 @@ def wrong_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 def unexplained_stock(events: DataFrame) -> DataFrame:
     """Products whose stock fell by more or less than was sold, as when checkouts overwrite each other."""
     sold = first_inserts(bronze.history(events, ORDER_ITEMS), ["product_id", "quantity"])
-    complete = (F.col("operation") == UPDATE) & image(BEFORE, PRODUCTS).isNotNull() & image(AFTER, PRODUCTS).isNotNull()
-    images = [_filled_image(BEFORE, PRODUCTS).alias("old"), _filled_image(AFTER, PRODUCTS).alias("new")]
+    images = [
+        F.struct(*[filled_field(side, PRODUCTS, field).alias(field.name) for field in PRODUCTS.fields]).alias(name)
+        for side, name in ((BEFORE, "old"), (AFTER, "new"))
+    ]
     falls = (
         bronze.events_of(events, PRODUCTS)
-        .where(complete)
+        .where(is_complete_update(PRODUCTS))
         .select(*images)
         .where("new.stock_quantity < old.stock_quantity")
         .distinct()

@@ -7,21 +7,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import AFTER, BEFORE, image, image_field, is_delete
+from rowtide.functions.images import AFTER, BEFORE, filled_field, is_complete_update, is_delete
 from rowtide.functions.times import day_date, day_number
-from rowtide.functions.values import or_blank
 from rowtide.operators import silver
 from rowtide.operators.bronze import events_of, version_order
 from rowtide.operators.frames import last_per_key, look_up, net_operation
 from rowtide.operators.timeline import Timeline, following, previous, running_count
-from rowtide.shop import DELETE, ID, UPDATE, UPDATED_AT, Field, Table
+from rowtide.shop import DELETE, ID, UPDATED_AT, Field, Table
 
 PERSONAL_COLUMNS = ("email", "full_name")
 
 
 def timeline_of(history: DataFrame, keys: Sequence[str] = ("id",)) -> Timeline:
     """Each row's versions in order, a repeated delivery counted once."""
-    return Timeline(history.distinct(), keys, version_order(history), like=history)
+    return Timeline.without_repeats(history, keys, version_order(history))
 
 
 def versions(history: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -84,16 +83,15 @@ def column_changes(events: DataFrame, table: Table) -> DataFrame:
     """One row per field that an UPDATE changed, ``updated_at`` aside, with both values as text."""
 
     def change(field: Field) -> Column:
-        old, new = (or_blank(image_field(side, table, field.name), field).cast("string") for side in (BEFORE, AFTER))
+        old, new = (filled_field(side, table, field).cast("string") for side in (BEFORE, AFTER))
         named = F.lit(field.name).alias("column_name"), old.alias("old_value"), new.alias("new_value")
         return F.when(old != new, F.struct(*named))
 
-    complete = (F.col("operation") == UPDATE) & image(BEFORE, table).isNotNull() & image(AFTER, table).isNotNull()
     changes = F.explode(F.array(*[change(field) for field in table.fields if field != UPDATED_AT])).alias("change")
-    row_id = or_blank(image_field(AFTER, table, "id"), ID).alias("id")
+    row_id = filled_field(AFTER, table, ID).alias("id")
     return (
         events_of(events, table)
-        .where(complete)
+        .where(is_complete_update(table))
         .select("seq", "table_name", row_id, "event_ms", changes)
         .where("change IS NOT NULL")
         .select("seq", "change.column_name", "table_name", "id", "event_ms", "change.old_value", "change.new_value")

@@ -9,9 +9,9 @@ from rowtide.functions.images import AFTER, BEFORE, image, subject_field
 from rowtide.functions.times import SECOND_MS, period_number, utc_date
 from rowtide.functions.values import fingerprint, or_blank, total
 from rowtide.operators.bronze import events_of, unrouted
-from rowtide.operators.frames import broadcast_if_small, expand_range, look_up, stack
+from rowtide.operators.frames import broadcast_if_small, expand_range, stack
 from rowtide.operators.log import first_readings
-from rowtide.operators.timeline import Timeline, following, running_max, running_min, running_sum
+from rowtide.operators.timeline import Timeline, following, previous, running_max, running_min, running_sum
 from rowtide.shop import ID, TABLES, Table
 from rowtide.sources.scratch import materialize
 
@@ -85,28 +85,24 @@ def replayed_events(events: DataFrame) -> DataFrame:
         row_id = or_blank(subject_field(table, "id"), ID).alias("id")
         return events_of(events, table).select("seq", "table_name", "operation", row_id, "event_ms", change)
 
-    changes = materialize(stack(map(changes_of, TABLES)).distinct())
-    originals = changes.groupBy("change").agg(
-        F.min("seq").alias("original_seq"),
-        F.min_by("event_ms", "seq").alias("original_ms"),
-        (F.max("seq") > F.min("seq")).alias("replayed"),
-    )
-    replays = look_up(changes, originals.where("replayed"), "change", "inner").where("seq > original_seq")
-    return replays.selectExpr(
-        "seq", "table_name", "operation", "id", "original_seq", "event_ms - original_ms AS shift_ms"
-    ).distinct()
+    sendings = Timeline.without_repeats(stack(map(changes_of, TABLES)), ["change"], ["seq"])
+    replays = sendings.add(original=running_min(F.struct("seq", "event_ms"))).rows.where("seq > original.seq")
+    against_original = "original.seq AS original_seq", "event_ms - original.event_ms AS shift_ms"
+    return replays.selectExpr("seq", "table_name", "operation", "id", *against_original)
 
 
 def delivery_quality(events: DataFrame) -> DataFrame:
     """Per table and day of storing: repeated deliveries, and events overtaken by a newer one of their key."""
-    day = utc_date("stored_ms").alias("stored_day")
-    distinct = events.groupBy("seq", "msg_key", "table_name", day, "event_ms").count()
-    seen = Timeline(distinct, ["msg_key"], ["seq"], like=events).add(newest_ms=running_max(F.col("event_ms"))).rows
+    rows = events.select("seq", "msg_key", "table_name", utc_date("stored_ms").alias("stored_day"), "event_ms")
+    counted = rows.groupBy(*rows.columns).count()
+    timeline = Timeline(rows.withColumn("count", F.lit(1)), ["msg_key"], ["seq"], if_crowded=counted)
+    seen = timeline.add(newest_ms=running_max(F.col("event_ms")), last_seq=previous(F.col("seq"))).rows
+    is_first = ~F.col("seq").eqNullSafe(F.col("last_seq"))
     behind = F.when(F.col("msg_key").isNotNull(), F.col("newest_ms") - F.col("event_ms")).otherwise(0)
     return seen.groupBy("table_name", "stored_day").agg(
         F.sum("count").alias("deliveries"),
-        F.count("*").alias("events"),
-        F.count_if(behind > 0).alias("overtaken_events"),
+        F.count_if(is_first).alias("events"),
+        F.count_if(is_first & (behind > 0)).alias("overtaken_events"),
         F.max(behind).alias("max_behind_ms"),
     )
 

@@ -9,6 +9,7 @@ joined back. A bounded sample decides only where to cut; the results are exact f
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -89,19 +90,46 @@ def following(value: Column) -> Running:
 class Timeline:
     """Rows in ``order`` per key, cut into slices of about equal size.
 
-    The order columns are non-null numbers that tell the rows of a key apart. Without keys, all rows
-    form one timeline. Cutting reads the key and order columns twice, to count and to sample, so
-    materialize expensive rows first or pass cheaper ones with the same spread as ``like``.
+    The order columns are non-null numbers. Without keys, all rows form one timeline. Cutting reads
+    the key and order columns twice, to count and to sample, so materialize expensive rows first or
+    pass cheaper ones with the same spread as ``like``.
+
+    No cut can part rows that agree in key and order. Should the sample show more than a slice of
+    them at one place, ``if_crowded`` is taken instead: the rows with such ties aggregated beforehand.
+    That costs another shuffle, which is thus paid only when it is needed.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        if_crowded: DataFrame | None = None,
+    ):
         self.keys, self.order = list(keys), list(order)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         place = [key_hash.alias("_key"), *order]
         places = (rows if like is None else like).select(*place)
-        cuts = _cut_points(places)
+        sample = _sample(places)
+        if if_crowded is not None and max(sample.values(), default=0) > SAMPLES_PER_SLICE:
+            rows = if_crowded
+        cuts = _cut_points(sample)
         self._is_cut = key_hash.isin(sorted({cut[0] for cut in cuts})) if cuts else None
         self._rows = _with_slice(rows.withColumn("_place", F.struct(*place)), cuts, places.schema).drop("_place")
+        self._window = Window.partitionBy(*keys, SLICE).orderBy(*order)
+
+    @classmethod
+    def without_repeats(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        """A timeline of rows that are copies if they agree in key and order, each kept once.
+
+        Copies lie next to each other after the timeline's own shuffle, and are dropped there.
+        """
+        timeline = cls(rows, keys, order, if_crowded=rows.dropDuplicates([*keys, *order]))
+        position = F.struct(*order)
+        marked = timeline._rows.withColumn("_repeat", position.eqNullSafe(F.lag(position).over(timeline._window)))
+        timeline._rows = marked.where("NOT _repeat").drop("_repeat")
+        return timeline
 
     @property
     def rows(self) -> DataFrame:
@@ -110,8 +138,7 @@ class Timeline:
     def add(self, **columns: Running) -> Timeline:
         """Add running columns. A further call can build on them without another shuffle."""
         values = self._rows.withColumns({name: running.value for name, running in columns.items()})
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        self._rows = values.withColumns({name: running.within(name, window) for name, running in columns.items()})
+        self._rows = values.withColumns({name: running.within(name, self._window) for name, running in columns.items()})
         if self._is_cut is not None:
             same_slice = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (*self.keys, SLICE)]
             # One row per slice of a cut key, so fewer than twice MAX_SLICES.
@@ -130,12 +157,16 @@ class Timeline:
         return slices.select(F.struct(*self.keys, SLICE, *handed).alias("_carry"))
 
 
-def _cut_points(places: DataFrame) -> list[tuple]:
-    """Sorted places (key hash, order...) at which a key longer than one slice starts its next."""
+def _sample(places: DataFrame) -> Counter[tuple]:
+    """Places (key hash, order...) drawn evenly; how many depends on the cluster, not on the data."""
     wanted = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * shuffle_partitions(places), MAX_SLICES)
     fraction = min(1.0, wanted / max(places.count(), 1))
-    sample = sorted({tuple(place) for place in places.sample(fraction=fraction, seed=1).collect()})
-    per_key = (list(group) for _, group in groupby(sample, key=lambda place: place[0]))
+    return Counter(map(tuple, places.sample(fraction=fraction, seed=1).collect()))
+
+
+def _cut_points(sample: Counter[tuple]) -> list[tuple]:
+    """The sorted places at which a key that is longer than one slice starts its next."""
+    per_key = (list(group) for _, group in groupby(sorted(sample), key=lambda place: place[0]))
     return [cut for group in per_key for cut in group[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
 
 
@@ -159,9 +190,9 @@ def as_of(probes: DataFrame, versions: DataFrame, key: str, at: str, name: str)
     is known from its own ``at`` on, and a probe that knows none gets null. Probes and versions are
     merged into one timeline, so the work is linear however many of both a key has.
     """
-    known = versions.groupBy(key, at).agg(F.max(name).alias(name))
-    # Probes sort after the version at their position. The hash lets a cut fall between tied probes.
+    # Probes sort after the versions at their position. The hash lets a cut fall between tied probes.
     asking = probes.withColumn("_turn", F.shiftrightunsigned(F.xxhash64(*probes.columns), 1))
-    merged, spread = (stack([asking, side.withColumn("_turn", F.lit(-1))]) for side in (known, versions))
-    timeline = Timeline(merged, [key], [at, "_turn"], like=spread).add(**{name: running_max(F.col(name))})
+    untied = versions.groupBy(key, at).agg(F.max(name).alias(name))
+    merged, thinned = (stack([asking, side.withColumn("_turn", F.lit(-1))]) for side in (versions, untied))
+    timeline = Timeline(merged, [key], [at, "_turn"], if_crowded=thinned).add(**{name: running_max(F.col(name))})
     return timeline.rows.where("_turn >= 0").drop("_turn")

@@ -19,8 +19,8 @@ from rowtide.sources.topic import FolderTopic, write_in_order
 def publish_change_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each event once to a keyed topic, in the order of storing, and return the topic's records."""
     topic = FolderTopic(spark, workspace(spark, work_dir) / "topic")
-    records = transport.encode(events_in(spark, data_dir)).withColumnRenamed("seq", "source_seq").distinct()
-    topic.publish(records, "events", order=["source_seq"])
+    records = transport.encode(events_in(spark, data_dir)).withColumnRenamed("seq", "source_seq")
+    topic.publish(records, "events", order=["source_seq"], keep_repeats=False)
     return topic.read().select(
         F.col("source_seq").alias("seq"),
         F.col("msg_key").cast("string"),

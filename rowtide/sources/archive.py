@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_date
+from rowtide.operators.timeline import Timeline
 from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import EVENT_SCHEMA
+from rowtide.sources.scratch import materialize
+
+FOLDERS = ["table", "day"]
 
 
 class JsonArchive:
@@ -18,14 +22,14 @@ class JsonArchive:
 
     def add(self, events: DataFrame) -> None:
         """Archive the events that are not there yet, so a repeated or resumed run doubles nothing."""
-        filed = events.withColumns({"table": F.col("table_name"), "day": utc_date("event_ms")})
-        fresh = filed.dropDuplicates(["seq"])
+        fresh = events.withColumns({"table": F.col("table_name"), "day": utc_date("event_ms")})
         if self.folder.names():
-            first_day, last_day = filed.agg(F.min("day"), F.max("day")).first()
+            first_day, last_day = fresh.agg(F.min("day"), F.max("day")).first()
             archived = self._lines().where(F.col("day").between(first_day, last_day)).select("seq")
-            fresh = fresh.join(archived, "seq", "left_anti")
-        # Rebalancing gives each folder few files, yet splits a busy day over several tasks.
-        fresh.hint("rebalance", "table", "day").write.mode("append").partitionBy("table", "day").json(self.folder.path)
+            fresh = materialize(fresh.join(archived, "seq", "left_anti"))
+        # One shuffle drops the repeats and gives each folder few files, yet splits a busy day over many tasks.
+        filed = Timeline.without_repeats(fresh, FOLDERS, ["seq"]).rows
+        filed.write.mode("append").partitionBy(*FOLDERS).json(self.folder.path)
 
     def _lines(self) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{EVENT_SCHEMA}, `table` string, day date")

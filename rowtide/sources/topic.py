@@ -44,24 +44,28 @@ class FolderTopic:
         self.folder = Folder(spark, path)
         self.partitions = partitions
 
-    def publish(self, records: DataFrame, batch: str, order: Sequence[str]) -> None:
+    def publish(self, records: DataFrame, batch: str, order: Sequence[str], keep_repeats: bool = True) -> None:
         """Append records, giving them each partition's next offsets in ``order``; once per batch name.
 
         Offsets are a running count over a sliced timeline, so a partition is written by many tasks.
+        Records that agree in ``order`` are repeats of one another.
         """
         segments = self.folder.names()
         if any(name.partition("-")[2] == batch for name in segments):
             return
         number = int(segments[-1].partition("-")[0]) + 1 if segments else 0
         ends = self.end_offsets()
-        # Copies of a record agree in ``order``, so a serial number tells them apart.
-        serials = {"partition_no": partition_of_key(self.partitions), "_serial": F.monotonically_increasing_id()}
+        routed = records.withColumn("partition_no", partition_of_key(self.partitions))
         offset = F.get(F.lit(ends).cast("array<bigint>"), F.col("partition_no")) + F.col("_count") - 1
         with scratch_scope(), (self.folder / f"{number:010d}-{batch}").staged() as draft:
-            routed = materialize(records.withColumns(serials))
-            counted = Timeline(routed, ["partition_no"], [*order, "_serial"]).add(_count=running_count()).rows
-            _write_partitions(counted.withColumn("offset_no", offset).to(StructType.fromDDL(TOPIC_SCHEMA)), draft)
-            added = dict(routed.groupBy("partition_no").count().collect())
+            if keep_repeats:
+                told_apart = materialize(routed.withColumn("_serial", F.monotonically_increasing_id()))
+                timeline = Timeline(told_apart, ["partition_no"], [*order, "_serial"])
+            else:
+                timeline = Timeline.without_repeats(routed, ["partition_no"], order)
+            numbered = timeline.add(_count=running_count()).rows.withColumn("offset_no", offset)
+            _write_partitions(numbered.to(StructType.fromDDL(TOPIC_SCHEMA)), draft)
+            added = dict(draft.read(TOPIC_SCHEMA).groupBy("partition_no").count().collect())
             draft.write_text("_end_offsets", json.dumps([end + added.get(index, 0) for index, end in enumerate(ends)]))
 
     def end_offsets(self) -> list[int]:

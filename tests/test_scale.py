@@ -60,9 +60,18 @@ def test_timeline_spreads_a_hot_key_over_the_tasks(skewed, settings):
     assert max(task.rows for task in tasks) < 0.3 * 20_000
 
 
-def test_as_of_finds_the_greatest_version_known_at_each_position(spark):
+@pytest.mark.parametrize("copies, aggregated_first", [(1, False), (10_000, True)])
+def test_repeats_are_aggregated_before_the_shuffle_only_if_they_crowd(spark, copies, aggregated_first):
+    rows = spark.range(20_000 + copies).selectExpr("if(id < 20000, id, 77) AS seq").withColumn("key", F.lit(1))
+    numbered = Timeline.without_repeats(rows, ["key"], ["seq"]).add(number=timeline.running_count()).rows
+    assert_rows(numbered, [(seq, 1, seq + 1) for seq in range(20_000)])
+    assert bool(re.search(r"Aggregate\(keys?=\[[^]]*seq", final_plan(numbered))) == aggregated_first
+
+
+@pytest.mark.parametrize("span", [10, 400])
+def test_as_of_finds_the_greatest_version_known_at_each_position(spark, span):
     chance = random.Random(3)
-    versions = [(chance.choice([1, 1, 2]), chance.randrange(400), (chance.randrange(10**6),)) for _ in range(600)]
+    versions = [(chance.choice([1, 1, 2]), chance.randrange(span), (chance.randrange(10**6),)) for _ in range(600)]
     probes = [(number, chance.choice([1, 1, 2, 3]), chance.choice([7, chance.randrange(400)])) for number in range(900)]
     found = timeline.as_of(
         spark.createDataFrame(probes, "probe int, key int, at int"),
