@@ -40,7 +40,8 @@ def version_schema(table: Table, columns: Sequence[str]) -> str:
 def from_feed(events: DataFrame, feed: Feed = Feed.ARCHIVE) -> DataFrame:
     """Give events those position columns of stored versions that they do not have of their own."""
     defaults = {"feed": F.lit(int(feed)), "seq": F.lit(0).cast("bigint"), "partition_no": F.lit(0)}
-    return events.withColumns({name: value for name, value in defaults.items() if name not in events.columns})
+    own = {name: F.coalesce(name, default) for name, default in defaults.items() if name in events.columns}
+    return events.withColumns(defaults | own)
 
 
 def events_of(events: DataFrame, table: Table) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from functools import partial
@@ -25,6 +26,8 @@ from rowtide.streaming.job import StreamJob
 ARRIVAL_SCHEMA = ", ".join(f"{name} {type}" for name, type in gold.ARRIVAL_TYPES.items())
 LOOKUP_COLUMNS = {table: list(names) for table, (_, names) in gold.ARRIVAL_LOOKUPS.items()}
 
+logger = logging.getLogger(__name__)
+
 
 class SalesEnricher(StreamJob):
     """Appends a sales row for each item event, with the order, buyer and product that arrived before it.
@@ -57,7 +60,10 @@ class SalesEnricher(StreamJob):
                 wanted = KeySet(gold.looked_up_ids(versions[child], table))
                 stored = wanted.filter(self._lookups.stored[table].candidates(batch - 1), "id")
                 versions[table] = versions[table].unionByName(stored)
-        self._sales.append(gold.sales_on_arrival(self._sales.unseen(items), versions), batch)
+        fresh = self._sales.unseen(items)
+        if batch and not self.read().where(F.col("seq") > F.lit(fresh.agg(F.min("seq")).first()[0])).isEmpty():
+            logger.warning("batch %d is out of seq order; its items may miss versions that are superseded", batch)
+        self._sales.append(gold.sales_on_arrival(fresh, versions), batch)
 
     def read(self) -> DataFrame:
         return self._sales.read()

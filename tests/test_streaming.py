@@ -12,9 +12,10 @@ from rowtide.jobs.warehouse import Warehouse
 from rowtide.plans import ingest, ingest_sql, streams, streams_sql
 from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import EVENT_SCHEMA, Inputs, read_stream
+from rowtide.sources.replay import deliveries
 from rowtide.sources.tables import KeyedTable
 from rowtide.sources.topic import FolderTopic
-from rowtide.streaming.enrich import CachedEnricher
+from rowtide.streaming.enrich import CachedEnricher, SalesEnricher
 from rowtide.streaming.ingest import EventLoader, Ingestor, TopicConsumer
 from tests.builders import SMALL_SHOP, event, feed
 from tests.helpers import assert_rows, assert_same_rows, duck
@@ -136,6 +137,13 @@ def test_two_consumers_do_not_mistake_each_others_batches(spark, folder):
     assert warehouse.sql("TABLE users_history").count() == 4
 
 
+def test_enricher_warns_of_a_batch_that_is_out_of_order(spark, folder, caplog):
+    events = feed(spark, SMALL_SHOP)
+    for stream in deliveries([events.where("seq > 8"), events.where("seq <= 8")], folder / "inbox"):
+        job = SalesEnricher(spark, folder / "job").drain(stream)
+    assert "batch 1 is out of seq order" in caplog.text and job.read().count() == 4
+
+
 def test_a_running_job_answers_from_its_cache_until_that_expires(spark, folder):
     warehouse, inbox, expired = Warehouse(spark, folder / "warehouse"), (folder / "inbox").make(), threading.Event()
     warehouse.load(feed(spark, SMALL_SHOP), "first")
