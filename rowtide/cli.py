@@ -14,7 +14,7 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 import rowtide.plans
-from rowtide.jobs import views
+from rowtide.jobs import catalog, views
 from rowtide.jobs.flow import Flow
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import metrics, transport
@@ -24,9 +24,23 @@ from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import EVENT_SCHEMA, LOG_SCHEMA, read_stream
 from rowtide.sources.scratch import scratch_scope
 from rowtide.sources.topic import FolderTopic, KafkaTopic
+from rowtide.streaming.enrich import OrderItemJoiner, SalesEnricher
 from rowtide.streaming.ingest import Ingestor, TopicConsumer
+from rowtide.streaming.monitors import BuyerSessions, ChangeRates, OrderBursts, StuckOrders
+from rowtide.streaming.state import CategorySales, LowStock, SilverUpserter
 
 KAFKA_PREFIX = "kafka://"
+FOLLOWERS = {
+    "silver_upsert": SilverUpserter,
+    "category_sales": CategorySales,
+    "low_stock": LowStock,
+    "enrich_sales": SalesEnricher,
+    "order_item_join": OrderItemJoiner,
+    "change_rates": ChangeRates,
+    "order_bursts": OrderBursts,
+    "stuck_orders": StuckOrders,
+    "buyer_sessions": BuyerSessions,
+}
 
 
 def plans() -> dict[str, Callable[..., DataFrame]]:
@@ -46,7 +60,7 @@ def _configured(name: str, settings: dict[str, str]) -> Callable[[SparkSession,
     plan = plans().get(name)
     if plan is None:
         raise ValueError(f"there is no plan named {name}")
-    types = {key: type for key, type in get_type_hints(plan).items() if key not in ("spark", "data_dir", "return")}
+    types = {key: hint for key, hint in get_type_hints(plan).items() if key not in ("spark", "data_dir", "return")}
     if settings.keys() - types.keys():
         raise ValueError(f"{name} takes {', '.join(types) or 'no parameters'}")
     return partial(plan, **{key: int(text) if types[key] is int else text for key, text in settings.items()})
@@ -92,6 +106,11 @@ def erase(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).erase_deleted_users()
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Enter the warehouse's tables and views in a catalog database, for dashboards to query."""
+    catalog.publish(Warehouse(spark, args.warehouse), args.database)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the histories, the current views and the sales view."""
     return Warehouse(spark, args.warehouse).sql(args.text)
@@ -114,6 +133,12 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     job.start(_topic(spark, args.topic).stream(args.batch_size), args.interval).awaitTermination()
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep one streaming job's stored tables up to date from a folder of decoded events."""
+    events = read_stream(Folder(spark, args.events), EVENT_SCHEMA, args.batch_size)
+    FOLLOWERS[args.job](spark, args.folder).start(events, args.interval).awaitTermination()
+
+
 def flow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Catch up all stages from the log to the warehouse, reporting the backlog, and show the dashboard."""
     stages, log = Flow(spark, args.root, args.relations, args.max_broken), Folder(spark, args.log)
@@ -139,6 +164,9 @@ ARGUMENTS = {
     "root": {"help": "the folder for topic, positions and warehouse"},
     "data_dir": {"help": "a folder of input tables, each named <table>.parquet"},
     "plan": {"help": "a name that 'list' shows"},
+    "database": {"help": "the name of a database in Spark's catalog"},
+    "job": {"choices": list(FOLLOWERS), "help": "what to keep up to date; see the plan stream_<job>"},
+    "folder": {"help": "the folder for the job's position and tables"},
     "text": {"help": "a Spark SQL statement"},
     "--events": {"required": True, "help": "Parquet files of decoded events"},
     "--batch": {"required": True, "help": "a name for this load"},
@@ -162,10 +190,12 @@ COMMANDS = {
     reset: ["warehouse"],
     compact: ["warehouse"],
     erase: ["warehouse"],
+    publish: ["warehouse", "database"],
     sql: ["warehouse", "text", "--output"],
     backfill: ["warehouse", "--events", "--batch"],
     ingest: ["--log", "--relations", "--topic", "--position", "--format", "--interval", "--batch-size"],
     consume: ["warehouse", "--topic", "--max-broken", "--format", "--interval", "--batch-size"],
+    follow: ["job", "folder", "--events", "--interval", "--batch-size"],
     flow: ["root", "--log", "--relations", "--max-broken", "--output"],
     export: ["data_dir", "--url", "--option", "--position-query"],
     run: ["plan", "data_dir", "--set", "--output"],

@@ -27,9 +27,9 @@ def image_value(value: Column, field: Field) -> Column:
     return or_blank(value.cast(field.image_type), field)
 
 
-def integer(text: Column, type: str) -> Column:
+def integer(text: Column, data_type: str) -> Column:
     """Signed digits as an integer of the given type; null for other text and on overflow."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type))
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type))
 
 
 def money(name: str) -> Column:

@@ -35,7 +35,7 @@ ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 def event_type(tables: Sequence[Table] = TABLES) -> str:
     """The Spark type of one event on the wire."""
-    fields = ", ".join(f"{name}: {image_type(tables) if type == 'Image' else type}" for name, type in EVENT_FIELDS)
+    fields = ", ".join(f"{name}: {image_type(tables) if kind == 'Image' else kind}" for name, kind in EVENT_FIELDS)
     return f"struct<{fields}>"
 
 
@@ -43,15 +43,15 @@ def descriptor() -> bytes:
     """The serialized proto3 schema, generated from the table descriptions."""
     if descriptor_pb2 is None:
         raise ImportError("the Protocol Buffers format needs the 'protobuf' package")
-    kinds = descriptor_pb2.FieldDescriptorProto
-    scalars = {"bigint": kinds.TYPE_INT64, "int": kinds.TYPE_INT32, "string": kinds.TYPE_STRING}
+    proto = descriptor_pb2.FieldDescriptorProto
+    scalars = {"bigint": proto.TYPE_INT64, "int": proto.TYPE_INT32, "string": proto.TYPE_STRING}
     schema = descriptor_pb2.FileDescriptorProto(name="rowtide.proto", syntax="proto3")
 
-    def add_message(name, fields, **options):
+    def add_message(name: str, fields: Iterable[tuple[str, str]], **options: int):
         message = schema.message_type.add(name=name)
-        for number, (field, type) in enumerate(fields, start=1):
-            typing = {"type": scalars[type]} if type in scalars else {"type": kinds.TYPE_MESSAGE, "type_name": type}
-            message.field.add(name=field, number=number, label=kinds.LABEL_OPTIONAL, **typing, **options)
+        for number, (field, kind) in enumerate(fields, start=1):
+            typing = {"type": scalars[kind]} if kind in scalars else {"type": proto.TYPE_MESSAGE, "type_name": kind}
+            message.field.add(name=field, number=number, label=proto.LABEL_OPTIONAL, **typing, **options)
         return message
 
     for table in TABLES:
@@ -100,7 +100,7 @@ def to_wire() -> Column:
         for number, (name, types) in enumerate(layouts, start=1):
             own = pc.and_(pc.equal(table_names, name), values.is_valid())
             rows = values.filter(own)
-            columns = (pc.list_element(rows, place).cast(type) for place, type in enumerate(types))
+            columns = (pc.list_element(rows, place).cast(kind) for place, kind in enumerate(types))
             encoded = pc.replace_with_mask(encoded, own, field(number, message(columns)))
         return encoded
 
@@ -121,7 +121,7 @@ def from_wire(value: Column, tables: Sequence[Table] = TABLES) -> Column:
     """
     schema = descriptor()
     rows = [(t.member, pa.struct([(field.name, ARROW_TYPES[field.image_type]) for field in t.fields])) for t in tables]
-    result = pa.struct([(name, ARROW_TYPES.get(type, pa.struct(rows))) for name, type in EVENT_FIELDS])
+    result = pa.struct([(name, ARROW_TYPES.get(kind, pa.struct(rows))) for name, kind in EVENT_FIELDS])
     layouts = {table.name: (place, table.member, table.names) for place, table in enumerate(tables)}
 
     @F.arrow_udf(event_type(tables))
@@ -129,7 +129,7 @@ def from_wire(value: Column, tables: Sequence[Table] = TABLES) -> Column:
         from google.protobuf import descriptor_pool, message_factory
         from google.protobuf.message import DecodeError
 
-        def image_reader(place, member, names):
+        def image_reader(place: int, member: str, names: list[str]):
             fields = attrgetter(*names) if len(names) > 1 else lambda row: (getattr(row, names[0]),)
             left, right = (None,) * place, (None,) * (len(layouts) - place - 1)
             return lambda image: (*left, fields(getattr(image, member)), *right) if image.HasField(member) else None
@@ -139,7 +139,7 @@ def from_wire(value: Column, tables: Sequence[Table] = TABLES) -> Column:
         parse = message_factory.GetMessageClass(messages["Event"]).FromString
         readers = {name: image_reader(*layout) for name, layout in layouts.items()}
 
-        def decode(data):
+        def decode(data: bytes) -> tuple | None:
             try:
                 event = parse(data)
             except (DecodeError, UnicodeDecodeError):

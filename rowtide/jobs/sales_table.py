@@ -16,7 +16,7 @@ from rowtide.sources.folders import Folder
 from rowtide.sources.scratch import materialize, scratch_scope
 from rowtide.sources.tables import KeyedTable, KeySet
 
-SCHEMA = "change_type string, batch bigint, " + ", ".join(f"{name} {type}" for name, type in gold.SALES_TYPES.items())
+SCHEMA = "change_type string, batch bigint, " + ", ".join(f"{name} {kind}" for name, kind in gold.SALES_TYPES.items())
 
 
 class SalesTable:

@@ -13,45 +13,53 @@ from rowtide.sources.scratch import materialize
 PRIOR_PURCHASES = 2.0
 
 
-def suggest(purchases: DataFrame, places: int = 10) -> DataFrame:
-    """The best products that others bought and the buyer did not, from (user, product, category) rows.
-
-    A product's score is its number of buyers times the buyer's smoothed liking for its category.
-    Within a category that order is the same for everyone, so the best ones are certain to be among
-    the leaders of the buyer's own categories and of the whole shop. Only those are scored, with as
-    many more as the buyer already owns, and the result is that of scoring every pair.
-    """
-    shelf = F.lower(F.trim("product_category")).alias("shelf")
-    owned = materialize(purchases.select("user_id", "product_id", shelf).distinct())
-    everyone = max(owned.select("user_id").distinct().count(), 1)
-    # A product that nearly everyone buys says little about taste.
+def _popularity(owned: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, and how ``telling`` buying it is: little, if nearly everyone does."""
+    everyone = owned.select("user_id").distinct().count()
     telling = (1 - F.count("*") / (everyone + 1)) ** 2
-    products = owned.groupBy("product_id", "shelf").agg(F.count("*").alias("buyers"), telling.alias("telling"))
-    products = materialize(products)
+    return owned.groupBy("product_id", "shelf").agg(F.count("*").alias("buyers"), telling.alias("telling"))
 
+
+def _tastes(owned: DataFrame, products: DataFrame) -> DataFrame:
+    """Per buyer and category: the products ``owned``, and their weight over the category's usual share."""
     evidence = F.sum(F.col("buyers") * F.col("telling"))
-    shelves = products.groupBy("shelf").agg((evidence / F.lit(products.agg(evidence).first()[0])).alias("usual_share"))
+    shelves = products.groupBy("shelf").agg((evidence / products.agg(evidence).scalar()).alias("usual_share"))
     weighed = look_up(owned, products.select("product_id", "telling"), "product_id")
     bought = weighed.groupBy("user_id", "shelf").agg(F.count("*").alias("owned"), F.sum("telling").alias("evidence"))
-    tastes = look_up(bought, shelves, "shelf").withColumn("liking", F.col("evidence") / F.col("usual_share"))
-    tastes = materialize(tastes)
+    return look_up(bought, shelves, "shelf").withColumn("liking", F.col("evidence") / F.col("usual_share"))
+
 
+def _candidates(products: DataFrame, tastes: DataFrame, places: int) -> DataFrame:
+    """For each buyer, enough leaders of the shop and of their categories to leave ``places`` unowned."""
     # The chart of the whole shop is named '', that of a category by its name after a colon.
-    own_chart = F.concat(F.lit(":"), "shelf")
-    entries = products.withColumns({"chart": F.explode(F.array(F.lit(""), own_chart)), "fewer": -F.col("buyers")})
+    shop_chart, own_chart = F.lit(""), F.concat(F.lit(":"), "shelf")
+    entries = products.withColumns({"chart": F.explode(F.array(shop_chart, own_chart)), "fewer": -F.col("buyers")})
     charts = Timeline(entries, ["chart"], ["fewer", "product_id"]).add(rank=running_count()).rows
     wanted = stack(
         [
             tastes.select("user_id", own_chart.alias("chart"), "owned"),
-            tastes.groupBy("user_id").agg(F.lit("").alias("chart"), F.sum("owned").alias("owned")),
+            tastes.groupBy("user_id").agg(shop_chart.alias("chart"), F.sum("owned").alias("owned")),
         ]
     )
     ranks = expand_range(wanted, F.lit(1).cast("bigint"), F.col("owned") + places, "rank")
     leaders = look_up(ranks, broadcast_if_small(charts, 2 * products.count()), ["chart", "rank"], "inner")
-    candidates = leaders.select("user_id", "product_id", "shelf", "buyers").distinct()
-    fresh = candidates.join(owned, ["user_id", "product_id"], "left_anti")
+    return leaders.select("user_id", "product_id", "shelf", "buyers").distinct()
 
-    scored = look_up(fresh, tastes.drop("owned"), ["user_id", "shelf"])
+
+def suggest(purchases: DataFrame, places: int = 10) -> DataFrame:
+    """The best products that others bought and the buyer did not, from (user, product, category) rows.
+
+    A product's score is its number of buyers times the buyer's smoothed liking for its category.
+    Within a category that order is the same for everyone, so the best ones are certain to be among
+    the leaders of the buyer's own categories and of the whole shop. Only those are scored, and the
+    result is that of scoring every pair.
+    """
+    shelf = F.lower(F.trim("product_category")).alias("shelf")
+    owned = materialize(purchases.select("user_id", "product_id", shelf).distinct())
+    products = materialize(_popularity(owned))
+    tastes = materialize(_tastes(owned, products))
+    fresh = _candidates(products, tastes, places).join(owned, ["user_id", "product_id"], "left_anti")
+    scored = look_up(fresh, tastes.select("user_id", "shelf", "liking"), ["user_id", "shelf"])
     score = F.col("buyers") * (PRIOR_PURCHASES + F.coalesce("liking", F.lit(0.0)))
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(score.desc(), "product_id"))
     return scored.select("user_id", place.alias("place"), "product_id").where(F.col("place") <= places)

@@ -97,7 +97,7 @@ def flatten(
     read = _reader(apply_deletes)
     if not prune:
         events = events.withColumns({table.member: F.expr(read(table.member)) for table in tables})
-    columns = _history_columns(tables, read if prune else str)
+    columns = _history_columns(tables, read if prune else lambda path: path)
     return events.selectExpr("table_name", *columns, *_version_columns(events), *keep)
 
 

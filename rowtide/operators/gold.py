@@ -42,7 +42,7 @@ SALES_COLUMNS = list(SALES_TYPES)
 # The columns of each table that reach the sales table.
 SALES_INPUTS = {ORDER_ITEMS: ORDER_ITEMS.current} | {table: tuple(names) for table, (_, names) in LOOKUPS.items()}
 
-ARRIVAL_TYPES = {"seq": "bigint"} | {name: type for name, type in SALES_TYPES.items() if name != "order_total_amount"}
+ARRIVAL_TYPES = {"seq": "bigint"} | {name: kind for name, kind in SALES_TYPES.items() if name != "order_total_amount"}
 ARRIVAL_LOOKUPS = {
     table: (key, {field: name for field, name in names.items() if name in ARRIVAL_TYPES})
     for table, (key, names) in LOOKUPS.items()

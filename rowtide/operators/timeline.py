@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -128,24 +129,28 @@ class Timeline:
         timeline = cls(rows, keys, order, if_crowded=rows.dropDuplicates([*keys, *order]))
         position = F.struct(*order)
         marked = timeline._rows.withColumn("_repeat", position.eqNullSafe(F.lag(position).over(timeline._window)))
-        timeline._rows = marked.where("NOT _repeat").drop("_repeat")
-        return timeline
+        return timeline._with_rows(marked.where("NOT _repeat").drop("_repeat"))
+
+    def _with_rows(self, sliced_rows: DataFrame) -> Timeline:
+        changed = copy(self)
+        changed._rows = sliced_rows
+        return changed
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(SLICE)
 
     def add(self, **columns: Running) -> Timeline:
-        """Add running columns. A further call can build on them without another shuffle."""
+        """The timeline with running columns added. A further call can build on them in the same shuffle."""
         values = self._rows.withColumns({name: running.value for name, running in columns.items()})
-        self._rows = values.withColumns({name: running.within(name, self._window) for name, running in columns.items()})
-        if self._is_cut is not None:
-            same_slice = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (*self.keys, SLICE)]
-            # One row per slice of a cut key, so fewer than twice MAX_SLICES.
-            joined = self._rows.join(F.broadcast(self._carried(values, columns)), same_slice, "left")
-            whole = {name: running.combine(F.col(name), F.col(f"_carry.{name}")) for name, running in columns.items()}
-            self._rows = joined.withColumns(whole).drop("_carry")
-        return self
+        local = values.withColumns({name: running.within(name, self._window) for name, running in columns.items()})
+        if self._is_cut is None:
+            return self._with_rows(local)
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (*self.keys, SLICE)]
+        # One row per slice of a cut key, so fewer than twice MAX_SLICES whatever the data's size.
+        joined = local.join(F.broadcast(self._carried(values, columns)), same_slice, "left")
+        whole = {name: running.combine(F.col(name), F.col(f"_carry.{name}")) for name, running in columns.items()}
+        return self._with_rows(joined.withColumns(whole).drop("_carry"))
 
     def _carried(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each slice of a cut key, what the key's other slices hand to it."""

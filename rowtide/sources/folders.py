@@ -31,9 +31,14 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     @property
-    def parent(self) -> Folder:
+    def uri(self) -> str:
+        """The absolute path with its file system."""
         files, path = self._locate()
-        return Folder(self.spark, files.makeQualified(path).getParent().toString())
+        return files.makeQualified(path).toString()
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.uri.rpartition("/")[0])
 
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -23,7 +23,7 @@ from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import AppendTable, KeySet
 from rowtide.streaming.job import StreamJob
 
-ARRIVAL_SCHEMA = ", ".join(f"{name} {type}" for name, type in gold.ARRIVAL_TYPES.items())
+ARRIVAL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in gold.ARRIVAL_TYPES.items())
 LOOKUP_COLUMNS = {table: list(names) for table, (_, names) in gold.ARRIVAL_LOOKUPS.items()}
 
 logger = logging.getLogger(__name__)

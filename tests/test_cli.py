@@ -3,7 +3,7 @@
 import pytest
 
 from rowtide.cli import main
-from rowtide.plans import ingest_sql
+from rowtide.plans import ingest_sql, streams_sql
 from tests.helpers import assert_rows, duck
 
 
@@ -23,6 +23,12 @@ def test_ingest_consume_maintain_and_query(spark, sample_dir, tmp_path, capsys):
     assert "rows: 0" in capsys.readouterr().out
 
 
+def test_a_followed_job_stores_its_table(spark, sample_dir, tmp_path):
+    main(["follow", "low_stock", str(tmp_path), "--events", f"{sample_dir}/cdc_events.parquet"])
+    stored = spark.read.parquet(str(tmp_path / "levels" / "batch-*"))
+    assert_rows(stored, duck(sample_dir).sql(streams_sql.STREAM_LOW_STOCK).fetchall())
+
+
 def test_plans_are_listed_and_take_parameters(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert "sales_by_category: Revenue, orders and units" in capsys.readouterr().out

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rowtide.jobs import views
+from rowtide.jobs import catalog, views
 from rowtide.jobs.current_tables import BootstrappedTable
 from rowtide.jobs.sales_table import SalesTable
 from rowtide.jobs.warehouse import Warehouse
@@ -39,6 +39,18 @@ def test_views_start_empty_and_follow_appends(spark, warehouse):
     assert_rows(spark.sql("SELECT * FROM analytics_sales_obt"), gold.sales(bronze.histories(events)))
 
 
+@pytest.mark.parametrize("apply_deletes", [True, False])
+def test_published_views_equal_the_sessions_own_also_after_a_move(spark, rough_dir, folder, apply_deletes):
+    warehouse = Warehouse(spark, folder, apply_deletes=apply_deletes)
+    catalog.publish(warehouse, "shop")
+    warehouse.load(events_in(spark, rough_dir), "all").compact()
+    catalog.publish(warehouse.set_up(), "shop")
+    client = spark.newSession()
+    for name in views.NAMES:
+        assert client.table(f"shop.{name}").dtypes == spark.table(name).dtypes
+        assert_rows(client.table(f"shop.{name}"), spark.table(name))
+
+
 def test_setting_up_and_loading_again_change_nothing(spark, warehouse):
     for _ in range(2):
         warehouse.set_up().load(feed(spark, SMALL_SHOP), "all")
