@@ -24,6 +24,7 @@ from rowtide.operators.frames import shuffle_partitions, stack
 SLICE = "_slice"
 SLICES_PER_TASK = 16
 MAX_SLICES = 65_536
+MIN_SLICE_ROWS = 256
 SAMPLES_PER_SLICE = 8
 
 
@@ -163,9 +164,12 @@ class Timeline:
 
 
 def _sample(places: DataFrame) -> Counter[tuple]:
-    """Places (key hash, order...) drawn evenly; how many depends on the cluster, not on the data."""
-    wanted = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * shuffle_partitions(places), MAX_SLICES)
-    fraction = min(1.0, wanted / max(places.count(), 1))
+    """Places (key hash, order...) drawn evenly, a few per slice; the cluster's size bounds their number."""
+    count = places.count()
+    if count <= MIN_SLICE_ROWS:
+        return Counter()
+    slices = min(SLICES_PER_TASK * shuffle_partitions(places), MAX_SLICES)
+    fraction = SAMPLES_PER_SLICE / max(count / slices, MIN_SLICE_ROWS)
     return Counter(map(tuple, places.sample(fraction=fraction, seed=1).collect()))
 
 

@@ -40,8 +40,12 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, self.uri.rpartition("/")[0])
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _locate(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        """Hadoop's file system and path objects; PySpark has no file API of its own."""
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -53,7 +57,10 @@ class Folder:
         files, path = self._locate()
         if not files.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in files.listStatus(path))
+        # Joined in the JVM, since fetching thousands of batch folders one by one takes seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:

@@ -14,7 +14,7 @@ from rowtide.shop import TABLES
 from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import LOG_SCHEMA, RELATION_SCHEMA
 from rowtide.sources.scratch import materialize
-from rowtide.sources.tables import AppendTable
+from rowtide.sources.tables import AppendTable, SnapshotTable
 from rowtide.sources.topic import FolderTopic, KafkaTopic
 from rowtide.streaming.job import StreamJob
 
@@ -43,12 +43,15 @@ class Ingestor(StreamJob):
         super().__init__(spark, position)
         self.relations, self.topic, self.format = Folder(spark, relations), topic, format
         self.skipped = AppendTable(self.folder / "skipped", LOG_SCHEMA)
+        self._descriptions = SnapshotTable(self.folder / "descriptions", RELATION_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return log.row_changes(stream)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        relations = self.relations.read(RELATION_SCHEMA)
+        # Pinned, so that a retry splits the batch into published and skipped changes in the same way.
+        self._descriptions.write(self.relations.read(RELATION_SCHEMA), batch)
+        relations = self._descriptions.read(batch)
 
         def publish() -> None:
             events = log.bind(rows, relations).where("table_name IS NOT NULL")

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from rowtide.operators import timeline
 from rowtide.runtime import build_session
 from rowtide.sources.folders import Folder
 from rowtide.sources.scratch import scratch_scope
@@ -32,6 +33,12 @@ def tidy_scratch():
         yield
 
 
+@pytest.fixture(autouse=True)
+def fine_slices(monkeypatch):
+    """Cut even the tests' short histories into several slices, as long ones are."""
+    monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", timeline.SAMPLES_PER_SLICE)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide.jobs.warehouse import Warehouse
+from rowtide.operators.log import row_changes
 from rowtide.plans import ingest, ingest_sql, streams, streams_sql
 from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import EVENT_SCHEMA, Inputs, read_stream
@@ -110,6 +111,18 @@ def test_ingestor_keeps_reading_order_over_restarts_and_reports_what_it_skips(sp
     assert len(records) + skipped == source.read("wal_messages").where("kind IN ('INSERT', 'UPDATE', 'DELETE')").count()
 
 
+def test_descriptions_that_arrive_during_a_retry_lose_no_change(spark, rough_dir, tmp_path, folder):
+    topic, source = FolderTopic(spark, folder / "topic"), Inputs(spark, rough_dir)
+    job = Ingestor(spark, folder / "wal_relations.parquet", topic, folder / "position")
+    descriptions = arrivals(rough_dir, "wal_relations", tmp_path, 2, [("lsn", "descending")])
+    next(descriptions)
+    with crashing_at("/skipped/"):
+        job.drain(source.stream("wal_messages"))
+    next(descriptions)
+    job.drain(source.stream("wal_messages"))
+    assert topic.read().count() + job.skipped.read().count() == row_changes(source.read("wal_messages")).count()
+
+
 def test_consumer_resumes_between_two_table_writes(spark, rough_dir, tmp_path):
     with crashing_at("/products_history/"):
         ingest.ingest_topic_to_bronze(spark, rough_dir, str(tmp_path))
