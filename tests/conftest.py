@@ -33,10 +33,12 @@ def tidy_scratch():
         yield
 
 
-@pytest.fixture(autouse=True)
-def fine_slices(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def fine_slices():
     """Cut even the tests' short histories into several slices, as long ones are."""
-    monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", timeline.SAMPLES_PER_SLICE)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(timeline, "MIN_SLICE_ROWS", timeline.SAMPLES_PER_SLICE)
+        yield
 
 
 @pytest.fixture
@@ -64,7 +66,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "rough", "empty"])
+@pytest.fixture(scope="module", params=["sample", "rough", "empty"])
 def data_dir(request) -> str:
     """Each kind of data folder in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

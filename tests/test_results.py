@@ -1,10 +1,12 @@
 """Every plan that SQL can state gives what that SQL gives, on usual, hostile and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from rowtide.cli import plans
+from rowtide.sources.scratch import scratch_scope
 from tests.helpers import assert_same_rows, duck
 
 PLANS = plans()
@@ -12,6 +14,20 @@ SQL_MODULES = {name: import_module(f"{plan.__module__}_sql") for name, plan in P
 STATEMENTS = {name: getattr(module, name.upper(), None) for name, module in SQL_MODULES.items()}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected plans' comparisons, several at a time and each in a session with its own views."""
+
+    def compare(name: str) -> None:
+        with scratch_scope():
+            assert_same_rows(PLANS[name](spark.newSession(), data_dir), duck(data_dir).sql(STATEMENTS[name]))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_plan_matches_sql(spark, data_dir, name):
-    assert_same_rows(PLANS[name](spark, data_dir), duck(data_dir).sql(STATEMENTS[name]))
+def test_plan_matches_sql(comparisons, name):
+    comparisons[name].result()
