@@ -43,7 +43,8 @@ class SalesTable:
                 affected = self._affected_lines(batch) if batch else None
                 changes = differences(self.read(affected), self._join(affected), "order_item_id")
                 lines = changes.select(F.col("operation").alias("change_type"), F.coalesce("new", "old").alias("line"))
-                self._lines.merge(lines.select("change_type", F.lit(batch).alias("batch"), "line.*"), batch)
+                numbered = lines.select("change_type", F.lit(batch).alias("batch"), "line.*")
+                self._lines.merge(numbered, batch, one_per_key=True)
         return self._lines.batch(batch).drop("batch")
 
     def _affected_lines(self, batch: int) -> KeySet:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import AFTER, BEFORE, image, subject_field
+from rowtide.functions.images import AFTER, BEFORE, image_field, subject_field
 from rowtide.functions.times import SECOND_MS, period_number, utc_date
 from rowtide.functions.values import fingerprint, or_blank, total
 from rowtide.operators.bronze import events_of, unrouted
@@ -77,11 +77,14 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def replayed_events(events: DataFrame) -> DataFrame:
-    """Events that repeat an earlier change under a new position, as after a restart of the ingestor."""
+    """Events that repeat an earlier change under a new position, as after a restart of the ingestor.
+
+    Two events are the same change if they agree in table, operation and every field of both images.
+    """
 
     def changes_of(table: Table) -> DataFrame:
-        images = [image(side, table).alias(side) for side in (BEFORE, AFTER)]
-        change = fingerprint(F.struct("table_name", "operation", *images)).alias("change")
+        fields = [image_field(side, table, n).alias(f"{side[0]}_{n}") for side in (BEFORE, AFTER) for n in table.names]
+        change = fingerprint(F.struct("table_name", "operation", *fields)).alias("change")
         row_id = or_blank(subject_field(table, "id"), ID).alias("id")
         return events_of(events, table).select("seq", "table_name", "operation", row_id, "event_ms", change)
 

@@ -2,10 +2,11 @@
 
 from rowtide.plans.common_sql import FIRST_READINGS, IMAGE_FIELDS, LAYERS, day
 
-_OWN_IMAGES = ", ".join(
-    f"if(table_name = '{table}', {side}.{member}, NULL)"
-    for table, (member, _) in IMAGE_FIELDS.items()
+_OWN_FIELDS = ", ".join(
+    f"if(table_name = '{table}', {side}.{member}.{name}, NULL)"
+    for table, (member, names) in IMAGE_FIELDS.items()
     for side in ("before_image", "after_image")
+    for name in names
 )
 
 LOG_LAG_MONITOR = f"""
@@ -38,7 +39,7 @@ FROM marked GROUP BY ALL
 FIND_REPLAYED_EVENTS = f"""{LAYERS}
 SELECT seq, table_name, operation, id, first_value(seq) OVER same AS original_seq,
        event_ms - first_value(event_ms) OVER same AS shift_ms
-FROM once WINDOW same AS (PARTITION BY table_name, operation, {_OWN_IMAGES} ORDER BY seq)
+FROM once WINDOW same AS (PARTITION BY table_name, operation, {_OWN_FIELDS} ORDER BY seq)
 QUALIFY seq > original_seq
 """
 

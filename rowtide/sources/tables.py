@@ -171,11 +171,12 @@ class KeyedTable:
         newest = self.batches.newest()
         return 0 if newest is None else newest + 1
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Merge the rows, unless a batch with this or a higher number is already in."""
+    def merge(self, rows: DataFrame, batch: int, one_per_key: bool = False) -> None:
+        """Merge the rows, unless this batch or a later one is in. Rows that are ``one_per_key`` need no shuffle."""
         if batch >= self.next_batch():
             self._fold()
-            _publish(self._winners(rows.to(self.schema)), self.batches[batch])
+            rows = rows.to(self.schema)
+            _publish(rows.sortWithinPartitions(self.key) if one_per_key else self._winners(rows), self.batches[batch])
 
     def _fold(self) -> None:
         base = self.bases.newest()

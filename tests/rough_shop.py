@@ -73,6 +73,8 @@ class RoughShop(random.Random):
         operation = self.choice(["INSERT"] * 3 + ["UPDATE"] * 3 + ["DELETE"])
         after = self.row(table)
         before = after | dict(self.sample(list(self.row(table).items()), self.randint(0, 2)))
+        if self.random() < 0.05:
+            before, after = (self.choice([None, dict.fromkeys(after)]) for _ in range(2))
         if (operation == "INSERT") != (self.random() < 0.05):
             before = None
         if (operation == "DELETE") != (self.random() < 0.05):
@@ -88,7 +90,7 @@ class RoughShop(random.Random):
             event = {
                 "msg_key": self.choice([None, "", *[f"{table}:{(after or before or {}).get('id')}"] * 8]),
                 "table_name": table if self.random() < 0.96 else self.choice(["Users", "", "a/b=c"]),
-                "operation": operation,
+                "operation": operation if self.random() < 0.98 else self.choice(["delete", ""]),
                 "before_image": images[0],
                 "after_image": images[1],
             }

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from rowtide.models import categories, suggestions
+from rowtide.models import categories, segments, suggestions
 from rowtide.plans import insights, monitoring, monitoring_sql, sales, sales_sql
 from rowtide.plans.common import events_in, midnight_ms
 from tests.helpers import assert_rows, duck
@@ -71,6 +71,15 @@ def test_segments_are_settled_and_tight(spark, request, tmp_path, size):
     assert np.allclose([row[2:] for row in stored], centres)
 
 
+@pytest.mark.parametrize("orders", [[], [1], [2, 2, 2], [1, 1, 4, 9], [1, 2, 3, 4, 5, 6], [1] * 200 + [2, 3, 4, 5, 6]])
+def test_few_kinds_of_buyers_get_as_many_segments_as_there_can_be(spark, folder, orders):
+    rows = [(user, count, -3, 0) for user, count in enumerate(orders)]
+    buyers = spark.createDataFrame(rows, "user_id bigint, orders bigint, revenue bigint, last_ms bigint")
+    assigned = set(segments.segment(buyers, folder).select("orders", "segment").collect())
+    assert len(assigned) == len(set(orders))
+    assert {row.segment for row in assigned} == set(range(min(len(assigned), 5)))
+
+
 def purchases(data_dir):
     """Each buyer's early products, the later (buyer, product) pairs, and each product's category."""
     lines = f"SELECT user_id, product_id, product_category, timestamp FROM ({sales_sql.GOLD_SALES})"
