@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import bronze, capture, silver
-from rowtide.operators.bronze import Feed
+from rowtide.operators.bronze import Deletes, Feed
 from rowtide.runtime import side_by_side
 from rowtide.shop import TABLES, Table
 from rowtide.sources.folders import Folder
@@ -36,7 +36,7 @@ class CurrentTables:
         """The events of these tables, in a batch or a stream, reduced to what :meth:`merge` needs."""
         own = events.where(F.col("table_name").isin([table.name for table in self.columns]))
         kept = dict.fromkeys(name for names in self.columns.values() for name in names)
-        flat = bronze.flatten(bronze.from_feed(own), list(self.columns))
+        flat = bronze.flatten(bronze.from_feed(own), list(self.columns), Deletes.KEY_ONLY)
         return flat.select("table_name", "id", *kept, "operation", *bronze.VERSION_ORDER)
 
     def versions(self, flat: DataFrame, table: Table) -> DataFrame:

@@ -29,13 +29,14 @@ class Warehouse:
     """A warehouse under one root folder.
 
     Tables and read positions live together in the root's newest ``install`` folder. Cleaning starts
-    the next one, so a position can never outlive the rows that it stands for. ``apply_deletes`` is as
-    in :func:`rowtide.operators.bronze.flatten` and must stay the same for the life of an install.
+    the next one, so a position can never outlive the rows that it stands for. ``apply_deletes=False``
+    gives a warehouse in which deletes have no effect; it must stay the same for the life of an install.
     """
 
     def __init__(self, spark: SparkSession, root: str | Folder, *, apply_deletes: bool = True):
         self.spark = spark
         self.apply_deletes = apply_deletes
+        self.deletes = bronze.Deletes.WHOLE if apply_deletes else bronze.Deletes.IGNORED
         self._installs = Versions(Folder(spark, root), "install")
         self._serving = False
 
@@ -87,7 +88,7 @@ class Warehouse:
 
     def flatten(self, events: DataFrame) -> DataFrame:
         """Events, in a batch or a stream, in the form that :meth:`append` takes."""
-        return bronze.flatten(bronze.from_feed(events), apply_deletes=self.apply_deletes)
+        return bronze.flatten(bronze.from_feed(events), TABLES, self.deletes)
 
     def append(self, flat: DataFrame, batch: str) -> None:
         """Add flattened events to those tables that do not hold the named batch yet."""

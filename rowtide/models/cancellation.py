@@ -22,7 +22,7 @@ def placed_orders(events: DataFrame) -> DataFrame:
 
     The features come from the order's own INSERT alone, so a risk uses nothing that happened later.
     """
-    after_images = bronze.history(events, ORDERS, apply_deletes=False)
+    after_images = bronze.history(events, ORDERS, bronze.Deletes.IGNORED)
     cancelled = after_images.where("status = 'CANCELLED'").groupBy("id").agg(F.min("timestamp").alias("cancelled_ms"))
     return (
         first_inserts(after_images, ORDERS.history)

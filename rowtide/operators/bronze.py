@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from enum import IntEnum
+from enum import Enum, IntEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,24 @@ class Feed(IntEnum):
     LOG = 3
 
 
+class Deletes(Enum):
+    """What the version of a DELETE takes from its before image.
+
+    ``WHOLE`` keeps the deleted row. ``KEY_ONLY`` is enough to know what exists, and spares a scan
+    nearly all of the before images. ``IGNORED`` takes nothing, so that the DELETE lands as a blank row
+    of id 0 and the deleted row lives on; that reproduces warehouses in which deletes have no effect.
+    """
+
+    WHOLE = "whole"
+    KEY_ONLY = "key only"
+    IGNORED = "ignored"
+
+    def read(self, path: str) -> str:
+        """SQL for a part of the row that an event leaves in the history."""
+        from_before = self is Deletes.WHOLE or (self is Deletes.KEY_ONLY and path.endswith(".id"))
+        return subject_sql(path) if from_before else f"{AFTER}.{path}"
+
+
 def version_order(history: DataFrame) -> list[str]:
     """The columns that order this history's versions; one from a single feed needs only two."""
     return [name for name in VERSION_ORDER if name in history.columns]
@@ -67,37 +85,34 @@ def _history_columns(tables: Sequence[Table], read: Callable[[str], str], zero_f
     return [f"CASE table_name {branches} END AS {name}" for name, branches in cases.items()]
 
 
-def _reader(apply_deletes: bool) -> Callable[[str], str]:
-    return subject_sql if apply_deletes else lambda path: f"{AFTER}.{path}"
-
-
 def _version_columns(events: DataFrame) -> list[str]:
     return ["operation", "event_ms AS timestamp", *version_order(events)]
 
 
-def history(events: DataFrame, table: Table, *, apply_deletes: bool = True, zero_fill: bool = True) -> DataFrame:
-    """One table's history: a version per event, repeats included.
-
-    A DELETE is read from its before image. With ``apply_deletes=False`` it is read from the after
-    image like any other event, and so lands as a blank row of id 0 while the deleted row lives on;
-    that reproduces warehouses which ignore deletes. ``zero_fill=False`` keeps null fields null.
-    """
-    columns = _history_columns([table], _reader(apply_deletes), zero_fill)
+def history(events: DataFrame, table: Table, deletes: Deletes = Deletes.WHOLE, *, zero_fill: bool = True) -> DataFrame:
+    """One table's history: a version per event, repeats included. ``zero_fill=False`` keeps nulls null."""
+    columns = _history_columns([table], deletes.read, zero_fill)
     return events_of(events, table).selectExpr(*columns, *_version_columns(events))
 
 
 def flatten(
-    events: DataFrame, tables: Sequence[Table] = TABLES, *keep: str, apply_deletes: bool = True, prune: bool = True
+    events: DataFrame,
+    tables: Sequence[Table] = TABLES,
+    deletes: Deletes = Deletes.WHOLE,
+    *,
+    keep: Sequence[str] = (),
+    prune: bool = True,
 ) -> DataFrame:
     """All histories in one pass: each event as a flat row, null in the columns of other tables.
 
     Choosing the image field by field lets a file scan skip unused fields. For events that were just
     decoded there is nothing to skip, and ``prune=False`` chooses once per row, which runs faster.
     """
-    read = _reader(apply_deletes)
-    if not prune:
-        events = events.withColumns({table.member: F.expr(read(table.member)) for table in tables})
-    columns = _history_columns(tables, read if prune else lambda path: path)
+    if prune or deletes is Deletes.KEY_ONLY:
+        columns = _history_columns(tables, deletes.read)
+    else:
+        events = events.withColumns({table.member: F.expr(deletes.read(table.member)) for table in tables})
+        columns = _history_columns(tables, lambda path: path)
     return events.selectExpr("table_name", *columns, *_version_columns(events), *keep)
 
 
@@ -107,8 +122,8 @@ def route(flat: DataFrame, table: Table, columns: Sequence[str] | None = None) -
     return events_of(flat, table).selectExpr("id", *kept, "operation", *version_order(flat))
 
 
-def histories(events: DataFrame, tables: Sequence[Table] = TABLES, **options: bool) -> dict[Table, DataFrame]:
-    return {table: history(events, table, **options) for table in tables}
+def histories(events: DataFrame, deletes: Deletes = Deletes.WHOLE, *, zero_fill: bool = True) -> dict[Table, DataFrame]:
+    return {table: history(events, table, deletes, zero_fill=zero_fill) for table in TABLES}
 
 
 def key_changes(events: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -123,4 +138,4 @@ def key_changes(events: DataFrame, tables: Sequence[Table] = TABLES) -> DataFram
 def history_with_key_changes(events: DataFrame, table: Table) -> DataFrame:
     """A history in which a change of the id also deletes the old id, as it does in the database."""
     retired = key_changes(events, [table]).withColumn("operation", F.lit(DELETE))
-    return history(events, table).unionByName(history(retired, table))
+    return history(events, table, Deletes.KEY_ONLY).unionByName(history(retired, table, Deletes.KEY_ONLY))

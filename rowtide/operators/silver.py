@@ -30,7 +30,7 @@ def current(history: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def current_tables(histories: Tables, *, apply_deletes: bool = True) -> dict[Table, DataFrame]:
-    """The current rows of every table. Use the same ``apply_deletes`` as for the histories."""
+    """The current rows of every table. ``apply_deletes=False`` goes with histories that ignore deletes."""
     reduce = current if apply_deletes else last_versions
     return {table: reduce(history, table.current) for table, history in histories.items()}
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.images import image_texts
 from rowtide.operators import audits, bronze, orders, silver, writes
+from rowtide.operators.bronze import Deletes
 from rowtide.operators.frames import stack
 from rowtide.plans.common import (
     SNAPSHOT_MS,
     all_tables,
     current_in,
     events_in,
+    histories_in,
     product_writes_in,
     struct_text,
     workspace,
@@ -23,7 +25,8 @@ from rowtide.sources.tables import write_once
 
 
 def _current_before(spark: SparkSession, data_dir: str, moment_ms: int) -> dict[Table, DataFrame]:
-    return silver.current_tables(bronze.histories(events_in(spark, data_dir).where(F.col("event_ms") < moment_ms)))
+    earlier = events_in(spark, data_dir).where(F.col("event_ms") < moment_ms)
+    return silver.current_tables(bronze.histories(earlier, Deletes.KEY_ONLY))
 
 
 def reconcile_source_with_silver(spark: SparkSession, data_dir: str, snapshot_ms: int = SNAPSHOT_MS) -> DataFrame:
@@ -51,7 +54,7 @@ def repair_warehouse_drift(
 
 def audit_warehouse_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values in current rows that the database's own column rules would have refused."""
-    current = silver.current_tables(bronze.histories(events_in(spark, data_dir), zero_fill=False))
+    current = silver.current_tables(bronze.histories(events_in(spark, data_dir), Deletes.KEY_ONLY, zero_fill=False))
     return all_tables(lambda table: audits.broken_rules(current[table].where("id IS NOT NULL"), table))
 
 
@@ -70,7 +73,7 @@ def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders and items that point to a user, order or product that the warehouse lacks."""
-    return audits.orphans(bronze.histories(events_in(spark, data_dir)))
+    return audits.orphans(histories_in(spark, data_dir))
 
 
 def audit_image_chain(spark: SparkSession, data_dir: str) -> DataFrame:

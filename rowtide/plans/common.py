@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.values import row_text
 from rowtide.operators import bronze, gold, silver
+from rowtide.operators.bronze import Deletes
 from rowtide.operators.frames import stack
 from rowtide.shop import TABLES, Table
 from rowtide.sources.folders import Folder
@@ -34,8 +35,13 @@ def events_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read("cdc_events")
 
 
+def histories_in(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    """The histories for questions about which rows exist or existed, which need no deleted values."""
+    return bronze.histories(events_in(spark, data_dir), Deletes.KEY_ONLY)
+
+
 def history_in(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return bronze.history(events_in(spark, data_dir), table)
+    return bronze.history(events_in(spark, data_dir), table, Deletes.KEY_ONLY)
 
 
 def current_in(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -43,7 +49,7 @@ def current_in(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def sales_in(spark: SparkSession, data_dir: str, *wanted: str) -> DataFrame:
-    return gold.sales(bronze.histories(events_in(spark, data_dir)), *wanted)
+    return gold.sales(histories_in(spark, data_dir), *wanted)
 
 
 def product_writes_in(spark: SparkSession, data_dir: str) -> DataFrame:

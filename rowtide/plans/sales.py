@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowtide.jobs import views
 from rowtide.operators import bronze, gold, metrics, silver
-from rowtide.plans.common import current_in, events_in, history_in, midnight_ms, sales_in, workspace
+from rowtide.operators.bronze import Deletes
+from rowtide.plans.common import current_in, events_in, histories_in, history_in, midnight_ms, sales_in, workspace
 from rowtide.shop import ORDER_ITEMS, PRODUCTS, USERS
 from rowtide.sources.tables import write_once
 
@@ -23,7 +24,7 @@ def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sales_ignoring_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table of a warehouse in which deletes never take effect, to compare with during a migration."""
-    return gold.sales(bronze.histories(events_in(spark, data_dir), apply_deletes=False), apply_deletes=False)
+    return gold.sales(bronze.histories(events_in(spark, data_dir), Deletes.IGNORED), apply_deletes=False)
 
 
 def sales_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +78,14 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_restatement(spark: SparkSession, data_dir: str, report_ms: int = REPORT_MS) -> DataFrame:
     """How late events, edits and deletes have changed the daily figures that were reported at a moment."""
     stored_by_then = events_in(spark, data_dir).where(F.col("stored_ms") < report_ms)
-    reported = silver.current(bronze.history(stored_by_then, ORDER_ITEMS), ["quantity", "unit_price"])
+    reported = silver.current(bronze.history(stored_by_then, ORDER_ITEMS, Deletes.KEY_ONLY), ["quantity", "unit_price"])
     present = silver.current(history_in(spark, data_dir, ORDER_ITEMS), ["quantity", "unit_price"])
     return metrics.restatement(reported, present, report_ms)
 
 
 def enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far sales rows enriched on arrival differ from those joined at query time."""
-    return gold.enrichment_drift(bronze.histories(events_in(spark, data_dir)))
+    return gold.enrichment_drift(histories_in(spark, data_dir))
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import bronze, history, identity, silver
 from rowtide.operators.frames import stack
-from rowtide.plans.common import all_tables, as_text, current_in, events_in, history_in, midnight_ms, struct_text
+from rowtide.plans.common import (
+    all_tables,
+    as_text,
+    current_in,
+    events_in,
+    histories_in,
+    history_in,
+    midnight_ms,
+    struct_text,
+)
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, USERS, Table
 
 LOOK_BACK_MS = midnight_ms("2025-02-15")
@@ -42,7 +51,7 @@ def silver_with_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_as_of(spark: SparkSession, data_dir: str, moment_ms: int = LOOK_BACK_MS) -> DataFrame:
     """All four tables as they stood at a past moment."""
-    histories = bronze.histories(events_in(spark, data_dir))
+    histories = histories_in(spark, data_dir)
     rows = all_tables(lambda table: as_text(silver.state_as_of(histories[table], table, moment_ms), table.history))
     return rows.select("table_name", "id", "timestamp", "row_text")
 
@@ -67,11 +76,11 @@ def net_changes(
     spark: SparkSession, data_dir: str, start_ms: int = PERIOD_START_MS, end_ms: int = PERIOD_END_MS
 ) -> DataFrame:
     """One net insert, update or delete per row for a period, without the steps in between."""
-    events = events_in(spark, data_dir)
+    histories = histories_in(spark, data_dir)
 
     def changes(table: Table) -> DataFrame:
         texts = [struct_text(side, table.history).alias(f"{side}_text") for side in ("old", "new")]
-        net = history.net_changes(bronze.history(events, table), table, start_ms, end_ms)
+        net = history.net_changes(histories[table], table, start_ms, end_ms)
         return net.select("id", "operation", *texts)
 
     return all_tables(changes)

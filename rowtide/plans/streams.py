@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.jobs.warehouse import Warehouse
-from rowtide.operators import bronze, silver
-from rowtide.plans.common import all_tables, as_text, events_in, workspace
+from rowtide.operators import silver
+from rowtide.plans.common import all_tables, as_text, events_in, histories_in, workspace
 from rowtide.sources.inputs import Inputs
 from rowtide.sources.replay import deliveries, portions
 from rowtide.streaming.enrich import CachedEnricher, OrderItemJoiner, SalesEnricher
@@ -65,7 +65,7 @@ def stream_enrich_from_timed_cache(
 ) -> DataFrame:
     """Enrich each item event from cached current orders, users and products that are reloaded on a timer."""
     folder = workspace(spark, work_dir)
-    job = CachedEnricher(spark, folder, lambda: bronze.histories(events_in(spark, data_dir)), max_age_s)
+    job = CachedEnricher(spark, folder, lambda: histories_in(spark, data_dir), max_age_s)
     try:
         return job.drain(_event_stream(spark, data_dir)).read()
     finally:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import MINUTE_MS, period_number
 from rowtide.jobs.current_tables import CurrentTables
 from rowtide.operators import bronze, gold, silver
-from rowtide.operators.bronze import Tables
+from rowtide.operators.bronze import Deletes, Tables
 from rowtide.operators.frames import broadcast_if_small, stack
 from rowtide.operators.orders import inserts
 from rowtide.runtime import side_by_side
@@ -42,7 +42,8 @@ class SalesEnricher(StreamJob):
         self._sales = AppendTable(self.folder / "sales", ARRIVAL_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        flat = bronze.flatten(bronze.from_feed(stream.where(F.col("table_name").isin(TABLE_NAMES))))
+        events = bronze.from_feed(stream.where(F.col("table_name").isin(TABLE_NAMES)))
+        flat = bronze.flatten(events, deletes=Deletes.KEY_ONLY)
         looked_up = [name for names in LOOKUP_COLUMNS.values() for name in names]
         return flat.select("table_name", "id", *ORDER_ITEMS.current, *looked_up, "operation", *bronze.VERSION_ORDER)
 
@@ -91,7 +92,8 @@ class CachedEnricher(StreamJob):
         self._loaded_at = 0.0
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return silver.live(bronze.history(stream, ORDER_ITEMS)).withColumnRenamed("id", "order_item_id")
+        items = silver.live(bronze.history(stream, ORDER_ITEMS, Deletes.KEY_ONLY))
+        return items.withColumnRenamed("id", "order_item_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if not self._cache or self._clock() - self._loaded_at >= self._max_age_s:
@@ -103,11 +105,14 @@ class CachedEnricher(StreamJob):
 
     def _reload(self) -> None:
         self.release()
-        histories = self._histories()
-        tables = {table: silver.current(histories[table], names).persist() for table, names in LOOKUP_COLUMNS.items()}
+        histories, self._loaded_at = self._histories(), self._clock()
+        # Stamped, so that Spark does not answer other queries for current rows from this ageing cache.
+        tables = {
+            table: silver.current(histories[table], names).withColumn("loaded_at", F.lit(self._loaded_at)).persist()
+            for table, names in LOOKUP_COLUMNS.items()
+        }
         counts = side_by_side(self.spark, [rows.count for rows in tables.values()])
         self._cache = dict(zip(tables, zip(tables.values(), counts)))
-        self._loaded_at = self._clock()
 
     def release(self) -> None:
         """Free the cached tables."""
@@ -137,8 +142,8 @@ class OrderItemJoiner(StreamJob):
         self._came_alone = AppendTable(self.folder / "came_alone", self.ITEM)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        tables = [ORDERS, ORDER_ITEMS]
-        return bronze.flatten(inserts(stream).where(F.col("table_name").isin([t.name for t in tables])), tables)
+        events = inserts(stream).where(F.col("table_name").isin(ORDERS.name, ORDER_ITEMS.name))
+        return bronze.flatten(events, [ORDERS, ORDER_ITEMS], Deletes.KEY_ONLY)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         item_names = {"seq": "item_seq", "id": "order_item_id", "timestamp": "item_ms"}

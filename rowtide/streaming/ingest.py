@@ -103,7 +103,7 @@ class TopicConsumer(StreamJob):
         decoded = transport.decode(stream, self.format, [table.only(*table.history) for table in TABLES])
         rejected = F.when(F.col("broken"), F.struct(*self.warehouse.quarantine.schema.names))
         events = transport.positioned(decoded).withColumn("rejected", rejected)
-        return bronze.flatten(events, TABLES, "rejected", apply_deletes=self.warehouse.apply_deletes, prune=False)
+        return bronze.flatten(events, TABLES, self.warehouse.deletes, keep=["rejected"], prune=False)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         rows, name, quarantine = materialize(rows), self.batch_name(batch), self.warehouse.quarantine

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import DAY_MS, MINUTE_MS, period_number
 from rowtide.functions.values import AMOUNT
 from rowtide.operators import bronze, orders
+from rowtide.operators.bronze import Deletes
 from rowtide.operators.frames import first_per_key, stack
 from rowtide.runtime import side_by_side
 from rowtide.shop import ORDERS
@@ -68,7 +69,8 @@ class _PlacedOrdersJob(StreamJob):
         self._placed = KeyedTable(self.folder / "placed", schema, ["id"], bronze.VERSION_ORDER, keep=first_per_key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return orders.inserts(bronze.history(bronze.from_feed(stream), ORDERS)).select(*self._placed.schema.names)
+        versions = bronze.history(bronze.from_feed(stream), ORDERS, Deletes.KEY_ONLY)
+        return orders.inserts(versions).select(*self._placed.schema.names)
 
 
 class OrderBursts(_PlacedOrdersJob):
@@ -148,7 +150,8 @@ class StuckOrders(StreamJob):
         self._stuck = SnapshotTable(self.folder / "stuck", f"{standing}, waiting_ms bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return bronze.flatten(bronze.from_feed(stream), [ORDERS]).select("table_name", *self._versions.schema.names)
+        flat = bronze.flatten(bronze.from_feed(stream), [ORDERS], Deletes.KEY_ONLY)
+        return flat.select("table_name", *self._versions.schema.names)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         newest = stack([self._clock.read(batch - 1), rows]).agg(F.max("timestamp").alias("timestamp"))

@@ -46,7 +46,8 @@ class LowStock(StreamJob):
         self._levels = SnapshotTable(self.folder / "levels", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return silver.last_versions(bronze.history(stream, PRODUCTS), ["name", "stock_quantity"])
+        versions = bronze.history(stream, PRODUCTS, bronze.Deletes.KEY_ONLY)
+        return silver.last_versions(versions, ["name", "stock_quantity"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
         # Spark saves its state as the batch is read, so it is read once even if the write is already done.

@@ -36,7 +36,7 @@ def test_sales_show_current_rows_at_the_price_of_the_sale(spark):
 
 
 def test_ignoring_deletes_keeps_the_deleted_line_and_adds_a_blank_one(spark):
-    sales = gold.sales(bronze.histories(feed(spark, SMALL_SHOP), apply_deletes=False), apply_deletes=False)
+    sales = gold.sales(bronze.histories(feed(spark, SMALL_SHOP), bronze.Deletes.IGNORED), apply_deletes=False)
     blank = (0, 0, 0, "", 0, "", "", "", 0, "", "", "", 7000)
     deleted = (4, 2, 2, "", 2, "Keyboard", "Peripherals", "Bolt", 1, "89.00", "89.00", "PENDING", 6000)
     assert_rows(sales, [*LIVE_LINES, blank, deleted])

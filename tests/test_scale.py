@@ -108,6 +108,7 @@ def test_the_category_report_reads_only_what_it_needs(spark, sample_dir, setting
     read = " ".join(re.findall(r"ReadSchema: (\S+)", plan))
     assert "EqualTo(table_name,products)" in plan and "category" in read
     assert not re.search("user_row|order_row|brand|created_at|msg_key", read)
+    assert set(re.findall(r"before_image:struct<\w+:struct<(.*?)>", read)) == {"id:bigint"}
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 

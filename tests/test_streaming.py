@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowtide.jobs.flow import Flow
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators.log import row_changes
+from rowtide.operators.metrics import dashboard
 from rowtide.plans import ingest, ingest_sql, streams, streams_sql
 from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import EVENT_SCHEMA, Inputs, read_stream
@@ -47,6 +49,12 @@ def arrivals(source_dir, name, target_dir, parts, order_by=None):
         yield number
 
 
+def catch_up(query) -> None:
+    """Wait twice, because a listing that was already under way may have missed the newest file."""
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 @contextmanager
 def crashing_at(table: str):
     """Expect the job in the block to fail, because publishing to the table does."""
@@ -96,6 +104,27 @@ def test_flow_resumes_after_a_crash_and_a_second_run_changes_nothing(spark, roug
     assert set(work.glob("**/*.parquet")) == files
 
 
+def test_running_stages_carry_each_new_log_file_into_the_views(spark, rough_dir, tmp_path, folder):
+    data = tmp_path / "data"
+    list(arrivals(rough_dir, "wal_relations", data, 1))
+    inputs, log_files = Inputs(spark, str(data)), arrivals(rough_dir, "wal_messages", data, 3, "lsn")
+    flow = Flow(spark, folder / "flow", inputs.location("wal_relations"))
+    next(log_files)
+    stages = [
+        flow.ingestor.start(inputs.stream("wal_messages"), interval="100 milliseconds"),
+        TopicConsumer(flow.warehouse.set_up()).start(flow.topic.stream(), interval="100 milliseconds"),
+    ]
+    try:
+        for _ in log_files:
+            for stage in stages:
+                catch_up(stage)
+            shown = dashboard(spark.table("analytics_sales_obt"))
+            assert_same_rows(shown, duck(data).sql(ingest_sql.LOG_TO_DASHBOARD))
+    finally:
+        for stage in stages:
+            stage.stop()
+
+
 def test_ingestor_keeps_reading_order_over_restarts_and_reports_what_it_skips(spark, rough_dir, tmp_path, folder):
     topic, source = FolderTopic(spark, folder / "topic"), Inputs(spark, rough_dir)
     reading_order = [("received_ms", "ascending"), ("lsn", "ascending")]
@@ -166,7 +195,7 @@ def test_a_running_job_answers_from_its_cache_until_that_expires(spark, folder):
     def sell(item: int):
         with (inbox / f"sale-{item}").staged() as draft:
             feed(spark, [event(9000, "order_items", "INSERT", item, 1, 1, 1, "5")], item).write.parquet(draft.path)
-        query.processAllAvailable()
+        catch_up(query)
 
     try:
         sell(101)
