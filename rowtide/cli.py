@@ -83,7 +83,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def setup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the warehouse's missing tables and show what it holds."""
-    return Warehouse(spark, args.warehouse).set_up().census()
+    return Warehouse(spark, args.warehouse).set_up(args.ignore_deletes).census()
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -93,7 +93,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Clean the warehouse and set it up again, so that its consumers start over."""
-    Warehouse(spark, args.warehouse).reset()
+    Warehouse(spark, args.warehouse).reset(args.ignore_deletes)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -124,19 +124,19 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn the database log into topic records, from the saved position on."""
     job = Ingestor(spark, args.relations, _topic(spark, args.topic), args.position, args.format)
-    job.start(read_stream(Folder(spark, args.log), LOG_SCHEMA, args.batch_size), args.interval).awaitTermination()
+    job.drain(read_stream(Folder(spark, args.log), LOG_SCHEMA, args.batch_size), args.interval)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's records to the histories, from the saved position on."""
     job = TopicConsumer(Warehouse(spark, args.warehouse), args.position, args.max_broken, args.format)
-    job.start(_topic(spark, args.topic).stream(args.batch_size), args.interval).awaitTermination()
+    job.drain(_topic(spark, args.topic).stream(args.batch_size), args.interval)
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one streaming job's stored tables up to date from a folder of decoded events."""
     events = read_stream(Folder(spark, args.events), EVENT_SCHEMA, args.batch_size)
-    FOLLOWERS[args.job](spark, args.folder).start(events, args.interval).awaitTermination()
+    FOLLOWERS[args.job](spark, args.folder).drain(events, args.interval)
 
 
 def flow(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -168,6 +168,7 @@ ARGUMENTS = {
     "job": {"choices": list(FOLLOWERS), "help": "what to keep up to date; see the plan stream_<job>"},
     "folder": {"help": "the folder for the job's position and tables"},
     "text": {"help": "a Spark SQL statement"},
+    "--ignore-deletes": {"action": "store_true", "help": "give deletes no effect until the next reset"},
     "--events": {"required": True, "help": "Parquet files of decoded events"},
     "--batch": {"required": True, "help": "a name for this load"},
     "--log": {"required": True, "help": "Parquet files of log messages"},
@@ -185,9 +186,9 @@ ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 COMMANDS = {
-    setup: ["warehouse", "--output"],
+    setup: ["warehouse", "--ignore-deletes", "--output"],
     clean: ["warehouse"],
-    reset: ["warehouse"],
+    reset: ["warehouse", "--ignore-deletes"],
     compact: ["warehouse"],
     erase: ["warehouse"],
     publish: ["warehouse", "database"],

@@ -21,6 +21,7 @@ from rowtide.sources.tables import AppendTable, RewritableTable
 
 UNROUTED_SCHEMA = "table_name string, operation string, timestamp bigint, feed int, seq bigint, partition_no int"
 FILE_BYTES = 256 * 2**20
+IGNORES_DELETES = "ignores_deletes"
 
 logger = logging.getLogger(__name__)
 
@@ -29,14 +30,11 @@ class Warehouse:
     """A warehouse under one root folder.
 
     Tables and read positions live together in the root's newest ``install`` folder. Cleaning starts
-    the next one, so a position can never outlive the rows that it stands for. ``apply_deletes=False``
-    gives a warehouse in which deletes have no effect; it must stay the same for the life of an install.
+    the next one, so a position can never outlive the rows that it stands for.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Folder, *, apply_deletes: bool = True):
+    def __init__(self, spark: SparkSession, root: str | Folder):
         self.spark = spark
-        self.apply_deletes = apply_deletes
-        self.deletes = bronze.Deletes.WHOLE if apply_deletes else bronze.Deletes.IGNORED
         self._installs = Versions(Folder(spark, root), "install")
         self._serving = False
 
@@ -44,6 +42,14 @@ class Warehouse:
     def home(self) -> Folder:
         return self._installs[self._installs.newest() or 0].make()
 
+    @property
+    def apply_deletes(self) -> bool:
+        return not (self.home / IGNORES_DELETES).exists()
+
+    @property
+    def deletes(self) -> bronze.Deletes:
+        return bronze.Deletes.WHOLE if self.apply_deletes else bronze.Deletes.IGNORED
+
     def table(self, table: Table) -> RewritableTable:
         return RewritableTable(self.home / views.HISTORY_NAMES[table], bronze.version_schema(table, table.history))
 
@@ -64,8 +70,16 @@ class Warehouse:
     def histories(self) -> dict[Table, DataFrame]:
         return {table: self.table(table).read() for table in TABLES}
 
-    def set_up(self) -> Warehouse:
-        """Create the tables that are missing, empty, and offer the views. Existing rows stay."""
+    def set_up(self, ignore_deletes: bool = False) -> Warehouse:
+        """Create the tables that are missing, empty, and offer the views. Existing rows stay.
+
+        ``ignore_deletes`` gives deletes no effect. Histories and views must agree on that, so it can
+        be chosen only while the warehouse is empty, and is saved for all jobs until the next cleaning.
+        """
+        if ignore_deletes and self.apply_deletes:
+            if any(self.table(table).folder.names() for table in TABLES):
+                raise ValueError("the histories were loaded with deletes applied; reset the warehouse first")
+            self.home.write_text(IGNORES_DELETES, "")
         for table in TABLES:
             self.table(table).folder.make()
         views.register(self.histories(), apply_deletes=self.apply_deletes)
@@ -80,10 +94,10 @@ class Warehouse:
             self._installs.next().make()
         return _report(self._installs.retire(self._installs.newest()))
 
-    def reset(self) -> list[str]:
+    def reset(self, ignore_deletes: bool = False) -> list[str]:
         """Clean and set up again, so that consumers replay their feeds from the start."""
         left = self.clean()
-        self.set_up()
+        self.set_up(ignore_deletes)
         return left
 
     def flatten(self, events: DataFrame) -> DataFrame:

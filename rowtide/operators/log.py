@@ -156,11 +156,12 @@ def transactions(messages: DataFrame) -> DataFrame:
     )
 
 
-def commit_positions(messages: DataFrame) -> DataFrame:
-    """The ``lsn`` of every message whose transaction committed, with that transaction's ``commit_lsn``."""
+def committed_events(messages: DataFrame, relations: DataFrame) -> DataFrame:
+    """The events whose transaction committed, with its ``commit_lsn``, by which they can be applied together."""
     members = materialize(in_transactions(messages).select("lsn", "kind", "begin_lsn"))
     commits = members.where(F.col("kind") == COMMIT).selectExpr("begin_lsn", "lsn AS commit_lsn")
-    return look_up(members, commits, "begin_lsn", "inner").select("lsn", "commit_lsn")
+    committed = look_up(row_changes(members), commits, "begin_lsn", "inner").selectExpr("lsn AS seq", "commit_lsn")
+    return change_events(messages, relations).join(committed, "seq")
 
 
 def truncated_rows(messages: DataFrame, relations: DataFrame) -> DataFrame:

@@ -62,8 +62,9 @@ def outage_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return all_tables(lambda table: as_text(current[table], table.current).select("id", "timestamp", "row_text"))
 
 
-def _shown(events: DataFrame) -> DataFrame:
-    return events.select(F.col("seq").alias("lsn"), "table_name", "operation", "event_ms", "msg_key", *image_texts())
+def _shown(events: DataFrame, *positions: str) -> DataFrame:
+    lsn = F.col("seq").alias("lsn")
+    return events.select(lsn, *positions, "table_name", "operation", "event_ms", "msg_key", *image_texts())
 
 
 def log_to_change_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -73,12 +74,11 @@ def log_to_change_events(spark: SparkSession, data_dir: str, work_dir: str | Non
     return _shown(write_once(events, workspace(spark, work_dir) / "events"))
 
 
-def committed_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the events of committed transactions, with the commit's position, so that no reader sees half of one."""
+def committed_change_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write only the events of committed transactions, so that no reader sees half of one, and return them."""
     inputs = Inputs(spark, data_dir)
-    messages = inputs.read("wal_messages")
-    events = _shown(log.change_events(messages, inputs.read("wal_relations")))
-    return log.commit_positions(messages).join(events, "lsn")
+    events = log.committed_events(inputs.read("wal_messages"), inputs.read("wal_relations"))
+    return _shown(write_once(events, workspace(spark, work_dir) / "events"), "commit_lsn")
 
 
 def assemble_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

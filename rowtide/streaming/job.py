@@ -11,6 +11,7 @@ import uuid
 from abc import ABC, abstractmethod
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +31,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | Folder):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self._failure: Exception | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming plan. Only filters and projections made here reach the source's scan."""
@@ -43,16 +45,26 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as "5 seconds"; without one, end once caught up."""
 
         def handle(rows: DataFrame, batch: int) -> None:
-            with scratch_scope():
-                self.process(rows, batch)
+            try:
+                with scratch_scope():
+                    self.process(rows, batch)
+            except Exception as error:
+                self._failure = error
+                raise
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", (self.folder / "position").path).start()
 
-    def drain(self, stream: DataFrame) -> Self:
-        """Process everything after the saved position, then return."""
-        self.start(stream).awaitTermination()
+    def drain(self, stream: DataFrame, interval: str | None = None) -> Self:
+        """Start the job and wait until it ends. A failed batch raises its own error, not Spark's wrapper."""
+        self._failure = None
+        try:
+            self.start(stream, interval).awaitTermination()
+        except StreamingQueryException:
+            if self._failure is None:
+                raise
+            raise self._failure from None
         return self
 
     def batch_name(self, batch: int) -> str:

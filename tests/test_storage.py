@@ -3,13 +3,14 @@
 import uuid
 from datetime import datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
 from rowtide.shop import ORDERS, TABLES, USERS
 from rowtide.sources.database import Database, ExportSpan
 from rowtide.sources.inputs import Inputs
-from rowtide.sources.scratch import materialize, scratch_scope
+from rowtide.sources.scratch import materialize, scratch, scratch_scope
 from rowtide.sources.tables import KeyedTable, KeySet
 from tests.helpers import assert_rows
 
@@ -44,6 +45,12 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         spark.read.parquet(file)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        scratch(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
 def test_keyed_table_folds_its_batches_and_can_still_step_back_one(spark, folder, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MIN_PENDING", 2)
     table = KeyedTable(folder, "id bigint, version bigint", ["id"], ["version"])

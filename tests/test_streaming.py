@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from rowtide.jobs.flow import Flow
 from rowtide.jobs.warehouse import Warehouse
@@ -19,7 +18,7 @@ from rowtide.sources.replay import deliveries
 from rowtide.sources.tables import KeyedTable
 from rowtide.sources.topic import FolderTopic
 from rowtide.streaming.enrich import CachedEnricher, SalesEnricher
-from rowtide.streaming.ingest import EventLoader, Ingestor, TopicConsumer
+from rowtide.streaming.ingest import EventLoader, Ingestor, TooManyBrokenRecords, TopicConsumer
 from tests.builders import SMALL_SHOP, event, feed
 from tests.helpers import assert_rows, assert_same_rows, duck
 
@@ -65,7 +64,7 @@ def crashing_at(table: str):
             raise OSError("the test cut the power")
         return staged(folder)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="cut the power"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="cut the power"):
         patch.setattr(Folder, "staged", failing)
         yield
 
@@ -162,7 +161,7 @@ def test_consumer_resumes_between_two_table_writes(spark, rough_dir, tmp_path):
 
 def test_consumer_fails_past_its_limit_and_goes_on_once_it_is_raised(spark, rough_dir, folder):
     warehouse, records = Warehouse(spark, folder), Inputs(spark, rough_dir).stream("topic_records")
-    with pytest.raises(StreamingQueryException, match="TooManyBrokenRecords"):
+    with pytest.raises(TooManyBrokenRecords, match="limit 0"):
         TopicConsumer(warehouse).drain(records)
     assert all(history.isEmpty() for history in warehouse.histories().values())
     broken = warehouse.quarantine.read().count()

@@ -39,9 +39,9 @@ def test_views_start_empty_and_follow_appends(spark, warehouse):
     assert_rows(spark.sql("SELECT * FROM analytics_sales_obt"), gold.sales(bronze.histories(events)))
 
 
-@pytest.mark.parametrize("apply_deletes", [True, False])
-def test_published_views_equal_the_sessions_own_also_after_a_move(spark, rough_dir, folder, apply_deletes):
-    warehouse = Warehouse(spark, folder, apply_deletes=apply_deletes)
+@pytest.mark.parametrize("ignore_deletes", [False, True])
+def test_published_views_equal_the_sessions_own_also_after_a_move(spark, rough_dir, folder, ignore_deletes):
+    warehouse = Warehouse(spark, folder).set_up(ignore_deletes)
     catalog.publish(warehouse, "shop")
     warehouse.load(events_in(spark, rough_dir), "all").compact()
     catalog.publish(warehouse.set_up(), "shop")
@@ -51,6 +51,19 @@ def test_published_views_equal_the_sessions_own_also_after_a_move(spark, rough_d
         assert_rows(client.table(f"shop.{name}"), spark.table(name))
 
 
+def test_ignoring_deletes_holds_for_every_job_until_a_reset(spark, warehouse, folder):
+    def lines_after_loading():
+        loaded = Warehouse(spark, folder).load(feed(spark, SMALL_SHOP), "all")
+        return loaded.sql("SELECT order_item_id FROM analytics_sales_obt")
+
+    warehouse.set_up(ignore_deletes=True)
+    assert_rows(lines_after_loading(), [[0], [1], [2], [3], [4]])
+    warehouse.reset()
+    assert_rows(lines_after_loading(), [[1], [2], [3]])
+    with pytest.raises(ValueError, match="reset the warehouse first"):
+        warehouse.set_up(ignore_deletes=True)
+
+
 def test_setting_up_and_loading_again_change_nothing(spark, warehouse):
     for _ in range(2):
         warehouse.set_up().load(feed(spark, SMALL_SHOP), "all")
