@@ -14,17 +14,17 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 import rowtide.plans
+from rowtide.core.folders import Folder
+from rowtide.core.runtime import build_session
+from rowtide.core.scratch import scratch_scope
 from rowtide.jobs import catalog, views
-from rowtide.jobs.flow import Flow
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import metrics, transport
-from rowtide.runtime import build_session
 from rowtide.sources.database import POSTGRES_POSITION, Database
-from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import EVENT_SCHEMA, LOG_SCHEMA, read_stream
-from rowtide.sources.scratch import scratch_scope
 from rowtide.sources.topic import FolderTopic, KafkaTopic
 from rowtide.streaming.enrich import OrderItemJoiner, SalesEnricher
+from rowtide.streaming.flow import Flow
 from rowtide.streaming.ingest import Ingestor, TopicConsumer
 from rowtide.streaming.monitors import BuyerSessions, ChangeRates, OrderBursts, StuckOrders
 from rowtide.streaming.state import CategorySales, LowStock, SilverUpserter

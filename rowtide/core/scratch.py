@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.sources.folders import Folder
+from rowtide.core.folders import Folder
 
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rowtide.operators.frames import shuffle_partitions, stack
+from rowtide.core.frames import shuffle_partitions, stack
 
 SLICE = "_slice"
 SLICES_PER_TASK = 16

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.runtime import side_by_side
 from rowtide.operators import bronze, capture, silver
 from rowtide.operators.bronze import Deletes, Feed
-from rowtide.runtime import side_by_side
 from rowtide.shop import TABLES, Table
-from rowtide.sources.folders import Folder
 from rowtide.sources.tables import KeyedTable, KeySet
 
 

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.frames import differences, stack
+from rowtide.core.runtime import side_by_side
+from rowtide.core.scratch import materialize, scratch_scope
 from rowtide.jobs.current_tables import CurrentTables
 from rowtide.operators import gold
-from rowtide.operators.frames import differences, stack
-from rowtide.runtime import side_by_side
 from rowtide.shop import DELETE, ORDER_ITEMS, Table
-from rowtide.sources.folders import Folder
-from rowtide.sources.scratch import materialize, scratch_scope
 from rowtide.sources.tables import KeyedTable, KeySet
 
 SCHEMA = "change_type string, batch bigint, " + ", ".join(f"{name} {kind}" for name, kind in gold.SALES_TYPES.items())

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder, Versions
+from rowtide.core.frames import last_per_key, look_up, stack
+from rowtide.core.runtime import side_by_side
+from rowtide.core.scratch import materialize, scratch_scope
 from rowtide.operators import checkout, writes
 from rowtide.operators.bronze import Tables
-from rowtide.operators.frames import last_per_key, look_up, stack
-from rowtide.runtime import side_by_side
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Table
-from rowtide.sources.folders import Folder, Versions
-from rowtide.sources.scratch import materialize, scratch_scope
 
 
 class ShopTables:

@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder, Versions
+from rowtide.core.frames import shuffle_partitions, stack
+from rowtide.core.runtime import side_by_side
 from rowtide.jobs import views
 from rowtide.operators import bronze
-from rowtide.operators.frames import shuffle_partitions, stack
 from rowtide.operators.history import PERSONAL_COLUMNS, with_erasure_flag, without_personal_data
-from rowtide.runtime import side_by_side
 from rowtide.shop import TABLES, USERS, Table
-from rowtide.sources.folders import Folder, Versions
 from rowtide.sources.inputs import RECORD_SCHEMA
 from rowtide.sources.tables import AppendTable, RewritableTable
 

@@ -9,12 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
 from rowtide.functions.times import HOUR_MS, period_number
 from rowtide.functions.values import money
 from rowtide.operators import bronze
 from rowtide.operators.orders import first_inserts
 from rowtide.shop import ORDERS
-from rowtide.sources.folders import Folder
 
 
 def placed_orders(events: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.frames import look_up
-from rowtide.sources.scratch import materialize
+from rowtide.core.frames import look_up
+from rowtide.core.scratch import materialize
 
 
 def _clues(products: DataFrame) -> DataFrame:

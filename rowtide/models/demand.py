@@ -7,9 +7,9 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.scratch import materialize
 from rowtide.functions.times import day_date, day_number
 from rowtide.functions.values import total
-from rowtide.sources.scratch import materialize
 
 WEEK = 7
 LEAST_HISTORY_DAYS = 2 * WEEK

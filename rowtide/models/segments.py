@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder, Versions
+from rowtide.core.runtime import side_by_side
+from rowtide.core.scratch import materialize
 from rowtide.functions.times import DAY_MS
-from rowtide.runtime import side_by_side
-from rowtide.sources.folders import Folder, Versions
-from rowtide.sources.scratch import materialize
 
 FEATURES = ("recency", "frequency", "value")
 # k-means ends in a local optimum, so it starts several times and the tightest result is kept.

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.frames import broadcast_if_small, expand_range, look_up, stack
-from rowtide.operators.timeline import Timeline, running_count
-from rowtide.sources.scratch import materialize
+from rowtide.core.frames import broadcast_if_small, expand_range, look_up, stack
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import Timeline, running_count
 
 # How many purchases' worth of weight the shop's overall taste has against a buyer's own.
 PRIOR_PURCHASES = 2.0

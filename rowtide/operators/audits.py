@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import differences, look_up, stack
+from rowtide.core.timeline import previous
 from rowtide.functions.images import AFTER, BEFORE, filled_field, image, is_complete_update, is_delete, subject_field
 from rowtide.functions.values import AMOUNT, image_value, money, or_blank, total
 from rowtide.operators import bronze, capture, silver
 from rowtide.operators.bronze import Tables
-from rowtide.operators.frames import differences, look_up, stack
 from rowtide.operators.history import timeline_of
 from rowtide.operators.metrics import order_totals
 from rowtide.operators.orders import first_inserts
-from rowtide.operators.timeline import previous
 from rowtide.operators.writes import broken_rule
 from rowtide.shop import DELETE, ID, INSERT, ORDER_ITEMS, PRODUCTS, TABLES, UPDATE, Field, Table, table_named
 

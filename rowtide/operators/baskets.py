@@ -12,8 +12,8 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.frames import broadcast_if_small, look_up, shuffle_partitions, stack
-from rowtide.sources.scratch import iterations, materialize
+from rowtide.core.frames import broadcast_if_small, look_up, shuffle_partitions, stack
+from rowtide.core.scratch import iterations, materialize
 
 SMALL_BASKET = 64
 DAMPING = 0.85

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import differences, stack
 from rowtide.functions.images import AFTER, BEFORE, image_of
 from rowtide.functions.times import now_ms
 from rowtide.functions.values import image_value
 from rowtide.operators.bronze import Tables
-from rowtide.operators.frames import differences, stack
 from rowtide.shop import DELETE, INSERT, UPDATE, Table
 
 
@@ -22,7 +22,7 @@ def _image_row(table: Table, column: str) -> Column:
 def capture(changes: DataFrame, table: Table, event_ms: int | Column | None = None) -> DataFrame:
     """Events from rows with an ``operation`` and the structs ``old``, ``new`` or both.
 
-    Events of all tables share one schema, so :func:`~rowtide.operators.frames.stack` merges them into
+    Events of all tables share one schema, so :func:`~rowtide.core.frames.stack` merges them into
     one feed. They are stamped with the clock unless ``event_ms`` is given, and keep a ``seq`` if
     the rows have one.
     """

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import look_up, stack
+from rowtide.core.timeline import Timeline, following, previous, running_count, running_sum
 from rowtide.functions.values import AMOUNT
 from rowtide.operators import capture
-from rowtide.operators.frames import look_up, stack
-from rowtide.operators.timeline import Timeline, following, previous, running_count, running_sum
 from rowtide.shop import MONEY, ORDER_ITEMS, ORDERS, PRODUCTS
 
 PLACED = "placed"

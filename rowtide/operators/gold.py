@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import look_up
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import as_of
 from rowtide.functions.values import or_blank
 from rowtide.operators import silver
 from rowtide.operators.bronze import Tables, version_order
-from rowtide.operators.frames import look_up
-from rowtide.operators.timeline import as_of
 from rowtide.shop import DELETE, ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Table
-from rowtide.sources.scratch import materialize
 
 # Per looked-up table: the sales column that points to it, and what its fields are called in sales.
 # Users follow orders, because the buyer is known only through the order.

@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import last_per_key, look_up, net_operation
+from rowtide.core.timeline import Timeline, following, previous, running_count
 from rowtide.functions.images import AFTER, BEFORE, filled_field, is_complete_update, is_delete
 from rowtide.functions.times import day_date, day_number
 from rowtide.operators import silver
 from rowtide.operators.bronze import events_of, version_order
-from rowtide.operators.frames import last_per_key, look_up, net_operation
-from rowtide.operators.timeline import Timeline, following, previous, running_count
 from rowtide.shop import DELETE, ID, UPDATED_AT, Field, Table
 
 PERSONAL_COLUMNS = ("email", "full_name")

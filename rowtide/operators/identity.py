@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import look_up
+from rowtide.core.scratch import iterations, materialize
+from rowtide.core.timeline import Timeline, following
 from rowtide.functions.images import AFTER, BEFORE, image_field
 from rowtide.operators.bronze import events_of, key_changes
-from rowtide.operators.frames import look_up
-from rowtide.operators.timeline import Timeline, following
 from rowtide.shop import USERS
-from rowtide.sources.scratch import iterations, materialize
 
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import broadcast_if_small, first_per_key, last_per_key, look_up
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import Timeline, previous
 from rowtide.functions.images import AFTER, BEFORE, per_table, routing_key, subject_field
 from rowtide.functions.values import integer, or_blank
-from rowtide.operators.frames import broadcast_if_small, first_per_key, last_per_key, look_up
-from rowtide.operators.timeline import Timeline, previous
 from rowtide.shop import DELETE, INSERT, ROW_OPERATIONS, TABLE_NAMES, TABLES, UPDATE, Table
-from rowtide.sources.scratch import materialize
 
 BEGIN, COMMIT, TRUNCATE = "BEGIN", "COMMIT", "TRUNCATE"
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import look_up
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import Timeline, running_sum
 from rowtide.functions.times import utc_date
 from rowtide.functions.values import AMOUNT, money, total, total_amount
 from rowtide.operators import gold
-from rowtide.operators.frames import look_up
-from rowtide.operators.timeline import Timeline, running_sum
 from rowtide.shop import PRODUCTS
-from rowtide.sources.scratch import materialize
 
 CUBE_LEVELS = {"category": "product_category", "brand": "product_brand", "status": "order_status"}
 # 2**15 registers: at most 32 kB per sketch, with a standard error under 0.6%.

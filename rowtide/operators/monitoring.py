@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import broadcast_if_small, expand_range, stack
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import Timeline, following, previous, running_max, running_min, running_sum
 from rowtide.functions.images import AFTER, BEFORE, image_field, subject_field
 from rowtide.functions.times import SECOND_MS, period_number, utc_date
 from rowtide.functions.values import fingerprint, or_blank, total
 from rowtide.operators.bronze import events_of, unrouted
-from rowtide.operators.frames import broadcast_if_small, expand_range, stack
 from rowtide.operators.log import first_readings
-from rowtide.operators.timeline import Timeline, following, previous, running_max, running_min, running_sum
 from rowtide.shop import ID, TABLES, Table
-from rowtide.sources.scratch import materialize
 
 SKETCH_GROUPS = 256
 

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import first_per_key, last_per_key, look_up
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import Timeline, running_count
 from rowtide.functions.images import is_delete
 from rowtide.functions.times import period_number, utc_monday
 from rowtide.functions.values import AMOUNT, money, total_amount
 from rowtide.operators.bronze import version_order
-from rowtide.operators.frames import first_per_key, last_per_key, look_up
 from rowtide.operators.history import daily_levels, runs
-from rowtide.operators.timeline import Timeline, running_count
 from rowtide.shop import INSERT
-from rowtide.sources.scratch import materialize
 
 
 def inserts(history: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import last_per_key
 from rowtide.functions.images import is_delete
 from rowtide.operators.bronze import Tables, version_order
-from rowtide.operators.frames import last_per_key
 from rowtide.shop import ORDER_ITEMS, Table
 
 

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import look_up
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import Timeline, running_count
 from rowtide.functions.images import UNKNOWN_KEY, routing_key
 from rowtide.functions.wire import EVENT_FIELDS, event_type, from_wire, to_wire
 from rowtide.operators.bronze import Feed
-from rowtide.operators.frames import look_up
-from rowtide.operators.timeline import Timeline, running_count
 from rowtide.shop import TABLES, Table
-from rowtide.sources.scratch import materialize
 
 PROTOBUF, JSON = "protobuf", "json"
 EVENT_COLUMNS = [name for name, _ in EVENT_FIELDS]

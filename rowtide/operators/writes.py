@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import look_up
+from rowtide.core.timeline import Timeline, previous
 from rowtide.functions.values import DECIMAL_TEXT, INTEGER_TEXT
-from rowtide.operators.frames import look_up
-from rowtide.operators.timeline import Timeline, previous
 from rowtide.shop import CREATED_AT, INSERT, UPDATE, UPDATED_AT, Field, Table
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import stack
 from rowtide.functions.images import image_texts
 from rowtide.operators import audits, bronze, orders, silver, writes
 from rowtide.operators.bronze import Deletes
-from rowtide.operators.frames import stack
 from rowtide.plans.common import (
     SNAPSHOT_MS,
     all_tables,

@@ -8,14 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.frames import stack
+from rowtide.core.scratch import scratch
 from rowtide.functions.values import row_text
 from rowtide.operators import bronze, gold, silver
 from rowtide.operators.bronze import Deletes
-from rowtide.operators.frames import stack
 from rowtide.shop import TABLES, Table
-from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import Inputs
-from rowtide.sources.scratch import scratch
 
 
 def midnight_ms(day: str) -> int:

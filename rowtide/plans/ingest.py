@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rowtide.functions.images import image_texts
 from rowtide.functions.values import lower_hex
 from rowtide.jobs import views
-from rowtide.jobs.flow import Flow, outage_drill
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import log, metrics, silver
 from rowtide.plans.common import all_tables, as_text, workspace
 from rowtide.sources.inputs import Inputs
 from rowtide.sources.tables import write_once
 from rowtide.sources.topic import FolderTopic
+from rowtide.streaming.flow import Flow, outage_drill
 from rowtide.streaming.ingest import Ingestor, TopicConsumer
 
 

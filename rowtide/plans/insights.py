@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.scratch import materialize
 from rowtide.models import cancellation, categories, demand, segments, suggestions
 from rowtide.operators import baskets, metrics
 from rowtide.plans.common import current_in, events_in, midnight_ms, sales_in, workspace
 from rowtide.shop import ORDER_ITEMS, PRODUCTS
-from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import write_once
 
 # Models learn from what happened before this moment, so that what followed can test them.

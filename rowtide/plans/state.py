@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.core.frames import stack
 from rowtide.operators import bronze, history, identity, silver
-from rowtide.operators.frames import stack
 from rowtide.plans.common import (
     all_tables,
     as_text,

@@ -7,17 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.runtime import side_by_side
+from rowtide.core.scratch import materialize, scratch_scope
 from rowtide.functions.values import AMOUNT, MONEY_TEXT
 from rowtide.jobs.current_tables import BootstrappedTable
 from rowtide.jobs.sales_table import SalesTable
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators.history import with_erasure_flag
 from rowtide.plans.common import SNAPSHOT_MS, all_tables, as_text, events_in, midnight_ms, workspace
-from rowtide.runtime import side_by_side
 from rowtide.shop import MONEY, ORDERS, TABLES, USERS
 from rowtide.sources.inputs import Inputs
 from rowtide.sources.replay import portions
-from rowtide.sources.scratch import materialize, scratch_scope
 from rowtide.streaming.ingest import EventLoader
 
 LAST_REFRESH_MS = midnight_ms("2025-03-25")

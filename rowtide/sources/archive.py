@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import Timeline
 from rowtide.functions.times import utc_date
-from rowtide.operators.timeline import Timeline
-from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import EVENT_SCHEMA
-from rowtide.sources.scratch import materialize
 
 FOLDERS = ["table", "day"]
 

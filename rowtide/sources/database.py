@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.runtime import side_by_side
+from rowtide.core.folders import Folder
+from rowtide.core.runtime import side_by_side
 from rowtide.shop import TABLES, Table
-from rowtide.sources.folders import Folder
 
 POSTGRES_POSITION = "SELECT pg_current_wal_lsn() - '0/0' AS log_position"
 

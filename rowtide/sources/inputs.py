@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowtide.core.folders import Folder
 from rowtide.functions.images import AFTER, BEFORE, image_type
 from rowtide.shop import ORDERS, TABLES, Table
-from rowtide.sources.folders import Folder
 
 
 def source_schema(table: Table) -> str:

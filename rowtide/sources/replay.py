@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.sources.folders import Folder
+from rowtide.core.folders import Folder
 from rowtide.sources.inputs import read_stream
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.operators.frames import broadcast_if_small, differences, last_per_key, look_up
-from rowtide.sources.folders import Folder, Versions
-from rowtide.sources.scratch import materialize
+from rowtide.core.folders import Folder, Versions
+from rowtide.core.frames import broadcast_if_small, differences, last_per_key, look_up
+from rowtide.core.scratch import materialize
 
 
 def _batch_folder(batch: str | int) -> str:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.operators.timeline import Timeline, running_count
-from rowtide.sources.folders import Folder
+from rowtide.core.folders import Folder
+from rowtide.core.scratch import materialize, scratch_scope
+from rowtide.core.timeline import Timeline, running_count
 from rowtide.sources.inputs import RECORD_SCHEMA, read_stream
-from rowtide.sources.scratch import materialize, scratch_scope
 
 PARTITIONS = 3
 # ``source_seq`` travels beside the message, like a header: its position in the producer's input.

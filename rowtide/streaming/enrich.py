@@ -10,16 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.frames import broadcast_if_small, stack
+from rowtide.core.runtime import side_by_side
+from rowtide.core.scratch import materialize
 from rowtide.functions.times import MINUTE_MS, period_number
 from rowtide.jobs.current_tables import CurrentTables
 from rowtide.operators import bronze, gold, silver
 from rowtide.operators.bronze import Deletes, Tables
-from rowtide.operators.frames import broadcast_if_small, stack
 from rowtide.operators.orders import inserts
-from rowtide.runtime import side_by_side
 from rowtide.shop import ORDER_ITEMS, ORDERS, TABLE_NAMES, Table
-from rowtide.sources.folders import Folder
-from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import AppendTable, KeySet
 from rowtide.streaming.job import StreamJob
 

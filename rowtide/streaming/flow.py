@@ -8,12 +8,12 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.frames import stack
+from rowtide.core.runtime import side_by_side
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators.bronze import Feed
-from rowtide.operators.frames import stack
 from rowtide.operators.log import row_changes
-from rowtide.runtime import side_by_side
-from rowtide.sources.folders import Folder
 from rowtide.sources.replay import deliveries, portions
 from rowtide.sources.tables import AppendTable
 from rowtide.sources.topic import FolderTopic

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.runtime import side_by_side
+from rowtide.core.scratch import materialize
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import bronze, log, transport
-from rowtide.runtime import side_by_side
 from rowtide.shop import TABLES
-from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import LOG_SCHEMA, RELATION_SCHEMA
-from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import AppendTable, SnapshotTable
 from rowtide.sources.topic import FolderTopic, KafkaTopic
 from rowtide.streaming.job import StreamJob

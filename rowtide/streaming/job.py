@@ -15,8 +15,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.sources.folders import Folder
-from rowtide.sources.scratch import scratch_scope
+from rowtide.core.folders import Folder
+from rowtide.core.scratch import scratch_scope
 
 
 class StreamJob(ABC):

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.frames import first_per_key, stack
+from rowtide.core.runtime import side_by_side
 from rowtide.functions.times import DAY_MS, MINUTE_MS, period_number
 from rowtide.functions.values import AMOUNT
 from rowtide.operators import bronze, orders
 from rowtide.operators.bronze import Deletes
-from rowtide.operators.frames import first_per_key, stack
-from rowtide.runtime import side_by_side
 from rowtide.shop import ORDERS
-from rowtide.sources.folders import Folder
 from rowtide.sources.tables import AppendTable, KeyedTable, KeySet, SnapshotTable
 from rowtide.streaming.job import StreamJob
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.folders import Folder
+from rowtide.core.frames import stack
+from rowtide.core.scratch import materialize
 from rowtide.functions.values import AMOUNT
 from rowtide.jobs.current_tables import CurrentTables
 from rowtide.operators import bronze, gold, metrics, silver
-from rowtide.operators.frames import stack
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS
-from rowtide.sources.folders import Folder
-from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import KeySet, SnapshotTable
 from rowtide.streaming.job import StreamJob
 

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from rowtide.operators import timeline
-from rowtide.runtime import build_session
-from rowtide.sources.folders import Folder
-from rowtide.sources.scratch import scratch_scope
+from rowtide.core import timeline
+from rowtide.core.folders import Folder
+from rowtide.core.runtime import build_session
+from rowtide.core.scratch import scratch_scope
 from tests.rough_shop import RoughShop, write_tables
 
 

@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import stack
 from rowtide.functions.images import image_texts, routing_key
 from rowtide.functions.times import utc_date, utc_monday
 from rowtide.functions.values import integer, money
 from rowtide.operators import audits, bronze, capture, gold, metrics, silver
-from rowtide.operators.frames import stack
 from rowtide.shop import ORDERS, USERS
 from rowtide.sources.inputs import source_schema
 from tests.builders import SMALL_SHOP, event, feed

@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from rowtide.cli import plans
-from rowtide.sources.scratch import scratch_scope
+from rowtide.core.scratch import scratch_scope
 from tests.helpers import assert_same_rows, duck
 
 PLANS = plans()

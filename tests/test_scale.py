@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rowtide.operators import bronze, gold, timeline
-from rowtide.operators.frames import expand_range, look_up
-from rowtide.operators.timeline import Timeline
+from rowtide.core import timeline
+from rowtide.core.frames import expand_range, look_up
+from rowtide.core.timeline import Timeline
+from rowtide.operators import bronze, gold
 from rowtide.plans import sales, state
 from rowtide.plans.common import events_in
 from tests.helpers import assert_rows, final_plan

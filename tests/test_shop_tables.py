@@ -5,15 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import stack
+from rowtide.core.scratch import materialize
 from rowtide.jobs.shop_tables import ShopTables
 from rowtide.operators import audits, bronze, capture, checkout, silver
-from rowtide.operators.frames import stack
 from rowtide.operators.sampling import sample_rows
 from rowtide.plans import source
 from rowtide.plans.common import product_writes_in
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from rowtide.sources.inputs import EVENT_SCHEMA, Inputs
-from rowtide.sources.scratch import materialize
 from tests.helpers import assert_rows
 
 

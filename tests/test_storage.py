@@ -7,10 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from rowtide.core.scratch import materialize, scratch, scratch_scope
 from rowtide.shop import ORDERS, TABLES, USERS
 from rowtide.sources.database import Database, ExportSpan
 from rowtide.sources.inputs import Inputs
-from rowtide.sources.scratch import materialize, scratch, scratch_scope
 from rowtide.sources.tables import KeyedTable, KeySet
 from tests.helpers import assert_rows
 

@@ -7,17 +7,17 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 
-from rowtide.jobs.flow import Flow
+from rowtide.core.folders import Folder
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators.log import row_changes
 from rowtide.operators.metrics import dashboard
 from rowtide.plans import ingest, ingest_sql, streams, streams_sql
-from rowtide.sources.folders import Folder
 from rowtide.sources.inputs import EVENT_SCHEMA, Inputs, read_stream
 from rowtide.sources.replay import deliveries
 from rowtide.sources.tables import KeyedTable
 from rowtide.sources.topic import FolderTopic
 from rowtide.streaming.enrich import CachedEnricher, SalesEnricher
+from rowtide.streaming.flow import Flow
 from rowtide.streaming.ingest import EventLoader, Ingestor, TooManyBrokenRecords, TopicConsumer
 from tests.builders import SMALL_SHOP, event, feed
 from tests.helpers import assert_rows, assert_same_rows, duck

@@ -188,7 +188,7 @@ def test_json_records_keep_nulls_and_reject_anything_but_an_event(spark, rough_d
     shown = ["seq", "table_name", "operation", "event_ms", *image_texts(null_as="<none>")]
     decoded = transport.decode(transport.encode(events, transport.JSON), transport.JSON)
     assert_rows(decoded.select(*shown), events.select(*shown))
-    # Corrupted on purpose.
+    # Corrupted values, made up for the test.
     junk = [None, b"", b"{}", b"[1]", b'{"table_name": "users"', b'{"table_name":"\xff","operation":"","event_ms":1}']
     records = spark.createDataFrame([(value,) for value in junk], "msg_value binary")
     assert transport.decode(records, transport.JSON).where("NOT broken").isEmpty()

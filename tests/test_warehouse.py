@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from rowtide.core import folders
 from rowtide.jobs import catalog, views
 from rowtide.jobs.current_tables import BootstrappedTable
 from rowtide.jobs.sales_table import SalesTable
@@ -14,7 +15,6 @@ from rowtide.plans import sales_sql, warehouse_sql
 from rowtide.plans.audits import repair_warehouse_drift
 from rowtide.plans.common import SNAPSHOT_MS, events_in
 from rowtide.shop import ORDERS, PRODUCTS, USERS
-from rowtide.sources import folders
 from rowtide.sources.inputs import EVENT_SCHEMA, Inputs
 from rowtide.sources.replay import portions
 from tests.builders import SMALL_SHOP, event, feed
