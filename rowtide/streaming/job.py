@@ -42,7 +42,11 @@ class StreamJob(ABC):
         """Store the effect of one micro-batch."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as "5 seconds"; without one, end once caught up."""
+        """Run a batch every ``interval``, such as "5 seconds"; without one, end once caught up.
+
+        Unless the stream limits its batches, all that waits forms one. Jobs order the rows within a
+        batch themselves, so a backlog may lie in its files in any order.
+        """
 
         def handle(rows: DataFrame, batch: int) -> None:
             try:
