@@ -103,10 +103,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Save a small note, such as end offsets, beside the data."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         files, path = (self / name)._locate()
         stream = files.create(path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.core.folders import Folder
 
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+_shipped_to: set[str] = set()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="rowtide-")).as_uri()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,8 +32,24 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    # A package that is no folder was itself submitted as an archive, which the executors have.
+    if context.applicationId in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    # Outside any scratch scope, since executors that start later fetch it too.
+    folder = (Folder(spark, _shared_folder(spark)) / f"rowtide-code-{uuid.uuid4().hex}").make()
+    folder.write_bytes("rowtide.zip", content.getvalue())
+    context.addPyFile((folder / "rowtide.zip").uri)
+    _shipped_to.add(context.applicationId)
 
 
 def scratch(spark: SparkSession, label: str) -> Folder:
@@ -59,6 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch(rows.sparkSession, "table"))
 
 
+def distilled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a job of many steps, and remove the scratch tables that led to it."""
+    folder = scratch(spark, "table")
+    with scratch_scope():
+        return _store(compute(), folder)
+
+
 def iterations(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
     """The rows, then ``step`` of them, and so on, each materialized; one is removed once the next is stored."""
     folder = scratch(rows.sparkSession, "step")
@@ -71,5 +104,5 @@ def iterations(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Itera
 
 
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet((folder / "rows").path)
+    rows.write.parquet((folder / "rows").path, compression="zstd")
     return folder.read(rows.schema)

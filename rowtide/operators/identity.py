@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.core.frames import look_up
+from rowtide.core.graphs import components
 from rowtide.core.scratch import iterations, materialize
 from rowtide.core.timeline import Timeline, following
 from rowtide.functions.images import AFTER, BEFORE, image_field
@@ -43,29 +44,6 @@ def key_lineage(events: DataFrame) -> DataFrame:
     return ended.drop("successor")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """From links (``high``, ``low``) with high > low, link every node to the least of its component.
-
-    Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014) need a number of passes that grows with the logarithm of a chain's length. Each step is a
-    minimum and a join, so no neighbourhood is ever gathered in one place.
-    """
-
-    def shorten(links: DataFrame) -> DataFrame:
-        least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
-        large = look_up(links, least, "low").selectExpr("high", "coalesce(least, low) AS low")
-        least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = look_up(large, least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
-        return small.distinct()
-
-    def only_stars(links: DataFrame) -> bool:
-        ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, points_down)")
-        degrees = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("links"))
-        return degrees.where("points_down = 1 AND links > 1").isEmpty()
-
-    return next(filter(only_stars, iterations(links.select("high", "low").distinct(), shorten)))
-
-
 def linked_accounts(events: DataFrame) -> DataFrame:
     """Group user ids that ever shared an email, directly or through others; the least id names the group.
 

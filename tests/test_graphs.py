@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rowtide.core.graphs import components
 from rowtide.operators import identity
 from rowtide.plans import insights, insights_sql
 from tests.builders import event, feed
@@ -14,7 +15,7 @@ def test_a_long_chain_of_links_is_one_component(spark):
     nodes = random.Random(5).sample(range(100, 10_000), 300)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(2, 1), (3, 2)]
     expected = [(node, min(nodes)) for node in nodes if node != min(nodes)] + [(2, 1), (3, 1)]
-    assert_rows(identity.components(spark.createDataFrame(links, "high bigint, low bigint")), expected)
+    assert_rows(components(spark.createDataFrame(links, "high bigint, low bigint")), expected)
 
 
 def test_key_changes_are_followed_to_the_end_even_back_to_the_start(spark):
