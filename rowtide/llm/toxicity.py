@@ -187,7 +187,7 @@ def learn_lexicon(
     max_examples: int = 100_000,
     max_terms: int = 5_000,
     min_texts: int = 2,
-    min_lift: float = 8.0,
+    min_lift: float = 4.0,
     shrinkage: float = 0.3,
 ) -> Lexicon:
     """Learn words, stems and their weights from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
