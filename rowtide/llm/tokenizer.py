@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from functools import cached_property
 from importlib.metadata import version
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,6 +39,10 @@ def _packed(ids: Sequence[int]) -> bytes:
     return np.array(ids, ID).tobytes()
 
 
+def _is_word(text: str) -> bool:
+    return text != "" and text == text.strip()
+
+
 class Tokenizer:
     """Encodes whole texts, without begin or end tokens, truncation or padding."""
 
@@ -81,7 +85,7 @@ class JsonTokenizer(Tokenizer):
     """
 
     library = "tokenizers"
-    REMEMBERED_WORDS = 600_000
+    REMEMBERED_WORDS = 1_200_000
 
     def __init__(self, definition: bytes):
         super().__init__(definition)
@@ -111,21 +115,32 @@ class JsonTokenizer(Tokenizer):
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_words(self, text: str) -> bytes:
-        if len(self._known) > self.REMEMBERED_WORDS:
-            # The words that came first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), self.REMEMBERED_WORDS // 2))
-        first, *words = _BETWEEN_WORDS.split(text)
-        parts = list(map(self._known.get, words))
-        if gaps := [place for place, part in enumerate(parts) if part is None]:
-            self._learn(list({words[place] for place in gaps}))
-            for place in gaps:
-                parts[place] = self._known[words[place]]
+        # The newest words go first, since those that came early are mostly the frequent ones.
+        for _ in range(len(self._known) // 4 if len(self._known) > self.REMEMBERED_WORDS else 0):
+            self._known.popitem()
+        first, *words = text.split(" ")
+        parts, gaps = self._look_up(words)
+        # Cutting at every space is much faster, and the same unless a space touches other white space.
+        if not all(map(_is_word, [first, *(words[place] for place in gaps)])):
+            first, *words = _BETWEEN_WORDS.split(text)
+            parts, gaps = self._look_up(words)
+        fresh = self._encode_each(list({words[place] for place in gaps})) if gaps else {}
+        for place in gaps:
+            parts[place] = fresh[words[place]]
+        if words and not _is_word(words[-1]):
+            del fresh[words[-1]]
+        self._known.update(fresh)
         return self._encode_whole(first) + b"".join(parts)
 
-    def _learn(self, words: list[str]) -> None:
+    def _look_up(self, words: list[str]) -> tuple[list[bytes | None], list[int]]:
+        """Each word's remembered ids, and the places of the words that have none."""
+        parts = list(map(self._known.get, words))
+        return parts, [place for place, part in enumerate(parts) if part is None]
+
+    def _encode_each(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words, each after a space, in one call, and tell their ids apart by offset."""
         encoding = self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
         word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
         borders = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID.itemsize
         ids = _packed(encoding.ids)
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(borders.tolist()))))
+        return dict(zip(words, (ids[start:end] for start, end in pairwise(borders.tolist()))))
