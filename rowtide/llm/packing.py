@@ -20,9 +20,8 @@ from rowtide.core.frames import broadcast_if_small
 from rowtide.core.scratch import materialize, ship_library
 from rowtide.llm.batches import slices
 from rowtide.llm.corpus import whole_text
-from rowtide.llm.tokenizer import ID, Tokenizer
+from rowtide.llm.tokenizer import ID, SLICE_BYTES, Tokenizer
 
-SLICE_BYTES = 1 << 20
 PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -53,13 +52,12 @@ def _cut(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max_length: int) ->
         made: Counter[int] = Counter()
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"]), SLICE_BYTES):
-                pieces = []
-                for doc in batch[part].to_pylist():
-                    ids = shared.value.encode(doc["text"]) + end
+                encoded, pieces = pc.binary_join_element_wise(shared.value.encode(batch["text"][part]), end, b""), []
+                for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoded.to_pylist()):
                     tokens = len(ids) // ID.itemsize
                     for start, length in binary_pieces(tokens, max_length):
                         content = ids[start * ID.itemsize : (start + length) * ID.itemsize]
-                        pieces.append((doc["doc_id"], start, length, tokens, content, made[length]))
+                        pieces.append((doc_id, start, length, tokens, content, made[length]))
                         made[length] += 1
                 yield pa.record_batch(list(zip(*pieces)), PIECES)
 

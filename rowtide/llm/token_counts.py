@@ -5,20 +5,33 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.core.folders import Folder
 from rowtide.core.frames import first_per_key, look_up
-from rowtide.core.scratch import materialize, scratch_scope
-from rowtide.llm.batches import per_row
+from rowtide.core.scratch import materialize, scratch_scope, ship_library
+from rowtide.llm.batches import evaluated_once, slices
 from rowtide.llm.corpus import text_hash, whole_text, with_findings
-from rowtide.llm.tokenizer import Tokenizer
+from rowtide.llm.tokenizer import ID, SLICE_BYTES, Tokenizer
 from rowtide.sources.tables import AppendTable
 
 KEY = ["content_digest", "tokenizer_digest"]
 
 
+def _counter(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[str], Column]:
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(tokenizer)
+
+    def count(texts: pa.Array) -> pa.Array:
+        encoded = (shared.value.encode(texts[part]) for part in slices(pc.binary_length(texts), SLICE_BYTES))
+        return pc.divide(pa.concat_arrays(list(map(pc.binary_length, encoded))), ID.itemsize)
+
+    return evaluated_once(F.arrow_udf(count, "bigint"))
+
+
 class TokenCountCache:
     """Counts by the SHA-256 of a text and of a tokenizer's version. Many corpora and tokenizers can share one."""
 
@@ -59,6 +72,5 @@ class TokenCountCache:
         if misses.isEmpty():
             return
         wanted = with_findings(texts, misses, lambda miss: {name: miss[name] for name in KEY}).dropna(subset=KEY)
-        shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
-        n_tokens = per_row(texts.sparkSession, lambda text: shared.value.count(text), "bigint")
+        n_tokens = _counter(texts.sparkSession, tokenizer)
         self.table.append(wanted.select(*KEY, n_tokens("text").alias("n_tokens")).distinct(), uuid.uuid4().hex)

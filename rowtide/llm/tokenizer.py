@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 from importlib.metadata import version
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 # Token ids travel as bytes, in little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
+# How much text to encode at a time.
+SLICE_BYTES = 4 << 20
 
-_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
-_PROBE = "It's 12 o'clock, isn't it ? 3 4 (Ünïcode) 你好 a\nb  c \u0301 's"
+# The bytes with which no white space begins in UTF-8.
+_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_PROBE = "It's 12 o'clock, isn't it ? 3 4 (Ünïcode) 你好 a\n b  c \u0301 's"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -39,11 +44,19 @@ def _packed(ids: Sequence[int]) -> bytes:
     return np.array(ids, ID).tobytes()
 
 
-def _is_word(text: str) -> bool:
-    return text != "" and text == text.strip()
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    """Cut each text before every space that is followed by no white space."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+    text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    content = np.frombuffer(data, np.uint8, text_starts[-1])
+    spaces, is_border = np.flatnonzero(content[:-1] == ord(" ")), np.zeros(len(content) + 1, bool)
+    is_border[spaces[_NO_SPACE[content[spaces + 1]]]] = is_border[text_starts] = True
+    borders = np.flatnonzero(is_border).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), data)
+    return pa.ListArray.from_arrays(np.searchsorted(borders, text_starts).astype(np.int32), words)
 
 
-class Tokenizer:
+class Tokenizer(ABC):
     """Encodes whole texts, without begin or end tokens, truncation or padding."""
 
     library: str
@@ -59,12 +72,13 @@ class Tokenizer:
         """Changes whenever the file or the library that reads it does."""
         return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.definition).hexdigest()
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids, each as an :data:`ID`."""
-        raise NotImplementedError
+    @abstractmethod
+    def _ids(self, text: str) -> list[int]:
+        """What the library gives for one text."""
 
-    def count(self, text: str) -> int:
-        return len(self.encode(text)) // ID.itemsize
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each text, none of which is null, as a run of :data:`ID`."""
+        return pa.array([_packed(self._ids(text)) for text in texts.to_pylist()], pa.binary())
 
 
 class PieceTokenizer(Tokenizer):
@@ -74,8 +88,8 @@ class PieceTokenizer(Tokenizer):
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.definition)
 
-    def encode(self, text: str) -> bytes:
-        return _packed(self._processor.encode(text))
+    def _ids(self, text: str) -> list[int]:
+        return self._processor.encode(text)
 
 
 class JsonTokenizer(Tokenizer):
@@ -85,7 +99,7 @@ class JsonTokenizer(Tokenizer):
     """
 
     library = "tokenizers"
-    REMEMBERED_WORDS = 1_200_000
+    REMEMBERED_WORDS, WORDS_PER_CALL = 1_200_000, 100
 
     def __init__(self, definition: bytes):
         super().__init__(definition)
@@ -96,51 +110,45 @@ class JsonTokenizer(Tokenizer):
         tokenizer = tokenizers.Tokenizer.from_buffer(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # It would only add special tokens and shift offsets.
+        tokenizer.post_processor = None
         return tokenizer
 
     @cached_property
     def word_by_word(self) -> bool:
-        """Whether a single space between two words always ends a pre-token."""
+        """Whether the space before a word always parts pre-tokens, and cutting there changes no id."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(" " in token.content or token.rstrip for token in added):
+        if splitter is None or any(" " in token.content or token.lstrip or token.rstrip for token in added):
             return False
-        ends = {end for _, (_, end) in splitter.pre_tokenize_str(_PROBE)}
-        cuts = {space.start() for space in _BETWEEN_WORDS.finditer(_PROBE)}
-        return cuts <= ends and self._encode_words(_PROBE) == self._encode_whole(_PROBE)
-
-    def encode(self, text: str) -> bytes:
-        return self._encode_words(text) if self.word_by_word else self._encode_whole(text)
-
-    def _encode_whole(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _encode_words(self, text: str) -> bytes:
-        # The newest words go first, since those that came early are mostly the frequent ones.
-        for _ in range(len(self._known) // 4 if len(self._known) > self.REMEMBERED_WORDS else 0):
-            self._known.popitem()
-        first, *words = text.split(" ")
-        parts, gaps = self._look_up(words)
-        # Cutting at every space is much faster, and the same unless a space touches other white space.
-        if not all(map(_is_word, [first, *(words[place] for place in gaps)])):
-            first, *words = _BETWEEN_WORDS.split(text)
-            parts, gaps = self._look_up(words)
-        fresh = self._encode_each(list({words[place] for place in gaps})) if gaps else {}
-        for place in gaps:
-            parts[place] = fresh[words[place]]
-        if words and not _is_word(words[-1]):
-            del fresh[words[-1]]
-        self._known.update(fresh)
-        return self._encode_whole(first) + b"".join(parts)
-
-    def _look_up(self, words: list[str]) -> tuple[list[bytes | None], list[int]]:
-        """Each word's remembered ids, and the places of the words that have none."""
-        parts = list(map(self._known.get, words))
-        return parts, [place for place, part in enumerate(parts) if part is None]
+        probe, pieces = pa.array([_PROBE]), [_PROBE[start:end] for _, (start, end) in splitter.pre_tokenize_str(_PROBE)]
+        return all(len(piece.split()) <= 1 for piece in pieces) and self._encode_words(probe) == super().encode(probe)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return self._encode_words(texts) if self.word_by_word else super().encode(texts)
+
+    def _encode_words(self, texts: pa.StringArray) -> pa.BinaryArray:
+        words = _words(texts)
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, distinct))
+        for gaps in batched([place for place, known in enumerate(ids) if known is None], self.WORDS_PER_CALL):
+            fresh = self._encode_each([distinct[place] for place in gaps])
+            for place in gaps:
+                ids[place] = fresh[distinct[place]]
+            # The words that come first are mostly the frequent ones, so a full memory keeps what it has.
+            if len(self._known) < self.REMEMBERED_WORDS:
+                self._known.update(fresh)
+        placed = pa.array(ids, pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, placed), b"")
 
     def _encode_each(self, words: list[str]) -> dict[str, bytes]:
-        """Encode new words, each after a space, in one call, and tell their ids apart by offset."""
-        encoding = self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
-        word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-        borders = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID.itemsize
+        """Those that can stand within a text go to the library in one call, and their ids are told apart by offset."""
+        inner = [word for word in words if word[0] == " " and word[1:2].strip()]
+        encoding = self._tokenizer.encode("".join(inner), add_special_tokens=False)
+        borders = np.searchsorted([start for start, _ in encoding.offsets], np.cumsum([0, *map(len, inner)]))
         ids = _packed(encoding.ids)
-        return dict(zip(words, (ids[start:end] for start, end in pairwise(borders.tolist()))))
+        found = dict(zip(inner, (ids[start:end] for start, end in pairwise((borders * ID.itemsize).tolist()))))
+        return found | {word: _packed(self._ids(word)) for word in words if word not in found}

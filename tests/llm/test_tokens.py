@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -27,6 +28,11 @@ ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(ASSIGNED, max_size=3), max_size=25).map("".join)
 
 
+def ids_of(tokenizer, texts):
+    sliced = pa.array(["left out", *texts])[1:]
+    return [np.frombuffer(ids, ID).tolist() for ids in tokenizer.encode(sliced).to_pylist()]
+
+
 @cache
 def ours(name):
     return load_tokenizer(tokenizer_file(name))
@@ -53,24 +59,24 @@ def ranked():
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL, PIECES])
 @settings(max_examples=500, deadline=None, database=None)
-@given(text=TEXTS)
-def test_remembering_words_changes_no_id(name, text):
-    assert np.frombuffer(ours(name).encode(text), ID).tolist() == theirs(name)(text)
+@given(texts=st.lists(TEXTS, min_size=1, max_size=3))
+def test_remembering_words_changes_no_id(name, texts):
+    assert ids_of(ours(name), texts) == list(map(theirs(name), texts))
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
-def test_forgetting_words_changes_no_id(name):
+def test_a_full_memory_changes_no_id(name):
     tokenizer = load_tokenizer(tokenizer_file(name))
     tokenizer.REMEMBERED_WORDS = 10
     assert tokenizer.word_by_word
     for text in [prose(seed % 3, 30) for seed in range(9)]:
-        assert np.frombuffer(tokenizer.encode(text), ID).tolist() == theirs(name)(text)
+        assert ids_of(tokenizer, [text]) == [theirs(name)(text)]
 
 
 def test_tokens_that_span_spaces_are_encoded_from_the_whole_text():
     model = tokenizers.models.BPE({"a": 0, " ": 1, "a ": 2, "a a": 3}, [("a", " "), ("a ", "a")])
     tokenizer = JsonTokenizer(tokenizers.Tokenizer(model).to_str().encode())
-    assert not tokenizer.word_by_word and tokenizer.count("a a") == 1
+    assert not tokenizer.word_by_word and ids_of(tokenizer, ["a a"]) == [[3]]
 
 
 def test_the_cache_encodes_each_text_once_per_tokenizer(spark, folder):
