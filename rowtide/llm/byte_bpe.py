@@ -219,40 +219,32 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     return joined.applyInArrow(_reassemble, from_arrow_schema(ENCODED))
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of tokens anew, so that every batch ends with the end of a document."""
-    unfinished: list[pa.RecordBatch] = []
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write out each document from the rows before it, which hold its distinct tokens."""
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() <= 0)
-        if len(starts):
-            yield pa.concat_batches([*unfinished, batch[: starts[-1]]])
-            unfinished, batch = [], batch[starts[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield pa.concat_batches(unfinished)
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each document's tokens. Position -1 stands for a document that has none."""
-    for batch in _whole_documents(batches):
-        position = batch["position"].to_numpy()
-        if np.any((position > 0) & (np.diff(position, prepend=-1) != 1)):
-            raise RuntimeError("the tokens of a document were separated on their way")
-        starts, real = np.flatnonzero(position <= 0), position >= 0
-        tokens, borders = batch.filter(real), offsets_of(real)[np.append(starts, len(position))]
-        content = pc.binary_join(pa.ListArray.from_arrays(borders, tokens["token"].cast(pa.binary())), b"")
-        token_ids = pa.ListArray.from_arrays(borders, tokens["token_id"])
-        yield pa.record_batch([batch["doc_id"].take(starts), token_ids, content], DECODED)
+        rows = pa.concat_batches([*waiting, batch])
+        doc_rows = pc.indices_nonzero(rows["token_ids"].is_valid())
+        waiting = [rows[doc_rows[-1].as_py() + 1 :] if len(doc_rows) else rows]
+        token_ids = rows["token_ids"].take(doc_rows)
+        places = pc.index_in(token_ids.flatten(), rows["token_id"])
+        if places.null_count:
+            raise RuntimeError("a document overtook its tokens in the join")
+        tokens = lists_of(rows["token"].cast(pa.binary()).take(places), token_ids.value_lengths().to_numpy())
+        yield pa.record_batch([rows["doc_id"].take(doc_rows), token_ids, pc.binary_join(tokens, b"")], DECODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each row its ``doc_id``, ``token_ids`` and the bytes that they stand for, as ``content``.
 
-    The token table is broadcast, so the join keeps a document's tokens together and in order, and
-    nothing is shuffled. A null list counts as empty; a null or unknown id makes ``content`` null.
+    A document joins the token table once per distinct id, and follows these rows in one with a null
+    id. The table is broadcast, so the join keeps that order and nothing is shuffled. A null list
+    counts as empty; a null or unknown id makes ``content`` null.
     """
-    ids = F.posexplode_outer(F.col("token_ids").cast("array<int>")).alias("position", "token_id")
-    tokens = encoded.select(F.col("doc_id").cast("bigint"), ids).fillna({"position": -1})
-    spelled = tokens.join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "token_id", "left")
     ship_library(encoded.sparkSession)
-    return spelled.mapInArrow(_concatenate, from_arrow_schema(DECODED))
+    docs = encoded.selectExpr("bigint(doc_id)", "coalesce(CAST(token_ids AS array<int>), array()) AS token_ids")
+    distinct = F.concat(F.array_compact(F.array_distinct("token_ids")), F.array(F.lit(None).cast("int")))
+    lookups = docs.withColumn("token_id", F.explode(distinct))
+    lookups = lookups.withColumn("token_ids", F.when(F.col("token_id").isNull(), F.col("token_ids")))
+    answered = lookups.join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "token_id", "left")
+    return answered.mapInArrow(_spell, from_arrow_schema(DECODED))
