@@ -14,10 +14,23 @@ from pyspark.sql.types import DataType
 
 from rowtide.core.scratch import ship_library
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and keep their batches small unless the session says otherwise.
+
+    Spark's default suits short rows. With whole documents, the JVM and every worker would each hold
+    several copies of 64 MB outside the heap, and their allocators keep what they once had.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def per_row(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function from a function of single values. Only one row at a time becomes Python objects."""
-    ship_library(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:

@@ -34,8 +34,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowtide.core.buckets import read_bucketed, write_bucketed
 from rowtide.core.frames import shuffle_partitions
-from rowtide.core.scratch import scratch, ship_library
-from rowtide.llm.batches import lists_of, offsets_of, slices
+from rowtide.core.scratch import scratch
+from rowtide.llm.batches import lists_of, offsets_of, prepare_workers, slices
 from rowtide.llm.corpus import whole_text
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
@@ -180,7 +180,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     Null and empty texts have no ids. Rows are encoded whatever their id, null and repeated ones too.
     """
     spark, partitions = docs.sparkSession, shuffle_partitions(docs)
-    ship_library(spark)
+    prepare_workers(spark)
     # Several buckets for each task even out the load, and keep the words that a bucket remembers few.
     shared, buckets = spark.sparkContext.broadcast(vocabulary), 4 * partitions
 
@@ -241,7 +241,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     id. The table is broadcast, so the join keeps that order and nothing is shuffled. A null list
     counts as empty; a null or unknown id makes ``content`` null.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     docs = encoded.selectExpr("bigint(doc_id)", "coalesce(CAST(token_ids AS array<int>), array()) AS token_ids")
     distinct = F.concat(F.array_compact(F.array_distinct("token_ids")), F.array(F.lit(None).cast("int")))
     lookups = docs.withColumn("token_id", F.explode(distinct))

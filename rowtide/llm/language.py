@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from rowtide.core.frames import broadcast_if_small
 from rowtide.core.runtime import transient_shuffles
-from rowtide.core.scratch import materialize, scratch_scope, ship_library
-from rowtide.llm.batches import evaluated_once, lists_of, slices
+from rowtide.core.scratch import materialize, scratch_scope
+from rowtide.llm.batches import evaluated_once, lists_of, prepare_workers, slices
 from rowtide.llm.corpus import whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -141,7 +141,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts that are null or have no letter get ``und`` and 0, as all do under a model that learned nothing.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @evaluated_once

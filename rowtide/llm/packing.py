@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowtide.core.frames import broadcast_if_small
-from rowtide.core.scratch import materialize, ship_library
-from rowtide.llm.batches import slices
+from rowtide.core.scratch import materialize
+from rowtide.llm.batches import prepare_workers, slices
 from rowtide.llm.corpus import whole_text
 from rowtide.llm.tokenizer import ID, SLICE_BYTES, Tokenizer
 
@@ -45,7 +45,7 @@ def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
 
 def _cut(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max_length: int) -> DataFrame:
     """The pieces, which each task numbers by length as it cuts them."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), end_id.to_bytes(ID.itemsize, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

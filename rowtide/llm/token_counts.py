@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rowtide.core.folders import Folder
 from rowtide.core.frames import first_per_key, look_up
-from rowtide.core.scratch import materialize, scratch_scope, ship_library
-from rowtide.llm.batches import evaluated_once, slices
+from rowtide.core.scratch import materialize, scratch_scope
+from rowtide.llm.batches import evaluated_once, prepare_workers, slices
 from rowtide.llm.corpus import text_hash, whole_text, with_findings
 from rowtide.llm.tokenizer import ID, SLICE_BYTES, Tokenizer
 from rowtide.sources.tables import AppendTable
@@ -22,7 +22,7 @@ KEY = ["content_digest", "tokenizer_digest"]
 
 
 def _counter(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[str], Column]:
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def count(texts: pa.Array) -> pa.Array:

@@ -99,7 +99,7 @@ class JsonTokenizer(Tokenizer):
     """
 
     library = "tokenizers"
-    REMEMBERED_WORDS, WORDS_PER_CALL = 1_200_000, 100
+    REMEMBERED_WORDS, WORDS_PER_CALL = 800_000, 100
 
     def __init__(self, definition: bytes):
         super().__init__(definition)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from rowtide.core.frames import first_per_key
 from rowtide.core.runtime import transient_shuffles
-from rowtide.core.scratch import materialize, scratch_scope, ship_library
-from rowtide.llm.batches import per_row, slices
+from rowtide.core.scratch import materialize, scratch_scope
+from rowtide.llm.batches import per_row, prepare_workers, slices
 from rowtide.llm.corpus import bounded_sample, whole_text
 from rowtide.llm.minhash import MinHash
 
@@ -198,7 +198,7 @@ def learn_lexicon(
     examples the lexicon is empty and scores everything near 0.
     """
     spark, exceptions = docs.sparkSession, tuple(exceptions)
-    ship_library(spark)
+    prepare_workers(spark)
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with scratch_scope(), transient_shuffles(spark):
