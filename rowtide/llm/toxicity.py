@@ -30,8 +30,12 @@ from rowtide.llm.minhash import MinHash
 THRESHOLD = 0.7
 # In a text of this many words a match counts half of what it counts on its own.
 HALVING_WORDS = 100
-STEM_LENGTHS = (3, 5, 7)
+STEM_LENGTHS = range(3, 8)
+# Known words leave their stems little to explain, yet unseen forms match only those. So short stems
+# also get a share of the weights that they earn when fitted alone.
+SHORT_STEM, SHORT_STEM_SHARE = 5, 0.25
 COUNTED_BYTES = 8 << 20
+FITTING_STEPS = 400
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs that are typed for letters.
 HOMOGLYPHS = {
@@ -160,8 +164,8 @@ def _suspect_terms(examples: DataFrame, max_terms: int, min_texts: int, min_lift
     return dict(suspects.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
 
 
-def _fit_weights(exposures: pa.Table, penalties: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
-    """The likeliest weights and base rate under a penalty on each squared weight.
+def _fit_weights(exposures: pa.Table, penalties: np.ndarray, used: list[bool]) -> tuple[np.ndarray, float]:
+    """The likeliest weights of the ``used`` terms, and the base rate, under a penalty on each squared weight.
 
     Toxic texts pull a term's weight up for as long as they score low, and clean texts and the penalty
     push it down. Words that merely stand next to abuse feel no pull, and lose their weight.
@@ -170,8 +174,8 @@ def _fit_weights(exposures: pa.Table, penalties: np.ndarray, steps: int = 400) -
     text = matches.value_parent_indices().to_numpy()
     term, amount = (field.to_numpy() for field in matches.flatten().flatten())
     in_clean = np.bincount(term, amount * ~toxic[text], len(penalties))
-    weights, base_rate = np.full(len(penalties), 0.1), 0.01
-    for _ in range(steps):
+    weights, base_rate = 0.1 * np.array(used, float), 0.01
+    for _ in range(FITTING_STEPS):
         rate = base_rate + np.bincount(text, weights[term] * amount, len(toxic))
         need = toxic / np.expm1(np.minimum(rate, 60))
         pull, push = np.bincount(term, amount * need[text], len(penalties)), in_clean + penalties * weights
@@ -212,6 +216,9 @@ def learn_lexicon(
         )
         exposures = examples.select("doc_id", "toxic", matches("text").alias("matches"))
         exposures = exposures.orderBy(*exposures.columns).limit(max_examples).toArrow()
-    weights, base_rate = _fit_weights(exposures, shrinkage / np.square(list(terms.values())))
+    penalties = shrinkage / np.square(list(terms.values()))
+    weights, base_rate = _fit_weights(exposures, penalties, [True] * len(terms))
+    short_stems = [term.endswith("*") and len(term) <= SHORT_STEM + 1 for term in terms]
+    weights += SHORT_STEM_SHARE * _fit_weights(exposures, penalties, short_stems)[0]
     telling = {term: weight for term, weight in zip(terms, weights.round(3).tolist()) if weight > 0}
     return Lexicon(telling, exceptions, base_rate)
