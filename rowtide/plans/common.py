@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -31,6 +32,26 @@ def workspace(spark: SparkSession, work_dir: str | None) -> Folder:
     return Folder(spark, work_dir) if work_dir else scratch(spark, "job")
 
 
+class InputChanged(RuntimeError):
+    """A work folder holds the results of other input than the plan is given now."""
+
+
+def workspace_for(spark: SparkSession, work_dir: str | None, data_dir: str, *tables: str, **settings: int) -> Folder:
+    """The folder of a plan that works its tables off once. A second run finishes the first, or is refused.
+
+    Such a plan skips what it has written, so with other rows or settings it would return a stale result.
+    """
+    folder = workspace(spark, work_dir)
+    if work_dir:
+        given = {name: Inputs(spark, data_dir).fingerprint(name) for name in tables} | settings
+        if not (folder / "_input").exists():
+            with (folder / "_input").staged() as draft:
+                draft.write_text("consumed.json", json.dumps(given))
+        if (consumed := json.loads((folder / "_input").read_text("consumed.json"))) != given:
+            raise InputChanged(f"{folder} was made from {consumed}, not from {given}; use a new work folder")
+    return folder
+
+
 def events_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read("cdc_events")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.core.scratch import materialize
 from rowtide.models import cancellation, categories, demand, segments, suggestions
 from rowtide.operators import baskets, metrics
-from rowtide.plans.common import current_in, events_in, midnight_ms, sales_in, workspace
+from rowtide.plans.common import current_in, events_in, midnight_ms, sales_in, workspace, workspace_for
 from rowtide.shop import ORDER_ITEMS, PRODUCTS
 from rowtide.sources.tables import write_once
 
@@ -56,7 +56,8 @@ def recommend_products(
     """Write ten suggestions for every buyer, learnt from the purchases before a moment, and return them."""
     sales = sales_in(spark, data_dir, "user_id", "product_category")
     purchases = sales.where("user_id <> 0 AND product_id <> 0").where(F.col("timestamp") < training_end_ms)
-    return write_once(suggestions.suggest(purchases), workspace(spark, work_dir) / "suggestions")
+    folder = workspace_for(spark, work_dir, data_dir, "cdc_events", training_end_ms=training_end_ms)
+    return write_once(suggestions.suggest(purchases), folder / "suggestions")
 
 
 def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.jobs import views
 from rowtide.operators import bronze, gold, metrics, silver
 from rowtide.operators.bronze import Deletes
-from rowtide.plans.common import current_in, events_in, histories_in, history_in, midnight_ms, sales_in, workspace
+from rowtide.plans.common import current_in, events_in, histories_in, history_in, midnight_ms, sales_in, workspace_for
 from rowtide.shop import ORDER_ITEMS, PRODUCTS, USERS
 from rowtide.sources.tables import write_once
 
@@ -91,5 +91,6 @@ def enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store daily sketches per category, and estimate distinct orders and buyers per month and overall from them."""
     sales = sales_in(spark, data_dir, "user_id", "product_category")
-    sketches = write_once(metrics.daily_sketches(sales), workspace(spark, work_dir) / "sketches")
+    folder = workspace_for(spark, work_dir, data_dir, "cdc_events")
+    sketches = write_once(metrics.daily_sketches(sales), folder / "sketches")
     return metrics.estimate_periods(sketches, F.date_format("sales_day", "yyyy-MM"), F.lit("all"))

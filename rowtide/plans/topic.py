@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import stack
+from rowtide.core.scratch import materialize, scratch_scope
 from rowtide.functions.images import image_texts
 from rowtide.functions.times import utc_date
 from rowtide.functions.values import lower_hex
 from rowtide.operators import transport
-from rowtide.plans.common import events_in, workspace
+from rowtide.plans.common import events_in, workspace, workspace_for
 from rowtide.sources.archive import JsonArchive
 from rowtide.sources.inputs import Inputs
 from rowtide.sources.tables import write_once
@@ -18,7 +20,7 @@ from rowtide.sources.topic import FolderTopic, write_in_order
 
 def publish_change_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each event once to a keyed topic, in the order of storing, and return the topic's records."""
-    topic = FolderTopic(spark, workspace(spark, work_dir) / "topic")
+    topic = FolderTopic(spark, workspace_for(spark, work_dir, data_dir, "cdc_events") / "topic")
     records = transport.encode(events_in(spark, data_dir)).withColumnRenamed("seq", "source_seq")
     topic.publish(records, "events", order=["source_seq"], keep_repeats=False)
     return topic.read().select(
@@ -31,9 +33,14 @@ def publish_change_events(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def decode_topic_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write archived records as typed events, broken ones marked, and return them with their images as text."""
+    """Write archived records as typed events and the broken ones apart, and return all with their images as text."""
     records = Inputs(spark, data_dir).read("topic_records").select(*transport.POSITION, "msg_value").distinct()
-    stored = write_once(transport.decode(records).drop("msg_value"), workspace(spark, work_dir) / "events")
+    folder = workspace_for(spark, work_dir, data_dir, "topic_records")
+    with scratch_scope():
+        decoded = materialize(transport.decode(records).withColumn("msg_value", F.expr("if(broken, msg_value, NULL)")))
+        events = write_once(decoded.where("NOT broken").drop("broken", "msg_value"), folder / "events")
+        broken = write_once(decoded.where("broken").select(*records.columns), folder / "broken")
+    stored = stack([events.withColumn("broken", F.lit(False)), broken.withColumn("broken", F.lit(True))])
     return stored.select(*transport.POSITION, "broken", "table_name", "operation", "event_ms", *image_texts())
 
 
@@ -50,7 +57,7 @@ def audit_topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write a copy of the topic with only each key's newest record, and return what it holds."""
     newest = transport.newest_per_key(Inputs(spark, data_dir).read("topic_records"))
-    return write_in_order(newest, workspace(spark, work_dir) / "topic").select(
+    return write_in_order(newest, workspace_for(spark, work_dir, data_dir, "topic_records") / "topic").select(
         *transport.POSITION,
         "stored_ms",
         lower_hex("msg_key").alias("key_hex"),

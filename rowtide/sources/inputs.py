@@ -42,6 +42,7 @@ SCHEMAS = {
     "src_orders_backup": source_schema(ORDERS),
     **{f"src_{table.name}": source_schema(table) for table in TABLES},
 }
+SNAPSHOT_NAMES = [f"src_{table.name}" for table in TABLES]
 
 
 def read_stream(folder: Folder, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,6 +70,11 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         return read_stream(self.location(name), SCHEMAS[name])
 
+    def fingerprint(self, name: str) -> str:
+        """Changes when the table gains, loses or alters a row, but not when its files are rearranged."""
+        rows, checksum = self.read(name).selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38, 0)))").first()
+        return f"{rows} rows, checksum {checksum}"
+
     def snapshot(self) -> dict[Table, DataFrame]:
         """The database's four tables."""
         return {table: self.read(f"src_{table.name}") for table in TABLES}
