@@ -11,7 +11,7 @@ from rowtide.core.folders import Folder, Versions
 from rowtide.core.frames import last_per_key, look_up, stack
 from rowtide.core.runtime import side_by_side
 from rowtide.core.scratch import materialize, scratch_scope
-from rowtide.operators import checkout, writes
+from rowtide.operators import capture, checkout, writes
 from rowtide.operators.bronze import Tables
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Table
 
@@ -20,12 +20,13 @@ class ShopTables:
     """A database snapshot with the runs that have changed it since.
 
     All outputs of a run are published together or not at all. They include which requests the run
-    decided, and those are passed over by later runs, so nothing is applied twice.
+    decided, and those are passed over by later runs, so nothing is applied twice. With a
+    ``capture_ms``, a checkout also publishes its change ``events``, stamped with that time.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Folder, snapshot: Tables):
+    def __init__(self, spark: SparkSession, root: str | Folder, snapshot: Tables, capture_ms: int | None = None):
         self.spark = spark
-        self._snapshot = snapshot
+        self._snapshot, self._capture_ms = snapshot, capture_ms
         self._runs = Versions(Folder(spark, root), "run")
 
     def _runs_with(self, name: str) -> list[int]:
@@ -60,6 +61,8 @@ class ShopTables:
 
     def place_orders(self, cart_lines: DataFrame) -> DataFrame:
         """Turn carts into orders and items and lower the stock. Returns every decided cart's outcome."""
+        if self._capture_ms is not None and self._runs_with("new_orders") != self._runs_with("events"):
+            raise ValueError("earlier checkouts were not captured, so their events would be missing")
         waiting = self._undecided(cart_lines, "cart_id", "placed_carts", "rejected_carts")
         if waiting is not None:
             with scratch_scope():
@@ -68,17 +71,25 @@ class ShopTables:
                 carts = materialize(checkout.decide_carts(lines, self.table(USERS)))
                 sold = materialize(checkout.number_lines(lines, carts, *self._id_bases(lines.count())))
                 outcomes, is_placed = carts.drop("first_line"), F.col("outcome") == checkout.PLACED
-                self._commit(
-                    {
-                        "placed_carts": outcomes.where(is_placed),
-                        "rejected_carts": outcomes.where(~is_placed),
-                        "new_orders": checkout.new_orders(sold),
-                        "new_order_items": checkout.new_items(sold),
-                        "products": checkout.lower_stock(products, sold),
-                    }
-                )
+                orders, items = checkout.new_orders(sold), checkout.new_items(sold)
+                lowered, overflows = checkout.lower_stock(products, sold)
+                outputs = {
+                    "placed_carts": outcomes.where(is_placed),
+                    "rejected_carts": outcomes.where(~is_placed),
+                    "new_orders": orders,
+                    "new_order_items": items,
+                    "products": lowered,
+                    "stock_overflows": overflows,
+                }
+                if self._capture_ms is not None:
+                    events, held = checkout.checkout_events(orders, items, products, self._capture_ms, self._next_seq())
+                    outputs |= {"events": events, "held_stock_moves": held}
+                self._commit(outputs)
         return self.output("placed_carts").unionByName(self.output("rejected_carts"))
 
+    def _next_seq(self) -> int:
+        return self.output("events").selectExpr("nvl(max(seq) + 1, 0)").first()[0] if self._runs_with("events") else 0
+
     def _id_bases(self, count: int) -> list[int]:
         """Where new order and item ids start. An orphaned item's order id is taken too, so no order adopts it."""
         items = self.table(ORDER_ITEMS)
@@ -99,7 +110,10 @@ class ShopTables:
         return self.output(applied)
 
     def update(self, table: Table, requests: DataFrame) -> DataFrame:
-        """Apply the UPDATE writes and quarantine those refused. Returns every update's ``old`` and ``new`` row."""
+        """Apply the UPDATE writes and quarantine those refused. Returns every update's ``old`` and ``new`` row.
+
+        Their events, ready to be published or loaded, are the output ``<table>_update_events``.
+        """
         applied, refused = f"{table.name}_updates", f"{table.name}_refused_updates"
         waiting = self._undecided(requests.where("operation = 'UPDATE'"), "write_id", applied, refused)
         if waiting is not None:
@@ -109,8 +123,9 @@ class ShopTables:
                 updates = materialize(writes.updated_rows(screened.where("refusal IS NULL"), table, rows))
                 final = last_per_key(updates.select("id", "write_id", "new"), ["id"], ["write_id"])
                 merged = rows.join(final, "id", "left").select(F.coalesce("new", F.struct(*table.names)).alias("row"))
-                whole = merged.select("row.*")
-                self._commit({applied: updates, refused: _refused(waiting, screened), table.name: whole})
+                outputs = {applied: updates, refused: _refused(waiting, screened), table.name: merged.select("row.*")}
+                events = capture.capture_updates(updates.withColumnRenamed("write_id", "seq"), table, self._capture_ms)
+                self._commit(outputs | {f"{table.name}_update_events": events})
         return self.output(applied)
 
 

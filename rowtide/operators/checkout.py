@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.core.frames import look_up, stack
-from rowtide.core.timeline import Timeline, following, previous, running_count, running_sum
+from rowtide.core.scratch import materialize
+from rowtide.core.timeline import Timeline, previous, running_count, running_sum
 from rowtide.functions.values import AMOUNT
 from rowtide.operators import capture
 from rowtide.shop import MONEY, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -52,13 +53,11 @@ def decide_carts(priced_lines: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def free_ids_after(taken: DataFrame, count: int) -> int:
-    """An id that ``count`` free ones follow: the highest, or the start of a gap once ids have run out."""
+    """The highest id taken, after which ``count`` new ones are given out, as a database sequence would."""
     highest = max(taken.agg(F.max("id")).first()[0] or 0, 0)
-    if highest + count <= MAX_ID:
-        return highest
-    ids = taken.where("id > 0").union(taken.sparkSession.range(1)).distinct()
-    gaps = Timeline(ids, [], ["id"]).add(next_id=following(F.col("id"))).rows
-    return gaps.where(F.col("next_id") - F.col("id") > count).agg(F.min("id")).first()[0]
+    if highest + count > MAX_ID:
+        raise OverflowError(f"the ids have run out: {count} more do not fit after {highest}")
+    return highest
 
 
 def number_lines(priced_lines: DataFrame, carts: DataFrame, last_order_id: int, last_item_id: int) -> DataFrame:
@@ -109,21 +108,27 @@ def stock_outlook(products: DataFrame, cart_lines: DataFrame) -> DataFrame:
     )
 
 
-def lower_stock(products: DataFrame, sold_lines: DataFrame) -> DataFrame:
-    """The product table after the sales. Stock widens to 64 bits, as no quantity rejects a cart."""
-    changes = {
-        "stock_quantity": F.col("stock_quantity") - F.col("units_sold"),
-        "updated_at": F.coalesce("sold_at", "updated_at"),
-    }
-    return _with_units_sold(products, sold_lines).withColumns(changes).select(*products.columns)
+def lower_stock(products: DataFrame, sold_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The product table after the sales, in its declared types, and the stock that those cannot hold.
+
+    No quantity rejects a cart, so stock can leave 32 bits. It is then unknown (null) in the table,
+    and the second result has its exact value for a stocktaking.
+    """
+    sold = _with_units_sold(products, sold_lines).withColumn("exact", F.col("stock_quantity") - F.col("units_sold"))
+    changes = {"stock_quantity": F.col("exact").try_cast("int"), "updated_at": F.coalesce("sold_at", "updated_at")}
+    lowered = sold.withColumns(changes)
+    overflows = lowered.where("NOT exact <=> stock_quantity").selectExpr("id", "exact AS stock_quantity")
+    return lowered.select(*products.columns), overflows
 
 
-def checkout_events(orders: DataFrame, items: DataFrame, products: DataFrame, event_ms: int | None = None) -> DataFrame:
-    """The events of new orders, as if each had been its own transaction, numbered by ``seq`` in item order.
+def checkout_events(
+    orders: DataFrame, items: DataFrame, products: DataFrame, event_ms: int | None = None, first_seq: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """The events of new orders, numbered by ``seq`` in item order, and the stock moves that no event can carry.
 
     An order gives its INSERT, then per line a stock UPDATE and the item's INSERT. ``products`` is the
     table before the sales, and each line's images follow from a running sum of its product's units.
-    Stock that no longer fits the event's 32 bits reads as missing.
+    If a product's stock leaves an event's 32 bits, all its moves are held back, with their exact values.
     """
     lines = Timeline(items, ["product_id"], ["id"]).add(
         sold=running_sum(F.col("quantity")), last_sale=previous(F.col("created_at"))
@@ -131,25 +136,24 @@ def checkout_events(orders: DataFrame, items: DataFrame, products: DataFrame, ev
     stocked = look_up(lines.rows, products.selectExpr("id AS product_id", "struct(*) AS product"), "product_id")
 
     def product_after(sold: Column, moment: Column) -> Column:
-        stock = (F.col("product.stock_quantity") - sold).try_cast("int")
+        stock = F.col("product.stock_quantity") - sold
         return F.col("product").withField("stock_quantity", stock).withField("updated_at", moment)
 
     def position(step: int) -> Column:
-        return ((F.col("item_id") - first_item) * 3 + step).alias("seq")
+        return ((F.col("item_id") - first_item) * 3 + first_seq + step).alias("seq")
 
     first_item = items.agg(F.min("id")).first()[0] or 0
     opening_items = items.groupBy(F.col("order_id").alias("id")).agg(F.min("id").alias("item_id"))
-    stock_moves = stocked.withColumnRenamed("id", "item_id").select(
-        position(1),
-        product_after(F.col("sold") - F.col("quantity"), F.coalesce("last_sale", "product.updated_at")).alias("old"),
-        product_after(F.col("sold"), F.col("created_at")).alias("new"),
-    )
+    old = product_after(F.col("sold") - F.col("quantity"), F.coalesce("last_sale", "product.updated_at")).alias("old")
+    new = product_after(F.col("sold"), F.col("created_at")).alias("new")
+    moves = materialize(stocked.withColumnRenamed("id", "item_id").select(position(1), "product_id", old, new))
+    overflowing = moves.where("NOT new.stock_quantity <=> try_cast(new.stock_quantity AS int)").select("product_id")
+    sent, held = (look_up(moves, overflowing.distinct(), "product_id", how) for how in ("left_anti", "left_semi"))
     opened = orders.join(opening_items, "id").select(position(0), *ORDERS.names)
     sold = items.withColumn("item_id", F.col("id")).select(position(2), *ORDER_ITEMS.names)
-    return stack(
-        [
-            capture.capture_inserts(opened, ORDERS, event_ms),
-            capture.capture_updates(stock_moves, PRODUCTS, event_ms),
-            capture.capture_inserts(sold, ORDER_ITEMS, event_ms),
-        ]
-    )
+    events = [
+        capture.capture_inserts(opened, ORDERS, event_ms),
+        capture.capture_updates(sent, PRODUCTS, event_ms),
+        capture.capture_inserts(sold, ORDER_ITEMS, event_ms),
+    ]
+    return stack(events), held

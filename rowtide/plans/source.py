@@ -9,9 +9,9 @@ from rowtide.functions.images import BEFORE, image_text, image_texts
 from rowtide.jobs.shop_tables import ShopTables
 from rowtide.operators import capture, checkout
 from rowtide.operators.sampling import sample_rows
-from rowtide.plans.common import SNAPSHOT_MS, product_writes_in, workspace
+from rowtide.plans.common import SNAPSHOT_MS, product_writes_in, workspace, workspace_for
 from rowtide.shop import ORDERS, PRODUCTS
-from rowtide.sources.inputs import Inputs
+from rowtide.sources.inputs import SNAPSHOT_NAMES, Inputs
 from rowtide.sources.tables import write_once
 
 
@@ -38,12 +38,10 @@ def capture_checkout_events(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, snapshot_ms: int = SNAPSHOT_MS
 ) -> DataFrame:
     """Place the waiting carts, write the order, item and stock events that this gives, and return those."""
-    inputs, folder = Inputs(spark, data_dir), workspace(spark, work_dir)
-    shop = ShopTables(spark, folder, inputs.snapshot())
+    inputs = Inputs(spark, data_dir)
+    shop = ShopTables(spark, workspace(spark, work_dir), inputs.snapshot(), capture_ms=snapshot_ms)
     shop.place_orders(inputs.read("cart_lines"))
-    orders, items = shop.output("new_orders"), shop.output("new_order_items")
-    events = checkout.checkout_events(orders, items, inputs.read("src_products"), snapshot_ms)
-    return write_once(events, folder / "events").select("seq", "msg_key", "operation", *image_texts())
+    return shop.output("events").select("seq", "msg_key", "operation", *image_texts())
 
 
 def stock_after_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +67,8 @@ def snapshot_to_insert_events(
 ) -> DataFrame:
     """Bootstrap a feed: write every row of the snapshot as an INSERT event, and return those."""
     events = capture.snapshot_events(Inputs(spark, data_dir).snapshot(), snapshot_ms)
-    return write_once(events, workspace(spark, work_dir) / "events").select(*_envelope(), *image_texts())
+    folder = workspace_for(spark, work_dir, data_dir, *SNAPSHOT_NAMES, snapshot_ms=snapshot_ms)
+    return write_once(events, folder / "events").select(*_envelope(), *image_texts())
 
 
 def snapshot_diff_orders(spark: SparkSession, data_dir: str, snapshot_ms: int = SNAPSHOT_MS) -> DataFrame:
@@ -86,7 +85,8 @@ def cascade_order_deletes(
     """Write the DELETE events of purging all cancelled orders together with their items, and return those."""
     snapshot = Inputs(spark, data_dir).snapshot()
     events = capture.cascade_deletes(snapshot, ORDERS, snapshot[ORDERS].where("status = 'CANCELLED'"), snapshot_ms)
-    stored = write_once(events, workspace(spark, work_dir) / "events")
+    folder = workspace_for(spark, work_dir, data_dir, *SNAPSHOT_NAMES, snapshot_ms=snapshot_ms)
+    stored = write_once(events, folder / "events")
     return stored.select(*_envelope(), image_text(BEFORE).alias("before_text"))
 
 

@@ -13,7 +13,7 @@ from rowtide.operators.sampling import sample_rows
 from rowtide.plans import source
 from rowtide.plans.common import product_writes_in
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS
-from rowtide.sources.inputs import EVENT_SCHEMA, Inputs
+from rowtide.sources.inputs import SCHEMAS, Inputs
 from tests.helpers import assert_rows
 
 
@@ -56,12 +56,32 @@ def test_checkout_writes_orders_items_and_stock_once(inputs, shop, folder):
     before = by_id(inputs.read("src_products"))
     stock = {key: row.stock_quantity for key, row in before.items()}
     expected = [(key, None if units is None else units - sold[key]) for key, units in stock.items()]
-    assert_rows(shop.table(PRODUCTS).select("id", "stock_quantity"), expected)
+    stored = (folder / "run-00000001" / "products").read(SCHEMAS["src_products"]).select("id", "stock_quantity")
+    assert_rows(stored, [(key, units if -(2**31) <= (units or 0) < 2**31 else None) for key, units in expected])
 
 
-def test_new_ids_come_from_a_gap_once_the_highest_is_taken(spark):
+def test_stock_beyond_its_type_is_kept_aside_exactly(spark):
+    products = spark.sql("SELECT id, -5 AS stock_quantity, localtimestamp() AS updated_at FROM range(2)")
+    lines = spark.sql("SELECT id AS product_id, id * 2147483647 AS quantity, NULL AS requested_at FROM range(2)")
+    lowered, overflows = checkout.lower_stock(products, lines)
+    assert_rows(lowered.select("id", "stock_quantity"), [(0, -5), (1, None)])
+    assert_rows(overflows, [(1, -2147483652)])
+
+
+def test_ids_follow_the_highest_until_they_run_out(spark):
     taken = spark.createDataFrame([(key,) for key in (None, -4, 2, 5, 9, 9, 2**63 - 2)], "id bigint")
-    assert [checkout.free_ids_after(taken, count) for count in (1, 2, 3, 4)] == [2**63 - 2, 2, 5, 9]
+    assert checkout.free_ids_after(taken, 1) == 2**63 - 2
+    with pytest.raises(OverflowError, match="ids have run out"):
+        checkout.free_ids_after(taken, 2)
+
+
+def test_every_checkout_run_adds_its_own_events(spark, inputs, folder):
+    shop, lines = ShopTables(spark, folder, inputs.snapshot(), capture_ms=1), inputs.read("cart_lines")
+    for waiting in (lines.where("cart_id < 40"), lines):
+        shop.place_orders(waiting)
+    events = shop.output("events")
+    assert_rows(bronze.history(events, ORDERS).select("id"), shop.output("new_orders").select("id"))
+    assert events.count() == events.select("seq").distinct().count()
 
 
 def test_checkout_events_carry_the_snapshot_to_the_new_tables(spark, data_dir, folder):
@@ -69,14 +89,17 @@ def test_checkout_events_carry_the_snapshot_to_the_new_tables(spark, data_dir, f
     shown = source.capture_checkout_events(spark, data_dir, folder.path)
     assert shown.count() == shown.select("seq").distinct().count()
     bootstrap = capture.snapshot_events(snapshot, 0).withColumn("seq", F.lit(-1))
-    events = materialize(stack([bootstrap, (folder / "events").read(EVENT_SCHEMA)]))
-    assert audits.chain_breaks(events).isEmpty()
     shop = ShopTables(spark, folder, snapshot)
+    events = materialize(stack([bootstrap, shop.output("events")]))
+    assert audits.chain_breaks(events).isEmpty()
     for table in (ORDERS, ORDER_ITEMS):
         current = silver.current(bronze.history(events, table), table.current)
         assert audits.reconcile(shop.table(table), current, table).isEmpty()
     stock = silver.current(bronze.history(events, PRODUCTS), ["stock_quantity"]).select("id", "stock_quantity")
-    assert_rows(stock, shop.table(PRODUCTS).selectExpr("id", "coalesce(try_cast(stock_quantity AS int), 0)"))
+    held = shop.output("held_stock_moves").select("new.id")
+    stored = shop.table(PRODUCTS).selectExpr("id", "coalesce(stock_quantity, 0)")
+    assert_rows(stock.join(held, "id", "left_anti"), stored.join(held, "id", "left_anti"))
+    assert shop.output("stock_overflows").join(held, "id", "left_anti").isEmpty()
 
 
 def test_every_insert_is_loaded_or_quarantined_once(spark, rough_dir, inputs, shop):
@@ -99,6 +122,7 @@ def test_updates_chain_up_to_the_stored_product(spark, rough_dir, inputs, shop):
         products[update.id] = update.new
     assert_rows(shop.update(PRODUCTS, requests), updates)
     assert by_id(shop.table(PRODUCTS)) == products
+    assert_rows(shop.output("products_update_events").select("seq"), [[update.write_id] for update in updates])
     refused = shop.output("products_refused_updates").count()
     assert len(updates) + refused == requests.where("operation = 'UPDATE'").select("write_id").distinct().count()
 
