@@ -37,11 +37,9 @@ def _scaled(buyers: DataFrame) -> DataFrame:
 def segment(buyer_totals: DataFrame, centres: Folder, segments: int = 5) -> DataFrame:
     """Add ``idle_ms`` and a k-means ``segment`` to each buyer, and store this fit's centres and sizes."""
     buyers = _scaled(materialize(buyer_totals)).withColumn("features", array_to_vector(F.array(*FEATURES)))
-    kinds = sorted(map(list, buyers.select(*FEATURES).distinct().take(segments + 1)))
-    if len(kinds) <= segments:
-        # Too few different buyers to cluster, so each kind is its own segment.
-        place = F.array_position(F.lit(kinds).cast("array<array<double>>"), F.array(*FEATURES))
-        assigned = buyers.withColumn("segment", (place - 1).cast("int"))
+    # Without any spread there is nothing to fit, and Spark's k-means fails on a single centre.
+    if buyers.where(" OR ".join(f"{name} <> 0" for name in FEATURES)).isEmpty():
+        assigned = buyers.withColumn("segment", F.lit(0))
     else:
         starts = [KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment") for seed in SEEDS]
         models = side_by_side(buyers.sparkSession, [partial(start.fit, buyers) for start in starts])
