@@ -5,11 +5,16 @@ A catalog can hold only SQL text, so the current and sales views are stated in S
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
+from rowtide.core.folders import Folder
 from rowtide.jobs.views import CURRENT_NAMES, HISTORY_NAMES, SALES_NAME
-from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import bronze, gold
 from rowtide.shop import DELETE, ORDER_ITEMS, TABLES, Table
 
+if TYPE_CHECKING:
+    from rowtide.jobs.warehouse import Warehouse
+
 STORAGE = "USING parquet OPTIONS (recursiveFileLookup true)"
 
 
@@ -39,9 +44,11 @@ def _sales_sql(database: str) -> str:
 def publish(warehouse: Warehouse, database: str) -> None:
     """Create or update external history tables and the views over them in a catalog database.
 
-    Publish again after compacting, erasing or resetting, which move the histories. Clients see new
-    batches after ``REFRESH TABLE``, or by themselves with ``spark.sql.metadataCacheTTLSeconds`` set.
+    The warehouse remembers the database: whichever job moves the histories repoints its tables, and
+    cleaning drops them. Clients in other processes see new batches after ``REFRESH TABLE``, or by
+    themselves with ``spark.sql.metadataCacheTTLSeconds`` set.
     """
+    (warehouse.home / "published" / database).make()
     run = warehouse.spark.sql
     run(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table in TABLES:
@@ -52,3 +59,31 @@ def publish(warehouse: Warehouse, database: str) -> None:
         current = _current_sql(database, table, warehouse.apply_deletes)
         run(f"CREATE OR REPLACE VIEW {database}.{CURRENT_NAMES[table]} AS {current}")
     run(f"CREATE OR REPLACE VIEW {database}.{SALES_NAME} AS {_sales_sql(database)}")
+
+
+def published(warehouse: Warehouse) -> list[str]:
+    """The databases of this session's catalog whose tables still point into the warehouse."""
+    spark, home = warehouse.spark, warehouse.home
+
+    def points_here(table: str) -> bool:
+        details = spark.sql(f"DESCRIBE EXTENDED {table}").collect() if spark.catalog.tableExists(table) else []
+        locations = [Folder(spark, value).uri for name, value, _ in details if name == "Location"]
+        return any(location.startswith(f"{home.uri}/") for location in locations)
+
+    return [name for name in (home / "published").names() if points_here(f"{name}.{HISTORY_NAMES[ORDER_ITEMS]}")]
+
+
+def refresh(warehouse: Warehouse) -> None:
+    for database in published(warehouse):
+        for name in HISTORY_NAMES.values():
+            warehouse.spark.catalog.refreshTable(f"{database}.{name}")
+
+
+def withdraw(warehouse: Warehouse, database: str) -> None:
+    """Drop the published views and tables. The tables are external, so their files stay."""
+    if database not in published(warehouse):
+        raise ValueError(f"the warehouse is not published in {database}")
+    for name in (SALES_NAME, *CURRENT_NAMES.values()):
+        warehouse.spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+    for name in HISTORY_NAMES.values():
+        warehouse.spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")

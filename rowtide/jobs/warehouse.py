@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from rowtide.core.folders import Folder, Versions
 from rowtide.core.frames import shuffle_partitions, stack
 from rowtide.core.runtime import side_by_side
-from rowtide.jobs import views
-from rowtide.operators import bronze
+from rowtide.core.scratch import materialize, scratch_scope
+from rowtide.jobs import catalog, views
+from rowtide.operators import bronze, silver
 from rowtide.operators.history import PERSONAL_COLUMNS, with_erasure_flag, without_personal_data
 from rowtide.shop import TABLES, USERS, Table
 from rowtide.sources.inputs import RECORD_SCHEMA
@@ -22,6 +23,8 @@ from rowtide.sources.tables import AppendTable, RewritableTable
 UNROUTED_SCHEMA = "table_name string, operation string, timestamp bigint, feed int, seq bigint, partition_no int"
 FILE_BYTES = 256 * 2**20
 IGNORES_DELETES = "ignores_deletes"
+# The session setting that names the warehouse whose views the session holds.
+SERVED_ROOT = "rowtide.servedWarehouse"
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +39,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | Folder):
         self.spark = spark
         self._installs = Versions(Folder(spark, root), "install")
-        self._serving = False
+
+    @property
+    def _serving(self) -> bool:
+        return self.spark.conf.get(SERVED_ROOT, None) == self._installs.folder.uri
 
     @property
     def home(self) -> Folder:
@@ -83,13 +89,15 @@ class Warehouse:
         for table in TABLES:
             self.table(table).folder.make()
         views.register(self.histories(), apply_deletes=self.apply_deletes)
-        self._serving = True
+        self.spark.conf.set(SERVED_ROOT, self._installs.folder.uri)
         return self
 
     def clean(self) -> list[str]:
-        """Drop tables, views and read positions. Returns dropped folders that are left to remove."""
+        """Drop tables, views, published names and read positions. Returns dropped folders that are left to remove."""
         views.drop(self.spark)
-        self._serving = False
+        self.spark.conf.unset(SERVED_ROOT)
+        for database in catalog.published(self):
+            catalog.withdraw(self, database)
         if self.home.names():
             self._installs.next().make()
         return _report(self._installs.retire(self._installs.newest()))
@@ -105,11 +113,13 @@ class Warehouse:
         return bronze.flatten(bronze.from_feed(events), TABLES, self.deletes)
 
     def append(self, flat: DataFrame, batch: str) -> None:
-        """Add flattened events to those tables that do not hold the named batch yet."""
-        writes = [partial(self.table(table).append, bronze.route(flat, table), batch) for table in TABLES]
+        """Add flattened events to the tables that lack the named batch, in files ordered by id and time."""
+        routed = {table: bronze.route(flat, table).sortWithinPartitions("id", "timestamp") for table in TABLES}
+        writes = [partial(self.table(table).append, rows, batch) for table, rows in routed.items()]
         side_by_side(self.spark, [*writes, partial(self.unrouted.append, bronze.unrouted(flat), batch)])
         if self._serving:
             views.refresh(self.spark)
+        catalog.refresh(self)
 
     def load(self, events: DataFrame, batch: str) -> Warehouse:
         """Append a batch of decoded events. Loading under the same name again adds nothing."""
@@ -156,20 +166,41 @@ class Warehouse:
         side_by_side(self.spark, [partial(compact_one, self.table(table)) for table in TABLES])
         return self._switch_over()
 
+    def archive(self, horizon_ms: int) -> list[str]:
+        """Move the versions that were superseded before the horizon out of the histories.
+
+        No state from the horizon on changes. Pause the consumers meanwhile. Returns superseded
+        folders that are left to remove.
+        """
+
+        def archive_one(table: RewritableTable) -> None:
+            marked = silver.with_superseded(table.read(), horizon_ms)
+            rows = materialize(marked.sortWithinPartitions("superseded", "id", "timestamp"))
+            if not rows.where("superseded").isEmpty():
+                table.replace(rows.where("NOT superseded"), rows.where("superseded"))
+
+        with scratch_scope():
+            side_by_side(self.spark, [partial(archive_one, self.table(table)) for table in TABLES])
+        return self._switch_over()
+
     def erase_deleted_users(self) -> list[str]:
-        """Rewrite the user history without the personal data of deleted accounts, if it holds any.
+        """Rewrite the user history and its archive without the personal data of deleted accounts, if it holds any.
 
         Returns superseded folders that are left to remove; the erasure is complete once they are gone.
         """
         table = self.table(USERS)
-        exposed = with_erasure_flag(table.read()).where(F.col("erased") & (F.concat(*PERSONAL_COLUMNS) != ""))
+        versions = stack([table.read(), table.archived().withColumn("archived", F.lit(True))])
+        exposed = with_erasure_flag(versions).where(F.col("erased") & (F.concat(*PERSONAL_COLUMNS) != ""))
         if not exposed.isEmpty():
-            table.rewrite(without_personal_data)
+            erased = without_personal_data(versions)
+            table.replace(erased.where("archived IS NULL"), erased.where("archived"), whole_archive=True)
         return self._switch_over()
 
     def _switch_over(self) -> list[str]:
         if self._serving:
             self.set_up()
+        for database in catalog.published(self):
+            catalog.publish(self, database)
         return _report([path for table in TABLES for path in self.table(table).retire()])
 
 

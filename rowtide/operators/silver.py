@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.core.frames import last_per_key
+from rowtide.core.frames import last_per_key, look_up
 from rowtide.functions.images import is_delete
 from rowtide.operators.bronze import Tables, version_order
 from rowtide.shop import ORDER_ITEMS, Table
@@ -40,6 +40,14 @@ def state_as_of(history: DataFrame, table: Table, moment_ms: int) -> DataFrame:
     return current(history.where(F.col("timestamp") <= moment_ms), table.history)
 
 
+def with_superseded(history: DataFrame, horizon_ms: int) -> DataFrame:
+    """Add whether a later version from before the horizon has ``superseded`` each one."""
+    position = F.struct(*version_order(history))
+    newest = history.where(F.col("timestamp") < horizon_ms).groupBy("id").agg(F.max(position).alias("newest"))
+    superseded = F.coalesce(position < F.col("newest"), F.lit(False))
+    return look_up(history, newest, "id").withColumn("superseded", superseded).drop("newest")
+
+
 def view_of(rows: DataFrame, table: Table) -> DataFrame:
     """Current rows in the shape that analysts see: only order items show when they last changed."""
     changed = [F.col("timestamp").alias("event_timestamp")] if table == ORDER_ITEMS else []

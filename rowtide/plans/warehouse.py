@@ -14,13 +14,14 @@ from rowtide.jobs.current_tables import BootstrappedTable
 from rowtide.jobs.sales_table import SalesTable
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators.history import with_erasure_flag
-from rowtide.plans.common import SNAPSHOT_MS, all_tables, as_text, events_in, midnight_ms, workspace
-from rowtide.shop import MONEY, ORDERS, TABLES, USERS
+from rowtide.plans.common import SNAPSHOT_MS, all_tables, as_text, events_in, midnight_ms, workspace, workspace_for
+from rowtide.shop import MONEY, ORDERS, TABLES, USERS, Table
 from rowtide.sources.inputs import Inputs
 from rowtide.sources.replay import portions
 from rowtide.streaming.ingest import EventLoader
 
 LAST_REFRESH_MS = midnight_ms("2025-03-25")
+HORIZON_MS = midnight_ms("2025-03-01")
 
 # An analyst's question in Spark SQL. Lines are summed per order first, so that its total counts once.
 SALES_PER_STATUS = f"""
@@ -38,9 +39,14 @@ GROUP BY order_status
 """
 
 
+def _loaded(spark: SparkSession, data_dir: str, work_dir: str | None) -> Warehouse:
+    folder = workspace_for(spark, work_dir, data_dir, "cdc_events")
+    return Warehouse(spark, folder).load(events_in(spark, data_dir), "backfill")
+
+
 def backfill_bronze(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the events into the four histories as one batch, and return what those hold."""
-    warehouse = Warehouse(spark, workspace(spark, work_dir)).load(events_in(spark, data_dir), "backfill")
+    warehouse = _loaded(spark, data_dir, work_dir)
     own_columns = [name for table in TABLES for name in table.history]
     rows = all_tables(lambda table: warehouse.table(table).read())
     return rows.select("table_name", "seq", "operation", "timestamp", "id", *own_columns)
@@ -60,12 +66,12 @@ def serve_sql_views(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, sql: str = SALES_PER_STATUS
 ) -> DataFrame:
     """Load a warehouse and answer a question in SQL over its views, by default on sales per order status."""
-    return Warehouse(spark, workspace(spark, work_dir)).load(events_in(spark, data_dir), "backfill").sql(sql)
+    return _loaded(spark, data_dir, work_dir).sql(sql)
 
 
 def compact_history(spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 8) -> DataFrame:
     """Load the events in many batches, compact the histories, and return what they hold afterwards."""
-    warehouse = Warehouse(spark, workspace(spark, work_dir))
+    warehouse = Warehouse(spark, workspace_for(spark, work_dir, data_dir, "cdc_events", batches=batches))
     with scratch_scope():
         # Sorted, so that each of the many small writes reads only its own pages.
         flat = materialize(warehouse.flatten(events_in(spark, data_dir)).sortWithinPartitions("table_name", "seq"))
@@ -76,10 +82,25 @@ def compact_history(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return rows.select("table_name", "id", "timestamp", "seq", "operation", "row_text")
 
 
+def archive_old_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon_ms: int = HORIZON_MS
+) -> DataFrame:
+    """Load the histories, move the versions superseded before a horizon to an archive, and return both stores."""
+    warehouse = _loaded(spark, data_dir, work_dir)
+    warehouse.archive(horizon_ms)
+
+    def both_stores(table: Table) -> DataFrame:
+        kept, moved = warehouse.table(table).read(), warehouse.table(table).archived()
+        rows = kept.withColumn("archived", F.lit(False)).union(moved.withColumn("archived", F.lit(True)))
+        return as_text(rows, table.history).select("id", "timestamp", "seq", "operation", "row_text", "archived")
+
+    return all_tables(both_stores)
+
+
 def erase_deleted_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the user history, erase the personal data of deleted accounts, and return what remains stored."""
     user_events = events_in(spark, data_dir).where(F.col("table_name") == USERS.name)
-    warehouse = Warehouse(spark, workspace(spark, work_dir)).load(user_events, "users")
+    warehouse = Warehouse(spark, workspace_for(spark, work_dir, data_dir, "cdc_events")).load(user_events, "users")
     warehouse.erase_deleted_users()
     rewritten = with_erasure_flag(warehouse.table(USERS).read())
     return rewritten.select("id", *USERS.history, "operation", "timestamp", "seq", "erased")
@@ -101,6 +122,7 @@ def incremental_gold_refresh(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, last_refresh_ms: int = LAST_REFRESH_MS
 ) -> DataFrame:
     """Store the sales table as of the last refresh, merge what was stored since, and return the changed lines."""
-    events, sales = events_in(spark, data_dir), SalesTable(spark, workspace(spark, work_dir))
+    folder = workspace_for(spark, work_dir, data_dir, "cdc_events", last_refresh_ms=last_refresh_ms)
+    events, sales = events_in(spark, data_dir), SalesTable(spark, folder)
     sales.refresh(events.where(F.col("stored_ms") < last_refresh_ms), batch=0)
     return sales.refresh(events.where(F.col("stored_ms") >= last_refresh_ms), batch=1)

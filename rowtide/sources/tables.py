@@ -6,6 +6,7 @@ that failed between two tables can simply be run again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
@@ -94,6 +95,7 @@ class RewritableTable(AppendTable):
     def __init__(self, folder: Folder, schema: str):
         super().__init__(folder, schema)
         self.generations = Versions(folder, "generation")
+        self._archive = folder / "archive"
 
     @property
     def generation(self) -> int:
@@ -110,19 +112,36 @@ class RewritableTable(AppendTable):
     def has(self, batch: str | int) -> bool:
         return super().has(batch) or _batch_folder(batch) in self._absorbed()
 
+    def _archive_parts(self) -> list[str]:
+        return (self.folder.read_text("_archive_parts") or "").splitlines()
+
+    def archived(self) -> DataFrame:
+        """The rows that were moved out. A part counts only once a generation names it, so a move is atomic."""
+        return self._archive.read(self.schema, self._archive_parts())
+
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Write ``change`` of all rows, and switch readers over only if no row was lost or gained."""
-        batches = self.folder.names()
+        self.replace(change(self.read()))
+
+    def replace(self, kept: DataFrame, moved: DataFrame | None = None, whole_archive: bool = False) -> None:
+        """Like :meth:`rewrite`, with ``moved`` rows that join the archive or, as the ``whole_archive``, replace it."""
+        batches, parts = self.folder.names(), [] if whole_archive else self._archive_parts()
         with self.generations[self.generation + 1].staged() as draft:
-            change(self.read()).to(self.schema).write.parquet((draft / "rewritten").path)
+            kept.to(self.schema).write.parquet((draft / "rewritten").path)
             expected, written = self.read().count(), draft.read(self.schema).count()
+            if moved is not None:
+                parts.append(uuid.uuid4().hex)
+                written += write_once(moved.to(self.schema), self._archive / parts[-1]).count()
+                expected += self.archived().count() if whole_archive else 0
+            draft.write_text("_archive_parts", "\n".join(parts))
             if written != expected:
                 raise RuntimeError(f"rewriting {self.root} gave {written} rows instead of {expected}")
             draft.write_text("_absorbed", "\n".join(sorted({*batches, *self._absorbed()})))
 
     def retire(self) -> list[str]:
         """Discard superseded generations; return those that an earlier run made and that so remain."""
-        return self.generations.retire(self.generation)
+        unused = [self._archive / name for name in set(self._archive.names()) - set(self._archive_parts())]
+        return self.generations.retire(self.generation) + [part.path for part in unused if not part.discard()]
 
 
 class SnapshotTable:
