@@ -26,6 +26,7 @@ from rowtide.sources.topic import FolderTopic, KafkaTopic
 from rowtide.streaming.enrich import OrderItemJoiner, SalesEnricher
 from rowtide.streaming.flow import Flow
 from rowtide.streaming.ingest import Ingestor, TopicConsumer
+from rowtide.streaming.live_sales import LiveSales
 from rowtide.streaming.monitors import BuyerSessions, ChangeRates, OrderBursts, StuckOrders
 from rowtide.streaming.state import CategorySales, LowStock, SilverUpserter
 
@@ -103,7 +104,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the user history without the personal data of deleted accounts."""
-    Warehouse(spark, args.warehouse).erase_deleted_users()
+    if left := Warehouse(spark, args.warehouse).erase_deleted_users():
+        raise SystemExit(f"the erasure is incomplete until these superseded folders are removed: {', '.join(left)}")
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the versions that were superseded before a horizon out of the histories."""
+    Warehouse(spark, args.warehouse).archive(args.horizon_ms)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +118,11 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     catalog.publish(Warehouse(spark, args.warehouse), args.database)
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Drop the warehouse's tables and views from a catalog database, leaving their files."""
+    catalog.withdraw(Warehouse(spark, args.warehouse), args.database)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the histories, the current views and the sales view."""
     return Warehouse(spark, args.warehouse).sql(args.text)
@@ -124,7 +136,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn the database log into topic records, from the saved position on."""
     job = Ingestor(spark, args.relations, _topic(spark, args.topic), args.position, args.format)
-    job.drain(read_stream(Folder(spark, args.log), LOG_SCHEMA, args.batch_size), args.interval)
+    job.drain(read_stream(Folder(spark, args.log), LOG_SCHEMA), args.interval)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -135,8 +147,19 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one streaming job's stored tables up to date from a folder of decoded events."""
-    events = read_stream(Folder(spark, args.events), EVENT_SCHEMA, args.batch_size)
-    FOLLOWERS[args.job](spark, args.folder).drain(events, args.interval)
+    job = FOLLOWERS[args.job](spark, args.folder)
+    events = read_stream(Folder(spark, args.events), EVENT_SCHEMA, None if job.ORDERED else args.batch_size)
+    job.drain(events, args.interval)
+
+
+def live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a stored sales table current from the topic, and write its events to <folder>/events for 'follow'."""
+    LiveSales(spark, args.folder, args.format).drain(_topic(spark, args.topic).stream(), args.interval)
+
+
+def lag(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far the warehouse's consumer is behind a topic folder in each partition."""
+    return TopicConsumer(Warehouse(spark, args.warehouse)).lag(FolderTopic(spark, args.topic).read())
 
 
 def flow(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -177,7 +200,8 @@ ARGUMENTS = {
     "--position": {"required": True, "help": "the folder in which the job saves how far it has read"},
     "--format": {"choices": list(transport.ENCODERS), "default": transport.PROTOBUF, "help": "the records' encoding"},
     "--interval": {"help": "keep running with a batch this often, such as '5 seconds'; else end when caught up"},
-    "--batch-size": {"type": int, "help": "the most files, or Kafka records, in one batch"},
+    "--batch-size": {"type": int, "help": "the most files or Kafka records in a batch; enrich_sales takes all"},
+    "--horizon-ms": {"type": int, "required": True, "help": "the moment from which every state stays answerable"},
     "--max-broken": {"type": _broken_limit, "default": 0, "help": "broken records to tolerate, or 'any' (default 0)"},
     "--url": {"required": True, "help": "the database's JDBC address"},
     "--option": {"type": _setting, "action": "append", "default": [], "help": "a JDBC source option as name=value"},
@@ -191,12 +215,16 @@ COMMANDS = {
     reset: ["warehouse", "--ignore-deletes"],
     compact: ["warehouse"],
     erase: ["warehouse"],
+    archive: ["warehouse", "--horizon-ms"],
     publish: ["warehouse", "database"],
+    withdraw: ["warehouse", "database"],
     sql: ["warehouse", "text", "--output"],
     backfill: ["warehouse", "--events", "--batch"],
-    ingest: ["--log", "--relations", "--topic", "--position", "--format", "--interval", "--batch-size"],
+    ingest: ["--log", "--relations", "--topic", "--position", "--format", "--interval"],
     consume: ["warehouse", "--topic", "--max-broken", "--format", "--interval", "--batch-size"],
     follow: ["job", "folder", "--events", "--interval", "--batch-size"],
+    live: ["folder", "--topic", "--format", "--interval"],
+    lag: ["warehouse", "--topic", "--output"],
     flow: ["root", "--log", "--relations", "--max-broken", "--output"],
     export: ["data_dir", "--url", "--option", "--position-query"],
     run: ["plan", "data_dir", "--set", "--output"],
@@ -223,7 +251,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is None:
         for name, plan in plans().items():
-            print(f"{name}: {plan.__doc__}")
+            print(f"{name}: {plan.__doc__.splitlines()[0]}")
         return
     if args.command is run:
         try:

@@ -57,6 +57,12 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows.hint("merge")
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """About how much memory flat rows take: their texts, and eight bytes for every value."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0
+
+
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, in the new column ``name``.
 

@@ -27,6 +27,9 @@ class SalesTable:
         self._inputs = CurrentTables(spark, Folder(spark, root) / "current", gold.SALES_INPUTS)
         self._lines = KeyedTable(Folder(spark, root) / "sales", SCHEMA, ["order_item_id"], ["batch"])
 
+    def is_started(self) -> bool:
+        return self._lines.next_batch() > 0
+
     def read(self, among: KeySet | None = None) -> DataFrame:
         return self._lines.read(among=among).where(F.col("change_type") != DELETE).select(*gold.SALES_COLUMNS)
 

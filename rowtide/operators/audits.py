@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.core.frames import differences, look_up, stack
+from rowtide.core.scratch import materialize
 from rowtide.core.timeline import previous
 from rowtide.functions.images import AFTER, BEFORE, filled_field, image, is_complete_update, is_delete, subject_field
 from rowtide.functions.values import AMOUNT, image_value, money, or_blank, total
@@ -63,6 +64,24 @@ def reconcile(source: DataFrame, current: DataFrame, table: Table) -> DataFrame:
     return changes.select("id", finding.alias("finding"), F.col("new").alias("source"), F.col("old").alias("warehouse"))
 
 
+def explain_drift(source: DataFrame, history: DataFrame, backlog: DataFrame, table: Table) -> DataFrame:
+    """:func:`reconcile` for a stored history, with each id's ``history_rows``, a ``cause`` and ``mended_ms``.
+
+    A version of the ``backlog`` mends a row if storing it alone would end the disagreement.
+    """
+    position = F.struct(*bronze.VERSION_ORDER)
+    last = materialize(silver.last_versions(history, table.current, F.count("*").alias("history_rows")))
+    stored = last.select("id", "history_rows", position.alias("position"))
+    findings = materialize(reconcile(source, silver.live(last), table).join(stored, "id", "left"))
+    agrees = F.struct(*table.current) == F.struct(*[f"source.{name}" for name in table.current])
+    ends_it = F.when(F.col("operation") == DELETE, F.isnull("source")).otherwise(F.isnotnull("source") & agrees)
+    follows = F.isnull("position") | (position > F.col("position"))
+    mending = look_up(backlog, findings, "id", "inner").where(follows & ends_it)
+    mended = mending.groupBy("id").agg(F.min("stored_ms").alias("mended_ms"))
+    cause = F.when(F.isnotnull("mended_ms"), "delayed").when(F.isnull("position"), "never_loaded").otherwise("lost")
+    return findings.join(mended, "id", "left").withColumn("cause", cause).fillna({"history_rows": 0})
+
+
 def repair_events(source: DataFrame, current: DataFrame, table: Table, event_ms: int) -> DataFrame:
     """The events that make Silver agree with a snapshot. Before images hold only the columns that Silver keeps."""
     findings = reconcile(source, current, table).join(source.selectExpr("id", "struct(*) AS new"), "id", "left")

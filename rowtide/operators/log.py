@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.core.frames import broadcast_if_small, first_per_key, last_per_key, look_up
+from rowtide.core.frames import broadcast_if_small, first_per_key, last_per_key, look_up, stack
 from rowtide.core.scratch import materialize
 from rowtide.core.timeline import Timeline, previous
 from rowtide.functions.images import AFTER, BEFORE, per_table, routing_key, subject_field
 from rowtide.functions.values import integer, or_blank
+from rowtide.operators.bronze import Feed
 from rowtide.shop import DELETE, INSERT, ROW_OPERATIONS, TABLE_NAMES, TABLES, UPDATE, Table
 
 BEGIN, COMMIT, TRUNCATE = "BEGIN", "COMMIT", "TRUNCATE"
@@ -164,12 +165,29 @@ def committed_events(messages: DataFrame, relations: DataFrame) -> DataFrame:
     return change_events(messages, relations).join(committed, "seq")
 
 
-def truncated_rows(messages: DataFrame, relations: DataFrame) -> DataFrame:
-    """Rows that the events leave standing although a later TRUNCATE, which gives no event, removed them."""
+def truncated_rows(feeds: Sequence[DataFrame], messages: DataFrame, relations: DataFrame) -> DataFrame:
+    """Rows that the feeds' events leave standing although a later TRUNCATE, which gives no event, removed them.
+
+    The other feeds hold what came before the log, so a row whose last change is in one has no ``last_lsn``.
+    """
     truncates = _with_layout(messages.where(F.col("kind") == TRUNCATE), layouts(relations).drop("column_names"))
     last_truncates = truncates.groupBy("table_name").agg(F.max("lsn").alias("truncate_lsn"))
     row_id = per_table(lambda table: subject_field(table, "id")).alias("id")
-    changes = change_events(messages, relations).select("table_name", row_id, F.expr("seq AS last_lsn"), "operation")
-    last_changes = last_per_key(materialize(changes).where("id IS NOT NULL"), ["table_name", "id"], ["last_lsn"])
-    standing = last_changes.where(F.col("operation") != DELETE).drop("operation")
-    return look_up(standing, broadcast_if_small(last_truncates), "table_name").where("last_lsn < truncate_lsn")
+    last_lsn = F.when(F.col("feed") == int(Feed.LOG), F.col("seq")).alias("last_lsn")
+    order = ["event_ms", "feed", "seq", "partition_no"]
+    changes = materialize(stack(feed.select("table_name", row_id, last_lsn, "operation", *order) for feed in feeds))
+    last_changes = last_per_key(changes.where("id IS NOT NULL"), ["table_name", "id"], ["last_lsn", *order])
+    standing = last_changes.where(F.col("operation") != DELETE).drop("operation", *order)
+    truncated = look_up(standing, broadcast_if_small(last_truncates), "table_name", "inner")
+    return truncated.where("last_lsn IS NULL OR last_lsn < truncate_lsn")
+
+
+def with_named_values(messages: DataFrame, relations: DataFrame) -> DataFrame:
+    """Add ``old`` and ``new``, maps from column name to text, which are null where no description is in force."""
+    names = F.col("column_names")
+    known = F.array_distinct(F.array_compact(names))
+    places = F.transform(known, lambda name: (F.size(names) - F.array_position(F.reverse(names), name)).cast("int"))
+    placed = layouts(relations).withColumn("places", F.map_from_arrays(known, places))
+    bound = _with_layout(messages, placed.select("relation_id", "from_lsn", "to_lsn", "places"))
+    maps = [f"transform_values(places, (name, at) -> get({side}_values, at)) AS {side}" for side in ("old", "new")]
+    return bound.selectExpr(*messages.columns, *maps)

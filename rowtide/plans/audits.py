@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.core.frames import stack
 from rowtide.functions.images import image_texts
+from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import audits, bronze, orders, silver, writes
 from rowtide.operators.bronze import Deletes
 from rowtide.plans.common import (
@@ -18,9 +19,10 @@ from rowtide.plans.common import (
     product_writes_in,
     struct_text,
     workspace,
+    workspace_for,
 )
 from rowtide.shop import ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Table
-from rowtide.sources.inputs import Inputs
+from rowtide.sources.inputs import SNAPSHOT_NAMES, Inputs
 from rowtide.sources.tables import write_once
 
 
@@ -41,14 +43,37 @@ def reconcile_source_with_silver(spark: SparkSession, data_dir: str, snapshot_ms
     return all_tables(findings)
 
 
+def audit_stored_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, snapshot_ms: int = SNAPSHOT_MS
+) -> DataFrame:
+    """Where a stored warehouse disagrees with the snapshot, and whether the change is delayed or lost.
+
+    Without a ``warehouse_dir``, one is first loaded with the events stored before the snapshot.
+    """
+    events, warehouse = events_in(spark, data_dir), Warehouse(spark, workspace(spark, warehouse_dir))
+    if not warehouse_dir:
+        warehouse.load(events.where(F.col("stored_ms") < snapshot_ms), "before the snapshot")
+    snapshot, histories = Inputs(spark, data_dir).snapshot(), warehouse.histories()
+    backlog = bronze.flatten(bronze.from_feed(events.where(F.col("stored_ms") >= snapshot_ms)), keep=["stored_ms"])
+
+    def findings(table: Table) -> DataFrame:
+        found = audits.explain_drift(snapshot[table], histories[table], bronze.events_of(backlog, table), table)
+        texts = [struct_text(side, table.current).alias(f"{side}_text") for side in ("source", "warehouse")]
+        delay = (F.col("mended_ms") - snapshot_ms).alias("delay_ms")
+        return found.select("id", "finding", "cause", *texts, "history_rows", delay)
+
+    return all_tables(findings)
+
+
 def repair_warehouse_drift(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, snapshot_ms: int = SNAPSHOT_MS
 ) -> DataFrame:
     """Write the events that, once loaded, bring the warehouse into step with the snapshot, and return them."""
     snapshot = Inputs(spark, data_dir).snapshot()
     current = _current_before(spark, data_dir, snapshot_ms)
+    folder = workspace_for(spark, work_dir, data_dir, "cdc_events", *SNAPSHOT_NAMES, snapshot_ms=snapshot_ms)
     events = stack(audits.repair_events(snapshot[table], current[table], table, snapshot_ms) for table in snapshot)
-    stored = write_once(events, workspace(spark, work_dir) / "events")
+    stored = write_once(events, folder / "events")
     return stored.select("msg_key", "operation", "event_ms", *image_texts())
 
 

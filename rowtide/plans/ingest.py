@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.core.frames import stack
 from rowtide.functions.images import image_texts
 from rowtide.functions.values import lower_hex
 from rowtide.jobs import views
+from rowtide.jobs.mirror import Mirror
 from rowtide.jobs.warehouse import Warehouse
-from rowtide.operators import log, metrics, silver
-from rowtide.plans.common import all_tables, as_text, workspace
+from rowtide.operators import bronze, log, metrics, silver, transport
+from rowtide.plans.common import all_tables, as_text, midnight_ms, workspace, workspace_for
+from rowtide.shop import TABLES
 from rowtide.sources.inputs import Inputs
+from rowtide.sources.replay import deliveries
 from rowtide.sources.tables import write_once
 from rowtide.sources.topic import FolderTopic
 from rowtide.streaming.flow import Flow, outage_drill
 from rowtide.streaming.ingest import Ingestor, TopicConsumer
 
+PAUSE_MS = midnight_ms("2025-04-09")
+
 
 def ingest_log_to_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the log into a topic of three partitions, and return the records that the topic then holds."""
@@ -40,6 +46,44 @@ def ingest_topic_to_bronze(spark: SparkSession, data_dir: str, work_dir: str | N
     return rows.selectExpr("partition_no", "seq AS offset_no", "table_name", "operation", "timestamp", "id", "row_text")
 
 
+def _progress(consumer: TopicConsumer, records: DataFrame) -> DataFrame:
+    """Per partition, the consumer's saved offset, what it has stored, and its lag."""
+    warehouse, lag = consumer.warehouse, consumer.lag(records)
+    stores = {
+        "history_rows": stack(rows.select("partition_no") for rows in warehouse.histories().values()),
+        "broken_rows": warehouse.quarantine.read(),
+        "unrouted_rows": warehouse.unrouted.read(),
+    }
+    stored = stack(rows.select("partition_no", F.lit(name).alias("store")) for name, rows in stores.items())
+    counts = stored.groupBy("partition_no").pivot("store", list(stores)).count()
+    report = lag.join(counts, "partition_no", "left").fillna(0, list(stores))
+    return report.select("partition_no", "next_offset", *stores, "lag_records", "lag_bytes", "lag_ms")
+
+
+def track_consumer_offsets(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pause_ms: int = PAUSE_MS
+) -> DataFrame:
+    """Consume each partition up to its first record from a moment on, then the rest, reporting the lag after each."""
+    folder = workspace_for(spark, work_dir, data_dir, "topic_records", pause_ms=pause_ms)
+    records, warehouse = Inputs(spark, data_dir).read("topic_records"), Warehouse(spark, folder / "warehouse")
+    stops = records.where(F.col("stored_ms") >= pause_ms).groupBy("partition_no").agg(F.min("offset_no").alias("stop"))
+    # One stop per topic partition.
+    marked, early = records.join(F.broadcast(stops), "partition_no", "left"), F.expr("stop IS NULL OR offset_no < stop")
+    parts, reports = [marked.where(side).drop("stop") for side in (early, ~early)], []
+    for run_no, stream in enumerate(deliveries(parts, folder / "inbox"), start=1):
+        progress = _progress(TopicConsumer(warehouse, max_broken=None).drain(stream), records)
+        reports.append(write_once(progress.select(F.lit(run_no).alias("run_no"), "*"), folder / f"report-{run_no}"))
+    return stack(reports)
+
+
+def mirror_published_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replicate every table of the log, whatever its columns, and return the stored rows as text."""
+    inputs, mirror = Inputs(spark, data_dir), Mirror(workspace(spark, work_dir))
+    mirror.merge(inputs.read("wal_messages"), inputs.read("wal_relations"))
+    fields = "transform(map_entries(fields), field -> field.key || '=' || coalesce(field.value, '<null>'))"
+    return mirror.read().selectExpr("table_name", "row_id", "lsn", f"array_join({fields}, '|') AS row_text")
+
+
 def log_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run every stage from the log to the sales view, and return the dashboard's figures."""
     inputs = Inputs(spark, data_dir)
@@ -52,7 +96,7 @@ def outage_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Rehearse an outage that left backlogs in the topic and the log, and return the rows then current."""
     inputs = Inputs(spark, data_dir)
     flow = outage_drill(
-        workspace(spark, work_dir),
+        workspace_for(spark, work_dir, data_dir, "topic_records", "wal_messages"),
         inputs.location("wal_relations"),
         stored=inputs.stream("cdc_events"),
         records=inputs.read("topic_records"),
@@ -71,14 +115,16 @@ def log_to_change_events(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Write an archived log as typed events, each change once, and return them with their images as text."""
     inputs = Inputs(spark, data_dir)
     events = log.change_events(inputs.read("wal_messages"), inputs.read("wal_relations"))
-    return _shown(write_once(events, workspace(spark, work_dir) / "events"))
+    folder = workspace_for(spark, work_dir, data_dir, "wal_messages", "wal_relations")
+    return _shown(write_once(events, folder / "events"))
 
 
 def committed_change_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write only the events of committed transactions, so that no reader sees half of one, and return them."""
     inputs = Inputs(spark, data_dir)
     events = log.committed_events(inputs.read("wal_messages"), inputs.read("wal_relations"))
-    return _shown(write_once(events, workspace(spark, work_dir) / "events"), "commit_lsn")
+    folder = workspace_for(spark, work_dir, data_dir, "wal_messages", "wal_relations")
+    return _shown(write_once(events, folder / "events"), "commit_lsn")
 
 
 def assemble_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +139,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_truncated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows from the log that the warehouse would keep although their table was truncated afterwards."""
-    inputs = Inputs(spark, data_dir)
-    return log.truncated_rows(inputs.read("wal_messages"), inputs.read("wal_relations"))
+    """Rows from any of the three feeds that the warehouse keeps although their table was truncated afterwards."""
+    inputs, ids_only = Inputs(spark, data_dir), [table.only() for table in TABLES]
+    messages, relations = inputs.read("wal_messages"), inputs.read("wal_relations")
+    feeds = [
+        bronze.from_feed(inputs.read("cdc_events")),
+        transport.positioned(transport.decode(inputs.read("topic_records"), tables=ids_only)),
+        bronze.from_feed(log.change_events(messages, relations), bronze.Feed.LOG),
+    ]
+    return log.truncated_rows(feeds, messages, relations)

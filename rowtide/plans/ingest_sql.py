@@ -94,7 +94,8 @@ SELECT lsn, commit_lsn, e.* EXCLUDE (lsn)
 FROM ({LOG_TO_CHANGE_EVENTS}) e JOIN ({ASSEMBLE_TRANSACTIONS}) ON lsn BETWEEN begin_lsn AND commit_lsn
 """
 
-AUDIT_TRUNCATED_ROWS = f"""{_events(FIRST_READINGS)}, truncates AS (
+# SQL cannot decode the topic, so it states only the audit's rows whose last change is in the log.
+TRUNCATED_LOG_ROWS = f"""{_events(FIRST_READINGS)}, truncates AS (
     SELECT table_name, max(m.lsn) AS truncate_lsn
     FROM wal_messages m ASOF JOIN wal_relations r ON m.relation_id = r.relation_id AND m.lsn > r.lsn
     WHERE kind = 'TRUNCATE' GROUP BY table_name

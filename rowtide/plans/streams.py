@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import silver
-from rowtide.plans.common import all_tables, as_text, events_in, histories_in, workspace
+from rowtide.plans.common import all_tables, as_text, events_in, workspace, workspace_for
 from rowtide.sources.inputs import Inputs
 from rowtide.sources.replay import deliveries, portions
 from rowtide.streaming.enrich import CachedEnricher, OrderItemJoiner, SalesEnricher
 from rowtide.streaming.ingest import EventLoader
+from rowtide.streaming.live_sales import LiveSales
 from rowtide.streaming.monitors import BuyerSessions, ChangeRates, OrderBursts, StuckOrders
 from rowtide.streaming.state import CategorySales, LowStock, SilverUpserter
 
@@ -22,7 +23,7 @@ def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_events(spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 4) -> DataFrame:
     """Stream the events into the histories newest first, and show that every row's history is whole."""
-    folder = workspace(spark, work_dir)
+    folder = workspace_for(spark, work_dir, data_dir, "cdc_events", batches=batches)
     warehouse = Warehouse(spark, folder / "warehouse")
     for stream in deliveries(portions(events_in(spark, data_dir), "event_ms", batches)[::-1], folder / "inbox"):
         EventLoader(warehouse).drain(stream)
@@ -61,17 +62,33 @@ def stream_enrich_sales(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def stream_enrich_from_timed_cache(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_age_s: int = 60
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_age_s: int = 60, batches: int = 3
 ) -> DataFrame:
-    """Enrich each item event from cached current orders, users and products that are reloaded on a timer."""
-    folder = workspace(spark, work_dir)
-    job = CachedEnricher(spark, folder, lambda: histories_in(spark, data_dir), max_age_s)
+    """Enrich each item event from cached current orders, users and products that are reloaded on a timer.
+
+    The feed is replayed in portions into a growing warehouse, and the timer runs on the time of storing.
+    """
+    folder = workspace_for(spark, work_dir, data_dir, "cdc_events", batches=batches)
+    warehouse, parts = Warehouse(spark, folder / "warehouse"), portions(events_in(spark, data_dir), "seq", batches)
+    now_ms = 0
+    job = CachedEnricher(spark, folder / "enricher", warehouse.histories, max_age_s, clock=lambda: now_ms / 1000)
     try:
-        return job.drain(_event_stream(spark, data_dir)).read()
+        for number, (part, stream) in enumerate(zip(parts, deliveries(parts, folder / "inbox"))):
+            now_ms = part.agg(F.max("stored_ms")).first()[0] or now_ms
+            warehouse.load(part, f"portion-{number}")
+            job.drain(stream)
+        return job.read()
     finally:
         job.release()
 
 
+def stream_topic_to_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Start the stored sales table from the event feed, keep it current from the topic, and return it."""
+    inputs = Inputs(spark, data_dir)
+    job = LiveSales(spark, workspace_for(spark, work_dir, data_dir, "cdc_events"))
+    return job.start_from(inputs.read("cdc_events")).drain(inputs.stream("topic_records")).sales.read()
+
+
 def stream_order_item_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """New items paired with their new order, and the items left without one."""
     return OrderItemJoiner(spark, workspace(spark, work_dir)).drain(_event_stream(spark, data_dir)).read()

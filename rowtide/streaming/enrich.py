@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import time
 from collections.abc import Callable
 from functools import partial
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.core.folders import Folder
-from rowtide.core.frames import broadcast_if_small, stack
+from rowtide.core.frames import size_in_bytes, stack
 from rowtide.core.runtime import side_by_side
 from rowtide.core.scratch import materialize
 from rowtide.functions.times import MINUTE_MS, period_number
@@ -21,24 +20,27 @@ from rowtide.operators.bronze import Deletes, Tables
 from rowtide.operators.orders import inserts
 from rowtide.shop import ORDER_ITEMS, ORDERS, TABLE_NAMES, Table
 from rowtide.sources.tables import AppendTable, KeySet
-from rowtide.streaming.job import StreamJob
+from rowtide.streaming.job import OutOfOrder, StreamJob
 
 ARRIVAL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in gold.ARRIVAL_TYPES.items())
 LOOKUP_COLUMNS = {table: list(names) for table, (_, names) in gold.ARRIVAL_LOOKUPS.items()}
-
-logger = logging.getLogger(__name__)
+BROADCAST_BYTES = 64 * 2**20
 
 
 class SalesEnricher(StreamJob):
     """Appends a sales row for each item event, with the order, buyer and product that arrived before it.
 
     Batches must come in ``seq`` order, repeats aside. Within a batch every item sees exactly the
-    events below its own ``seq``, so the result does not depend on where batches end.
+    events below its own ``seq``, so the result does not depend on where batches end. A batch that
+    is out of order stops the job before it writes anything.
     """
 
+    ORDERED = True
+
     def __init__(self, spark: SparkSession, folder: str | Folder):
         super().__init__(spark, folder)
         self._lookups = CurrentTables(spark, self.folder / "lookups", LOOKUP_COLUMNS)
+        self._seen = AppendTable(self.folder / "seen", "seq bigint")
         self._sales = AppendTable(self.folder / "sales", ARRIVAL_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -49,7 +51,12 @@ class SalesEnricher(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)
-        side_by_side(self.spark, [partial(self._enrich, rows, batch), partial(self._lookups.merge, rows, batch)])
+        if batch and not self._seen.has(batch):
+            first_new = self._seen.unseen(rows.select("seq")).agg(F.min("seq")).first()[0]
+            if not self._seen.read().where(F.col("seq") > F.lit(first_new)).isEmpty():
+                raise OutOfOrder(f"batch {batch} brings seq {first_new} after higher ones; start anew in a new folder")
+        steps = (self._enrich, self._lookups.merge, self._seen.append)
+        side_by_side(self.spark, [partial(step, rows, batch) for step in steps])
 
     def _enrich(self, rows: DataFrame, batch: int) -> None:
         if self._sales.has(batch):
@@ -61,10 +68,7 @@ class SalesEnricher(StreamJob):
                 wanted = KeySet(gold.looked_up_ids(versions[child], table))
                 stored = wanted.filter(self._lookups.stored[table].candidates(batch - 1), "id")
                 versions[table] = versions[table].unionByName(stored)
-        fresh = self._sales.unseen(items)
-        if batch and not self.read().where(F.col("seq") > F.lit(fresh.agg(F.min("seq")).first()[0])).isEmpty():
-            logger.warning("batch %d is out of seq order; its items may miss versions that are superseded", batch)
-        self._sales.append(gold.sales_on_arrival(fresh, versions), batch)
+        self._sales.append(gold.sales_on_arrival(self._sales.unseen(items), versions), batch)
 
     def read(self) -> DataFrame:
         return self._sales.read()
@@ -99,8 +103,8 @@ class CachedEnricher(StreamJob):
         if not self._cache or self._clock() - self._loaded_at >= self._max_age_s:
             self._reload()
         lines = self._sales.unseen(rows)
-        for table, (current, count) in self._cache.items():
-            lines = gold.enrich(lines, table, broadcast_if_small(current, count))
+        for table, (current, size) in self._cache.items():
+            lines = gold.enrich(lines, table, current.hint("broadcast" if size <= BROADCAST_BYTES else "merge"))
         self._sales.append(lines, batch)
 
     def _reload(self) -> None:
@@ -111,8 +115,8 @@ class CachedEnricher(StreamJob):
             table: silver.current(histories[table], names).withColumn("loaded_at", F.lit(self._loaded_at)).persist()
             for table, names in LOOKUP_COLUMNS.items()
         }
-        counts = side_by_side(self.spark, [rows.count for rows in tables.values()])
-        self._cache = dict(zip(tables, zip(tables.values(), counts)))
+        sizes = side_by_side(self.spark, [partial(size_in_bytes, rows) for rows in tables.values()])
+        self._cache = dict(zip(tables, zip(tables.values(), sizes)))
 
     def release(self) -> None:
         """Free the cached tables."""

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.core.folders import Folder
+from rowtide.core.frames import stack
 from rowtide.core.runtime import side_by_side
 from rowtide.core.scratch import materialize
+from rowtide.functions.times import now_ms
 from rowtide.jobs.warehouse import Warehouse
-from rowtide.operators import bronze, log, transport
+from rowtide.operators import bronze, log, monitoring, transport
 from rowtide.shop import TABLES
-from rowtide.sources.inputs import LOG_SCHEMA, RELATION_SCHEMA
+from rowtide.sources.inputs import COMMIT_SCHEMA, LOG_SCHEMA, RELATION_SCHEMA
 from rowtide.sources.tables import AppendTable, SnapshotTable
 from rowtide.sources.topic import FolderTopic, KafkaTopic
-from rowtide.streaming.job import StreamJob
+from rowtide.streaming.job import OutOfOrder, StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -29,9 +32,12 @@ class Ingestor(StreamJob):
     """Turns a stream of log messages into keyed, encoded records, each key's in reading order.
 
     An event keeps the time at which its message was read, so a retry encodes the same bytes.
-    Changes of a relation that was not described yet are reported and kept in ``skipped``.
+    Changes of a relation that was not described yet are reported and kept in ``skipped``. A batch
+    with new messages from before those already published stops the job before it publishes any.
     """
 
+    ORDERED = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -44,11 +50,22 @@ class Ingestor(StreamJob):
         self.relations, self.topic, self.format = Folder(spark, relations), topic, format
         self.skipped = AppendTable(self.folder / "skipped", LOG_SCHEMA)
         self._descriptions = SnapshotTable(self.folder / "descriptions", RELATION_SCHEMA)
+        self._seen = AppendTable(self.folder / "seen", "received_ms bigint, lsn bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return log.row_changes(stream)
 
+    def _check_order(self, rows: DataFrame, batch: int) -> None:
+        order = self._seen.schema.names
+        since = self._seen.read().where(F.col("received_ms") >= F.lit(rows.agg(F.min("received_ms")).first()[0]))
+        if reached := since.agg(F.max(F.struct(*order))).first()[0]:
+            first_new = rows.join(since, order, "left_anti").agg(F.min(F.struct(*order))).first()[0]
+            if first_new and first_new < reached:
+                raise OutOfOrder(f"batch {batch} brings {first_new} after {reached} was published")
+
     def process(self, rows: DataFrame, batch: int) -> None:
+        if batch and not self._seen.has(batch):
+            self._check_order(rows, batch)
         # Pinned, so that a retry splits the batch into published and skipped changes in the same way.
         self._descriptions.write(self.relations.read(RELATION_SCHEMA), batch)
         relations = self._descriptions.read(batch)
@@ -65,7 +82,7 @@ class Ingestor(StreamJob):
             if count := self.skipped.batch(batch).count():
                 logger.warning("batch %d skipped %d changes of undescribed relations", batch, count)
 
-        side_by_side(self.spark, [publish, report_skipped])
+        side_by_side(self.spark, [publish, report_skipped, partial(self._seen.append, rows, batch)])
 
 
 class EventLoader(StreamJob):
@@ -87,6 +104,7 @@ class TopicConsumer(StreamJob):
 
     Broken records go to the warehouse's quarantine. A batch that takes it past ``max_broken`` fails
     before any history is written, and is taken up again once the limit is raised; None means no limit.
+    Once a batch is stored, the offsets that it reached are saved, with the position folder's name as the group.
     """
 
     def __init__(
@@ -98,12 +116,14 @@ class TopicConsumer(StreamJob):
     ):
         super().__init__(warehouse.spark, position or warehouse.position("topic"))
         self.warehouse, self.max_broken, self.format = warehouse, max_broken, format
+        self.group = self.folder.path.rpartition("/")[2]
+        self.offsets = SnapshotTable(self.folder / "offsets", COMMIT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         decoded = transport.decode(stream, self.format, [table.only(*table.history) for table in TABLES])
         rejected = F.when(F.col("broken"), F.struct(*self.warehouse.quarantine.schema.names))
         events = transport.positioned(decoded).withColumn("rejected", rejected)
-        return bronze.flatten(events, TABLES, self.warehouse.deletes, keep=["rejected"], prune=False)
+        return bronze.flatten(events, TABLES, self.warehouse.deletes, keep=["rejected", "offset_no"], prune=False)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         rows, name, quarantine = materialize(rows), self.batch_name(batch), self.warehouse.quarantine
@@ -112,3 +132,12 @@ class TopicConsumer(StreamJob):
             if (broken := quarantine.read().count()) > self.max_broken:
                 raise TooManyBrokenRecords(f"{broken} broken records in {quarantine.folder}, limit {self.max_broken}")
         self.warehouse.append(rows.where("table_name IS NOT NULL"), name)
+        reached = stack([self.offsets.read(batch - 1), rows.selectExpr("partition_no", "offset_no + 1 AS next_offset")])
+        offsets = reached.groupBy("partition_no").agg(F.max("next_offset").alias("next_offset"))
+        stamp = {"commit_id": F.lit(batch), "group_name": F.lit(self.group), "committed_ms": now_ms()}
+        self.offsets.write(offsets.withColumns(stamp), batch)
+
+    def lag(self, records: DataFrame) -> DataFrame:
+        """How far the saved offsets are behind the topic's records in each partition; the job may be running."""
+        unread = records.selectExpr("partition_no", "-1L AS commit_id").withColumn("group_name", F.lit(self.group))
+        return monitoring.consumer_lag(records, materialize(stack([self.offsets.read(), unread.distinct()])))

@@ -2,7 +2,8 @@
 
 Changes may arrive any time late and must still count, which rules out watermarks. Without them
 Spark's own operator state never shrinks. That suits state per product; what grows with the orders
-or the events is kept in stored tables, of which a micro-batch reads back only the keys it touches.
+or the events is kept in stored tables. A micro-batch rewrites only the keys that it touches,
+but scans the whole range that they span.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from rowtide.core.folders import Folder
 from rowtide.core.scratch import scratch_scope
 
 
+class OutOfOrder(RuntimeError):
+    """A batch holds new rows from before the position that a job which needs them in order has reached."""
+
+
 class StreamJob(ABC):
     """A stream handled in micro-batches, with its read position and its own tables under one folder.
 
@@ -27,6 +32,8 @@ class StreamJob(ABC):
     """
 
     OUTPUT_MODE = "append"
+    # Whether batches must follow the input's order, which rules out cutting a backlog by files.
+    ORDERED = False
 
     def __init__(self, spark: SparkSession, folder: str | Folder):
         self.spark = spark

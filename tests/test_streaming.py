@@ -19,9 +19,11 @@ from rowtide.sources.topic import FolderTopic
 from rowtide.streaming.enrich import CachedEnricher, SalesEnricher
 from rowtide.streaming.flow import Flow
 from rowtide.streaming.ingest import EventLoader, Ingestor, TooManyBrokenRecords, TopicConsumer
+from rowtide.streaming.job import OutOfOrder
 from tests.builders import SMALL_SHOP, event, feed
 from tests.helpers import assert_rows, assert_same_rows, duck
 
+READING_ORDER = [("received_ms", "ascending"), ("lsn", "ascending")]
 # Each job, with the table whose write the test lets fail: its last, when all others are done.
 JOBS = {
     "stream_silver_upsert": "/orders/",
@@ -93,7 +95,7 @@ def test_job_is_right_after_every_batch_and_after_a_crash(spark, rough_dir, tmp_
 def test_flow_resumes_after_a_crash_and_a_second_run_changes_nothing(spark, rough_dir, tmp_path):
     data, work = tmp_path / "data", tmp_path / "work"
     list(arrivals(rough_dir, "wal_relations", data, 1))
-    for number in arrivals(rough_dir, "wal_messages", data, 2):
+    for number in arrivals(rough_dir, "wal_messages", data, 2, READING_ORDER):
         with crashing_at(["/skipped/", "/orders_history/"][number]):
             ingest.log_to_dashboard(spark, str(data), str(work))
     result = ingest.log_to_dashboard(spark, str(data), str(work))
@@ -106,7 +108,7 @@ def test_flow_resumes_after_a_crash_and_a_second_run_changes_nothing(spark, roug
 def test_running_stages_carry_each_new_log_file_into_the_views(spark, rough_dir, tmp_path, folder):
     data = tmp_path / "data"
     list(arrivals(rough_dir, "wal_relations", data, 1))
-    inputs, log_files = Inputs(spark, str(data)), arrivals(rough_dir, "wal_messages", data, 3, "lsn")
+    inputs, log_files = Inputs(spark, str(data)), arrivals(rough_dir, "wal_messages", data, 3, READING_ORDER)
     flow = Flow(spark, folder / "flow", inputs.location("wal_relations"))
     next(log_files)
     stages = [
@@ -126,8 +128,7 @@ def test_running_stages_carry_each_new_log_file_into_the_views(spark, rough_dir,
 
 def test_ingestor_keeps_reading_order_over_restarts_and_reports_what_it_skips(spark, rough_dir, tmp_path, folder):
     topic, source = FolderTopic(spark, folder / "topic"), Inputs(spark, rough_dir)
-    reading_order = [("received_ms", "ascending"), ("lsn", "ascending")]
-    for _ in arrivals(rough_dir, "wal_messages", tmp_path / "data", 2, reading_order):
+    for _ in arrivals(rough_dir, "wal_messages", tmp_path / "data", 2, READING_ORDER):
         job = Ingestor(spark, source.location("wal_relations"), topic, folder / "position")
         job.drain(Inputs(spark, str(tmp_path / "data")).stream("wal_messages"))
     records = sorted(topic.read().collect())
@@ -178,11 +179,22 @@ def test_two_consumers_do_not_mistake_each_others_batches(spark, folder):
     assert warehouse.sql("TABLE users_history").count() == 4
 
 
-def test_enricher_warns_of_a_batch_that_is_out_of_order(spark, folder, caplog):
-    events = feed(spark, SMALL_SHOP)
-    for stream in deliveries([events.where("seq > 8"), events.where("seq <= 8")], folder / "inbox"):
-        job = SalesEnricher(spark, folder / "job").drain(stream)
-    assert "batch 1 is out of seq order" in caplog.text and job.read().count() == 4
+def test_enricher_stops_before_writing_a_batch_that_is_out_of_order(spark, folder):
+    events, job = feed(spark, SMALL_SHOP), SalesEnricher(spark, folder / "job")
+    with pytest.raises(OutOfOrder, match="batch 1 brings seq 1"):
+        for stream in deliveries([events.where("seq > 8"), events.where("seq <= 8")], folder / "inbox"):
+            job.drain(stream)
+    assert_rows(job.read().select("seq"), [[11], [13]])
+
+
+def test_ingestor_stops_before_publishing_a_batch_that_is_out_of_order(spark, rough_dir, tmp_path, folder):
+    topic, sizes = FolderTopic(spark, folder / "topic"), []
+    job = Ingestor(spark, Inputs(spark, rough_dir).location("wal_relations"), topic, folder / "position")
+    with pytest.raises(OutOfOrder):
+        for _ in arrivals(rough_dir, "wal_messages", tmp_path / "data", 2):
+            job.drain(Inputs(spark, str(tmp_path / "data")).stream("wal_messages"))
+            sizes.append(topic.end_offsets())
+    assert sizes == [topic.end_offsets()]
 
 
 def test_a_running_job_answers_from_its_cache_until_that_expires(spark, folder):
