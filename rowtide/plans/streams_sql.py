@@ -25,7 +25,8 @@ FROM sales GROUP BY ALL
 
 STREAM_ENRICH_SALES = f"{LAYERS}{ARRIVALS} FROM arrivals"
 
-STREAM_ENRICH_FROM_TIMED_CACHE = f"""{LAYERS}
+# What the timed cache gives when the whole feed comes as one batch.
+ENRICHED_FROM_FULL_CACHE = f"""{LAYERS}
 SELECT i.seq, i.id AS order_item_id, i.order_id, coalesce(o.user_id, 0) AS user_id,
        coalesce(u.full_name, '') AS user_full_name, i.product_id, coalesce(p.name, '') AS product_name,
        coalesce(p.category, '') AS product_category, coalesce(p.brand, '') AS product_brand, i.quantity, i.unit_price,

@@ -8,7 +8,7 @@ from rowtide.jobs import catalog, views
 from rowtide.jobs.mirror import Mirror
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import transport
-from rowtide.plans import ingest_sql
+from rowtide.plans import ingest_sql, streams_sql
 from rowtide.plans.common import InputChanged
 from rowtide.shop import USERS
 from rowtide.sources.inputs import EVENT_SCHEMA, SCHEMAS, read_stream
@@ -128,6 +128,19 @@ def test_the_topic_changes_past_sales_and_feeds_other_jobs(spark, data):
     assert_rows(follower.read(), [(1, "Notebook", 2, 1000)])
 
 
+def test_a_cache_that_is_loaded_once_matches_sql(spark, data_dir):
+    sales = PLANS["stream_enrich_from_timed_cache"](spark, data_dir, batches=1)
+    assert_same_rows(sales, duck(data_dir).sql(streams_sql.ENRICHED_FROM_FULL_CACHE))
+
+
+def test_a_replayed_cache_reloads_and_never_sees_later_batches(spark, data):
+    first = [event(1, "products", "INSERT", 1, "Laptop"), event(2, "order_items", "INSERT", 1, 1, 1)]
+    later = [event(90_000, "products", "UPDATE", 1, "Notebook"), event(90_001, "order_items", "INSERT", 2, 1, 1)]
+    data.add("cdc_events", feed(spark, first + later))
+    sales = data.run("stream_enrich_from_timed_cache", batches=2)
+    assert_rows(sales.select("order_item_id", "product_name"), [(1, "Laptop"), (2, "Notebook")])
+
+
 def test_the_mirror_takes_on_new_columns_renames_and_truncations(data):
     data.add("wal_relations", [(1, 7, "notes", ["id", "body", "body"]), (2, 8, "tags", ["id"])])
     data.add_log((3, "INSERT", 7, None, ["1", "x", "a"]), (4, "INSERT", 7, None, ["2"]), (5, "INSERT", 8, None, ["1"]))
