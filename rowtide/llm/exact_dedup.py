@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.core.frames import look_up
+from rowtide.core.frames import broadcast_if_small, look_up
 from rowtide.core.runtime import transient_shuffles
 from rowtide.core.scratch import materialize, scratch_scope
 from rowtide.llm.corpus import whole_text
@@ -53,8 +53,12 @@ def _tree_merge(entries: DataFrame, fan_in: int, choose: Callable[[str], Column]
 
 @scratch_scope()
 def _compare_copies(texts: DataFrame, groups: DataFrame) -> None:
-    """Fail unless the texts of each group of copies are the same, byte for byte."""
-    copies = look_up(texts, materialize(groups.where("group_size > 1").select("digest")), "digest", "left_semi")
+    """Fail unless the texts of each group of copies are the same, byte for byte.
+
+    While the groups are few enough to broadcast, only the texts of copies are shuffled; else all are, once.
+    """
+    copied = broadcast_if_small(materialize(groups.where("group_size > 1").select("digest")))
+    copies = look_up(texts, copied, "digest", "left_semi")
     variants = copies.groupBy("digest").agg((F.min("text") != F.max("text")).alias("differ"))
     if variants.where("differ").count():
         raise ValueError(COLLISION)
