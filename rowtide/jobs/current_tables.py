@@ -20,14 +20,25 @@ class CurrentTables:
     """The last version of every row, for the given columns of each table (Silver's by default).
 
     A deleted row stays as a tombstone, so that an older event cannot revive it however late it comes.
+    ``indexes`` names, per table, the columns other than the id by which rows will be looked up.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Folder, columns: Mapping[Table, Sequence[str]] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | Folder,
+        columns: Mapping[Table, Sequence[str]] | None = None,
+        indexes: Mapping[Table, Sequence[str]] | None = None,
+    ):
         self.spark = spark
         self.columns = dict(columns or {table: table.current for table in TABLES})
         self.stored = {
             table: KeyedTable(
-                Folder(spark, root) / table.name, bronze.version_schema(table, kept), ["id"], bronze.VERSION_ORDER
+                Folder(spark, root) / table.name,
+                bronze.version_schema(table, kept),
+                ["id"],
+                bronze.VERSION_ORDER,
+                indexes=(indexes or {}).get(table, ()),
             )
             for table, kept in self.columns.items()
         }

@@ -25,7 +25,8 @@ class SalesTable:
     def __init__(self, spark: SparkSession, root: str | Folder):
         self.spark = spark
         self._inputs = CurrentTables(spark, Folder(spark, root) / "current", gold.SALES_INPUTS)
-        self._lines = KeyedTable(Folder(spark, root) / "sales", SCHEMA, ["order_item_id"], ["batch"])
+        pointers = [column for column, _ in gold.LOOKUPS.values()]
+        self._lines = KeyedTable(Folder(spark, root) / "sales", SCHEMA, ["order_item_id"], ["batch"], indexes=pointers)
 
     def is_started(self) -> bool:
         return self._lines.next_batch() > 0

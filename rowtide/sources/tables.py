@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,14 +19,21 @@ from rowtide.core.folders import Folder, Versions
 from rowtide.core.frames import broadcast_if_small, differences, last_per_key, look_up
 from rowtide.core.scratch import materialize
 
+# Parquet skips the pages whose least and greatest value rule them out, so a lookup in sorted files costs a page.
+PAGE_ROWS = 1024
+
 
 def _batch_folder(batch: str | int) -> str:
     return f"batch-{quote(str(batch), safe='')}"
 
 
+def _write(rows: DataFrame, folder: Folder) -> None:
+    rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder.path)
+
+
 def _publish(rows: DataFrame, folder: Folder) -> None:
     with folder.staged() as draft:
-        rows.write.parquet(draft.path)
+        _write(rows, draft)
 
 
 def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -35,20 +43,37 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
     return folder.read(rows.schema)
 
 
+def covering_ranges(keys: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """At most so many ranges that hold all the keys, leaving out the widest gaps between them."""
+    keys = np.sort(keys)
+    gaps = np.diff(keys).view(np.uint64)
+    widest = np.argsort(gaps)[::-1][: most - 1]
+    stretches = np.split(keys, np.sort(widest[gaps[widest] > 1]) + 1)
+    return [(int(stretch[0]), int(stretch[-1])) for stretch in stretches if len(stretch)]
+
+
 class KeySet:
-    """The keys that a batch touches, for picking their rows out of a large table.
+    """The integer keys that a batch touches, for picking their rows out of a large table.
 
-    Their range is pushed into the scan, and if they are few the table is filtered without a shuffle.
+    Up to ``LISTED_KEYS`` keys are pushed into the scan as several ranges, so that one old key among
+    new ones does not bring in all between; more go as one. Few keys filter the table without a shuffle.
     """
 
+    LISTED_KEYS, RANGES = 100_000, 64
+
     def __init__(self, keys: DataFrame):
         self._keys = materialize(keys.toDF("key").dropna().distinct())
-        self.count, self._least, self._greatest = self._keys.agg(F.count("*"), F.min("key"), F.max("key")).first()
+        listed = self._keys.limit(self.LISTED_KEYS + 1).toArrow()["key"].to_numpy().astype(np.int64)
+        if len(listed) <= self.LISTED_KEYS:
+            self.count, self._ranges = len(listed), covering_ranges(listed, self.RANGES)
+        else:
+            self.count, least, greatest = self._keys.agg(F.count("*"), F.min("key"), F.max("key")).first()
+            self._ranges = [(least, greatest)]
 
     def filter(self, rows: DataFrame, column: str) -> DataFrame:
         if not self.count:
             return rows.limit(0)
-        in_range = rows.where(F.col(column).between(self._least, self._greatest))
+        in_range = rows.where(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in self._ranges))
         return look_up(in_range, broadcast_if_small(self._keys.toDF(column), self.count), column, "left_semi")
 
 
@@ -169,22 +194,42 @@ class KeyedTable:
     Parquet cannot be updated in place, and rewriting a large table for every batch would cost its
     size each time. A merge therefore writes only the batch's winning rows, and a read lets ``keep``
     choose between them and the stored ones. Once the batches outweigh the base they are folded into
-    a new base, so that a row is rewritten only a few times over its life.
-    """
+    a new base, so that a row is rewritten only a few times over its life. Until then, many small
+    batches are folded into one delta and the base is left alone.
 
-    MIN_PENDING, MAX_PENDING = 8, 256
+    Files are sorted by the first key. For each column in ``indexes``, a large part also holds a
+    narrow copy sorted by that column, which is published together with it.
+    """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], order: Sequence[str], keep=last_per_key):
+    MIN_PENDING, MAX_PENDING = 8, 64
+    INDEXED_BYTES = 64 << 10
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        keep=last_per_key,
+        indexes: Sequence[str] = (),
+    ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
-        self.key = keys[0]
-        self.bases, self.batches = Versions(folder, "base"), Versions(folder, "batch")
+        self.key, self.indexes = keys[0], tuple(indexes)
+        self.bases, self.deltas, self.batches = (Versions(folder, label) for label in ("base", "delta", "batch"))
+        self._keys = list(keys)
         self._winners = lambda rows: keep(rows, keys, order)
 
+    def _levels(self, up_to: int | None) -> tuple[list[int], list[int], list[int]]:
+        """The numbers of the base, the delta and the batches in force; each holds what came after the one before."""
+        base = self.bases.numbers(up_to)[-1:]
+        delta = [number for number in self.deltas.numbers(up_to)[-1:] if number > max(base, default=-1)]
+        pending = [number for number in self.batches.numbers(up_to) if number > max(base + delta, default=-1)]
+        return base, delta, pending
+
     def _parts(self, up_to: int | None) -> list[str]:
-        base = self.bases.newest(up_to)
-        pending = [self.batches.name(number) for number in self.batches.numbers(up_to) if base is None or number > base]
-        return pending if base is None else [self.bases.name(base), *pending]
+        levels = zip((self.bases, self.deltas, self.batches), self._levels(up_to))
+        return [versions.name(number) for versions, numbers in levels for number in numbers]
 
     def next_batch(self) -> int:
         newest = self.batches.newest()
@@ -195,20 +240,35 @@ class KeyedTable:
         if batch >= self.next_batch():
             self._fold()
             rows = rows.to(self.schema)
-            _publish(rows.sortWithinPartitions(self.key) if one_per_key else self._winners(rows), self.batches[batch])
+            self._store(rows if one_per_key else self._winners(rows), self.batches[batch])
+
+    def _store(self, rows: DataFrame, part: Folder) -> None:
+        with part.staged() as draft:
+            _write(rows.sortWithinPartitions(self.key), draft)
+            if self.indexes and draft.size() >= self.INDEXED_BYTES:
+                narrow = draft.read(self.schema).select(self.key, *self.indexes)
+                for column in self.indexes:
+                    ordered = narrow.repartitionByRange(column, self.key).sortWithinPartitions(column, self.key)
+                    _write(ordered, draft / "_indexes" / column)
 
     def _fold(self) -> None:
-        base = self.bases.newest()
-        pending = [number for number in self.batches.numbers() if base is None or number > base]
+        base, delta, pending = self._levels(None)
         if len(pending) < self.MIN_PENDING:
             return
-        outweighed = base is None or sum(self.batches[number].size() for number in pending) >= self.bases[base].size()
-        if outweighed or len(pending) >= self.MAX_PENDING:
-            _publish(self.read(), self.bases[pending[-1]])
-            if base is not None:
-                # Readers may still be on the previous base, but not on what that one replaced.
-                self.bases.retire(base)
-                self.batches.retire(base + 1)
+        parts = self._parts(None)
+        if not base or sum((self.folder / name).size() for name in parts[1:]) >= self.bases[base[0]].size():
+            target = self.bases
+        elif len(pending) >= self.MAX_PENDING:
+            target, parts = self.deltas, parts[1:]
+        else:
+            return
+        folded = self._winners(self.folder.read(self.schema, parts))
+        self._store(folded.repartitionByRange(*self._keys), target[pending[-1]])
+        if base:
+            # Readers may still be on the parts just folded, but not on what those replaced.
+            self.bases.retire(base[0])
+            self.deltas.retire(max(base + delta))
+            self.batches.retire(max(base + delta) + 1)
 
     def batch(self, number: int) -> DataFrame:
         """The rows that a recent batch brought."""
@@ -225,9 +285,14 @@ class KeyedTable:
         rows = rows if among is None else among.filter(rows, self.key)
         return self._winners(rows) if len(parts) > 1 else rows
 
+    def near(self, values: KeySet, column: str, up_to: int | None = None) -> DataFrame:
+        """Key and indexed columns of the rows that have one of the values in ``column``, and of some that once had."""
+        copies = {part: f"{part}/_indexes/{column}" for part in self._parts(up_to)}
+        names = [copy if (self.folder / copy).exists() else part for part, copy in copies.items()]
+        return values.filter(self.folder.read(self.schema, names), column).select(self.key, *self.indexes)
+
     def keys_near(self, values: KeySet, column: str, up_to: int | None = None) -> DataFrame:
-        """The keys whose row has one of the values in ``column``, and maybe some whose row once had."""
-        return values.filter(self.candidates(up_to), column).select(self.key)
+        return self.near(values, column, up_to).select(self.key)
 
     def changes(self, batch: int, view: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The keys whose row, as ``view`` shows it, a merged batch changed, with ``old`` and ``new``."""

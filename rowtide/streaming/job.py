@@ -3,7 +3,7 @@
 Changes may arrive any time late and must still count, which rules out watermarks. Without them
 Spark's own operator state never shrinks. That suits state per product; what grows with the orders
 or the events is kept in stored tables. A micro-batch rewrites only the keys that it touches,
-but scans the whole range that they span.
+and of sorted files reads the pages that hold them.
 """
 
 from __future__ import annotations

@@ -63,10 +63,10 @@ class ChangeRates(StreamJob):
 class _PlacedOrdersJob(StreamJob):
     """A job that remembers each order's first INSERT, which an earlier one that comes late replaces."""
 
-    def __init__(self, spark: SparkSession, folder: str | Folder, columns: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str | Folder, columns: Sequence[str], indexes: Sequence[str] = ()):
         super().__init__(spark, folder)
         schema = bronze.version_schema(ORDERS, columns)
-        self._placed = KeyedTable(self.folder / "placed", schema, ["id"], bronze.VERSION_ORDER, keep=first_per_key)
+        self._placed = KeyedTable(self.folder / "placed", schema, ["id"], bronze.VERSION_ORDER, first_per_key, indexes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         versions = bronze.history(bronze.from_feed(stream), ORDERS, Deletes.KEY_ONLY)
@@ -106,7 +106,7 @@ class BuyerSessions(_PlacedOrdersJob):
     """Keeps every buyer's shopping sessions. A batch regroups only the buyers whose orders it changes."""
 
     def __init__(self, spark: SparkSession, folder: str | Folder, gap_ms: int = 30 * MINUTE_MS):
-        super().__init__(spark, folder, ["user_id", "total_amount"])
+        super().__init__(spark, folder, ["user_id", "total_amount"], indexes=["user_id"])
         self.gap_ms = gap_ms
         schema = f"user_id bigint, start_ms bigint, end_ms bigint, orders bigint, amount {AMOUNT}, batch bigint"
         self._sessions = KeyedTable(self.folder / "sessions", schema, ["user_id", "start_ms"], ["batch", "orders"])
@@ -155,7 +155,7 @@ class StuckOrders(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         newest = stack([self._clock.read(batch - 1), rows]).agg(F.max("timestamp").alias("timestamp"))
-        remember = partial(self._versions.append, bronze.events_of(rows, ORDERS), batch)
+        remember = partial(self._versions.append, bronze.events_of(rows, ORDERS).sortWithinPartitions("id"), batch)
         side_by_side(self.spark, [remember, partial(self._clock.write, newest, batch)])
 
         touched = self._versions.batch(batch).selectExpr("id AS order_id")

@@ -72,7 +72,7 @@ class CategorySales(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | Folder):
         super().__init__(spark, folder)
         columns = {ORDER_ITEMS: ORDER_ITEMS.current, ORDERS: ["status"], PRODUCTS: ["category"]}
-        self._tables = CurrentTables(spark, self.folder / "current", columns)
+        self._tables = CurrentTables(spark, self.folder / "current", columns, {ORDER_ITEMS: ["order_id", "product_id"]})
         self._figures = SnapshotTable(
             self.folder / "figures",
             "product_category string, order_status string, "
@@ -89,8 +89,10 @@ class CategorySales(StreamJob):
             return
         orders = self._affected_orders(batch)
         items = KeySet(self._tables.stored[ORDER_ITEMS].keys_near(orders, "order_id"))
-        taken_back = self._contribution(batch - 1, orders, items).withColumns({n: -F.col(n) for n in self.FIGURES})
-        terms = stack([self._figures.read(batch - 1), taken_back, self._contribution(batch, orders, items)])
+        products = KeySet(items.filter(self._tables.stored[ORDER_ITEMS].candidates(), "id").select("product_id"))
+        before, after = (self._contribution(number, orders, items, products) for number in (batch - 1, batch))
+        taken_back = before.withColumns({name: -F.col(name) for name in self.FIGURES})
+        terms = stack([self._figures.read(batch - 1), taken_back, after])
         sums = terms.groupBy(*self.GROUP).agg(*[F.sum(name).alias(name) for name in self.FIGURES])
         self._figures.write(sums.where("lines > 0"), batch)
 
@@ -100,17 +102,19 @@ class CategorySales(StreamJob):
         sources = [
             self._tables.changes(ORDERS, batch).select("id"),
             self._tables.changes(ORDER_ITEMS, batch).select(F.explode(F.array("old.order_id", "new.order_id"))),
-            refiled.filter(self._tables.stored[ORDER_ITEMS].candidates(), "product_id").select("order_id"),
+            self._tables.stored[ORDER_ITEMS].near(refiled, "product_id").select("order_id"),
         ]
         return KeySet(stack(ids.toDF("order_id") for ids in sources))
 
-    def _contribution(self, batch: int, orders: KeySet | None = None, items: KeySet | None = None) -> DataFrame:
-        """The figures after a batch, over all orders or over some with the ``items`` that may be theirs."""
+    def _contribution(
+        self, batch: int, orders: KeySet | None = None, items: KeySet | None = None, products: KeySet | None = None
+    ) -> DataFrame:
+        """The figures after a batch, over all orders or over some with the items and products that may be theirs."""
         lines = self._tables.read(ORDER_ITEMS, batch, items)
         current = {
             ORDER_ITEMS: lines if orders is None else orders.filter(lines, "order_id"),
             ORDERS: self._tables.read(ORDERS, batch, orders),
-            PRODUCTS: self._tables.read(PRODUCTS, batch),
+            PRODUCTS: self._tables.read(PRODUCTS, batch, products),
         }
         groups = gold.join_current(current).groupBy(*self.GROUP)
         return groups.agg(F.count("*").alias("lines"), metrics.orders(), metrics.units(), metrics.revenue())

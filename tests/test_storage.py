@@ -5,13 +5,15 @@ from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
+from rowtide.core.folders import Folder
 from rowtide.core.scratch import materialize, scratch, scratch_scope
 from rowtide.shop import ORDERS, TABLES, USERS
 from rowtide.sources.database import Database, ExportSpan
 from rowtide.sources.inputs import Inputs
-from rowtide.sources.tables import KeyedTable, KeySet
+from rowtide.sources.tables import PAGE_ROWS, KeyedTable, KeySet, covering_ranges
 from tests.helpers import assert_rows
 
 
@@ -63,6 +65,44 @@ def test_keyed_table_folds_its_batches_and_can_still_step_back_one(spark, folder
     assert len(folder.names()) <= 5
 
 
+def test_many_small_batches_are_folded_without_rewriting_the_base(spark, folder, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MIN_PENDING", 2)
+    monkeypatch.setattr(KeyedTable, "MAX_PENDING", 2)
+    table = KeyedTable(folder, "id bigint, version bigint", ["id"], ["version"])
+    for batch in range(7):
+        ids = spark.range(batch, batch + 1 if batch else 20_000)
+        table.merge(ids.selectExpr("id", f"{batch} AS version"), batch)
+    assert (table.bases.numbers(), table.deltas.numbers()) == ([1], [3, 5])
+    assert_rows(table.read(5).where("version > 0"), [(key, key) for key in range(1, 6)])
+    assert_rows(table.read().selectExpr("count(*)", "sum(version)"), [(20_000, 21)])
+
+
+def test_ranges_leave_out_the_widest_gaps():
+    least, greatest = -(2**63), 2**63 - 1
+    keys = np.array([greatest, 5, 1, 2, least])
+    assert covering_ranges(keys, 3) == [(least, least), (1, 5), (greatest, greatest)]
+    assert covering_ranges(keys[1:4], 9) == [(1, 2), (5, 5)]
+    assert covering_ranges(keys[:0], 9) == []
+
+
+def scanned_rows(rows) -> int:
+    """How many rows the scans of a query gave, once it has run without adaptive execution."""
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_lookups_read_a_few_pages_whatever_the_size_of_the_table(spark, tmp_path, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = KeyedTable(Folder(session, str(tmp_path)), "id bigint, owner bigint", ["id"], ["owner"], indexes=["owner"])
+    table.merge(session.range(size).selectExpr("id", f"id * 7919 % {size} AS owner"), 0, one_per_key=True)
+    far_apart = KeySet(session.sql(f"VALUES (3L), ({size - 1}L)"))
+    for found in (table.read(among=far_apart), table.keys_near(far_apart, "owner")):
+        assert len(found.collect()) == 2
+        assert 0 < scanned_rows(found) < 3 * PAGE_ROWS
+
+
 def test_export_copies_the_tables_with_their_declared_schemas(spark, folder):
     # Derby is embedded in Spark's own process here: there is no server and no port.
     url = f"jdbc:derby:memory:shop{uuid.uuid4().hex};create=true"
