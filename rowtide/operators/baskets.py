@@ -88,16 +88,46 @@ def bought_together(items: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(members: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's distinct partners: all of its largest basket, plus those met only elsewhere."""
-    met = _meetings(_outside_largest(members, products), members.where("size > 1")).where("product_a <> product_b")
-    met = met.selectExpr("product_a AS product_id", "product_b").distinct()
-    homes = look_up(met, products.select("product_id", "largest.order_id"), "product_id")
-    at_home = members.selectExpr("order_id", "product_id AS product_b")
-    elsewhere = homes.join(at_home, ["order_id", "product_b"], "left_anti").groupBy("product_id").count()
-    return products.join(elsewhere, "product_id", "left").selectExpr(
-        "product_id", "largest.size - 1 + coalesce(count, 0) AS neighbours"
-    )
+def _twins(large: DataFrame) -> DataFrame:
+    """For each product the ``leader`` and the number of the ``twins`` that lie in the very same baskets.
+
+    Sets of baskets are told apart by a 128-bit digest, so that none has to be gathered.
+    """
+    halves = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in (1, 2)}
+    digests = large.groupBy("product_id").agg(*[half.alias(name) for name, half in halves.items()])
+    groups = digests.groupBy(*halves).agg(F.min("product_id").alias("leader"), F.count("*").alias("twins"))
+    return materialize(look_up(digests, groups, list(halves)).select("product_id", "leader", "twins"))
+
+
+def _neighbours(links: DataFrame, large: DataFrame) -> DataFrame:
+    """Each product's distinct partners, from the distinct ``links`` of small baskets and the members of large ones.
+
+    Twins have the same partners in large baskets, so only their leader counts them: all of its
+    largest basket, plus the twins of the leaders met only elsewhere. Links add those not met yet.
+    """
+    twins = _twins(large)
+    leading = look_up(large, twins.where("product_id = leader").select("product_id"), "product_id", "left_semi")
+    leaders = _products(leading)
+    homes = leaders.selectExpr("product_id AS leader", "largest.order_id")
+    at_home = leading.selectExpr("order_id", "product_id AS leader_b")
+
+    def away_from_home(pairs: DataFrame) -> DataFrame:
+        return look_up(pairs, homes, "leader").join(at_home, ["order_id", "leader_b"], "left_anti").drop("order_id")
+
+    met = _meetings(_outside_largest(leading, leaders), leading).drop("order_id").toDF("leader", "leader_b")
+    elsewhere = materialize(away_from_home(met.distinct()))
+    partners = [
+        leaders.selectExpr("product_id AS leader", "largest.size - 1 AS partners"),
+        look_up(elsewhere, twins.selectExpr("product_id AS leader_b", "twins AS partners"), "leader_b"),
+    ]
+    in_large = look_up(twins, stack(partners).groupBy("leader").agg(F.sum("partners").alias("partners")), "leader")
+
+    for product, leader in (("product_id", "leader"), ("product_b", "leader_b")):
+        links = look_up(links, twins.drop("twins").toDF(product, leader), product)
+        links = links.withColumn(leader, F.coalesce(leader, product))
+    only_linked = away_from_home(links).join(elsewhere, ["leader", "leader_b"], "left_anti")
+    counted = stack([in_large, only_linked.withColumn("partners", F.lit(1))])
+    return counted.groupBy("product_id").agg(F.sum("partners").alias("neighbours"))
 
 
 def centrality(items: DataFrame, passes: int = 20) -> DataFrame:
@@ -128,4 +158,4 @@ def centrality(items: DataFrame, passes: int = 20) -> DataFrame:
         return stack(payments).groupBy("product_id").agg(score.alias("score"))
 
     even = products.select("product_id", F.lit(1 / count).alias("score"))
-    return _neighbours(members, products).join(next(islice(iterations(even, pass_on), passes, None)), "product_id")
+    return _neighbours(links, large).join(next(islice(iterations(even, pass_on), passes, None)), "product_id")
