@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowtide.functions.images import AFTER, BEFORE, image_type, image_values
-from rowtide.shop import TABLES, Table
+from rowtide.shop import DELETE, TABLES, Table
 
 try:
     from google.protobuf import descriptor_pb2
@@ -112,12 +112,12 @@ def to_wire() -> Column:
     return encode_event("table_name", "operation", "event_ms", image_values(BEFORE), image_values(AFTER))
 
 
-def from_wire(value: Column, tables: Sequence[Table] = TABLES) -> Column:
+def from_wire(value: Column, tables: Sequence[Table] = TABLES, both_images: bool = True) -> Column:
     """Parse bytes into an event struct, or into null if they are null or malformed.
 
     Unknown fields are skipped and absent scalars read as 0 or ''. Spark cannot prune columns inside
     a Python function, so a caller that needs few fields passes narrowed ``tables``; the whole
-    message is validated either way.
+    message is validated either way. Without ``both_images``, only a DELETE gets its before image.
     """
     schema = descriptor()
     rows = [(t.member, pa.struct([(field.name, ARROW_TYPES[field.image_type]) for field in t.fields])) for t in tables]
@@ -144,9 +144,10 @@ def from_wire(value: Column, tables: Sequence[Table] = TABLES) -> Column:
                 event = parse(data)
             except (DecodeError, UnicodeDecodeError):
                 return None
-            read = readers.get(event.table_name)
-            images = (read(event.before_image), read(event.after_image)) if read else (None, None)
-            return (event.table_name, event.operation, event.event_ms, *images)
+            table, operation = event.table_name, event.operation
+            read = readers.get(table)
+            before = read(event.before_image) if read and (both_images or operation == DELETE) else None
+            return table, operation, event.event_ms, before, read(event.after_image) if read else None
 
         for values in batches:
             payloads = values.to_numpy(zero_copy_only=False)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rowtide.core.frames import look_up
 from rowtide.core.scratch import materialize
 from rowtide.core.timeline import Timeline, running_count
-from rowtide.functions.images import UNKNOWN_KEY, routing_key
+from rowtide.functions.images import BEFORE, UNKNOWN_KEY, routing_key
 from rowtide.functions.wire import EVENT_FIELDS, event_type, from_wire, to_wire
 from rowtide.operators.bronze import Feed
-from rowtide.shop import TABLES, Table
+from rowtide.shop import DELETE, TABLES, Table
 
 PROTOBUF, JSON = "protobuf", "json"
 EVENT_COLUMNS = [name for name, _ in EVENT_FIELDS]
@@ -21,12 +21,13 @@ POSITION = ["partition_no", "offset_no"]
 _IDS_ONLY = [table.only() for table in TABLES]
 
 
-def _from_json(value: Column, tables: Sequence[Table]) -> Column:
+def _from_json(value: Column, tables: Sequence[Table], both_images: bool) -> Column:
     """Like ``from_wire``: null for a value that is not wholly one event."""
     schema = event_type(tables).removesuffix(">") + ", _corrupt: string>"
     parsed = F.from_json(F.try_validate_utf8(value.cast("string")), schema, {"columnNameOfCorruptRecord": "_corrupt"})
     sound = parsed["_corrupt"].isNull() & parsed["table_name"].isNotNull() & parsed["event_ms"].isNotNull()
-    return F.when(sound & parsed["operation"].isNotNull(), parsed.dropFields("_corrupt"))
+    event = parsed if both_images else parsed.withField(BEFORE, F.when(parsed["operation"] == DELETE, parsed[BEFORE]))
+    return F.when(sound & parsed["operation"].isNotNull(), event.dropFields("_corrupt"))
 
 
 ENCODERS = {PROTOBUF: to_wire, JSON: lambda: F.to_json(F.struct(*EVENT_COLUMNS)).cast("binary")}
@@ -42,9 +43,14 @@ def encode(events: DataFrame, format: str = PROTOBUF) -> DataFrame:
     return events.withColumns(record).drop(*EVENT_COLUMNS)
 
 
-def decode(records: DataFrame, format: str = PROTOBUF, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """Add ``broken`` and the event's columns to each record; the latter are null for a broken one."""
-    parsed = records.withColumn("_event", DECODERS[format](F.col("msg_value"), tables))
+def decode(
+    records: DataFrame, format: str = PROTOBUF, tables: Sequence[Table] = TABLES, both_images: bool = True
+) -> DataFrame:
+    """Add ``broken`` and the event's columns to each record; the latter are null for a broken one.
+
+    Without ``both_images`` only a DELETE gets its before image, which is all that a history needs.
+    """
+    parsed = records.withColumn("_event", DECODERS[format](F.col("msg_value"), tables, both_images))
     return parsed.select(*records.columns, F.col("_event").isNull().alias("broken"), "_event.*")
 
 
@@ -57,7 +63,8 @@ def positioned(records: DataFrame) -> DataFrame:
 
 def gate(records: DataFrame, tolerated: int = 0) -> DataFrame:
     """Where, in each partition, a consumer halts that skips only so many broken records."""
-    checked = materialize(decode(records, tables=_IDS_ONLY[:1]).select(*POSITION, "broken").distinct())
+    decoded = decode(records, tables=_IDS_ONLY[:1], both_images=False)
+    checked = materialize(decoded.select(*POSITION, "broken").distinct())
     numbered = Timeline(checked.where("broken"), ["partition_no"], ["offset_no"]).add(number=running_count()).rows
     halts = numbered.where(F.col("number") == tolerated + 1).selectExpr("partition_no", "offset_no AS halt_offset")
     held = F.coalesce(F.col("offset_no") >= F.col("halt_offset"), F.lit(False))

@@ -120,7 +120,8 @@ class TopicConsumer(StreamJob):
         self.offsets = SnapshotTable(self.folder / "offsets", COMMIT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = transport.decode(stream, self.format, [table.only(*table.history) for table in TABLES])
+        stored = [table.only(*table.history) for table in TABLES]
+        decoded = transport.decode(stream, self.format, stored, both_images=False)
         rejected = F.when(F.col("broken"), F.struct(*self.warehouse.quarantine.schema.names))
         events = transport.positioned(decoded).withColumn("rejected", rejected)
         return bronze.flatten(events, TABLES, self.warehouse.deletes, keep=["rejected", "offset_no"], prune=False)
