@@ -146,12 +146,13 @@ def restatement(reported_items: DataFrame, present_items: DataFrame, report_ms:
     return daily(reported_items, "reported").join(daily(present_items, "present"), "sales_day", "full").fillna(0)
 
 
-def daily_sketches(sales: DataFrame) -> DataFrame:
+def daily_sketches(sales: DataFrame, *extras: Column) -> DataFrame:
     """A bounded summary per category and day, from which distinct counts can be merged for any span."""
     return sales.groupBy("product_category", utc_date("timestamp").alias("sales_day")).agg(
         F.count("*").alias("lines"),
         F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
         F.hll_sketch_agg(_buyer(), SKETCH_BITS).alias("buyers"),
+        *extras,
     )
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.jobs import views
+from rowtide.jobs.sketch_table import SketchTable
 from rowtide.operators import bronze, gold, metrics, silver
 from rowtide.operators.bronze import Deletes
-from rowtide.plans.common import current_in, events_in, histories_in, history_in, midnight_ms, sales_in, workspace_for
+from rowtide.plans.common import current_in, events_in, histories_in, history_in, midnight_ms, sales_in, workspace
 from rowtide.shop import ORDER_ITEMS, PRODUCTS, USERS
-from rowtide.sources.tables import write_once
 
 REPORT_MS = midnight_ms("2025-03-01")
 
@@ -89,8 +89,10 @@ def enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store daily sketches per category, and estimate distinct orders and buyers per month and overall from them."""
-    sales = sales_in(spark, data_dir, "user_id", "product_category")
-    folder = workspace_for(spark, work_dir, data_dir, "cdc_events")
-    sketches = write_once(metrics.daily_sketches(sales), folder / "sketches")
-    return metrics.estimate_periods(sketches, F.date_format("sales_day", "yyyy-MM"), F.lit("all"))
+    """Store daily sketches per category, and estimate distinct orders and buyers per month and overall from them.
+
+    A later run in the same ``work_dir`` rewrites only the sketches whose lines changed.
+    """
+    sketches = SketchTable(workspace(spark, work_dir) / "daily_sketches")
+    sketches.refresh(sales_in(spark, data_dir, "user_id", "product_category"))
+    return metrics.estimate_periods(sketches.read(), F.date_format("sales_day", "yyyy-MM"), F.lit("all"))

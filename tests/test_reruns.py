@@ -4,8 +4,10 @@ import pytest
 
 from rowtide.cli import main, plans
 from rowtide.core import folders
+from rowtide.functions.times import DAY_MS
 from rowtide.jobs import catalog, views
 from rowtide.jobs.mirror import Mirror
+from rowtide.jobs.sketch_table import SketchTable
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators import transport
 from rowtide.plans import ingest_sql, streams_sql
@@ -49,7 +51,7 @@ def data(folder):
     return Data(folder)
 
 
-@pytest.mark.parametrize("name", ["approx_distinct_orders", "backfill_bronze", "publish_change_events"])
+@pytest.mark.parametrize("name", ["serve_sql_views", "backfill_bronze", "publish_change_events"])
 def test_a_work_folder_refuses_input_that_grew(spark, data, name):
     data.add("cdc_events", feed(spark, SMALL_SHOP))
     assert_rows(data.run(name, work_dir=data.work.path), data.run(name, work_dir=data.work.path))
@@ -58,6 +60,17 @@ def test_a_work_folder_refuses_input_that_grew(spark, data, name):
         data.run(name, work_dir=data.work.path)
 
 
+def test_sketches_take_on_new_days_and_lose_deleted_lines(spark, data):
+    data.add("cdc_events", feed(spark, SMALL_SHOP))
+    data.run("approx_distinct_orders", work_dir=data.work.path)
+    later = [event(DAY_MS, "order_items", "INSERT", 5, 7, 1), event(DAY_MS, "order_items", "DELETE", 2)]
+    data.add("cdc_events", feed(spark, later, 100))
+    estimates = data.run("approx_distinct_orders", work_dir=data.work.path)
+    assert_rows(estimates, [("Electronics", period, 3, 3, 1) for period in ("1970-01", "all")])
+    rewritten = SketchTable(data.work / "daily_sketches").stored.batch(1)
+    assert_rows(rewritten.selectExpr("product_category", "day(sales_day)"), [("Electronics", 2), ("Peripherals", 1)])
+
+
 def test_names_follow_another_writer_an_erasure_and_a_cleaning(spark, folder, monkeypatch):
     catalog.publish(Warehouse(spark, folder).load(feed(spark, SMALL_SHOP), "first").set_up(), "served")
     assert spark.table("served.users_history").count() == 2
