@@ -34,7 +34,7 @@ STEM_LENGTHS = range(3, 8)
 # Known words leave their stems little to explain, yet unseen forms match only those. So short stems
 # also get a share of the weights that they earn when fitted alone.
 SHORT_STEM, SHORT_STEM_SHARE = 5, 0.25
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 FITTING_STEPS = 400
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs that are typed for letters.
@@ -62,26 +62,48 @@ EXCEPTIONS = (
 
 _FOREIGN = re.compile(f"[{''.join(HOMOGLYPHS)}{INVISIBLE}]")
 _STAND_INS = re.compile(f"[{''.join(SUBSTITUTES)}]+")
-_WORD = re.compile(r"[^\W_]+")
+# The digit 1 is typed for both i and l.
+_ONE_AS_I, _ONE_AS_L = str.maketrans(SUBSTITUTES), str.maketrans(SUBSTITUTES | {"1": "l"})
+_ASCII_GAPS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_OTHER_GAPS = re.compile(r"[^\x00-\x7f\w]")
 
 
-def fold(text: str, one: str = SUBSTITUTES["1"]) -> list[str]:
-    """The text's words in lower case and plain letters, reading the digit 1 as ``one``.
+def _plain_letters(text: str) -> str:
+    if text.isascii():
+        return text
+    return _FOREIGN.sub(lambda match: HOMOGLYPHS.get(match[0], ""), unicodedata.normalize("NFKC", text))
 
-    Digits and signs stand for letters only next to a letter, so numbers stay numbers, and
-    exclamation marks after a word stay punctuation.
-    """
-    if not text.isascii():
-        text = _FOREIGN.sub(lambda match: HOMOGLYPHS.get(match[0], ""), unicodedata.normalize("NFKC", text))
-    letters = str.maketrans(SUBSTITUTES | {"1": one})
 
+def _spelled_out(text: str, letters: dict[int, str]) -> str:
     def spell(match: re.Match) -> str:
         start, end = match.span()
         if text[end : end + 1].isalpha():
             return match[0].translate(letters)
         return match[0].rstrip("!").translate(letters) + " " if text[start - 1 : start].isalpha() else match[0]
 
-    return _WORD.findall(_STAND_INS.sub(spell, text).lower())
+    return _STAND_INS.sub(spell, text)
+
+
+def _words(text: str) -> list[str]:
+    """The runs of letters and digits, in lower case."""
+    text = text.lower() if text.isascii() else _OTHER_GAPS.sub(" ", text.lower())
+    return text.encode().translate(_ASCII_GAPS).decode().split()
+
+
+def fold(text: str) -> list[str]:
+    """The text's words in lower case and plain letters.
+
+    Digits and signs stand for letters only next to a letter, so numbers stay numbers, and
+    exclamation marks after a word stay punctuation.
+    """
+    return _words(_spelled_out(_plain_letters(text), _ONE_AS_I))
+
+
+def _readings(text: str) -> list[list[str]]:
+    """:func:`fold`, and where it makes a difference a second reading in which the digit 1 stands for l."""
+    text = _plain_letters(text)
+    spellings = (_spelled_out(text, letters) for letters in ([_ONE_AS_I, _ONE_AS_L] if "1" in text else [_ONE_AS_I]))
+    return list(map(_words, dict.fromkeys(spellings)))
 
 
 class Lexicon:
@@ -110,7 +132,7 @@ class Lexicon:
         """How often each term matches, by its number, relative to the text's length."""
         if not len(self._automaton):
             return {}
-        readings = [fold(text), fold(text, one="l")] if "1" in text else [fold(text)]
+        readings = _readings(text)
         matches = {match for words in readings for match in self._automaton.iter(f" {' '.join(words)} ")}
         excused = {place for end, (term, size) in matches if term is None for place in range(end - size + 1, end + 1)}
         counts = Counter(term for end, (term, size) in matches if not excused.issuperset(range(end - size + 1, end)))
@@ -128,18 +150,28 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "score") ->
     return docs.withColumn(column, score(whole_text()))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms_of(words: pa.StringArray) -> Iterator[pa.StringArray]:
+    """The words, then their stems of each length; null where a word is too short."""
+    lengths = pc.utf8_length(words)
+    yield pc.if_else(pc.greater(lengths, 0), words, None)
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+
+
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each word and stem occurs, summed over many texts at a time."""
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]), COUNTED_BYTES):
-            holders = {True: Counter(), False: Counter()}
-            for example in batch[part].to_pylist():
-                words = set(fold(example["text"]))
-                stems = {f"{word[:length]}*" for length in STEM_LENGTHS for word in words if len(word) >= length}
-                holders[example["toxic"]].update(words | stems)
-            for toxic, counts in holders.items():
-                columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
-                yield pa.record_batch([*columns, pa.repeat(toxic, len(counts))], ["term", "texts", "toxic"])
+            toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)
+            texts = pc.ascii_split_whitespace(pa.array([" ".join(fold(text.as_py())) for text in batch["text"][part]]))
+            holders, words = texts.value_parent_indices().to_numpy(), texts.flatten().dictionary_encode()
+            for terms in _terms_of(words.dictionary):
+                terms = terms.dictionary_encode(null_encoding="encode")
+                uses = np.sort(terms.indices.take(words.indices).to_numpy().astype(np.int64) * len(toxic) + holders)
+                term, holder = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(toxic))
+                counts = [np.bincount(term[side[holder]], minlength=len(terms.dictionary)) for side in (toxic, ~toxic)]
+                yield pa.record_batch([terms.dictionary, *counts], ["term", "in_toxic", "in_clean"]).drop_null()
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -154,9 +186,9 @@ def _suspect_terms(examples: DataFrame, max_terms: int, min_texts: int, min_lift
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     counts = (
         examples.select("text", "toxic")
-        .mapInArrow(_count_terms, "term string, texts bigint, toxic boolean")
+        .mapInArrow(count_terms, "term string, in_toxic bigint, in_clean bigint")
         .groupBy("term")
-        .agg(F.expr("sum(if(toxic, texts, 0)) AS in_toxic"), F.expr("sum(if(toxic, 0, texts)) AS in_clean"))
+        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
     )
     lift = (F.col("in_toxic") / max(n_toxic, 1)) / ((F.col("in_clean") + 0.5) / (n_clean + 1))
     suspects = counts.where((F.col("in_toxic") >= min_texts) & (lift >= min_lift))

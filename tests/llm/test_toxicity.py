@@ -1,11 +1,14 @@
 """Folding, matching and learning a lexicon. The insults and their disguises are made up for the test."""
 
 import math
+import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from rowtide.llm.toxicity import THRESHOLD, Lexicon, fold, learn_lexicon, score_toxicity
-from tests.llm.texts import frame, odd_rows, prose
+from rowtide.llm.toxicity import STEM_LENGTHS, THRESHOLD, Lexicon, count_terms, fold, learn_lexicon, score_toxicity
+from tests.llm.texts import ODD_TEXTS, frame, odd_rows, prose
 
 LABELS = "doc_id bigint, toxic int"
 LEXICON = Lexicon({"idiot": 3, "loser": 3, "trash": 2, "moron*": 3, "shut up": 1})
@@ -23,6 +26,25 @@ def test_numbers_and_parts_of_words_do_not_match():
     assert LEXICON.score("a closer look at an oxymoron in the trashcan") == 0
 
 
+def test_words_are_the_runs_of_letters_and_digits_in_any_script():
+    text = "Straße—ÉTÉ «mot»_suivant\x1c你好。世界 🙂 26 İz"
+    assert fold(text) == re.findall(r"[^\W_]+", text.lower())
+
+
+def test_terms_count_once_in_each_text_that_holds_them():
+    texts = [text or "" for text in ODD_TEXTS] + [f"{prose(seed % 4, 50)} {prose(seed % 3, 50)}" for seed in range(12)]
+    examples = [{"text": text, "toxic": number % 3 == 0} for number, text in enumerate(texts)]
+    expected, counted = Counter(), Counter()
+    for example in examples:
+        words = set(fold(example["text"]))
+        stems = {f"{word[:length]}*" for length in STEM_LENGTHS for word in words if len(word) >= length}
+        expected.update((term, example["toxic"]) for term in words | stems)
+    batches = count_terms(map(pa.RecordBatch.from_pylist, (examples[:2], examples[2:])))
+    for row in pa.Table.from_batches(batches).to_pylist():
+        counted.update({(row["term"], True): row["in_toxic"], (row["term"], False): row["in_clean"]})
+    assert counted == expected
+
+
 def test_an_exception_excuses_only_the_match_inside_it():
     assert LEXICON.score("empty the Trash-can") == 0
     assert LEXICON.score("trash trash can trash") == LEXICON.score("trash tin can trash") > 0
