@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from importlib.metadata import version
 from itertools import batched, pairwise
@@ -56,6 +56,36 @@ def _words(texts: pa.StringArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(borders, text_starts).astype(np.int32), words)
 
 
+class WordMemory:
+    """Words and their ids in flat arrays, found by hash and confirmed by comparing the words.
+
+    The words that come first are mostly the frequent ones, so from ``max_bytes`` on it keeps what it has.
+    """
+
+    def __init__(self, max_bytes: int):
+        self.max_bytes = max_bytes
+        # An entry without a word and with the greatest hash ends every search.
+        self._hashes, self._rows = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+        self._words, self._ids = pa.nulls(1, pa.string()), pa.nulls(1, pa.binary())
+
+    def ids_of(self, words: pa.StringArray, encode: Callable[[list[str]], list[bytes]]) -> pa.BinaryArray:
+        """The ids of each of the distinct words; ``encode`` is asked for those that are not remembered."""
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows[places]
+        is_new = pc.not_equal(self._words.take(rows), words).fill_null(True)
+        new_words = words.filter(is_new)
+        new_ids = pa.array(encode(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        if sum(part.nbytes for part in (self._hashes, self._rows, self._words, self._ids)) < self.max_bytes:
+            new = is_new.to_numpy(zero_copy_only=False)
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._rows = np.insert(self._rows, places[new], len(self._words) + np.arange(len(new_words)))
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        return pc.replace_with_mask(self._ids.take(rows), is_new, new_ids).take(np.argsort(order))
+
+
 class Tokenizer(ABC):
     """Encodes whole texts, without begin or end tokens, truncation or padding."""
 
@@ -99,11 +129,11 @@ class JsonTokenizer(Tokenizer):
     """
 
     library = "tokenizers"
-    REMEMBERED_WORDS, WORDS_PER_CALL = 800_000, 100
+    REMEMBERED_BYTES, WORDS_PER_CALL = 80 << 20, 100
 
     def __init__(self, definition: bytes):
         super().__init__(definition)
-        self._known: dict[str, bytes] = {}
+        self.memory = WordMemory(self.REMEMBERED_BYTES)
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
@@ -132,19 +162,13 @@ class JsonTokenizer(Tokenizer):
     def _encode_words(self, texts: pa.StringArray) -> pa.BinaryArray:
         words = _words(texts)
         numbered = words.values.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        for gaps in batched([place for place, known in enumerate(ids) if known is None], self.WORDS_PER_CALL):
-            fresh = self._encode_each([distinct[place] for place in gaps])
-            for place in gaps:
-                ids[place] = fresh[distinct[place]]
-            # The words that come first are mostly the frequent ones, so a full memory keeps what it has.
-            if len(self._known) < self.REMEMBERED_WORDS:
-                self._known.update(fresh)
-        placed = pa.array(ids, pa.binary()).take(numbered.indices)
+        placed = self.memory.ids_of(numbered.dictionary, self._encode_new).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, placed), b"")
 
-    def _encode_each(self, words: list[str]) -> dict[str, bytes]:
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        return [ids for some in batched(words, self.WORDS_PER_CALL) for ids in map(self._encode_each(some).get, some)]
+
+    def _encode_each(self, words: Sequence[str]) -> dict[str, bytes]:
         """Those that can stand within a text go to the library in one call, and their ids are told apart by offset."""
         inner = [word for word in words if word[0] == " " and word[1:2].strip()]
         encoding = self._tokenizer.encode("".join(inner), add_special_tokens=False)

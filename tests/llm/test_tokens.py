@@ -67,7 +67,7 @@ def test_remembering_words_changes_no_id(name, texts):
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 def test_a_full_memory_changes_no_id(name):
     tokenizer = load_tokenizer(tokenizer_file(name))
-    tokenizer.REMEMBERED_WORDS = 10
+    tokenizer.memory.max_bytes = 100
     assert tokenizer.word_by_word
     for text in [prose(seed % 3, 30) for seed in range(9)]:
         assert ids_of(tokenizer, [text]) == [theirs(name)(text)]
