@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,8 +51,9 @@ def _cut(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max_length: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made: Counter[int] = Counter()
-        for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]), SLICE_BYTES):
+        # A word is looked up once for each slice that holds it, so two batches are taken at a time.
+        for batch in map(pa.concat_batches, batched(batches, 2)):
+            for part in slices(pc.binary_length(batch["text"]), 2 * SLICE_BYTES):
                 encoded, pieces = pc.binary_join_element_wise(shared.value.encode(batch["text"][part]), end, b""), []
                 for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoded.to_pylist()):
                     tokens = len(ids) // ID.itemsize
