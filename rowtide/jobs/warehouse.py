@@ -18,10 +18,11 @@ from rowtide.operators import bronze, silver
 from rowtide.operators.history import PERSONAL_COLUMNS, with_erasure_flag, without_personal_data
 from rowtide.shop import TABLES, USERS, Table
 from rowtide.sources.inputs import RECORD_SCHEMA
-from rowtide.sources.tables import AppendTable, RewritableTable
+from rowtide.sources.tables import AppendTable, HistoryTable
 
 UNROUTED_SCHEMA = "table_name string, operation string, timestamp bigint, feed int, seq bigint, partition_no int"
 FILE_BYTES = 256 * 2**20
+PERIOD_DAYS = 30
 IGNORES_DELETES = "ignores_deletes"
 # The session setting that names the warehouse whose views the session holds.
 SERVED_ROOT = "rowtide.servedWarehouse"
@@ -34,10 +35,14 @@ class Warehouse:
 
     Tables and read positions live together in the root's newest ``install`` folder. Cleaning starts
     the next one, so a position can never outlive the rows that it stands for.
+
+    Appended versions are filed by periods of ``period_days``; choose 1 once a day's changes fill whole files.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Folder):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | Folder, period_days: int = PERIOD_DAYS):
+        if period_days < 1:
+            raise ValueError("period_days must be at least 1")
+        self.spark, self.period_days = spark, period_days
         self._installs = Versions(Folder(spark, root), "install")
 
     @property
@@ -56,8 +61,9 @@ class Warehouse:
     def deletes(self) -> bronze.Deletes:
         return bronze.Deletes.WHOLE if self.apply_deletes else bronze.Deletes.IGNORED
 
-    def table(self, table: Table) -> RewritableTable:
-        return RewritableTable(self.home / views.HISTORY_NAMES[table], bronze.version_schema(table, table.history))
+    def table(self, table: Table) -> HistoryTable:
+        schema = bronze.version_schema(table, table.history)
+        return HistoryTable(self.home / views.HISTORY_NAMES[table], schema, self.period_days)
 
     @property
     def unrouted(self) -> AppendTable:
@@ -76,6 +82,10 @@ class Warehouse:
     def histories(self) -> dict[Table, DataFrame]:
         return {table: self.table(table).read() for table in TABLES}
 
+    def state_as_of(self, table: Table, moment_ms: int) -> DataFrame:
+        """A table as it stood at a moment, which must not lie before an archived horizon."""
+        return silver.current(self.table(table).read_until(moment_ms), table.history)
+
     def set_up(self, ignore_deletes: bool = False) -> Warehouse:
         """Create the tables that are missing, empty, and offer the views. Existing rows stay.
 
@@ -113,9 +123,8 @@ class Warehouse:
         return bronze.flatten(bronze.from_feed(events), TABLES, self.deletes)
 
     def append(self, flat: DataFrame, batch: str) -> None:
-        """Add flattened events to the tables that lack the named batch, in files ordered by id and time."""
-        routed = {table: bronze.route(flat, table).sortWithinPartitions("id", "timestamp") for table in TABLES}
-        writes = [partial(self.table(table).append, rows, batch) for table, rows in routed.items()]
+        """Add flattened events to the tables that lack the named batch."""
+        writes = [partial(self.table(table).append, bronze.route(flat, table), batch) for table in TABLES]
         side_by_side(self.spark, [*writes, partial(self.unrouted.append, bronze.unrouted(flat), batch)])
         if self._serving:
             views.refresh(self.spark)
@@ -149,10 +158,11 @@ class Warehouse:
     def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
         """Rewrite each history into few files ordered by id and time, so that id filters skip most.
 
-        Pause the consumers meanwhile. Returns superseded folders that are left to remove.
+        A history that is still compact is left alone. Pause the consumers meanwhile. Returns
+        superseded folders that are left to remove.
         """
 
-        def compact_one(table: RewritableTable) -> None:
+        def compact_one(table: HistoryTable) -> None:
             def in_order(rows: DataFrame) -> DataFrame:
                 in_parallel = min(shuffle_partitions(rows), len(rows.inputFiles()) // 4)
                 files = max(math.ceil(table.folder.make().size() / file_bytes), in_parallel, 1)
@@ -161,7 +171,7 @@ class Warehouse:
                 numbered = rows.withColumn("_serial", F.monotonically_increasing_id())
                 return numbered.repartitionByRange(files, *order, "_serial").sortWithinPartitions(*order)
 
-            table.rewrite(in_order)
+            table.compact(in_order)
 
         side_by_side(self.spark, [partial(compact_one, self.table(table)) for table in TABLES])
         return self._switch_over()
@@ -173,7 +183,7 @@ class Warehouse:
         folders that are left to remove.
         """
 
-        def archive_one(table: RewritableTable) -> None:
+        def archive_one(table: HistoryTable) -> None:
             marked = silver.with_superseded(table.read(), horizon_ms)
             rows = materialize(marked.sortWithinPartitions("superseded", "id", "timestamp"))
             if not rows.where("superseded").isEmpty():

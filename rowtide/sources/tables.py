@@ -18,22 +18,24 @@ from pyspark.sql.types import StructType
 from rowtide.core.folders import Folder, Versions
 from rowtide.core.frames import broadcast_if_small, differences, last_per_key, look_up
 from rowtide.core.scratch import materialize
+from rowtide.functions.times import DAY_MS, period_number
 
 # Parquet skips the pages whose least and greatest value rule them out, so a lookup in sorted files costs a page.
 PAGE_ROWS = 1024
+REWRITTEN = "rewritten"
 
 
 def _batch_folder(batch: str | int) -> str:
     return f"batch-{quote(str(batch), safe='')}"
 
 
-def _write(rows: DataFrame, folder: Folder) -> None:
-    rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder.path)
+def _write(rows: DataFrame, folder: Folder, partition: str | None = None) -> None:
+    rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder.path, partitionBy=partition)
 
 
-def _publish(rows: DataFrame, folder: Folder) -> None:
+def _publish(rows: DataFrame, folder: Folder, partition: str | None = None) -> None:
     with folder.staged() as draft:
-        _write(rows, draft)
+        _write(rows, draft, partition)
 
 
 def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -93,7 +95,10 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         if not self.has(batch):
-            _publish(rows.to(self.schema), self.folder.make() / _batch_folder(batch))
+            self._store(rows.to(self.schema), self.folder.make() / _batch_folder(batch))
+
+    def _store(self, rows: DataFrame, batch: Folder) -> None:
+        _publish(rows, batch)
 
     def unseen(self, rows: DataFrame, key: str = "seq") -> DataFrame:
         """Once each, the rows whose key is not stored yet. Only their range of keys is read back."""
@@ -152,7 +157,7 @@ class RewritableTable(AppendTable):
         """Like :meth:`rewrite`, with ``moved`` rows that join the archive or, as the ``whole_archive``, replace it."""
         batches, parts = self.folder.names(), [] if whole_archive else self._archive_parts()
         with self.generations[self.generation + 1].staged() as draft:
-            kept.to(self.schema).write.parquet((draft / "rewritten").path)
+            kept.to(self.schema).write.parquet((draft / REWRITTEN).path)
             expected, written = self.read().count(), draft.read(self.schema).count()
             if moved is not None:
                 parts.append(uuid.uuid4().hex)
@@ -169,6 +174,34 @@ class RewritableTable(AppendTable):
         return self.generations.retire(self.generation) + [part.path for part in unused if not part.discard()]
 
 
+class HistoryTable(RewritableTable):
+    """Row versions, each batch filed by periods of capture time, in files ordered by id and time.
+
+    A period's folder is named for its first day, so ``period_days`` may change from batch to batch.
+    """
+
+    def __init__(self, folder: Folder, schema: str, period_days: int):
+        super().__init__(folder, schema)
+        self.period_days = period_days
+
+    def _store(self, rows: DataFrame, batch: Folder) -> None:
+        filed = rows.withColumn("first_day", period_number("timestamp", self.period_days * DAY_MS) * self.period_days)
+        _publish(filed.sortWithinPartitions("first_day", "id", "timestamp"), batch, "first_day")
+
+    def read_until(self, moment_ms: int) -> DataFrame:
+        """The versions captured up to the moment. The files of later periods are not opened."""
+        # Taken from the path, as Spark discovers no partitions below several batches. Rewritten files have none.
+        first_day = F.regexp_extract("_metadata.file_path", r"/first_day=(-?\d+)/[^/]+$", 1).try_cast("bigint")
+        begun = F.coalesce(first_day <= moment_ms // DAY_MS, F.lit(True))
+        return self.folder.make().read(self.schema).where(begun).where(F.col("timestamp") <= moment_ms)
+
+    def compact(self, in_order: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the rows ``in_order``, unless nothing has changed since that was last done."""
+        if self.folder.read_text("_compacted") != "\n".join(self.folder.names()):
+            self.rewrite(in_order)
+            self.folder.write_text("_compacted", REWRITTEN)
+
+
 class SnapshotTable:
     """A small table that every batch replaces. The last few versions stay, for retries and readers."""
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowtide.core import folders
+from rowtide.functions.times import DAY_MS
 from rowtide.jobs import catalog, views
 from rowtide.jobs.current_tables import BootstrappedTable
 from rowtide.jobs.sales_table import SalesTable
@@ -100,6 +101,34 @@ def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, rough_dir, war
     assert_rows(spark.table("products_history"), rows)
 
 
+def test_compaction_leaves_a_history_alone_until_it_grows(spark, warehouse):
+    table = warehouse.load(feed(spark, SMALL_SHOP), "first").table(USERS)
+    warehouse.compact()
+    compacted = files_of(table)
+    warehouse.compact()
+    assert files_of(table) == compacted
+    warehouse.load(feed(spark, SMALL_SHOP, 100), "second").compact()
+    assert len(files_of(table)) == 1 and files_of(table) != compacted and table.read().count() == 4
+
+
+def test_a_past_state_opens_no_file_of_a_later_day(spark, folder):
+    warehouse = Warehouse(spark, folder, period_days=1)
+    assert warehouse.state_as_of(ORDERS, 0).isEmpty()
+    days, ids = (3, -1, 0, 2, 1), (2, 1)
+    changes = [event(day * DAY_MS, "orders", "UPDATE", key, 1, "5.00", f"day {day}") for day in days for key in ids]
+    table = warehouse.load(feed(spark, changes).coalesce(1), "all").table(ORDERS)
+    assert [pq.ParquetFile(file).read()["id"].to_pylist() for file in files_of(table)] == [[1, 2]] * 5
+
+    early = table.read_until(DAY_MS - 1)
+    assert len(early.collect()) == 4
+    scan = early._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 2
+
+    assert_rows(warehouse.state_as_of(ORDERS, DAY_MS).select("id", "status"), [(1, "day 1"), (2, "day 1")])
+    warehouse.compact()
+    assert_rows(warehouse.state_as_of(ORDERS, -1).select("id", "status"), [(1, "day -1"), (2, "day -1")])
+
+
 def test_a_rewrite_that_loses_rows_leaves_the_old_history_in_force(spark, warehouse):
     table = warehouse.load(feed(spark, SMALL_SHOP), "all").table(USERS)
     before = files_of(table)
