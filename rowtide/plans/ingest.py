@@ -94,14 +94,8 @@ def log_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def outage_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rehearse an outage that left backlogs in the topic and the log, and return the rows then current."""
-    inputs = Inputs(spark, data_dir)
-    flow = outage_drill(
-        workspace_for(spark, work_dir, data_dir, "topic_records", "wal_messages"),
-        inputs.location("wal_relations"),
-        stored=inputs.stream("cdc_events"),
-        records=inputs.read("topic_records"),
-        log=inputs.read("wal_messages"),
-    )
+    folder = workspace_for(spark, work_dir, data_dir, "topic_records", "wal_messages")
+    flow = outage_drill(folder, Inputs(spark, data_dir))
     current = silver.current_tables(flow.warehouse.histories())
     return all_tables(lambda table: as_text(current[table], table.current).select("id", "timestamp", "row_text"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from rowtide.core.runtime import side_by_side
 from rowtide.jobs.warehouse import Warehouse
 from rowtide.operators.bronze import Feed
 from rowtide.operators.log import row_changes
-from rowtide.sources.replay import deliveries, portions
+from rowtide.sources.inputs import Inputs
 from rowtide.sources.tables import AppendTable
 from rowtide.sources.topic import FolderTopic
 from rowtide.streaming.ingest import EventLoader, Ingestor, TopicConsumer
@@ -43,16 +44,20 @@ class Flow:
     def run(self, log: DataFrame, upstream: DataFrame | None = None) -> Warehouse:
         """Carry all that waits in the log stream, and in another producer's topic stream, into the histories."""
 
-        def consume(name: str, records: DataFrame) -> None:
-            TopicConsumer(self.warehouse, self.warehouse.position(name), self.max_broken).drain(records)
-
         def relay() -> None:
             self.ingestor.drain(log)
-            consume("topic", self.topic.stream())
+            self._consume("topic", self.topic.stream())
 
-        side_by_side(self.spark, [relay] if upstream is None else [relay, lambda: consume("upstream", upstream)])
+        side_by_side(self.spark, [relay] if upstream is None else [relay, partial(self._consume, "upstream", upstream)])
         return self.warehouse
 
+    def take_in(self, log: DataFrame, upstream: DataFrame) -> None:
+        """Read only the feeds that others must retain meanwhile; the log's changes then wait in the own topic."""
+        side_by_side(self.spark, [partial(self.ingestor.drain, log), partial(self._consume, "upstream", upstream)])
+
+    def _consume(self, name: str, records: DataFrame) -> None:
+        TopicConsumer(self.warehouse, self.warehouse.position(name), self.max_broken).drain(records)
+
     def backlog(self, log: DataFrame, upstream: DataFrame | None = None) -> Backlog:
         """Each stage's input less all that it stored. Being counted from the rows, it would show a loss too."""
         loaded = [*self.warehouse.histories().values(), self.warehouse.unrouted.read()]
@@ -76,24 +81,24 @@ class Flow:
         return backlog
 
 
-def outage_drill(root: Folder, relations: Folder, stored: DataFrame, records: DataFrame, log: DataFrame) -> Flow:
-    """Rehearse an outage: stop with ``stored`` events loaded, then work off both backlogs, stopping halfway.
+def outage_drill(root: Folder, inputs: Inputs) -> Flow:
+    """Rehearse an outage: stop with the decoded events loaded, then work off the topic and the log where they lie.
 
-    Every start builds its jobs anew, so that they know only what was saved. Fails unless the backlog
-    ends at zero.
+    The first restart ends with the log's changes still waiting in the topic, and the second resumes
+    every stage. Each builds its jobs anew, so that they know only what was saved. Fails unless the
+    backlog ends at zero.
     """
 
     def start() -> Flow:
-        return Flow(root.spark, root, relations, max_broken=None)
+        return Flow(root.spark, root, inputs.location("wal_relations"), max_broken=None)
 
+    backlogs = ("wal_messages", "topic_records")
     flow = start()
-    EventLoader(flow.warehouse).drain(stored)
-    flow.report_backlog("before", log, records)
-    log_halves = deliveries(portions(log, "received_ms", 2), root / "inbox" / "log")
-    topic_halves = deliveries(portions(records, "offset_no", 2), root / "inbox" / "topic")
-    for log_stream, topic_stream in zip(log_halves, topic_halves):
-        start().run(log_stream, topic_stream)
-    left = flow.report_backlog("after", log, records)
+    EventLoader(flow.warehouse).drain(inputs.stream("cdc_events"))
+    flow.report_backlog("before", *map(inputs.read, backlogs))
+    start().take_in(*map(inputs.stream, backlogs))
+    start().run(*map(inputs.stream, backlogs))
+    left = flow.report_backlog("after", *map(inputs.read, backlogs))
     if left != Backlog(0, 0):
         raise RuntimeError(f"the warehouse did not catch up: {left}")
     return flow
