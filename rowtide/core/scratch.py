@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowtide.core.folders import Folder
 
@@ -85,6 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch(rows.sparkSession, "table"))
 
 
+def materialize_apart(rows: DataFrame, kind: Column) -> DataFrame:
+    """Materialize rows in separate files for each of a few kinds, so that a filter on one skips the others."""
+    folder = scratch(rows.sparkSession, "table")
+    rows.withColumn("row_kind", kind).write.parquet((folder / "rows").path, partitionBy="row_kind", compression="zstd")
+    return folder.read(rows.schema)
+
+
 def distilled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of a job of many steps, and remove the scratch tables that led to it."""
     folder = scratch(spark, "table")

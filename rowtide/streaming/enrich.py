@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.core.folders import Folder
-from rowtide.core.frames import size_in_bytes, stack
+from rowtide.core.frames import BROADCAST_ROWS, size_in_bytes, stack
 from rowtide.core.runtime import side_by_side
-from rowtide.core.scratch import materialize
+from rowtide.core.scratch import materialize, materialize_apart
 from rowtide.functions.times import MINUTE_MS, period_number
 from rowtide.jobs.current_tables import CurrentTables
 from rowtide.operators import bronze, gold, silver
@@ -50,7 +50,7 @@ class SalesEnricher(StreamJob):
         return flat.select("table_name", "id", *ORDER_ITEMS.current, *looked_up, "operation", *bronze.VERSION_ORDER)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
+        rows = materialize_apart(rows, F.col("table_name"))
         if batch and not self._seen.has(batch):
             first_new = self._seen.unseen(rows.select("seq")).agg(F.min("seq")).first()[0]
             if not self._seen.read().where(F.col("seq") > F.lit(first_new)).isEmpty():
@@ -79,6 +79,9 @@ class CachedEnricher(StreamJob):
 
     It gives up exactness for a low delay: a batch costs three lookups in memory, whose answers may
     be up to ``max_age_s`` old. ``histories`` is called for every reload, as ``Warehouse.histories`` is.
+
+    A table is held in memory only while it takes at most ``max_bytes``. Of a larger one, each batch
+    reads just the ids that it points to, from the history as of the last reload. The answers are the same.
     """
 
     def __init__(
@@ -88,11 +91,13 @@ class CachedEnricher(StreamJob):
         histories: Callable[[], Tables],
         max_age_s: float = 60,
         clock: Callable[[], float] = time.monotonic,
+        max_bytes: int = BROADCAST_BYTES,
     ):
         super().__init__(spark, folder)
-        self._histories, self._max_age_s, self._clock = histories, max_age_s, clock
+        self._histories, self._max_age_s, self._clock, self._max_bytes = histories, max_age_s, clock, max_bytes
         self._sales = AppendTable(self.folder / "sales", ARRIVAL_SCHEMA)
-        self._cache: dict[Table, tuple[DataFrame, int]] = {}
+        self._loaded: Tables = {}
+        self._cache: dict[Table, DataFrame] = {}
         self._loaded_at = 0.0
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -100,29 +105,40 @@ class CachedEnricher(StreamJob):
         return items.withColumnRenamed("id", "order_item_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if not self._cache or self._clock() - self._loaded_at >= self._max_age_s:
+        if not self._loaded or self._clock() - self._loaded_at >= self._max_age_s:
             self._reload()
         lines = self._sales.unseen(rows)
-        for table, (current, size) in self._cache.items():
-            lines = gold.enrich(lines, table, current.hint("broadcast" if size <= BROADCAST_BYTES else "merge"))
+        for table, names in LOOKUP_COLUMNS.items():
+            if table in self._cache:
+                current = F.broadcast(self._cache[table])
+            else:
+                lines = materialize(lines)
+                wanted = KeySet(gold.looked_up_ids(lines, table))
+                current = silver.current(wanted.filter(self._loaded[table], "id"), names)
+            lines = gold.enrich(lines, table, current)
         self._sales.append(lines, batch)
 
     def _reload(self) -> None:
         self.release()
-        histories, self._loaded_at = self._histories(), self._clock()
+        self._loaded, self._loaded_at = self._histories(), self._clock()
+        side_by_side(self.spark, [partial(self._cache_if_small, table) for table in LOOKUP_COLUMNS])
+
+    def _cache_if_small(self, table: Table) -> None:
+        history = self._loaded[table]
+        # Orders only ever grow, so a long history of them is not reduced merely to find it too large.
+        if table == ORDERS and history.count() > BROADCAST_ROWS:
+            return
         # Stamped, so that Spark does not answer other queries for current rows from this ageing cache.
-        tables = {
-            table: silver.current(histories[table], names).withColumn("loaded_at", F.lit(self._loaded_at)).persist()
-            for table, names in LOOKUP_COLUMNS.items()
-        }
-        sizes = side_by_side(self.spark, [partial(size_in_bytes, rows) for rows in tables.values()])
-        self._cache = dict(zip(tables, zip(tables.values(), sizes)))
+        current = silver.current(history, LOOKUP_COLUMNS[table]).withColumn("loaded_at", F.lit(self._loaded_at))
+        self._cache[table] = current.persist()
+        if size_in_bytes(current) > self._max_bytes:
+            self._cache.pop(table).unpersist()
 
     def release(self) -> None:
         """Free the cached tables."""
-        for rows, _ in self._cache.values():
+        for rows in self._cache.values():
             rows.unpersist()
-        self._cache = {}
+        self._loaded, self._cache = {}, {}
 
     def read(self) -> DataFrame:
         return self._sales.read()
@@ -152,7 +168,7 @@ class OrderItemJoiner(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         item_names = {"seq": "item_seq", "id": "order_item_id", "timestamp": "item_ms"}
         order_names = {"seq": "order_seq", "id": "order_id", "timestamp": "order_ms", "status": "order_status"}
-        rows = materialize(rows)
+        rows = materialize_apart(rows, F.col("table_name"))
         arrived = [
             (self._items, bronze.route(rows, ORDER_ITEMS).withColumnsRenamed(item_names), "item_seq"),
             (self._orders, bronze.route(rows, ORDERS).withColumnsRenamed(order_names), "order_seq"),

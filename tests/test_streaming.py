@@ -197,10 +197,11 @@ def test_ingestor_stops_before_publishing_a_batch_that_is_out_of_order(spark, ro
     assert sizes == [topic.end_offsets()]
 
 
-def test_a_running_job_answers_from_its_cache_until_that_expires(spark, folder):
+@pytest.mark.parametrize("max_bytes", [2**20, 0], ids=["in memory", "by id"])
+def test_a_running_job_answers_from_its_cache_until_that_expires(spark, folder, max_bytes):
     warehouse, inbox, expired = Warehouse(spark, folder / "warehouse"), (folder / "inbox").make(), threading.Event()
     warehouse.load(feed(spark, SMALL_SHOP), "first")
-    job = CachedEnricher(spark, folder / "job", warehouse.histories, 60, clock=lambda: 60 * expired.is_set())
+    job = CachedEnricher(spark, folder / "job", warehouse.histories, 60, lambda: 60 * expired.is_set(), max_bytes)
     query = job.start(read_stream(inbox, EVENT_SCHEMA), interval="100 milliseconds")
 
     def sell(item: int):
