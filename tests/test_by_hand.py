@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from rowtide.cli import plans
-from rowtide.functions.times import DAY_MS
+from rowtide.functions.times import DAY_MS, MINUTE_MS
 from tests.builders import SMALL_SHOP, event
 from tests.helpers import assert_rows
 from tests.rough_shop import write_tables
@@ -27,6 +27,10 @@ def order(ms, operation, key, status="PENDING", user=1):
     return event(ms, "orders", operation, key, user, "10.00", status)
 
 
+def item(key, order_id, product=1, quantity=1, price="2.50"):
+    return event(1, "order_items", "INSERT", key, order_id, product, quantity, price)
+
+
 def stock(ms, quantity, operation="UPDATE"):
     return event(ms, "products", operation, 1, "Lamp", "Home", "Acme", "2.50", quantity)
 
@@ -98,3 +102,88 @@ def test_a_second_begin_leaves_the_first_transaction_open(report):
 def test_a_message_waits_from_its_writing_until_its_first_reading(report):
     log = [message(1, "INSERT", 0, 30_000), message(1, "INSERT", 0, 90_000), message(2, "COMMIT", 14_000, 15_001)]
     assert_rows(report("log_lag_monitor", wal_messages=log), [(0, 1, 10, 0), (15_000, 2, 20, 15_000)])
+
+
+def test_only_exactly_equal_emails_of_current_users_and_taken_ids_clash(report):
+    emails = ["a@example.test", "a@example.test", "A@example.test", "b@example.test", "b@example.test"]
+    events = [event(1, "users", "INSERT", key, email) for key, email in enumerate(emails, start=1)]
+    events += [event(2, "users", "DELETE", 5, emails[4]), event(2, "users", "UPDATE", 3, emails[2])]
+    sent = [(1, 7, "INSERT"), (2, 8, "INSERT"), (2, 8, "INSERT"), (3, 7, "UPDATE")]
+    writes = [dict(zip(("write_id", "product_id", "operation"), write)) for write in sent]
+    found = report("audit_unique_keys", events, src_products=[{"id": 7}], product_writes=writes)
+    assert_rows(found, [("users.email", "a@example.test", 2), ("products.id", "7", 2)])
+
+
+def test_an_orphan_says_whether_its_parent_was_deleted_or_never_seen(report):
+    events = [order(1, "INSERT", 1, user=None), order(1, "INSERT", 2), order(2, "DELETE", 2), order(1, "INSERT", 3)]
+    events += [item(1, 2, product=9), item(2, 1, product=None)]
+    expected = [
+        ("orders.user_id", 3, 1, "never_seen"),
+        ("order_items.order_id", 1, 2, "deleted"),
+        ("order_items.product_id", 1, 9, "never_seen"),
+    ]
+    assert_rows(report("audit_foreign_keys", events), expected)
+
+
+def test_each_break_in_a_chain_of_images_is_named(report):
+    events = [order(1, "UPDATE", 1), order(2, "INSERT", 1), order(3, "DELETE", 1), order(4, "UPDATE", 1)]
+    pending = (1, 1, "10.00", "PENDING")
+    events += [event(ms, "orders", "UPDATE", 1, 1, "10.00", "SHIPPED", before=pending) for ms in (5, 6)]
+    findings = {"no_insert": 1, "insert_on_live": 2, "change_after_delete": 4, "stale_before": 6}
+    expected = [("orders", 1, finding, 1, seq, seq) for finding, seq in findings.items()]
+    assert_rows(report("audit_image_chain", events), expected)
+
+
+def test_totals_are_held_against_the_sum_of_current_lines(report):
+    events = [order(1, "INSERT", key) for key in (1, 2, 3)]
+    events += [item(1, 1, quantity=4), item(2, 2), item(3, 2, price="NaN"), item(4, 9)]
+    expected = [(2, "mismatch", 10, Decimal("2.50"), 2, Decimal("7.50")), (3, "no_lines", 10, 0, 0, 10)]
+    assert_rows(report("audit_order_totals", events), expected)
+
+
+def test_neither_a_replay_nor_restocking_counts_as_a_fall_of_stock(report):
+    lamp = (1, "Lamp", "Home", "Acme", "2.50")
+    moves = enumerate([(10, 7), (10, 7), (7, 20)])
+    events = [event(ms, "products", "UPDATE", *lamp, new, before=(*lamp, old)) for ms, (old, new) in moves]
+    events += [item(1, 1, quantity=3), item(1, 1, quantity=3), item(2, 2, quantity=2)]
+    assert_rows(report("audit_stock_movements", events), [(1, 5, 3, 2)])
+
+
+def test_a_burst_needs_three_orders_before_its_window_ends(report):
+    moments = [0, 1, 10 * MINUTE_MS - 1, 10 * MINUTE_MS, 11 * MINUTE_MS]
+    events = [order(ms, "INSERT", key) for key, ms in enumerate(moments, start=1)]
+    assert_rows(report("stream_order_bursts", [*events, order(12 * MINUTE_MS, "INSERT", 1)]), [(0, 3, 0)])
+
+
+def test_an_order_is_stuck_after_more_than_two_days_in_one_unbroken_status(report):
+    events = [order(0, "INSERT", 1), order(50, "UPDATE", 1), order(1, "INSERT", 2)]
+    events += [order(0, "INSERT", 3), order(5, "DELETE", 3), order(6, "INSERT", 3)]
+    events += [order(0, "INSERT", 4), event(2 * DAY_MS + 1, "audit_log", "INSERT"), order(9, "UPDATE", 4, "SHIPPED")]
+    assert_rows(report("stream_stuck_orders", events), [(1, 1, "PENDING", 0, 2 * DAY_MS + 1)])
+
+
+def test_a_session_outlasts_a_gap_of_exactly_half_an_hour(report):
+    gap = 30 * MINUTE_MS
+    events = [order(gap, "INSERT", 2), order(0, "INSERT", 1), order(2 * gap + 1, "INSERT", 3)]
+    events += [order(1, "DELETE", 1), order(0, "INSERT", 4, user=None)]
+    expected = [(1, 0, gap, 2, 20), (1, 2 * gap + 1, 2 * gap + 1, 1, 10)]
+    assert_rows(report("stream_buyer_sessions", events), expected)
+
+
+def test_an_event_lies_in_four_sliding_windows_and_counts_once(report):
+    step = 15 * MINUTE_MS
+    late = order(step, "INSERT", 2) | {"seq": 2, "stored_ms": step + 7}
+    figures = {-3: (1, 0), -2: (2, 7), -1: (2, 7), 0: (2, 7), 1: (1, 7)}
+    expected = [(start * step, "orders", "INSERT", *values) for start, values in figures.items()]
+    assert_rows(report("stream_change_rates", [order(step - 1, "INSERT", 1), late, late]), expected)
+
+
+def test_lag_follows_a_rewound_commit_and_counts_records_not_offsets(report):
+    stored = [(0, 5, 100, b"a"), (0, 9, 130, b"bc"), (0, 9, 130, b"bc"), (0, 20, 170, None), (1, 3, 50, b"def")]
+    records = [dict(zip(("partition_no", "offset_no", "stored_ms", "msg_value"), record)) for record in stored]
+    commits = [
+        {"commit_id": number, "group_name": "loader", "partition_no": 0, "next_offset": offset}
+        for number, offset in enumerate([21, 9])
+    ]
+    lag = report("consumer_lag", topic_records=records, consumer_commits=commits)
+    assert_rows(lag, [("loader", 0, 9, 2, 2, 40), ("loader", 1, None, 1, 3, 0)])
