@@ -7,6 +7,7 @@ import pytest
 
 from rowtide.cli import plans
 from rowtide.functions.times import DAY_MS, MINUTE_MS
+from rowtide.plans.common import midnight_ms
 from tests.builders import SMALL_SHOP, event
 from tests.helpers import assert_rows
 from tests.rough_shop import write_tables
@@ -187,3 +188,47 @@ def test_lag_follows_a_rewound_commit_and_counts_records_not_offsets(report):
     ]
     lag = report("consumer_lag", topic_records=records, consumer_commits=commits)
     assert_rows(lag, [("loader", 0, 9, 2, 2, 40), ("loader", 1, None, 1, 3, 0)])
+
+
+def test_a_past_state_includes_its_moment_and_rows_deleted_afterwards(report):
+    moment = midnight_ms("2025-02-15")
+    events = [order(moment, "INSERT", 1), order(moment, "UPDATE", 1, "SHIPPED"), order(moment + 1, "DELETE", 1)]
+    events += [order(0, "INSERT", 2), order(moment, "DELETE", 2), order(moment + 1, "INSERT", 3)]
+    assert_rows(report("state_as_of", events), [("orders", 1, moment, "1|10.00|SHIPPED")])
+
+
+def test_changes_that_cancel_out_within_the_period_are_hidden(report):
+    start, end = midnight_ms("2025-02-01"), midnight_ms("2025-03-01")
+    events = [order(start - 1, "INSERT", key) for key in (1, 2, 3)]
+    events += [order(start, "UPDATE", 1, "SHIPPED"), order(start, "UPDATE", 2, "SHIPPED"), order(start, "UPDATE", 2)]
+    events += [order(end - 1, "DELETE", 3), order(start, "INSERT", 4), order(end, "DELETE", 4)]
+    events += [order(start, "INSERT", 5), order(start, "DELETE", 5)]
+    pending, shipped = "1|10.00|PENDING", "1|10.00|SHIPPED"
+    expected = [(1, "UPDATE", pending, shipped), (3, "DELETE", pending, None), (4, "INSERT", None, pending)]
+    assert_rows(report("net_changes", events), [("orders", *change) for change in expected])
+
+
+def test_a_purge_takes_only_the_items_of_exactly_cancelled_orders_along(report):
+    orders = [{"id": 1, "status": "CANCELLED", "total_amount": Decimal(5)}, {"id": 2, "status": "cancelled"}]
+    items = [{"id": key, "order_id": parent, "unit_price": Decimal(5)} for key, parent in {7: 1, 8: 2, 9: None}.items()]
+    deletes = report("cascade_order_deletes", src_orders=orders, src_order_items=items)
+    expected = [("orders:1", "DELETE", "1|0|5.00|CANCELLED||"), ("order_items:7", "DELETE", "7|1|0|0|5.00|")]
+    assert_rows(deletes.select("msg_key", "operation", "before_text"), expected)
+
+
+def test_a_layout_lasts_through_resent_descriptions_and_the_position_of_the_next(report):
+    first, second = ["id", "email", "full_name", "created_at", "updated_at"], ["id", "zip", "email", "Age", "zip"]
+    described = [
+        {"lsn": lsn, "relation_id": 7, "table_name": "users", "column_names": names}
+        for lsn, names in {1: first, 4: first, 8: second}.items()
+    ]
+    log = [message(lsn, "UPDATE") for lsn in (1, 2, 2, 5, 8, 9)]
+    expected = [(7, 1, 8, "users", "", "", 3), (7, 8, None, "users", "Age,zip", "created_at,full_name,updated_at", 1)]
+    assert_rows(report("schema_drift_report", wal_messages=log, wal_relations=described), expected)
+
+
+def test_an_item_that_overtakes_its_order_is_never_repaired(report):
+    events = [stock(1, 9), item(1, 1), order(5, "INSERT", 1, "SHIPPED"), order(2, "UPDATE", 1), stock(3, 9, "DELETE")]
+    sales = report("stream_enrich_sales", [*events, item(2, 1)])
+    shown = sales.select("order_item_id", "user_id", "order_status", "product_name")
+    assert_rows(shown, [(1, 0, "", "Lamp"), (2, 1, "SHIPPED", "")])
