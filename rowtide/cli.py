@@ -18,7 +18,7 @@ from rowtide.core.folders import Folder
 from rowtide.core.runtime import build_session
 from rowtide.core.scratch import scratch_scope
 from rowtide.jobs import catalog, views
-from rowtide.jobs.warehouse import Warehouse
+from rowtide.jobs.warehouse import PERIOD_DAYS, Warehouse
 from rowtide.operators import metrics, transport
 from rowtide.sources.database import POSTGRES_POSITION, Database
 from rowtide.sources.inputs import EVENT_SCHEMA, LOG_SCHEMA, read_stream
@@ -130,7 +130,7 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Append a batch of decoded events to the histories, once per batch name."""
-    Warehouse(spark, args.warehouse).load(Folder(spark, args.events).read(EVENT_SCHEMA), args.batch)
+    Warehouse(spark, args.warehouse, args.period_days).load(Folder(spark, args.events).read(EVENT_SCHEMA), args.batch)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -141,7 +141,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's records to the histories, from the saved position on."""
-    job = TopicConsumer(Warehouse(spark, args.warehouse), args.position, args.max_broken, args.format)
+    job = TopicConsumer(Warehouse(spark, args.warehouse, args.period_days), args.position, args.max_broken, args.format)
     job.drain(_topic(spark, args.topic).stream(args.batch_size), args.interval)
 
 
@@ -202,6 +202,7 @@ ARGUMENTS = {
     "--interval": {"help": "keep running with a batch this often, such as '5 seconds'; else end when caught up"},
     "--batch-size": {"type": int, "help": "the most files or Kafka records in a batch; enrich_sales takes all"},
     "--horizon-ms": {"type": int, "required": True, "help": "the moment from which every state stays answerable"},
+    "--period-days": {"type": int, "default": PERIOD_DAYS, "help": "how many days of history share a folder"},
     "--max-broken": {"type": _broken_limit, "default": 0, "help": "broken records to tolerate, or 'any' (default 0)"},
     "--url": {"required": True, "help": "the database's JDBC address"},
     "--option": {"type": _setting, "action": "append", "default": [], "help": "a JDBC source option as name=value"},
@@ -219,9 +220,9 @@ COMMANDS = {
     publish: ["warehouse", "database"],
     withdraw: ["warehouse", "database"],
     sql: ["warehouse", "text", "--output"],
-    backfill: ["warehouse", "--events", "--batch"],
+    backfill: ["warehouse", "--events", "--batch", "--period-days"],
     ingest: ["--log", "--relations", "--topic", "--position", "--format", "--interval"],
-    consume: ["warehouse", "--topic", "--max-broken", "--format", "--interval", "--batch-size"],
+    consume: ["warehouse", "--topic", "--max-broken", "--format", "--interval", "--batch-size", "--period-days"],
     follow: ["job", "folder", "--events", "--interval", "--batch-size"],
     live: ["folder", "--topic", "--format", "--interval"],
     lag: ["warehouse", "--topic", "--output"],
