@@ -3,7 +3,10 @@
 import pytest
 
 from rowtide.cli import main
+from rowtide.jobs.warehouse import Warehouse
 from rowtide.plans import ingest_sql, streams_sql
+from rowtide.sources.topic import FolderTopic
+from rowtide.streaming.live_sales import LiveSales
 from tests.helpers import assert_rows, duck
 
 
@@ -23,6 +26,24 @@ def test_ingest_consume_maintain_and_query(spark, sample_dir, tmp_path, capsys):
     assert "rows: 0" in capsys.readouterr().out
 
 
+def test_live_sales_and_warehouse_agree_once_the_lag_is_gone(spark, sample_dir, tmp_path):
+    topic, warehouse, live = (str(tmp_path / name) for name in ("topic", "warehouse", "live"))
+
+    def lag(moment: str) -> list[int]:
+        main(["lag", warehouse, "--topic", topic, "--output", str(tmp_path / moment)])
+        return [row.lag_records for row in spark.read.parquet(str(tmp_path / moment)).sort("partition_no").collect()]
+
+    log = ["--log", f"{sample_dir}/wal_messages.parquet", "--relations", f"{sample_dir}/wal_relations.parquet"]
+    main(["ingest", *log, "--topic", topic, "--position", str(tmp_path / "ingestor")])
+    main(["live", live, "--topic", topic])
+    assert lag("before") == FolderTopic(spark, topic).end_offsets()
+    main(["consume", warehouse, "--topic", topic, "--period-days", "7"])
+    assert lag("after") == [0, 0, 0]
+    stored = Warehouse(spark, warehouse).sql("TABLE analytics_sales_obt")
+    assert not stored.isEmpty()
+    assert_rows(LiveSales(spark, live).sales.read().select(*stored.columns), stored)
+
+
 def test_a_followed_job_stores_its_table(spark, sample_dir, tmp_path):
     main(["follow", "low_stock", str(tmp_path), "--events", f"{sample_dir}/cdc_events.parquet"])
     stored = spark.read.parquet(str(tmp_path / "levels" / "batch-*"))
