@@ -94,7 +94,8 @@ class Timeline:
 
     The order columns are non-null numbers. Without keys, all rows form one timeline. Cutting reads
     the key and order columns twice, to count and to sample, so materialize expensive rows first or
-    pass cheaper ones with the same spread as ``like``.
+    pass cheaper ones with the same spread as ``like``. With ``one_pass`` it reads them once and shuffles
+    those of at most 1 row in 32 instead, which is little beside the timeline's own shuffle if rows are wide.
 
     No cut can part rows that agree in key and order. Should the sample show more than a slice of
     them at one place, ``if_crowded`` is taken instead: the rows with such ties aggregated beforehand.
@@ -108,12 +109,13 @@ class Timeline:
         order: Sequence[str],
         like: DataFrame | None = None,
         if_crowded: DataFrame | None = None,
+        one_pass: bool = False,
     ):
         self.keys, self.order = list(keys), list(order)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         place = [key_hash.alias("_key"), *order]
         places = (rows if like is None else like).select(*place)
-        sample = _sample(places)
+        sample = _sample(places, one_pass)
         if if_crowded is not None and max(sample.values(), default=0) > SAMPLES_PER_SLICE:
             rows = if_crowded
         cuts = _cut_points(sample)
@@ -122,12 +124,14 @@ class Timeline:
         self._window = Window.partitionBy(*keys, SLICE).orderBy(*order)
 
     @classmethod
-    def without_repeats(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def without_repeats(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], one_pass: bool = False
+    ) -> Timeline:
         """A timeline of rows that are copies if they agree in key and order, each kept once.
 
         Copies lie next to each other after the timeline's own shuffle, and are dropped there.
         """
-        timeline = cls(rows, keys, order, if_crowded=rows.dropDuplicates([*keys, *order]))
+        timeline = cls(rows, keys, order, if_crowded=rows.dropDuplicates([*keys, *order]), one_pass=one_pass)
         position = F.struct(*order)
         marked = timeline._rows.withColumn("_repeat", position.eqNullSafe(F.lag(position).over(timeline._window)))
         return timeline._with_rows(marked.where("NOT _repeat").drop("_repeat"))
@@ -163,16 +167,25 @@ class Timeline:
         return slices.select(F.struct(*self.keys, SLICE, *handed).alias("_carry"))
 
 
-def _sample(places: DataFrame) -> Counter[tuple]:
+def _sample(places: DataFrame, one_pass: bool = False) -> Counter[tuple]:
     """Places (key hash, order...) drawn evenly, a few per slice; the cluster's size bounds their number."""
+    slices = min(SLICES_PER_TASK * shuffle_partitions(places), MAX_SLICES)
+    if one_pass:
+        return Counter(map(tuple, _draw_lots(places, SAMPLES_PER_SLICE * slices).collect()))
     count = places.count()
     if count <= MIN_SLICE_ROWS:
         return Counter()
-    slices = min(SLICES_PER_TASK * shuffle_partitions(places), MAX_SLICES)
     fraction = SAMPLES_PER_SLICE / max(count / slices, MIN_SLICE_ROWS)
     return Counter(map(tuple, places.sample(fraction=fraction, seed=1).collect()))
 
 
+def _draw_lots(places: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` places out of an unknown number: they fall into as many random groups, and one of each wins."""
+    thinned = places.sample(fraction=SAMPLES_PER_SLICE / MIN_SLICE_ROWS, seed=1).dropna()
+    groups = thinned.withColumn("_lot", F.rand(seed=2) * size).groupBy(F.floor("_lot"))
+    return groups.agg(*[F.min_by(name, "_lot").alias(name) for name in places.columns]).select(*places.columns)
+
+
 def _cut_points(sample: Counter[tuple]) -> list[tuple]:
     """The sorted places at which a key that is longer than one slice starts its next."""
     per_key = (list(group) for _, group in groupby(sorted(sample), key=lambda place: place[0]))

@@ -28,7 +28,7 @@ class JsonArchive:
             archived = self._lines().where(F.col("day").between(first_day, last_day)).select("seq")
             fresh = materialize(fresh.join(archived, "seq", "left_anti"))
         # One shuffle drops the repeats and gives each folder few files, yet splits a busy day over many tasks.
-        filed = Timeline.without_repeats(fresh, FOLDERS, ["seq"]).rows
+        filed = Timeline.without_repeats(fresh, FOLDERS, ["seq"], one_pass=True).rows
         filed.write.mode("append").partitionBy(*FOLDERS).json(self.folder.path)
 
     def _lines(self) -> DataFrame:

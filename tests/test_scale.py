@@ -69,6 +69,17 @@ def test_repeats_are_aggregated_before_the_shuffle_only_if_they_crowd(spark, cop
     assert bool(re.search(r"Aggregate\(keys?=\[[^]]*seq", final_plan(numbered))) == aggregated_first
 
 
+@pytest.mark.parametrize("copies, aggregated_first", [(1, False), (5_000, True)])
+def test_cutting_in_one_pass_spreads_a_hot_key_and_notices_crowds(spark, settings, copies, aggregated_first):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    uneven_tasks = spark.range(0, 100, numPartitions=5).union(spark.range(100, 20_000 + copies, numPartitions=1))
+    rows = uneven_tasks.selectExpr("if(id < 20000, id, 77) AS seq").withColumn("key", F.lit(1))
+    kept = Timeline.without_repeats(rows, ["key"], ["seq"], one_pass=True).rows
+    assert_rows(kept, [(seq, 1) for seq in range(20_000)])
+    assert bool(re.search(r"Aggregate\(keys?=\[[^]]*seq", final_plan(kept))) == aggregated_first
+    assert max(task["count"] for task in kept.groupBy(F.spark_partition_id()).count().collect()) < 0.3 * 20_000
+
+
 @pytest.mark.parametrize("span", [10, 400])
 def test_as_of_finds_the_greatest_version_known_at_each_position(spark, span):
     chance = random.Random(3)
