Spend less on each pair in the cover-tree walk

Symptom: top_k_search took 1063 CPU seconds a GB, 578 of them in Python.
Evidence: The slowest stage was the walk of the far cells, at 6 task seconds. The walk converted, copied and partitioned every score although few can enter a top k, and worked out the same norms and bounds again at every level.
Fix: The walk compares scores with the k-th score first and ranks only those that reach it, multiplying in 32 bits where that is exact. Norms and bounds are worked out once. Results, leaf size and pruning stay as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 196 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2218 -> 1436 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 130 -> 81 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 0.6 GB of input CPU 208 -> 191 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,6 +5,8 @@ The bound on a pair of nodes is that of Curtin and Ram, "Dual-Tree Fast Exact Ma
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 NO_SCORE = -(2**63) + 1
@@ -20,18 +22,26 @@ def cover(points: np.ndarray, first: int, radius: float, most: int) -> tuple[lis
 
     Returns the centres, which lie more than ``radius`` apart, and each point's nearest among them.
     """
-    centres, nearest, gap = [first], np.zeros(len(points), int), distances(points, points[first])
-    while len(centres) < most and gap.max() > radius:
+    # Squared distances take one product per centre. Measuring from the first keeps their rounding small.
+    points = points - points[first]
+    squares = np.einsum("ij,ij->i", points, points)
+    centres, nearest, gap = [first], np.zeros(len(points), int), squares
+    while len(centres) < most and math.sqrt(gap.max()) > radius:
         centres.append(int(gap.argmax()))
-        to_new = distances(points, points[centres[-1]])
+        to_new = squares - 2 * (points @ points[centres[-1]]) + squares[centres[-1]]
         nearest[to_new < gap] = len(centres) - 1
         gap = np.minimum(gap, to_new)
     return centres, nearest
 
 
-def ceilings(centre: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """The most that a point of one ball can score with a point of each of the others, rounded up."""
-    length, lengths = np.linalg.norm(centre), np.linalg.norm(centres, axis=1)
+def ceilings(
+    centre: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The most that a point of one ball can score with a point of each of the others, rounded up.
+
+    ``lengths`` are those of the other ``centres``.
+    """
+    length = np.linalg.norm(centre)
     rounding = 1e-9 * (length + radius) * (lengths + radii)
     return centres @ centre + radius * lengths + (length + radius) * radii + rounding
 
@@ -60,6 +70,7 @@ class CoverTree:
                 self.members.extend(members[nearest == child] for child in range(len(picked)))
             self.children.append(np.arange(first_child, len(centres)))
         self.centres, self.radii = points[centres], np.array(radii)
+        self.lengths = np.linalg.norm(self.centres, axis=1)
         self.is_leaf = np.array([not len(children) for children in self.children])
 
 
@@ -74,9 +85,10 @@ class DualSearch:
         self.query_ids, self.data_ids, self.k = query_ids, data_ids, k
         self.query_tree = CoverTree(queries.astype(float), leaf_size)
         self.data_tree = CoverTree(data.astype(float), leaf_size)
-        # Floating-point products are much faster, and exact for as long as no sum leaves 53 bits.
+        # Floating-point products are much faster, and exact for as long as no sum leaves their 24 or 53 bits.
         largest = np.linalg.norm(queries, axis=1).max() * np.linalg.norm(data, axis=1).max()
-        self.queries, self.data = (side.astype(float if largest < 2**52 else np.int64) for side in (queries, data))
+        exact_type = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+        self.queries, self.data = queries.astype(exact_type), data.astype(exact_type)
         self.kth = np.array(floors, np.int64)
         self.best_scores = np.full((len(queries), k), NO_SCORE)
         self.best_ids = np.zeros((len(queries), k), np.int64)
@@ -98,19 +110,22 @@ class DualSearch:
     def _prune(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """The data nodes that can still reach the worst k-th score in a group of queries."""
         queries, data = self.query_tree, self.data_tree
-        most = ceilings(queries.centres[group], queries.radii[group], data.centres[nodes], data.radii[nodes])
+        balls = data.centres[nodes], data.radii[nodes], data.lengths[nodes]
+        most = ceilings(queries.centres[group], queries.radii[group], *balls)
         return nodes[most >= self.kth[queries.members[group]].min()]
 
     def _descend(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """Open data nodes until they are smaller than the group's ball, or for a leaf of queries, to the leaves."""
         data = self.data_tree
         scale = 0 if self.query_tree.is_leaf[group] else self.query_tree.radii[group]
+        reached = []
         while True:
             nodes = self._prune(group, nodes)
             wide = ~data.is_leaf[nodes] & (data.radii[nodes] >= scale)
+            reached.append(nodes[~wide])
             if not wide.any():
-                return nodes
-            nodes = np.concatenate([nodes[~wide], *(data.children[node] for node in nodes[wide])])
+                return np.concatenate(reached)
+            nodes = np.concatenate([data.children[node] for node in nodes[wide]])
 
     def _score_leaves(self, group: int, leaves: np.ndarray) -> None:
         """Take the most promising leaves first, ever more at a time, and prune the rest anew after each step."""
@@ -125,14 +140,26 @@ class DualSearch:
             leaves, step = self._prune(group, leaves[step:]), 4 * step
 
     def _score(self, queries: np.ndarray, points: np.ndarray) -> None:
-        fresh = (self.queries[queries] @ self.data[points].T).astype(np.int64)
-        fresh[self.query_ids[queries, None] == self.data_ids[points]] = NO_SCORE
-        self.scored += fresh.size
-        scores = np.hstack([self.best_scores[queries], fresh])
-        ids = np.hstack([self.best_ids[queries], np.broadcast_to(self.data_ids[points], fresh.shape)])
-        row, column = np.nonzero(scores >= np.partition(scores, -self.k, axis=1)[:, -self.k, None])
-        scores, ids = scores[row, column], ids[row, column]
-        first_places = np.searchsorted(row, np.arange(len(queries)))[:, None] + np.arange(self.k)
-        best = np.lexsort((ids, -scores, row))[first_places]
+        row, ids, scores = self._contenders(queries, points)
+        changed = np.unique(row)
+        queries = queries[changed]
+        row = np.concatenate([changed.repeat(self.k), row])
+        ids = np.concatenate([self.best_ids[queries].ravel(), ids])
+        scores = np.concatenate([self.best_scores[queries].ravel(), scores])
+        order = np.lexsort((ids, -scores, row))
+        best = order[np.searchsorted(row[order], changed)[:, None] + np.arange(self.k)]
         self.best_scores[queries], self.best_ids[queries] = scores[best], ids[best]
         self.kth[queries] = np.maximum(self.kth[queries], scores[best[:, -1]])
+
+    def _contenders(self, queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The few pairs that reach their query's k-th score: its place in ``queries``, the data's id and the score."""
+        scores, ids = self.queries[queries] @ self.data[points].T, self.data_ids[points]
+        self.scored += scores.size
+        # The cast rounds only a k-th score that lies beyond all of these scores, and it stays there.
+        reaching = scores >= self.kth[queries, None].astype(scores.dtype)
+        reaching &= self.query_ids[queries, None] != ids
+        if np.count_nonzero(reaching) > 2 * self.k * len(queries):
+            # One more than k, since the query itself may be among them.
+            reaching &= scores >= np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1, None]
+        row, column = np.divmod(np.flatnonzero(reaching), len(points))
+        return row, ids[column], scores[row, column].astype(np.int64)

@@ -102,9 +102,10 @@ def _search(queries: DataFrame, data: DataFrame, k: int, block_rows: int) -> Dat
     queries, data = (materialize(with_fields(side, place("vector"))) for side in (queries, data))
     reach = dict(data.groupBy("cell").max("distance").collect())
     radii = np.array([reach.get(cell, 0.0) for cell in range(len(centres.value))])
+    lengths = np.linalg.norm(centres.value, axis=1)
 
     def other_cells(vector: list[int], own: int, floor: int) -> list[int]:
-        promising = np.flatnonzero(ceilings(np.array(vector, float), 0, centres.value, radii) >= floor)
+        promising = np.flatnonzero(ceilings(np.array(vector, float), 0, centres.value, radii, lengths) >= floor)
         return promising[promising != own].tolist()
 
     near = materialize(_best(_search_cells(queries.withColumn("floor", F.lit(NO_SCORE)), data, k, block_rows), k))

@@ -1,6 +1,7 @@
 """Top-k search against scoring every pair."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -47,6 +48,34 @@ def test_the_walk_is_exact_and_prunes_most_pairs(scale):
     assert search.scored < 0.2 * 100 * 3000
 
 
+@pytest.mark.parametrize("offset", [0, 1_400, 3_000, 2**25 - 9, 2**29], ids="near {}".format)
+@pytest.mark.parametrize("k", [1, 6])
+def test_ties_floors_and_own_ids_are_exact_at_every_precision(offset, k):
+    chance = np.random.default_rng(k)
+    vectors, ids = chance.integers(-2, 3, (400, 4)) + offset, chance.permutation(400)
+    vectors[0], vectors[1], vectors[-80:] = 0, -vectors[1], vectors[2]
+    rows = list(zip(ids.tolist(), vectors.tolist()))
+    best = list(brute_force(rows[:60], rows, k))
+    top = {query: score for query, rank, _, score in best if rank == 1}
+    floors = {query: (NO_SCORE, score, score + 1, 2**62, -(2**62))[query % 5] for query, score in top.items()}
+    search = DualSearch(ids[:60], vectors[:60], list(floors.values()), ids, vectors, k, leaf_size=16)
+    expected = [(query, vec_id, score) for query, _, vec_id, score in best if score >= floors[query]]
+    assert_rows(zip(*(column.tolist() for column in search.run())), expected)
+
+
+def test_pairs_that_cannot_win_are_not_copied():
+    vectors, ids = np.random.default_rng(0).integers(-20, 20, (4000, 64)), np.arange(4000)
+    search = DualSearch(ids[:100], vectors[:100], [NO_SCORE] * 100, ids, vectors, k=5, leaf_size=4000)
+    tracemalloc.start()
+    try:
+        search.run()
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert search.scored == 100 * 4000
+    assert peak_bytes < 16 * search.scored
+
+
 def test_equals_brute_force_over_many_blocks_with_a_third_of_the_vectors_equal(spark):
     vectors = [*clustered(400).tolist(), *[[400, 400, 400, 400]] * 200, *[[0, 0, 0, 0]] * 5, [7], []]
     rows = list(zip(np.random.default_rng(0).permutation(len(vectors)).tolist(), vectors))
