Hand integer vectors to Python a whole list at a time

Symptom: In top_k_search, placing vectors in their cells took 5 task seconds, more than either stage of the search itself.
Evidence: Python still used 354 of 779 CPU seconds a GB. per_row made an Arrow scalar of every component before it built a vector's list, which was most of the time spent on a row.
Fix: per_row converts lists of integers through NumPy, still one row at a time and to the same Python values. Texts, other types and batches with nulls are converted as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 196 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2218 -> 1436 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 130 -> 81 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 0.6 GB of input CPU 208 -> 191 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -34,11 +34,22 @@ def per_row(spark: SparkSession, function: Callable, result_type: str) -> Callab
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        return pa.array([function(*row) for row in zip(*map(python_values, columns))], arrow_type)
 
     return evaluated_once(F.arrow_udf(apply, result_type))
 
 
+def python_values(column: pa.Array) -> Iterator:
+    """A column's values as Python objects, one at a time."""
+    if pa.types.is_list(column.type) and not column.null_count:
+        items = column.flatten()
+        if pa.types.is_integer(items.type) and not items.null_count:
+            # NumPy converts a whole list at once, where Arrow makes a scalar object of each item first.
+            numbers, offsets = items.to_numpy(), offsets_of(column.value_lengths().to_numpy())
+            return (numbers[start:stop].tolist() for start, stop in pairwise(offsets))
+    return (value.as_py() for value in column)
+
+
 def evaluated_once(function: Callable[..., Column]) -> Callable[..., Column]:
     """Keep the optimizer from copying a costly Python function into the filters on its result."""
     return function.asNondeterministic()

@@ -1,8 +1,9 @@
 """How rows reach Python."""
 
 import pyarrow as pa
+import pytest
 
-from rowtide.llm.batches import BATCH_BYTES, BATCH_SETTING, prepare_workers, slices
+from rowtide.llm.batches import BATCH_BYTES, BATCH_SETTING, prepare_workers, python_values, slices
 
 
 def test_slices_cover_all_rows_however_large():
@@ -10,6 +11,34 @@ def test_slices_cover_all_rows_however_large():
     assert list(slices(pa.array([], pa.int32()), 4)) == []
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [[1, 2], [], [2**63 - 1, -(2**63)], [3], [3]],
+        [[1], None, [2], []],
+        [[1], [None, 2**53 + 1], [2]],
+        [[0.5], [1.0], []],
+        [["a"], [], ["b", None]],
+        ["a", None, "", "a"],
+        [1, None, 2**53 + 1],
+    ],
+    ids=["vectors", "null vector", "null component", "floats", "words", "texts", "numbers"],
+)
+def test_values_reach_python_unchanged_from_any_part_of_a_batch(values):
+    for part in (slice(None), slice(1, None), slice(1, -1), slice(2, None), slice(0, 0)):
+        assert repr(list(python_values(pa.array(values)[part]))) == repr(values[part])
+
+
+def test_vectors_are_converted_without_arrow_scalars():
+    vectors = pa.array([[1, 2], [], [3]])
+
+    class NotIterable:
+        def __getattr__(self, name):
+            return getattr(vectors, name)
+
+    assert list(python_values(NotIterable())) == [[1, 2], [], [3]]
+
+
 def test_batches_are_kept_small_unless_the_session_chose_their_size(spark):
     plain, tuned = spark.newSession(), spark.newSession()
     tuned.conf.set(BATCH_SETTING, 1000)

@@ -91,6 +91,13 @@ def test_fewer_candidates_than_k(spark, rows):
     assert_rows(top_k(vectors, vectors), brute_force(rows, rows, 20))
 
 
+def test_an_id_keeps_its_greatest_whole_vector_and_null_rows_take_no_part(spark):
+    kept = [(1, [2, 1]), (2, [1, 3]), (3, [2**31 - 1, 0, 0]), (6, [])]
+    passed_over = [(1, [9, None]), (1, [1, 9]), (2, None), (4, [None]), (5, None), (None, [9, 9])]
+    vectors = frame(spark, kept + passed_over, VECTORS)
+    assert_rows(top_k(vectors, vectors), brute_force(kept, kept, 20))
+
+
 def test_scores_that_could_overflow_are_refused(spark):
     vectors = frame(spark, [(1, [2**40])], VECTORS)
     with pytest.raises(ValueError, match="64 bits"):
